@@ -26,7 +26,9 @@ _WORD_START = "(?<=[a-z0-9])(?=[A-Z])"
 
 
 def quoted(name: str) -> str:
-    """A column name that is safe in SQL text and ``col``, whatever characters it holds."""
+    """A column name made safe for SQL text and ``col``, which read dots and spaces as syntax."""
+    if "${" in name:
+        raise ValueError(f"Spark would take the column name {name!r} for a variable; rename it")
     return "`" + name.replace("`", "``") + "`"
 
 
@@ -43,8 +45,8 @@ def snake_case(name: str) -> str:
 
 def snake_case_of(name: Column) -> Column:
     """Column form of :func:`snake_case`."""
-    words = F.split(name, rf"[^\p{{L}}\p{{N}}]+|{_WORD_START}")
-    return F.lower(F.array_join(F.array_remove(words, ""), "_"))
+    words = F.regexp_replace(name, rf"[^\p{{L}}\p{{N}}]+|{_WORD_START}", " ")
+    return F.lower(F.replace(F.trim(words), F.lit(" "), F.lit("_")))
 
 
 def canonical_name(name: str, table: str) -> str:
@@ -57,8 +59,8 @@ def canonical_name(name: str, table: str) -> str:
 def canonical_name_of(name: Column, table: Column) -> Column:
     """Column form of :func:`canonical_name`."""
     owned = F.coalesce(*[F.when(table.contains(owner), f"{owner}_id") for owner in ID_OWNERS])
-    aliases = [F.lit(word) for pair in ID_ALIASES.items() for word in pair]
-    return F.coalesce(F.try_element_at(F.create_map(F.lit("id"), owned, *aliases), name), name)
+    aliased = [F.when(name == alias, standard) for alias, standard in ID_ALIASES.items()]
+    return F.coalesce(F.when(name == "id", owned), *aliased, name)
 
 
 def table_name(file_name: str, mark: str = RAW_MARK) -> str:

@@ -28,7 +28,7 @@ def is_plain_integer(text: Column) -> Column:
 
 def is_finite(value: Column) -> Column:
     """False for NaN and the infinities, null for null."""
-    return F.abs(value) < float("inf")
+    return F.abs(value.cast("double")) < float("inf")
 
 
 def nan_to_null(value: Column) -> Column:

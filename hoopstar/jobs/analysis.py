@@ -34,7 +34,7 @@ class Question(NamedTuple):
 
 QUESTIONS = {
     1: Question(teams.best_teams, ("scorecard",), "performance_score", "rank"),
-    2: Question(teams.age_winrate_correlation, ("scorecard", "game"), "correlation"),
+    2: Question(teams.age_winrate_correlation, ("scorecard",), "correlation"),
     3: Question(players.undrafted_count, (_DETAILS,), "undrafted"),
     4: Question(seasons.yearly_trend, ("sides",), "avg_pts", "-year"),
     5: Question(teams.most_consistent, ("scorecard",), "consistency", "rank"),

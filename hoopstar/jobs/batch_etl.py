@@ -9,10 +9,11 @@ from dataclasses import astuple, dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from hoopstar import league
-from hoopstar.jobs.inputs import curate_file
+from hoopstar.jobs.inputs import open_raw
 from hoopstar.operators.checks import row_counts, snapshot_delta
-from hoopstar.operators.frames import Tables, literal_table
+from hoopstar.operators.frames import Tables, literal_table, spread
 from hoopstar.operators.keys import validate_pk
+from hoopstar.plans.curation import curate
 from hoopstar.runtime.errors import TABLE_FAILURES, describe
 from hoopstar.runtime.threads import for_each, together
 from hoopstar.sources.exports import export_csv
@@ -24,6 +25,9 @@ log = logging.getLogger(__name__)
 # The tables whose primary key is checked on every run.
 CHECKED_TABLES = ("team", "player", "common_player_info", "game")
 
+# Up to this size, sharing out the work of an export costs more than it saves.
+SINGLE_TASK_ROWS = 20_000
+
 _STEP_SCHEMA = (
     "stage string, table_name string, row_count bigint, passed boolean, detail string,"
     " seconds double"
@@ -87,7 +91,7 @@ def run_batch_etl(
     together(
         spark,
         lambda: save_snapshot(spark, out_dir, {t: e.row_count for t, e in exports.items()}),
-        lambda: write_table(report, out_dir, "run_report"),
+        lambda: write_table(report.coalesce(1), out_dir, "run_report"),
     )
     summary = [
         (table, *astuple(export), export.row_count - previous.get(table, 0))
@@ -100,7 +104,8 @@ def _export_table(
     spark: SparkSession, table: str, paths: Sequence[str], out_dir: str, steps: list[_Step]
 ) -> _Export:
     with _timed(steps, "load", table):
-        curated = curate_file(spark, table, paths)
+        raw, types = open_raw(spark, table, paths)
+        curated = curate(raw, table, more_types=types)
 
     # The count reads the whole table, so a broken file fails before its export is touched.
     with _timed(steps, "check", table) as step:
@@ -115,6 +120,8 @@ def _export_table(
         step.row_count = export.row_count
 
     with _timed(steps, "export", table) as step:
+        if export.row_count > SINGLE_TASK_ROWS:
+            curated = curate(spread(raw), table, more_types=types)
         step.detail, step.row_count = export_csv(curated, out_dir, table), export.row_count
     return export
 

@@ -1,22 +1,16 @@
 """From raw tables to monthly dashboard figures, kept current delivery by delivery.
 
 A revision can only move a game in time. So however many deliveries are open, the stored fact is
-read just twice per run: for the sides of the revised games, and for monthly totals of all the
-others. A delivery then writes only its own games, and its figures are added up from the totals.
-Nothing is ever subtracted, so they equal those of a full rebuild.
+read just twice per run: for the sides of the revised games, which are all that gets rewritten,
+and in a few columns for the figures. Those are always added up and never subtracted from, so
+they equal the figures of a full rebuild.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hoopstar.jobs.dimension_loads import (
-    Deliveries,
-    delivery_stamp,
-    game_changes,
-    merge_delivery,
-    store_dim_date,
-    store_dim_game,
-)
+from hoopstar.jobs import dimension_loads
+from hoopstar.jobs.dimension_loads import Deliveries, Step, no_delivery
 from hoopstar.jobs.inputs import load_curated
 from hoopstar.operators.joins import find_hot_keys, lookup
 from hoopstar.plans import facts
@@ -37,11 +31,18 @@ def refresh_dashboard(spark: SparkSession, input_dir: str, warehouse_dir: str) -
     Dimensions, fact and figures of a delivery are published together or not at all.
     """
     store = TableStore(spark, warehouse_dir)
-    deliveries, _ = together(
-        spark, lambda: Deliveries(store, input_dir), lambda: _build_if_empty(store, input_dir)
+    deliveries = dimension_loads.open_deliveries(
+        store, input_dir, "dashboard", lambda tx: _build(tx, input_dir)
     )
     if deliveries.numbers:
-        _apply(store, deliveries)
+        steps = together(
+            spark,
+            lambda: dimension_loads.prepare_new_days(deliveries),
+            lambda: dimension_loads.prepare_game_merges(deliveries),
+            lambda: dimension_loads.prepare_rejects(deliveries),
+            lambda: _prepare_fact_and_figures(deliveries),
+        )
+        deliveries.apply(*steps)
     return store.read(FIGURES)
 
 
@@ -50,69 +51,78 @@ def stored_fact(store: TableStore) -> DataFrame:
     return store.read(SIDES).where(F.isnotnull("date_key"))
 
 
-def _build_if_empty(store: TableStore, input_dir: str) -> None:
-    if store.version:
-        return
-    spark = store.spark
-    tables = load_curated(
-        spark, input_dir, ["game", "game_summary", "team"], keep_empty_rows=["game"]
-    )
+def _build(tx: Transaction, input_dir: str) -> None:
+    large = ["game", "game_summary"]
+    tables = load_curated(tx.spark, input_dir, [*large, "team"], keep_empty_rows=large)
     games, summaries = tables["game"].where(F.isnotnull("game_id")), tables["game_summary"]
-    with store.transaction() as tx:
-        teams, _, dim_game, hot = together(
-            spark,
-            lambda: tx.replace("dim_team", dim_team(tables["team"])),
-            lambda: store_dim_date(tx, summaries),
-            lambda: store_dim_game(tx, summaries, last_delivery=delivery_stamp()),
-            lambda: find_hot_keys(games, "game_id"),
-        )
-        candidates = facts.game_sides(games, dim_game, teams, keep_undated=True, hot=hot)
-        scored = facts.fact_with_win(candidates.where("listed").drop("listed"), hot)
-        sides = tx.replace(SIDES, facts.in_storage_order(scored))
-        tx.replace(FIGURES, monthly_figures(monthly_totals(sides)))
+    teams, _, dim_game, hot = together(
+        tx.spark,
+        lambda: tx.replace("dim_team", dim_team(tables["team"])),
+        lambda: dimension_loads.store_dim_date(tx, summaries, added_in=no_delivery()),
+        lambda: dimension_loads.store_dim_game(tx, summaries, last_delivery=no_delivery()),
+        lambda: find_hot_keys(games, "game_id"),
+    )
+    candidates = facts.game_sides(games, dim_game, teams, keep_undated=True, hot=hot)
+    scored = facts.fact_with_win(candidates.where("listed").drop("listed"), hot)
+    sides = tx.replace(SIDES, facts.in_storage_order(scored))
+    tx.replace(FIGURES, monthly_figures(monthly_totals(sides)))
 
 
-def _apply(store: TableStore, deliveries: Deliveries) -> None:
-    spark, delivery = store.spark, F.col("last_delivery")
-    sides = store.read(SIDES)
+def _prepare_fact_and_figures(deliveries: Deliveries) -> Step:
+    spark = deliveries.store.spark
+    sides = deliveries.store.read(SIDES)
     moves, hot = together(
         spark,
-        lambda: materialize(game_changes(deliveries.entries).select(*facts.GAME_DAY, delivery)),
+        lambda: materialize(_moves_by_game(deliveries.game_changes())),
         lambda: find_hot_keys(sides, "game_id"),
     )
-
-    # A game has at most one move per delivery, which bounds the lists.
-    moves_by_game = moves.groupBy("game_id").agg(
-        F.collect_list(F.struct(delivery, "game_date", "date_key")).alias("moves")
-    )
     moved_sides = (
-        lookup(sides.drop("game_date", "date_key"), moves_by_game, "game_id", "inner", hot)
+        lookup(sides.drop("game_date", "date_key"), moves, "game_id", "inner", hot)
         .select("*", F.inline("moves"))
-        .drop("moves")
+        .select(*sides.columns, F.col("since").alias("delivery_no"))
     )
-    moving = moves.select("game_id", F.col("game_id").alias("moving_game")).distinct()
-    totals = monthly_totals(lookup(sides, moving, "game_id", "left", hot), "moving_game")
-    moved_sides, totals = together(
-        spark, lambda: materialize(moved_sides, ["last_delivery"]), lambda: materialize(totals)
+    figures = _figures_by_delivery(lookup(sides, moves, "game_id", "left", hot), deliveries.numbers)
+    side_parts, figure_parts = together(
+        spark,
+        lambda: deliveries.write_ahead(SIDES, moved_sides),
+        lambda: deliveries.write_ahead(FIGURES, figures),
     )
 
-    def figures_after(number: int) -> DataFrame:
-        months = (
-            moves.where(delivery <= number)
-            .groupBy(F.col("game_id").alias("moving_game"))
-            .agg(F.trunc(F.max_by("game_date", delivery), "month").alias("moved_to"))
-        )
-        moved = totals.join(months, "moving_game", "left")
-        return monthly_figures(moved.withColumn("month_start", F.coalesce("moved_to", "month_start")))
+    def refresh(tx: Transaction, number: int) -> None:
+        tx.replace_groups(SIDES, side_parts[number], "game_id")
+        tx.replace(FIGURES, figure_parts[number])
 
-    def refresh(tx: Transaction, number: int, entries: DataFrame) -> None:
-        own_sides = moved_sides.where(delivery == number).select(*sides.columns)
-        together(
-            spark,
-            lambda: store_dim_date(tx, entries),
-            lambda: merge_delivery(tx, entries),
-            lambda: tx.replace_groups(SIDES, own_sides, "game_id"),
-            lambda: tx.replace(FIGURES, figures_after(number)),
-        )
+    return refresh
+
+
+def _moves_by_game(changes: DataFrame) -> DataFrame:
+    """Each revised game's dates, each valid ``since`` one delivery and ``until`` another.
+
+    A game has at most one move per delivery, which bounds the window and the list.
+    """
+    until = F.lead("delivery_no").over(Window.partitionBy("game_id").orderBy("delivery_no"))
+    return (
+        changes.withColumns({"since": F.col("delivery_no"), "until": until})
+        .groupBy("game_id")
+        .agg(F.collect_list(F.struct("since", "until", "game_date", "date_key")).alias("moves"))
+    )
+
+
+def _figures_by_delivery(sides: DataFrame, numbers: list[int]) -> DataFrame:
+    """The figures as of each delivery, from the stored sides with their games' ``moves``."""
+    as_stored = F.struct(
+        no_delivery().alias("since"),
+        F.array_min("moves.since").alias("until"),
+        "game_date",
+        "date_key",
+    )
+    dates = F.coalesce(F.array_append("moves", as_stored), F.array(as_stored))
+    placed = sides.select("team_id", "pts", "opp_pts", "win", F.inline(dates))
+
+    def is_valid(number: Column) -> Column:
+        since, until = F.col("since"), F.col("until")
+        return (since.isNull() | (since <= number)) & (until.isNull() | (number < until))
 
-    deliveries.apply(refresh)
+    totals = monthly_totals(placed, "since", "until")
+    valid = totals.withColumn("delivery_no", F.explode(F.filter(F.lit(numbers), is_valid)))
+    return monthly_figures(valid, "delivery_no")

@@ -1,7 +1,8 @@
 """Keeping the stored calendar and game dimensions up to date.
 
 Revised summaries come in numbered deliveries. Each is applied in a transaction of its own that
-also records it as done, so a job that was stopped resumes at the first delivery still open.
+also records it as done, so a job that was stopped resumes at the first delivery still open. The
+rows for all open deliveries are written ahead in one pass, so a backlog costs no extra scans.
 """
 
 from collections.abc import Callable
@@ -10,19 +11,28 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoopstar.jobs.inputs import load_curated, load_side_table
+from hoopstar.operators.joins import Columns
 from hoopstar.operators.keys import require_unique
 from hoopstar.operators.merge import latest_per_key, merge_upsert, missing_rows
 from hoopstar.plans import dimensions
-from hoopstar.runtime.scratch import materialize
 from hoopstar.runtime.threads import together
-from hoopstar.sources.store import TableStore, Transaction
+from hoopstar.sources.store import Part, TableStore, Transaction
 
-REVISION = ["update_id", "delivery_no", "revised_at", "game_date_est"]
+REVISION = ["update_id", "revised_at", "game_date_est"]
 
+# What one delivery, given by its number, does in its transaction.
+Step = Callable[[Transaction, int], object]
 
-def store_dim_date(tx: Transaction, dated: DataFrame, **stamps: Column) -> DataFrame:
-    """Append the days of ``dated`` that the calendar lacks, with any ``stamps`` as columns."""
-    days = dimensions.dim_date(dated).withColumns(stamps)
+
+def load_summaries(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The game summaries that the dimensions start from."""
+    table = "game_summary"
+    return load_curated(spark, input_dir, [table], keep_empty_rows=[table])[table]
+
+
+def store_dim_date(tx: Transaction, summaries: DataFrame, **stamps: Column) -> DataFrame:
+    """Append the days that the calendar lacks, with any ``stamps`` as columns."""
+    days = dimensions.dim_date(summaries).withColumns(stamps)
     if "dim_date" in tx:
         days = missing_rows(tx.read("dim_date"), days, "date_key")
     return tx.append("dim_date", days)
@@ -43,58 +53,76 @@ def store_dim_game(tx: Transaction, summaries: DataFrame, **stamps: Column) -> D
     return stored
 
 
-def delivery_stamp(number: int | None = None) -> Column:
-    """The delivery that a row comes from; null for the initial load."""
-    return F.lit(number).cast("int")
+def no_delivery() -> Column:
+    """The delivery number of rows that come from the initial load."""
+    return F.lit(None).cast("int")
 
 
 class Deliveries:
-    """The deliveries in ``input_dir`` that a store has not applied yet.
-
-    They are staged in a partition each, so that the revisions are scanned only once.
-    """
+    """The deliveries in ``input_dir`` that ``job`` has not yet applied to its store."""
 
-    def __init__(self, store: TableStore, input_dir: str):
-        self._store = store
+    def __init__(self, store: TableStore, input_dir: str, job: str):
+        self.store, self._job = store, job
         updates = load_side_table(store.spark, input_dir, "summary_updates")
-        pending = updates.where(~F.col("delivery_no").isin(store.progress or []))
-        self.entries = materialize(dimensions.game_entries(pending, *REVISION), ["delivery_no"])
-        self.numbers = sorted(n for (n,) in self.entries.select("delivery_no").distinct().collect())
-
-    def apply(self, action: Callable[[Transaction, int, DataFrame], object]) -> None:
-        """Call ``action(transaction, number, entries)`` for each delivery, in ascending order."""
+        pending = updates.where(~F.col("delivery_no").isin((store.progress or {}).get(job, [])))
+        self.entries = dimensions.game_entries(pending, "delivery_no", *REVISION)
+        self.numbers = sorted(n for (n,) in pending.select("delivery_no").distinct().collect())
+
+    def write_ahead(self, table: str, rows: DataFrame, key: Columns = ()) -> dict[int, Part]:
+        """Write the rows that each delivery, named by ``delivery_no``, will bring to a table."""
+        if not self.numbers:
+            return {}
+        return self.store.write_ahead(table, rows, "delivery_no", self.numbers, key)
+
+    def game_changes(self) -> DataFrame:
+        """Per delivery and game, the accepted revision that was received last."""
+        accepted = dimensions.accepted(self.entries).drop("revised_at", "game_date_est")
+        return latest_per_key(accepted, ["delivery_no", "game_id"], "update_id").drop("update_id")
+
+    def apply(self, *steps: Step) -> None:
+        """Take the steps for each delivery in ascending order, committing after each."""
         for number in self.numbers:
-            with self._store.transaction([*(self._store.progress or []), number]) as tx:
-                action(tx, number, self.entries.where(F.col("delivery_no") == number))
+            done = [*self.store.progress[self._job], number]
+            with self.store.transaction({self._job: done}) as tx:
+                for step in steps:
+                    step(tx, number)
 
 
-def game_changes(entries: DataFrame) -> DataFrame:
-    """Dimension rows from revisions: per delivery and game, the accepted one received last."""
-    latest = latest_per_key(dimensions.accepted(entries), ["delivery_no", "game_id"], "update_id")
-    return latest.withColumn("last_delivery", F.col("delivery_no")).drop(*REVISION)
+def prepare_new_days(deliveries: Deliveries) -> Step:
+    """The step that appends to the calendar the days that no earlier delivery has brought."""
+    first_seen = dimensions.dim_date(deliveries.entries, added_in=F.min("delivery_no"))
+    new_days = missing_rows(deliveries.store.read("dim_date"), first_seen, "date_key")
+    parts = deliveries.write_ahead("dim_date", new_days.withColumn("delivery_no", new_days.added_in))
+    return lambda tx, number: tx.append("dim_date", parts[number])
 
 
-def merge_delivery(tx: Transaction, entries: DataFrame) -> None:
-    """Merge one delivery into the game dimension, and add its rejects to ``rejected_updates``."""
-    together(
-        tx.spark,
-        lambda: tx.merge("dim_game", game_changes(entries), "game_id"),
-        lambda: tx.append("rejected_updates", dimensions.rejected(entries)),
-    )
+def prepare_game_merges(deliveries: Deliveries) -> Step:
+    """The step that merges a delivery's games into the game dimension."""
+    changes = deliveries.game_changes().withColumn("last_delivery", F.col("delivery_no"))
+    parts = deliveries.write_ahead("dim_game", changes, key="game_id")
+    return lambda tx, number: tx.merge("dim_game", parts[number], "game_id")
+
 
+def prepare_rejects(deliveries: Deliveries) -> Step:
+    """The step that adds a delivery's revisions without game or date to ``rejected_updates``."""
+    rejects = dimensions.rejected(deliveries.entries).withColumn("sent_in", F.col("delivery_no"))
+    parts = deliveries.write_ahead("rejected_updates", rejects)
+    return lambda tx, number: tx.append("rejected_updates", parts[number])
 
-def _start(
-    store: TableStore, input_dir: str, initial_load: Callable[[Transaction, DataFrame], object]
+
+def open_deliveries(
+    store: TableStore, input_dir: str, job: str, initial_load: Callable[[Transaction], object]
 ) -> Deliveries:
-    """Stage the open deliveries, while an empty store gets its initial load from the summaries."""
+    """Find the open deliveries, while an empty store gets its initial load."""
+    if store.version and not (isinstance(store.progress, dict) and job in store.progress):
+        raise ValueError(f"{store.root} is kept by another job; give this one a folder of its own")
 
     def load_if_empty() -> None:
         if store.version == 0:
-            tables = load_curated(store.spark, input_dir, ["game_summary"])
-            with store.transaction() as tx:
-                initial_load(tx, tables["game_summary"])
+            with store.transaction({job: []}) as tx:
+                initial_load(tx)
 
-    deliveries, _ = together(store.spark, lambda: Deliveries(store, input_dir), load_if_empty)
+    deliveries, _ = together(store.spark, lambda: Deliveries(store, input_dir, job), load_if_empty)
     return deliveries
 
 
@@ -104,10 +132,13 @@ def extend_calendar(spark: SparkSession, input_dir: str, warehouse_dir: str) ->
     ``added_in`` names the delivery that brought a day. Stored rows are never rewritten.
     """
     store = TableStore(spark, warehouse_dir)
-    deliveries = _start(
-        store, input_dir, lambda tx, rows: store_dim_date(tx, rows, added_in=delivery_stamp())
+    deliveries = open_deliveries(
+        store,
+        input_dir,
+        "calendar",
+        lambda tx: store_dim_date(tx, load_summaries(spark, input_dir), added_in=no_delivery()),
     )
-    deliveries.apply(lambda tx, n, rows: store_dim_date(tx, rows, added_in=delivery_stamp(n)))
+    deliveries.apply(prepare_new_days(deliveries))
     return store.read("dim_date")
 
 
@@ -118,8 +149,14 @@ def upsert_games(spark: SparkSession, input_dir: str, warehouse_dir: str) -> Dat
     delivery's games, however large the dimension is.
     """
     store = TableStore(spark, warehouse_dir)
-    deliveries = _start(
-        store, input_dir, lambda tx, rows: store_dim_game(tx, rows, last_delivery=delivery_stamp())
+    deliveries = open_deliveries(
+        store,
+        input_dir,
+        "games",
+        lambda tx: store_dim_game(tx, load_summaries(spark, input_dir), last_delivery=no_delivery()),
+    )
+    steps = together(
+        spark, lambda: prepare_game_merges(deliveries), lambda: prepare_rejects(deliveries)
     )
-    deliveries.apply(lambda tx, _, entries: merge_delivery(tx, entries))
+    deliveries.apply(*steps)
     return store.read("dim_game")

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from hoopstar import league
-from hoopstar.plans.curation import curate, declared_types
+from hoopstar.operators.cleaning import snake_case_columns
+from hoopstar.plans.curation import curate, declared_types, inferred_types
 from hoopstar.runtime import folders
 from hoopstar.runtime.scratch import materialize
 from hoopstar.runtime.threads import for_each
@@ -13,13 +14,18 @@ from hoopstar.sources.exports import find_exports, load_export
 from hoopstar.sources.files import find_tables, read_parquet, read_table
 
 
-def curate_file(
-    spark: SparkSession, table: str, paths: Sequence[str], keep_empty_rows: bool = False
-) -> DataFrame:
-    """The curated form of a raw file in any format. Text formats are parsed once, into Parquet."""
+def open_raw(
+    spark: SparkSession, table: str, paths: Sequence[str]
+) -> tuple[DataFrame, dict[str, str]]:
+    """A raw table in any format, and the types inferred for its undeclared columns.
+
+    Formats without types are parsed only once, into Parquet, which later steps can prune.
+    """
     raw = read_table(spark, paths)
-    is_text = not paths[0].endswith(".parquet")
-    return curate(materialize(raw) if is_text else raw, table, keep_empty_rows, infer=is_text)
+    if paths[0].endswith(".parquet"):
+        return raw, {}
+    parsed = materialize(snake_case_columns(raw))
+    return parsed, inferred_types(parsed, table)
 
 
 def load_curated(
@@ -43,7 +49,8 @@ def load_curated(
     def load(table: str) -> DataFrame:
         if table in exports:
             return load_export(spark, exports[table], declared_types(table))
-        return curate_file(spark, table, raw[table], table in keep_empty_rows)
+        stored, types = open_raw(spark, table, raw[table])
+        return curate(stored, table, table in keep_empty_rows, types)
 
     return for_each(spark, [*(tables or found), *(t for t in optional if t in found)], load)
 

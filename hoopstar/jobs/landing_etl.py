@@ -11,10 +11,10 @@ from hoopstar.functions.names import RAW_MARK
 from hoopstar.operators.cleaning import clean_values
 from hoopstar.plans.curation import declared_types
 from hoopstar.plans.landed import file_changes
-from hoopstar.runtime.scratch import cached
+from hoopstar.runtime.scratch import staged
 from hoopstar.runtime.threads import together
 from hoopstar.sources import landing
-from hoopstar.sources.files import write_table
+from hoopstar.sources.files import write_table, write_tables
 from hoopstar.sources.store import TableStore
 
 
@@ -24,10 +24,13 @@ def run_landing_etl(spark: SparkSession, landing_dir: str, out_dir: str) -> Data
     Writes ``load_report`` and ``rows``, which is partitioned by table and sorted by folder; a
     directory for each folder would mean a tiny file for each delivery.
     """
-    with cached(landing.load_current_files(landing.open_landing(spark, landing_dir))) as parts:
-        report = write_table(landing.load_report(parts), out_dir, "load_report")
+    with staged(landing.load_current_files(landing.open_landing(spark, landing_dir))) as parts:
         rows = landing.records_of(parts).sortWithinPartitions("table_name", "folder")
-        write_table(rows, out_dir, "rows", partition_by=["table_name"])
+        report, _ = together(
+            spark,
+            lambda: write_table(landing.load_report(parts), out_dir, "load_report"),
+            lambda: write_table(rows, out_dir, "rows", partition_by=["table_name"]),
+        )
     return report
 
 
@@ -41,13 +44,12 @@ def consolidate_table(
     """
     types = declared_types(table)
     versions = landing.raw_versions(landing.open_landing(spark, landing_dir))
-    with cached(landing.load_current_files(versions.where(F.col("table_name") == table))) as parts:
+    with staged(landing.load_current_files(versions.where(F.col("table_name") == table))) as parts:
         records = landing.records_of(parts, cleaned=False)
         text = landing.record_columns(records, columns or list(types), keep=["folder"])
-        combined = write_table(clean_values(text, types, skip=["folder"]), out_dir, table)
+        combined = clean_values(text, types, skip=["folder"])
         skipped = landing.load_report(parts.where(F.col("status") != landing.LOADED))
-        write_table(skipped, out_dir, "skipped_files")
-    return combined
+        return write_tables({table: combined, "skipped_files": skipped}, out_dir)[table]
 
 
 def read_all_versions(
@@ -61,15 +63,10 @@ def read_all_versions(
     layout, name = league.LAYOUTS[table], table + RAW_MARK
     versions = landing.raw_versions(landing.open_landing(spark, landing_dir))
     files = versions.where((F.col("file_name") == f"{name}.{file_format}") & F.isnotnull("content"))
-    with cached(landing.decode_for_layout(files, layout)) as parts:
+    with staged(landing.decode_for_layout(files, layout)) as parts:
         rows = landing.rows_in_layout(parts, layout, by_position=file_format in ("csv", "xlsx"))
         broken = parts.where(F.isnotnull("error")).select("file_id", *landing.FILE, "error")
-        stored, _ = together(
-            spark,
-            lambda: write_table(rows, out_dir, name),
-            lambda: write_table(broken, out_dir, "unreadable_files"),
-        )
-    return stored
+        return write_tables({name: rows, "unreadable_files": broken}, out_dir)[name]
 
 
 def refresh_changed(
@@ -93,8 +90,11 @@ def refresh_changed(
         changes = tx.replace("changes", file_changes(before, listing))
         changed = changes.where(F.col("action").isin("new", "rewritten"))
         due = landing.with_content(listing.join(changed, landing.FILE, "semi"), versions)
-        with cached(landing.load_files(due)) as parts:
-            report = tx.replace("load_report", landing.load_report(parts))
-            loaded = report.where(F.col("status") == landing.LOADED)
-            tx.replace_groups("rows", landing.records_of(parts), landing.FILE, groups=loaded)
+        with staged(landing.load_files(due)) as parts:
+            rows, loaded = landing.records_of(parts), parts.where(parts.status == landing.LOADED)
+            together(
+                spark,
+                lambda: tx.replace("load_report", landing.load_report(parts)),
+                lambda: tx.replace_groups("rows", rows, landing.FILE, groups=loaded),
+            )
     return changes

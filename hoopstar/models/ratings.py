@@ -26,7 +26,7 @@ _TEAM = ["season", "team_id"]
 
 
 def opponent_adjusted_rating(
-    games: DataFrame, tolerance: float = 1e-13, max_pairings: int = MAX_PAIRINGS_PER_TASK
+    games: DataFrame, tolerance: float = 1e-12, max_pairings: int = MAX_PAIRINGS_PER_TASK
 ) -> DataFrame:
     """Each team's ``rating`` in each season, where ``PAR`` is average, and that of its opponents.
 
@@ -65,8 +65,13 @@ def _pairings(games: DataFrame) -> DataFrame:
     )
 
 
+def _plain_steps(tolerance: float) -> int:
+    """Putting the strengths back into their equations shrinks the error by ``DAMPING``."""
+    return math.ceil(math.log(tolerance, DAMPING))
+
+
 def _solve_in_tasks(pairings: DataFrame, tolerance: float) -> DataFrame:
-    steps = math.ceil(math.log(tolerance, DAMPING))
+    steps = _plain_steps(tolerance)
 
     def solve(season: pa.Table) -> pa.Table:
         team_ids, own = np.unique(season["team_id"].to_numpy(), return_inverse=True)
@@ -95,7 +100,6 @@ def _solve_in_tasks(pairings: DataFrame, tolerance: float) -> DataFrame:
 def _solve_by_joins(pairings: DataFrame, tolerance: float) -> DataFrame:
     """The same solution by second-order Richardson iteration, in under a third of the steps."""
     overshoot = 2 / (1 + math.sqrt(1 - DAMPING**2))
-    steps = math.ceil(math.log(tolerance / 100, math.sqrt(overshoot - 1)))
     opponent = ["season", "opp_team_id"]
     hot = find_hot_keys(pairings, opponent)
 
@@ -110,7 +114,8 @@ def _solve_by_joins(pairings: DataFrame, tolerance: float) -> DataFrame:
         "strength": overshoot * target + (1 - overshoot) * F.col("previous"),
         "previous": F.col("strength"),
     }
-    for _ in range(steps):
+    error_bound = F.max(F.abs(target - F.col("previous"))) / (1 - DAMPING)
+    for _ in range(_plain_steps(tolerance)):
         strengths = teams.select("season", F.col("team_id").alias("opp_team_id"), "strength")
         opposition = (
             lookup(pairings, strengths, opponent, "inner", hot)
@@ -118,4 +123,6 @@ def _solve_by_joins(pairings: DataFrame, tolerance: float) -> DataFrame:
             .agg((F.sum(F.col("games") * F.col("strength")) / F.sum("games")).alias("opposition"))
         )
         teams = materialize(teams.drop("opposition").join(opposition, _TEAM).withColumns(step))
+        if teams.agg(error_bound <= tolerance * F.max(F.abs(target))).first()[0]:
+            break
     return teams.drop("strength", "previous")

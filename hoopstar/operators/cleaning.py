@@ -23,6 +23,7 @@ from hoopstar.functions.numbers import (
 )
 from hoopstar.functions.text import NULL_TOKENS, clean_text
 from hoopstar.operators.frames import label_at, literal_table
+from hoopstar.runtime.session import prepare_for_wide_rows
 
 # Parts of a column's name that mark it as an id or, failing that, as a date.
 ID_MARKS = ("id",)
@@ -32,6 +33,10 @@ INTEGER_TYPES = ("tinyint", "smallint", "int", "bigint")
 FLOAT_TYPES = ("float", "double")
 TIME_TYPES = ("date", "timestamp", "timestamp_ntz")
 
+# The optimizer restates a filter for every subset of its columns that are later only renamed.
+# With more candidates than this, planning would not end, so rows are dropped without a filter.
+_MAX_RENAMED_IN_FILTER = 14
+
 
 @dataclass(frozen=True)
 class Spelling:
@@ -71,7 +76,11 @@ def drop_empty_rows(df: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
     Unlike ``dropna``, a plain disjunction can be optimized away: a later filter or inner join
     that needs one column to be present makes it redundant, and the scan is pruned again.
     """
-    return df.where(" OR ".join(f"{quoted(name)} IS NOT NULL" for name in columns or df.columns))
+    filled = " OR ".join(f"{quoted(name)} IS NOT NULL" for name in columns or df.columns)
+    untouched = [name for name, stored in df.dtypes if stored not in ("string", *FLOAT_TYPES)]
+    if len(untouched) <= _MAX_RENAMED_IN_FILTER:
+        return df.where(filled)
+    return df.selectExpr("*", f"explode(IF({filled}, array(1), NULL)) AS _kept").drop("_kept")
 
 
 def types_by_name(names: Sequence[str], exclude: Collection[str] = ()) -> dict[str, str]:
@@ -110,7 +119,9 @@ def convert(
 @lru_cache(maxsize=4096)
 def _converted_column(name: str, stored: str, target: str, spelling: Spelling) -> Column:
     """Building an expression takes dozens of calls to the JVM, and tables have many columns."""
-    return convert(F.col(quoted(name)), stored, target, spelling).alias(name)
+    column = F.col(quoted(name))
+    converted = convert(column, stored, target, spelling)
+    return column if converted is column else converted.alias(name)
 
 
 def clean_values(
@@ -120,6 +131,7 @@ def clean_values(
     skip: Collection[str] = (),
 ) -> DataFrame:
     """Strip text, make null tokens and NaN null, and convert the columns named in ``types``."""
+    prepare_for_wide_rows(df.sparkSession)
 
     def cleaned(name: str, stored: str) -> Column:
         if name in skip:

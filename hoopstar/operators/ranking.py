@@ -1,8 +1,9 @@
 """Filters, scales and ranks for league tables."""
 
 from collections.abc import Sequence
+from itertools import starmap
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 # Scores are compared at this precision, so that the order of summation cannot decide a rank.
@@ -24,20 +25,25 @@ def recent_years(df: DataFrame, column: str = "year", lookback: int = 10) -> Dat
     return df.where(is_recent(df, column, lookback))
 
 
-def min_max_scale(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+def min_max_scale(
+    df: DataFrame, columns: Sequence[str], over: WindowSpec | None = None
+) -> DataFrame:
     """Add ``<column>_scaled``, running from 0 to 1. A constant column scales to null.
 
-    The bounds come from a one-row subquery, so ``df`` is read twice and never gathered.
+    The bounds come from a one-row subquery, so ``df`` is read twice and never gathered. For a
+    table or groups known to be small, taking them ``over`` a window saves the second pass.
     """
-    bounds = df.agg(
-        F.struct(*[F.array(F.min(name), F.max(name)).alias(name) for name in columns])
-    ).scalar()
-
-    def scaled(name: str) -> Column:
-        low, high = (F.col("_bounds")[name][end] for end in (0, 1))
+    ends = [extreme(name) for name in columns for extreme in (F.min, F.max)]
+    if over is None:
+        bounds = df.agg(F.array(*ends)).scalar()
+    else:
+        bounds = F.array(*[end.over(over) for end in ends])
+
+    def scaled(position: int, name: str) -> Column:
+        low, high = F.get("_bounds", 2 * position), F.get("_bounds", 2 * position + 1)
         return F.try_divide(F.col(name) - low, high - low).alias(f"{name}_scaled")
 
-    return df.withColumn("_bounds", bounds).select(*df.columns, *map(scaled, columns))
+    return df.withColumn("_bounds", bounds).select(df.columns + [*starmap(scaled, enumerate(columns))])
 
 
 def score_order(by: str, tiebreak: str, ascending: bool = False) -> list[Column]:

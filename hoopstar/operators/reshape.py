@@ -12,10 +12,9 @@ SUFFIXES = ("_home", "_away")
 SIDES = ("HOME", "AWAY")
 
 
-def project_side(columns: Mapping[str, str], tag: str, value: str | int) -> Column:
-    """One side of a row as a struct: its tag, then ``columns``, given as new name to old."""
-    fields = [F.expr(f"{quoted(old)} AS {quoted(new)}") for new, old in columns.items()]
-    return F.struct(F.lit(value).alias(tag), *fields)
+def project_side(df: DataFrame, suffix: str, shared: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """One side of each row: the ``shared`` columns, and its ``measures`` without their suffix."""
+    return df.select(*shared, *[F.col(quoted(name + suffix)).alias(name) for name in measures])
 
 
 def unpivot_sides(
@@ -31,16 +30,20 @@ def unpivot_sides(
 
     Each holds the ``shared`` columns, its ``tag``, its own ``measures`` without their suffix,
     and the other side's ``opposing`` measures with the prefix ``opp_``.
+
+    Only the tag is exploded, and each value is picked afterwards. Spark cannot prune the fields
+    of an exploded struct, so ``inline`` or ``unpivot`` would read measures that nobody uses.
     """
-    sides = [
-        project_side(
-            {name: name + own for name in measures} | {f"opp_{n}": n + other for n in opposing},
-            tag,
-            value,
-        )
-        for own, other, value in zip(suffixes, reversed(suffixes), tags, strict=True)
-    ]
-    return df.select(*shared, F.inline(F.array(*sides)))
+
+    def pick(name: str, order: Sequence[str], alias: str) -> str:
+        first, second = (quoted(name + suffix) for suffix in order)
+        return f"IF(_side = 0, {first}, {second}) AS {quoted(alias)}"
+
+    return df.select("*", F.posexplode(F.lit(list(tags))).alias("_side", tag)).selectExpr(
+        *map(quoted, [*shared, tag]),
+        *[pick(name, suffixes, name) for name in measures],
+        *[pick(name, suffixes[::-1], f"opp_{name}") for name in opposing],
+    )
 
 
 def opponent_value(

@@ -1,5 +1,7 @@
 """From a raw table to its curated form."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,19 +32,24 @@ def declared_types(table: str) -> dict[str, str]:
     return stored | types_by_name(text) | league.TEXT_MEASURES.get(table, {})
 
 
+def inferred_types(raw: DataFrame, table: str) -> dict[str, str]:
+    """Numeric types for the text columns that the model does not know, from a pass over them."""
+    named = canonical_id_columns(snake_case_columns(raw), table)
+    known = declared_types(table) | types_by_name(named.columns)
+    return infer_types(named, [n for n, kind in named.dtypes if kind == "string" and n not in known])
+
+
 def curate(
-    raw: DataFrame, table: str, keep_empty_rows: bool = False, infer: bool = False
+    raw: DataFrame,
+    table: str,
+    keep_empty_rows: bool = False,
+    more_types: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Clean and type a raw table. Repeated rows and keys stay; removing them is a later choice.
 
-    With ``infer``, text columns that the model does not know become numbers if they hold nothing
-    else, which takes a pass over them. ``keep_empty_rows`` is that of :func:`clean_table`.
+    ``keep_empty_rows`` is that of :func:`hoopstar.operators.cleaning.clean_table`.
     """
-    types = declared_types(table)
-    if infer:
-        named = canonical_id_columns(snake_case_columns(raw), table)
-        known = types | types_by_name(named.columns)
-        types |= infer_types(named, [n for n, t in named.dtypes if t == "string" and n not in known])
+    types = {**declared_types(table), **(more_types or {})}
     if table != "common_player_info":
         return clean_table(raw, table, types, keep_empty_rows=keep_empty_rows)
     coded = types | {"season_exp": "string"}

@@ -32,12 +32,12 @@ def monthly_totals(fact: DataFrame, *finer: str) -> DataFrame:
     )
 
 
-def monthly_figures(totals: DataFrame) -> DataFrame:
+def monthly_figures(totals: DataFrame, *finer: str) -> DataFrame:
     """Each team's record and mean points in each month, from :func:`monthly_totals`."""
     month = F.col("month_start")
     return (
         totals.where(month.isNotNull())
-        .groupBy("team_id", F.year(month).alias("year"), F.month(month).alias("month"))
+        .groupBy("team_id", F.year(month).alias("year"), F.month(month).alias("month"), *finer)
         .agg(
             *[F.sum(name).alias(name) for name in ("team_games", "wins", "losses")],
             *[

@@ -36,13 +36,17 @@ def league_team_ids(teams: DataFrame) -> DataFrame:
     return teams.where(repaired == team_id).select(team_id, F.lit(True).alias("listed")).distinct()
 
 
-def dim_date(dated: DataFrame, column: str = "game_date_est") -> DataFrame:
-    """The calendar of the days that occur in a column, which need not be a continuous range."""
-    day = F.col("date")
-    # The filter is on an aggregate so that it stays here, where it does not parse dates again.
-    days = dated.groupBy(F.to_date(column)).agg(F.max(F.to_date(column)).alias("date"))
+def dim_date(summaries: DataFrame, **aggregates: Column) -> DataFrame:
+    """The calendar of the days that occur, with any ``aggregates`` over each day's rows."""
+    played, day = F.to_date("game_date_est"), F.col("date")
+    # Filtering on a count keeps the filter above the aggregate, where no date is parsed again.
+    days = (
+        summaries.groupBy(played.alias("date"))
+        .agg(F.count(played).alias("rows"), *[v.alias(name) for name, v in aggregates.items()])
+        .where(F.col("rows") > 0)
+    )
     parts = [value.alias(name) for name, value in date_parts(day).items()]
-    return days.where(day.isNotNull()).select(date_key(day).alias("date_key"), day, *parts)
+    return days.select(date_key(day).alias("date_key"), day, *parts, *aggregates)
 
 
 def game_entries(summaries: DataFrame, *extra: str) -> DataFrame:

@@ -30,6 +30,7 @@ SCORE_WEIGHTS = {"winrate": 0.4, "momentum": 0.2, "shooting": 0.2, "defence": 0.
 
 METRICS = ["games", "winrate", "ppg", "fg_pct", "tov"]
 VOLATILITY = ["ppg_std", "win_std"]
+AGE = ["first_year", "age"]
 
 
 def _all_sides(games: DataFrame, *measures: str) -> DataFrame:
@@ -52,52 +53,34 @@ def team_games(games: DataFrame, measures: tuple[str, ...] = ("fg_pct", "tov"))
     )
 
 
-def team_totals(games: DataFrame, lookback: int = LOOKBACK_YEARS) -> DataFrame:
-    """Every per-team figure of the analysis. Select what you need; Spark prunes the rest.
+def team_totals(games: DataFrame) -> DataFrame:
+    """Each team's all-time figures. Select what you need; Spark prunes the rest.
 
     All but ``games`` come from one aggregate, which shuffles a row per team and task. Distinct
     games are counted apart, because that shuffles a row per team and game and should carry
     nothing but the two ids.
     """
-    scored_sides = team_games(games)
-    scored = F.isnotnull("pts")
-    sides = _all_sides(games, "fg_pct", "tov").select(
-        "team_id",
-        "pts",
-        "opp_pts",
-        "is_home",
-        F.when(scored, F.col("win").cast("int")).alias("win"),
-        *[F.when(scored, F.col(name)).alias(name) for name in ("fg_pct", "tov", "year")],
-        is_recent(scored_sides, "year", lookback).alias("recent"),
-    )
-
-    def win_if(condition: Column) -> Column:
-        return F.when(condition, F.col("win"))
+    sides = _all_sides(games, "fg_pct", "tov").where(F.isnotnull("team_id"))
+    scored, at_home = F.isnotnull("pts"), F.col("is_home") == 1
+    win = F.when(scored, F.col("win").cast("int"))
 
     # From counts, teams with the same or mirrored records get the very same deviation.
-    n, wins = F.count("win").cast("double"), F.sum("win")
+    n, wins = F.count("pts").cast("double"), F.sum(win)
     win_std = F.sqrt(F.try_divide(wins * (n - wins), n * (n - 1)))
     totals = sides.groupBy("team_id").agg(
         F.count("pts").alias("sides"),
-        F.avg("win").alias("winrate"),
+        F.avg(win).alias("winrate"),
         F.avg("pts").alias("ppg"),
-        F.avg("fg_pct").alias("fg_pct"),
-        F.avg("tov").alias("tov"),
+        *[F.avg(F.when(scored, F.col(name))).alias(name) for name in ("fg_pct", "tov")],
         F.stddev_samp("pts").alias("ppg_std"),
         win_std.alias("win_std"),
         F.count("opp_pts").alias("scored_games"),
         F.avg("opp_pts").alias("opp_pts"),
-        F.count(win_if(F.col("recent"))).alias("recent_sides"),
-        F.avg(win_if(F.col("recent"))).alias("winrate_recent"),
-        F.avg(win_if(F.col("is_home") == 1)).alias("home_wr"),
-        F.avg(win_if(F.col("is_home") == 0)).alias("away_wr"),
-    )
-    distinct_games = scored_sides.groupBy("team_id").agg(F.count_distinct("game_id").alias("games"))
-    return (
-        totals.join(distinct_games, "team_id", "left")
-        .where(F.isnotnull("team_id"))
-        .withColumn("momentum", F.col("winrate_recent") - F.col("winrate"))
+        F.avg(F.when(at_home, win)).alias("home_wr"),
+        F.avg(F.when(~at_home, win)).alias("away_wr"),
     )
+    distinct = sides.where(scored).groupBy("team_id").agg(F.count_distinct("game_id").alias("games"))
+    return totals.join(distinct, "team_id", "left")
 
 
 def _teams_with_sides(games: DataFrame) -> DataFrame:
@@ -114,42 +97,79 @@ def points_allowed(games: DataFrame) -> DataFrame:
     return team_totals(games).select("team_id", "scored_games", "opp_pts")
 
 
-def team_momentum(games: DataFrame) -> DataFrame:
-    """Each team's recent win rate against its all-time one; null without a recent game."""
-    return _teams_with_sides(games).select(
-        "team_id", "winrate", "recent_sides", "winrate_recent", "momentum"
+def team_history(games: DataFrame, lookback: int = LOOKBACK_YEARS) -> DataFrame:
+    """Each team's figures that are measured from the latest year in which anyone played.
+
+    That year is read from totals per team and year, so the games are scanned only once.
+    """
+    yearly = materialize(
+        team_games(games)
+        .groupBy("team_id", "year")
+        .agg(F.count("*").alias("sides"), F.count_if("win").alias("wins"))
+    )
+    recent = F.col("recent")
+    recent_sides = F.sum(F.when(recent, F.col("sides")).otherwise(0))
+    latest_year = yearly.agg(F.max("year")).scalar()
+    return (
+        yearly.withColumn("recent", is_recent(yearly, "year", lookback))
+        .where(F.isnotnull("team_id"))
+        .groupBy("team_id")
+        .agg(
+            (F.sum("wins") / F.sum("sides")).alias("winrate"),
+            recent_sides.alias("recent_sides"),
+            F.try_divide(F.sum(F.when(recent, F.col("wins"))), recent_sides).alias("winrate_recent"),
+            F.min("year").alias("first_year"),
+        )
+        .withColumn("momentum", F.col("winrate_recent") - F.col("winrate"))
+        .withColumn("age", latest_year - F.col("first_year"))
     )
 
 
+def team_momentum(games: DataFrame, lookback: int = LOOKBACK_YEARS) -> DataFrame:
+    """Each team's recent win rate against its all-time one; null without a recent game."""
+    history = team_history(games, lookback)
+    return history.select("team_id", "winrate", "recent_sides", "winrate_recent", "momentum")
+
+
+def team_age(games: DataFrame) -> DataFrame:
+    """Each team's ``first_year`` of play, and its ``age`` in the latest year."""
+    return team_history(games).select("team_id", *AGE)
+
+
 def team_scorecard(games: DataFrame, team: DataFrame) -> DataFrame:
     """The eligible teams with their figures, ``performance_score`` and ``rank``.
 
     ``consistency`` measures volatility, so lower is better. A team that lacks a part of the
     score, such as recent games, has no score and ranks last.
     """
-    figures = [*METRICS, "opp_pts", "winrate_recent", "momentum", *VOLATILITY]
-    named = team_totals(games).join(team, "team_id")
-    eligible = materialize(
-        min_sample_filter(named, "games", MIN_GAMES)
+    figures = [*METRICS, "opp_pts", "winrate_recent", "momentum", *VOLATILITY, *AGE]
+    eligible = (
+        min_sample_filter(team_totals(games), "games", MIN_GAMES)
+        .join(team_history(games).drop("winrate"), "team_id")
+        .join(team, "team_id")
         .select("team_id", "full_name", "abbreviation", *figures)
-        .dropna(subset=["full_name", "abbreviation", *METRICS])
+        .dropna(subset=["full_name", "abbreviation", "fg_pct", "tov"])
     )
 
-    scaled = min_max_scale(eligible, ["winrate", "momentum", "fg_pct", "opp_pts", *VOLATILITY])
-    consistency = (scaled.ppg_std_scaled + scaled.win_std_scaled) / 2
+    # One window is enough from here on: there is at most a row per team in the catalogue.
+    league = Window.partitionBy()
+    measures = ["winrate", "momentum", "fg_pct", "opp_pts", *VOLATILITY]
+    scaled = {name: F.col(f"{name}_scaled") for name in measures}
+    consistency = (scaled["ppg_std"] + scaled["win_std"]) / 2
     parts = {
-        "winrate": scaled.winrate_scaled,
-        "momentum": scaled.momentum_scaled,
-        "shooting": scaled.fg_pct_scaled,
-        "defence": 1 - scaled.opp_pts_scaled,
+        "winrate": scaled["winrate"],
+        "momentum": scaled["momentum"],
+        "shooting": scaled["fg_pct"],
+        "defence": 1 - scaled["opp_pts"],
         "steadiness": 1 - consistency,
     }
     score = weighted_score((weight, parts[name]) for name, weight in SCORE_WEIGHTS.items())
-    # One window is enough: there is at most a row per team in the catalogue.
-    rank = F.row_number().over(Window.orderBy(*score_order("performance_score", "team_id")))
-    return scaled.select(
-        *eligible.columns, consistency.alias("consistency"), score.alias("performance_score")
-    ).withColumn("rank", rank)
+    rank = F.row_number().over(league.orderBy(*score_order("performance_score", "team_id")))
+    return (
+        min_max_scale(eligible, measures, over=league)
+        .select(*eligible.columns, consistency.alias("consistency"), score.alias("performance_score"))
+        .withColumn("rank", rank)
+    )
 
 
 def _leaders(df: DataFrame, by: str, shown: list[str], k: int, ascending: bool = False) -> DataFrame:
@@ -191,19 +211,8 @@ def team_efficiency(scorecard: DataFrame) -> DataFrame:
     )
 
 
-def team_age(games: DataFrame) -> DataFrame:
-    """Each team's ``first_year``, and its ``age`` in the latest year that anyone played."""
-    spans = materialize(
-        team_games(games)
-        .groupBy("team_id")
-        .agg(F.min("year").alias("first_year"), F.max("year").alias("last_year"))
-    )
-    age = spans.agg(F.max("last_year")).scalar() - F.col("first_year")
-    return spans.where(F.isnotnull("team_id")).select("team_id", "first_year", age.alias("age"))
-
-
-def age_winrate_correlation(scorecard: DataFrame, games: DataFrame) -> DataFrame:
+def age_winrate_correlation(scorecard: DataFrame) -> DataFrame:
     """Each eligible team's age and win rate, with the ``correlation`` of the two over all teams."""
-    aged = team_age(games).join(scorecard.select("team_id", "winrate"), "team_id")
+    aged = materialize(scorecard.select("team_id", *AGE, "winrate"))
     overall = aged.agg(correlation(F.col("age"), F.col("winrate")))
     return aged.withColumn("correlation", overall.scalar())

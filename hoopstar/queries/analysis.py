@@ -31,35 +31,38 @@ def team_age(spark: SparkSession, data_dir: str) -> DataFrame:
     return teams.team_age(cleaned(spark, data_dir, "game"))
 
 
+def _scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    return teams.team_scorecard(cleaned(spark, data_dir, "game"), cleaned(spark, data_dir, "team"))
+
+
 def team_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """All eligible teams, scored on win rate, momentum, shooting, defence and consistency."""
-    return teams.team_scorecard(cleaned(spark, data_dir, "game"), cleaned(spark, data_dir, "team"))
+    return _scorecard(spark, data_dir).drop(*teams.AGE)
 
 
 def best_teams(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best franchises by performance score."""
-    return teams.best_teams(team_scorecard(spark, data_dir))
+    return teams.best_teams(_scorecard(spark, data_dir))
 
 
 def most_consistent(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten teams whose scoring and winning vary least."""
-    return teams.most_consistent(team_scorecard(spark, data_dir))
+    return teams.most_consistent(_scorecard(spark, data_dir))
 
 
 def best_recent(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten teams with the best win rate in recent years."""
-    return teams.best_recent(team_scorecard(spark, data_dir))
+    return teams.best_recent(_scorecard(spark, data_dir))
 
 
 def team_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each eligible team's offensive against its defensive efficiency."""
-    return teams.team_efficiency(team_scorecard(spark, data_dir))
+    return teams.team_efficiency(_scorecard(spark, data_dir))
 
 
 def age_winrate_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each eligible team has played, its win rate, and the correlation of the two."""
-    games = cleaned(spark, data_dir, "game")
-    return teams.age_winrate_correlation(team_scorecard(spark, data_dir), games)
+    return teams.age_winrate_correlation(_scorecard(spark, data_dir))
 
 
 def home_advantage(spark: SparkSession, data_dir: str) -> DataFrame:

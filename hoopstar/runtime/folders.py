@@ -2,6 +2,8 @@
 
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -76,3 +78,15 @@ def create_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> st
     file_system.mkdirs(hadoop_path)
     file_system.deleteOnExit(hadoop_path)
     return path
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
+    """Make a new folder in ``parent`` that is removed when the block ends."""
+    path = create_temporary_folder(spark, parent, prefix)
+    try:
+        yield path
+    finally:
+        file_system, hadoop_path = _locate(spark, path)
+        file_system.delete(hadoop_path, True)
+        file_system.cancelDeleteOnExit(hadoop_path)

@@ -2,7 +2,7 @@
 
 import re
 import tempfile
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -28,23 +28,24 @@ def _shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` to shared scratch space and read it back.
 
     This cuts the lineage as a checkpoint does. As Parquet, the result can also be pruned by
     later steps, and the planner knows its real size when it chooses a join.
     """
-    spark = df.sparkSession
-    path = folders.join(scratch_folder(spark, "stage"), "rows")
-    df.write.partitionBy(*partition_by).parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return _write_and_read(df, scratch_folder(df.sparkSession, "stage"))
 
 
 @contextmanager
-def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``df`` on the executors for the actions in a block; lost parts are recomputed."""
-    df.persist()
-    try:
-        yield df
-    finally:
-        df.unpersist()
+def staged(df: DataFrame) -> Iterator[DataFrame]:
+    """:func:`materialize` for the actions in a block; the space is freed when the block ends."""
+    spark = df.sparkSession
+    with folders.temporary_folder(spark, _shared_root(spark), "stage") as folder:
+        yield _write_and_read(df, folder)
+
+
+def _write_and_read(df: DataFrame, folder: str) -> DataFrame:
+    path = folders.join(folder, "rows")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(folders.escape_glob(path))

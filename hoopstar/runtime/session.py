@@ -2,23 +2,35 @@
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every column doubles the time to build a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Jobs that go delivery by delivery reuse more generated classes than the default cache holds.
+    # One job generates more classes than the default cache holds, and streams reuse them all.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Otherwise every stream and task compiles its classes again under a class loader of its own.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
+_METHOD_LIMIT_SETTING = "spark.sql.codegen.hugeMethodLimit"
+_LARGEST_COMPILED_METHOD = 8000
+
 
 def get_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session. Without ``master``, spark-submit's choice applies."""
-    conf = SparkConf().setAll(list({**SETTINGS, **(settings or {})}.items()))
-    if master:
-        conf.setMaster(master)
-    return SparkSession.builder.appName("hoopstar").config(conf=conf).getOrCreate()
+    builder = SparkSession.builder.appName("hoopstar").config(map={**SETTINGS, **(settings or {})})
+    return (builder.master(master) if master else builder).getOrCreate()
+
+
+def prepare_for_wide_rows(spark: SparkSession) -> None:
+    """Have Spark split generated methods that the JVM would only ever interpret.
+
+    Cleaning a wide table generates such a method, which then costs three times the CPU. Results
+    are not affected, and a limit that the session already has is left alone.
+    """
+    if spark.conf.get(_METHOD_LIMIT_SETTING, None) is None:
+        spark.conf.set(_METHOD_LIMIT_SETTING, _LARGEST_COMPILED_METHOD)

@@ -9,15 +9,15 @@ from urllib.parse import urlparse
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
 
 from hoopstar.functions.names import quoted
-from hoopstar.runtime.scratch import materialize, scratch_folder
+from hoopstar.runtime.scratch import scratch_folder, staged
 
 URL_SETTING = "spark.hoopstar.database.url"
 
 _TABLE_NAME = re.compile(r"[A-Za-z]\w*(\.[A-Za-z]\w*)?", re.ASCII)
 _LOAD_ATTEMPTS = 2
+_ROWS_PER_CONNECTION = 50_000
 
 
 @dataclass(frozen=True)
@@ -39,29 +39,21 @@ def jdbc_replace(df: DataFrame, database: Database, table: str) -> DataFrame:
     """
     if not _TABLE_NAME.fullmatch(table):
         raise ValueError(f"{table!r} is not a plain table name")
-    staged = materialize(df)
-    key = staged.schema[0]
-    expected, low, high = staged.agg(
-        F.count("*"), F.min(quoted(key.name)), F.max(quoted(key.name))
-    ).first()
-
-    target = {"batchsize": 10_000, **database.options, "url": database.url, "dbtable": table}
-    reader = df.sparkSession.read.format("jdbc").options(**{"fetchsize": 10_000, **target})
-    if isinstance(key.dataType, IntegralType) and low is not None:
-        reader = reader.options(
-            partitionColumn=key.name,
-            lowerBound=low,
-            upperBound=high,
-            numPartitions=database.connections,
-        )
-
-    writer = staged.repartition(database.connections).write.format("jdbc").options(**target)
-    for _ in range(_LOAD_ATTEMPTS):
-        writer.save(mode="overwrite", truncate=True)
-        loaded = reader.load(preferTimestampNTZ=True)
-        found = loaded.count()
-        if found == expected:
-            return loaded
+    target = {"batchsize": 10_000, "fetchsize": 10_000, **database.options}
+    target |= {"url": database.url, "dbtable": table, "numPartitions": database.connections}
+    with staged(df) as rows:
+        key = quoted(rows.columns[0])
+        expected, low, high = rows.agg(F.count("*"), F.min(key), F.max(key)).first()
+        ranges = {"partitionColumn": rows.columns[0], "lowerBound": low, "upperBound": high}
+        reader = rows.sparkSession.read.options(**target, **(ranges if type(low) is int else {}))
+        tasks = min(database.connections, 1 + expected // _ROWS_PER_CONNECTION)
+        writer = rows.repartition(tasks).write.options(**target)
+        for _ in range(_LOAD_ATTEMPTS):
+            writer.save(format="jdbc", mode="overwrite", truncate=True)
+            loaded = reader.load(format="jdbc", preferTimestampNTZ=True)
+            found = loaded.count()
+            if found == expected:
+                return loaded
     raise ValueError(f"{table} holds {found} rows after {expected} were loaded")
 
 

@@ -110,6 +110,9 @@ def _json_rows(content: bytes, types: Mapping[str, type]) -> Iterator[list]:
     def refuse(constant: str) -> None:
         raise ValueError(f"{constant} is not JSON")
 
+    def fits(value: object, kind: type) -> bool:
+        return type(value) is kind and (kind is not int or -(2**63) <= value < 2**63)
+
     parse = json.JSONDecoder(parse_float=Decimal, parse_constant=refuse).decode
     text = content.decode("utf-8-sig")
     if text.lstrip().startswith("["):
@@ -121,7 +124,7 @@ def _json_rows(content: bytes, types: Mapping[str, type]) -> Iterator[list]:
     keys = list(dict.fromkeys(key for item in objects for key in item))
     yield keys
     for item in objects:
-        item.update({key: None for key, kind in types.items() if type(item.get(key)) is not kind})
+        item.update({key: None for key, kind in types.items() if not fits(item.get(key), kind)})
         yield [item.get(key) for key in keys]
 
 

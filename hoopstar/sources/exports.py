@@ -68,9 +68,9 @@ def load_export(
         inferred = infer_types(text, [name for name in text.columns if name not in known])
         return clean_values(text, known | inferred)
     schema = json.loads(folders.read_bytes(spark, schema_file))
-    return spark.read.csv(
-        path, StructType.fromJson(schema), multiLine=True, mode="FAILFAST", **_LOSSLESS
-    )
+    # Naming some other null word keeps a quoted empty text apart from an empty field.
+    options = {**_LOSSLESS, "multiLine": True, "mode": "FAILFAST", "nullValue": "\0\uffff"}
+    return spark.read.csv(folders.escape_glob(path), StructType.fromJson(schema), **options)
 
 
 def load_final_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:

@@ -4,11 +4,13 @@ These readers are Spark's own and suit tables of any size. For very many small d
 drifting headers, see :mod:`hoopstar.sources.landing`.
 """
 
+import csv
+import io
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from hoopstar.functions.names import RAW_MARK, table_name
 from hoopstar.operators.cleaning import clean_values
@@ -23,7 +25,7 @@ RAW_FORMATS = (*READABLE_FORMATS, "xls")
 # Quotes within a field are doubled, and a backslash is ordinary text.
 CSV_DIALECT = {"header": True, "escape": '"'}
 
-_JSON_PROBE_BYTES = 65_536
+_PROBE_BYTES = 65_536
 
 Schema = str | StructType | None
 
@@ -38,15 +40,28 @@ def find_tables(
     return found
 
 
+def _start_of(spark: SparkSession, path: str) -> str:
+    return folders.read_bytes(spark, path, _PROBE_BYTES).decode("utf-8-sig", "replace")
+
+
 def read_csv(
     spark: SparkSession, path: str, schema: Schema = None, multi_line: bool = True
 ) -> DataFrame:
     """A CSV file with a header; without a schema, all text. A malformed record fails the read.
 
     A file whose fields may hold line breaks cannot be split among tasks. Deliver large tables as
-    folders of parts, or turn ``multi_line`` off.
+    folders of parts, which must all have the same header, or turn ``multi_line`` off.
     """
-    return spark.read.csv(path, schema, multiLine=multi_line, mode="FAILFAST", **CSV_DIALECT)
+    options = {**CSV_DIALECT, "multiLine": multi_line, "mode": "FAILFAST"}
+    if not folders.is_file(spark, path):
+        options["enforceSchema"] = False
+    elif schema is None:
+        # Left to find the header itself, Spark would quietly number the names that repeat.
+        header = next(filter(None, csv.reader(io.StringIO(_start_of(spark, path), newline=""))), [])
+        if not header:
+            raise ValueError(f"{path} has no header")
+        schema = StructType([StructField(name, StringType()) for name in header])
+    return spark.read.csv(folders.escape_glob(path), schema, **options)
 
 
 def read_json(spark: SparkSession, path: str, schema: Schema = None) -> DataFrame:
@@ -55,25 +70,24 @@ def read_json(spark: SparkSession, path: str, schema: Schema = None) -> DataFram
     The first character decides. Trying one layout and then the other would not do, because Spark
     reads lines as a single document without complaint, and keeps only the first.
     """
-    start = folders.read_bytes(spark, path, _JSON_PROBE_BYTES) if folders.is_file(spark, path) else b""
-    is_array = start.decode("utf-8-sig", "ignore").lstrip().startswith("[")
-    return spark.read.json(
-        path, schema, primitivesAsString=True, multiLine=is_array, mode="FAILFAST"
-    )
+    is_array = folders.is_file(spark, path) and _start_of(spark, path).lstrip().startswith("[")
+    options = {"primitivesAsString": True, "multiLine": is_array, "mode": "FAILFAST"}
+    return spark.read.json(folders.escape_glob(path), schema, **options)
 
 
 def read_parquet(spark: SparkSession, path: str, schema: Schema = None) -> DataFrame:
     """A Parquet file or folder. Columns that ``schema`` names and the file lacks are null."""
-    return spark.read.load(path, "parquet", schema)
+    return spark.read.load(folders.escape_glob(path), "parquet", schema)
 
 
 def read_xlsx(spark: SparkSession, path: str, schema: Schema = None) -> DataFrame:
-    """The first sheets of the workbooks at a path or glob, decoded side by side on the executors.
+    """The first sheet of a workbook, or of all in a folder, decoded side by side on the executors.
 
     Columns are matched by header. Without a schema, they are those of any one workbook, as text.
     A broken workbook fails the read.
     """
-    workbooks = spark.read.load(path, "binaryFile").select(F.lit("xlsx").alias("format"), "content")
+    stored = spark.read.load(folders.escape_glob(path), "binaryFile")
+    workbooks = stored.select(F.lit("xlsx").alias("format"), "content")
     if schema is None:
         first = decode_files(workbooks.limit(1), header_only=True).first()
         if first is None or first.error:

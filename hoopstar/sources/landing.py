@@ -10,14 +10,8 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoopstar.functions.names import (
-    RAW_MARK,
-    canonical_name_of,
-    quoted,
-    snake_case_of,
-    table_name_of,
-)
-from hoopstar.operators.cleaning import DATE_MARKS, ID_MARKS, convert, drop_empty_rows
+from hoopstar.functions.names import RAW_MARK, canonical_name_of, snake_case_of, table_name_of
+from hoopstar.operators.cleaning import DATE_MARKS, ID_MARKS, clean_values, convert, drop_empty_rows
 from hoopstar.operators.joins import find_hot_keys, lookup
 from hoopstar.operators.merge import latest_per_key
 from hoopstar.runtime import folders
@@ -97,8 +91,8 @@ def load_files(files: DataFrame) -> DataFrame:
 
     The status is ``unsupported``, ``unreadable``, ``column_clash`` or ``loaded``.
     """
-    table = F.col("table_name")
-    columns = F.transform("header", lambda name: canonical_name_of(snake_case_of(name), table))
+    snake_names = F.transform("header", snake_case_of)
+    columns = F.transform(snake_names, lambda name: canonical_name_of(name, F.col("table_name")))
     status = (
         F.when(~F.col("format").isin(*READABLE_FORMATS), "unsupported")
         .when(F.isnotnull("error"), "unreadable")
@@ -110,6 +104,7 @@ def load_files(files: DataFrame) -> DataFrame:
         decode_files(files)
         .withColumn("columns", columns)
         .withColumns({"status": status, "records": records})
+        .withColumn("record_count", F.size("records"))
         .drop("header")
     )
 
@@ -132,7 +127,7 @@ def load_report(parts: DataFrame, *extra: str) -> DataFrame:
     """One row per file: its status and error and, if it loaded, its numbers of rows and columns."""
     loaded = F.col("status") == LOADED
     return parts.groupBy("file_id", *FILE, "table_name", "status", "error", *extra).agg(
-        F.sum(F.when(loaded, F.size("records"))).alias("row_count"),
+        F.sum(F.when(loaded, F.col("record_count"))).alias("row_count"),
         F.max(F.when(loaded, F.size("columns"))).alias("column_count"),
     )
 
@@ -174,10 +169,15 @@ def record_columns(records: DataFrame, names: Sequence[str], keep: Sequence[str]
 
 
 def decode_for_layout(files: DataFrame, layout: Mapping[str, str]) -> DataFrame:
-    """Decode files for :func:`rows_in_layout`. JSON has types of its own, which must agree."""
+    """Decode files for :func:`rows_in_layout`.
+
+    JSON values must be of the layout's types, and a CSV file must have its number of fields.
+    """
     json_types = {"string": str, "int": int, "bigint": int}
     expected = {name: json_types[kind] for name, kind in layout.items() if kind in json_types}
-    return decode_files(files, json_types=expected)
+    misfit = (F.col("format") == "csv") & (F.size("header") != len(layout))
+    error = F.coalesce("error", F.when(misfit, f"the file does not have {len(layout)} fields"))
+    return decode_files(files, json_types=expected).withColumn("error", error)
 
 
 def rows_in_layout(parts: DataFrame, layout: Mapping[str, str], by_position: bool) -> DataFrame:
@@ -186,13 +186,12 @@ def rows_in_layout(parts: DataFrame, layout: Mapping[str, str], by_position: boo
     Columns are found by name or, for formats with unreliable headers, ``by_position``; in those
     an empty cell is null. Records with nothing in any of the columns are left out.
     """
-    rows = parts.select("file_id", "header", F.explode("records").alias("cells"))
+    readable = parts.where(F.isnull("error"))
+    rows = readable.select("file_id", "header", F.explode("records").alias("cells"))
     if by_position:
         cells = [F.nullif(F.get("cells", i), F.lit("")) for i in range(len(layout))]
     else:
         cells = [F.get("cells", F.array_position("header", n).cast("int") - 1) for n in layout]
     text = rows.select("file_id", *[cell.alias(name) for cell, name in zip(cells, layout)])
-    typed = {n: convert(F.col(quoted(n)), "string", t) for n, t in layout.items() if t != "string"}
-    if by_position:
-        return drop_empty_rows(text, list(layout)).withColumns(typed)
-    return drop_empty_rows(text.withColumns(typed), list(layout))
+    as_written = [name for name, data_type in layout.items() if data_type == "string"]
+    return clean_values(drop_empty_rows(text, list(layout)), layout, skip=as_written)

@@ -35,4 +35,4 @@ def read_snapshot(spark: SparkSession, folder: str) -> dict[str, int]:
 
 def save_snapshot(spark: SparkSession, folder: str, counts: Mapping[str, int]) -> DataFrame:
     """Replace the snapshot in ``folder``."""
-    return write_table(snapshot_table(spark, counts), folder, SNAPSHOT_NAME)
+    return write_table(snapshot_table(spark, counts).coalesce(1), folder, SNAPSHOT_NAME)

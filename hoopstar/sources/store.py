@@ -6,145 +6,169 @@ up each table and says how far the job had come. After a failure the previous ma
 holds, and the job resumes from it.
 
 A merge writes only the changed rows; readers lay them over the older ones. Once a table has
-``MAX_PARTS`` folders it is rewritten as one. A store has one writer at a time. Nothing is ever
-deleted, so a reader keeps the version that it opened.
+``MAX_CHANGES`` of them it is rewritten as a whole. A store has one writer at a time. Nothing is
+ever deleted, so a reader keeps the version that it opened.
 """
 
+import itertools
 import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hoopstar.operators.frames import Tables
+from hoopstar.operators.frames import Tables, literal_table
 from hoopstar.operators.joins import Columns, as_list, lookup
-from hoopstar.operators.keys import require_unique
+from hoopstar.operators.keys import require_unique, validate_pk
 from hoopstar.operators.merge import latest_per_key, merge_upsert
 from hoopstar.runtime import folders
 from hoopstar.runtime.threads import for_each
 
-MAX_PARTS = 16
+MAX_CHANGES = 16
 
 _MANIFESTS = "_manifests"
 
 
-@dataclass(frozen=True)
-class _Table:
-    """A manifest entry. With a key, later parts replace earlier rows; without, they add rows."""
+class Part(NamedTuple):
+    """Rows that are written but belong to no table yet. Without rows there is no folder."""
 
     schema: dict
-    parts: list[str] = field(default_factory=list)
-    key: list[str] = field(default_factory=list)
+    paths: list[str]
+    unique_by: Sequence[str] = ()
+
+
+class _Table(NamedTuple):
+    """A manifest entry. The rows in ``changes`` replace earlier rows that have the same key."""
+
+    schema: dict
+    paths: list[str]
+    changes: Sequence[str] = ()
+    key: Sequence[str] = ()
     one_row_per_key: bool = False
 
 
 class _Version:
     """The tables of a store at one moment."""
 
-    def __init__(self, spark: SparkSession, root: str, tables: dict[str, _Table]):
+    def __init__(self, spark: SparkSession, root: str, tables: dict, sequence: Iterator[int]):
         self.spark = spark
         self.root = root
-        self._tables = tables
+        self._tables: dict[str, _Table] = tables
+        self._sequence = sequence
 
     def __iter__(self) -> Iterator[str]:
         return iter(list(self._tables))
 
     def read(self, name: str) -> DataFrame:
         """The current rows of a table."""
-        table = self._tables[name]
-        columns = StructType.fromJson(table.schema).names
-        base, *changes = table.parts
-        if not (table.key and changes):
-            return self._scan(table, table.parts).select(*columns)
-
-        changed = self._scan(table, changes)
-        if table.one_row_per_key:
-            latest = latest_per_key(changed, table.key, "_part")
-            return merge_upsert(self._scan(table, [base]), latest, table.key).select(*columns)
-        newest = changed.groupBy(*table.key).agg(F.max("_part").alias("_newest"))
-        return (
-            lookup(self._scan(table, table.parts), newest, table.key)
-            .where(F.isnull("_newest") | (F.col("_part") == F.col("_newest")))
-            .where(F.isnull("_placeholder"))
-            .select(*columns)
+        schema, paths, changes, key, one_row_per_key = self._tables[name]
+        if not changes:
+            return _visible(self._scan(schema, paths))
+        changed = self._scan(schema, changes)
+        if one_row_per_key:
+            latest = latest_per_key(changed, key, "_sequence")
+            return _visible(merge_upsert(self._scan(schema, paths), latest, key))
+        newest = changed.groupBy(*key).agg(F.max("_sequence").alias("_newest"))
+        current = (
+            lookup(self._scan(schema, [*paths, *changes]), newest, key)
+            .where("(_newest IS NULL OR _sequence = _newest) AND _placeholder IS NULL")
+            .select(changed.columns)
         )
+        return _visible(current)
 
-    def _scan(self, table: _Table, parts: list[str]) -> DataFrame:
-        schema = StructType.fromJson(table.schema).add("_part", "integer")
-        reader = self.spark.read.schema(schema.add("_placeholder", "boolean"))
-        return reader.parquet(*[folders.join(self.root, part) for part in parts])
+    def _scan(self, schema: dict, paths: Sequence[str]) -> DataFrame:
+        stored = StructType.fromJson(schema).add("_sequence", "long").add("_placeholder", "boolean")
+        if not paths:
+            return literal_table(self.spark, [], stored)
+        root = folders.escape_glob(self.root)
+        return self.spark.read.schema(stored).parquet(*[folders.join(root, p) for p in paths])
+
+    def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
+        path = f"{name}/{uuid.uuid4().hex}"
+        rows.write.parquet(folders.join(self.root, path), partitionBy=partition_by)
+        return path
+
+
+def _visible(rows: DataFrame) -> DataFrame:
+    return rows.drop("_sequence", "_placeholder")
 
 
 class Transaction(_Version):
     """Writes that become visible together. Different tables may be written from different threads.
 
-    Each write returns its rows as stored, and :meth:`read` sees the writes made so far.
+    Rows are given as a DataFrame, which is returned as stored, or as a :class:`Part` from
+    :meth:`TableStore.write_ahead`. :meth:`read` sees the writes made so far.
     """
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+    def replace(self, name: str, rows: DataFrame | Part) -> DataFrame | Part:
         """Make ``rows`` the whole table."""
-        return self._write(name, _Table(rows.schema.jsonValue()), rows)
+        part, stored = self._store(name, rows)
+        self._tables[name] = _Table(part.schema, part.paths)
+        return stored
 
     def replace_all(self, tables: Tables) -> dict[str, DataFrame]:
         """:meth:`replace` for several tables, side by side."""
         return for_each(self.spark, tables, lambda name: self.replace(name, tables[name]))
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
+    def append(self, name: str, rows: DataFrame | Part) -> DataFrame | Part:
         """Add rows to a table, creating it if need be."""
-        if name not in self:
-            return self.replace(name, rows)
-        return self._write(name, self._extended(name, rows, [], False), rows)
-
-    def merge(self, name: str, rows: DataFrame, key: Columns) -> DataFrame:
-        """Update known keys and insert new ones. A source that repeats a key is refused."""
-        written = self._overlay(name, rows, as_list(key), one_row_per_key=True)
-        require_unique(written, key)
-        return written
+        part, stored = self._store(name, rows)
+        table = self._table_for(name, part, [], one_row_per_key=False)
+        self._tables[name] = table._replace(paths=[*table.paths, *part.paths])
+        return stored
+
+    def merge(self, name: str, rows: DataFrame | Part, key: Columns) -> DataFrame | Part:
+        """Update known keys and insert new ones. Rows that repeat or lack a key are refused."""
+        part, stored = self._store(name, rows)
+        if part.unique_by != as_list(key):
+            require_unique(self._scan(part.schema, part.paths), key)
+        self._overlay(name, part, as_list(key), one_row_per_key=True)
+        return stored
 
     def replace_groups(
-        self, name: str, rows: DataFrame, key: Columns, groups: DataFrame | None = None
-    ) -> DataFrame:
+        self, name: str, rows: DataFrame | Part, key: Columns, groups: DataFrame | None = None
+    ) -> None:
         """Replace all rows of every key in ``rows`` or ``groups``; the latter may end up empty."""
-        return self._overlay(name, rows, as_list(key), one_row_per_key=False, groups=groups)
-
-    def _overlay(
-        self,
-        name: str,
-        rows: DataFrame,
-        key: list[str],
-        one_row_per_key: bool,
-        groups: DataFrame | None = None,
-    ) -> DataFrame:
-        if name not in self:
-            return self.replace(name, rows)
-        table = self._extended(name, rows, key, one_row_per_key)
-        if groups is not None:
-            placeholders = groups.select(*key, F.lit(True).alias("_placeholder"))
+        placeholders = groups and groups.select(*as_list(key), F.lit(True).alias("_placeholder"))
+        part, _ = self._store(name, rows, placeholders if name in self else None)
+        self._overlay(name, part, as_list(key), one_row_per_key=False)
+
+    def _store(
+        self, name: str, rows: DataFrame | Part, placeholders: DataFrame | None = None
+    ) -> tuple[Part, DataFrame | Part]:
+        if isinstance(rows, Part):
+            return rows, rows
+        schema = rows.schema.jsonValue()
+        if placeholders is not None:
             rows = rows.unionByName(placeholders, allowMissingColumns=True)
-        written = self._write(name, table, rows.withColumn("_part", F.lit(len(table.parts))))
-        if len(self._tables[name].parts) >= MAX_PARTS:
+        numbered = rows.selectExpr("*", f"{next(self._sequence)}L AS _sequence")
+        part = Part(schema, [self._write(name, numbered)])
+        return part, _visible(self._scan(part.schema, part.paths))
+
+    def _overlay(self, name: str, part: Part, key: list[str], one_row_per_key: bool) -> None:
+        if name not in self:
+            self.replace(name, part)
+            return
+        table = self._table_for(name, part, key, one_row_per_key)
+        self._tables[name] = table._replace(changes=[*table.changes, *part.paths])
+        if len(self._tables[name].changes) >= MAX_CHANGES:
             self.replace(name, self.read(name))
-        return written
-
-    def _extended(self, name: str, rows: DataFrame, key: list[str], one_row_per_key: bool) -> _Table:
-        table = self._tables[name]
-        stored = {f.name: f.dataType.simpleString() for f in StructType.fromJson(table.schema)}
-        if dict(rows.dtypes) != stored:
-            raise ValueError(f"{name} has the columns {stored}, not {dict(rows.dtypes)}")
-        if len(table.parts) > 1 and (table.key, table.one_row_per_key) != (key, one_row_per_key):
-            raise ValueError(f"{name} is kept up to date in another way or by another key")
-        return _Table(table.schema, table.parts, key, one_row_per_key)
 
-    def _write(self, name: str, table: _Table, rows: DataFrame) -> DataFrame:
-        part = f"{name}/{uuid.uuid4().hex}"
-        rows.write.parquet(folders.join(self.root, part))
-        self._tables[name] = _Table(**{**asdict(table), "parts": [*table.parts, part]})
-        written = self._scan(table, [part]).where(F.isnull("_placeholder"))
-        return written.drop("_part", "_placeholder")
+    def _table_for(self, name: str, part: Part, key: list[str], one_row_per_key: bool) -> _Table:
+        table = self._tables.get(name, _Table(part.schema, []))
+        stored, offered = (
+            {field.name: field.dataType.simpleString() for field in StructType.fromJson(schema)}
+            for schema in (table.schema, part.schema)
+        )
+        if offered != stored:
+            raise ValueError(f"{name} has the columns {stored}, not {offered}")
+        if table.changes and (table.key, table.one_row_per_key) != (key, one_row_per_key):
+            raise ValueError(f"{name} is kept up to date in another way or by another key")
+        return table._replace(key=key, one_row_per_key=one_row_per_key)
 
 
 class TableStore(_Version):
@@ -154,28 +178,53 @@ class TableStore(_Version):
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, str(root), {})
-        self.version = 0
-        self.progress = None
         self._manifests = folders.join(root, _MANIFESTS)
-        latest = folders.last_name_in(spark, self._manifests, "*.json")
-        if latest:
+        manifest = {"version": 0, "progress": None, "sequence": 0, "tables": {}}
+        if latest := folders.last_name_in(spark, self._manifests, "*.json"):
             manifest = json.loads(folders.read_bytes(spark, folders.join(self._manifests, latest)))
-            self.version, self.progress = manifest["version"], manifest["progress"]
-            self._tables = {name: _Table(**entry) for name, entry in manifest["tables"].items()}
+        tables = {name: _Table(**entry) for name, entry in manifest["tables"].items()}
+        super().__init__(spark, str(root), tables, itertools.count(manifest["sequence"]))
+        self.version, self.progress = manifest["version"], manifest["progress"]
 
     @contextmanager
     def transaction(self, progress: object = None) -> Iterator[Transaction]:
         """Commit the block's writes, and ``progress`` if given, unless the block raises."""
-        changes = Transaction(self.spark, self.root, dict(self._tables))
+        changes = Transaction(self.spark, self.root, dict(self._tables), self._sequence)
         yield changes
         version = self.version + 1
         progress = self.progress if progress is None else progress
-        tables = {name: asdict(table) for name, table in changes._tables.items()}
-        manifest = json.dumps({"version": version, "progress": progress, "tables": tables})
-        folders.create_file(self.spark, self._manifests, f"{version:012d}.json", manifest)
+        manifest = {
+            "version": version,
+            "progress": progress,
+            "sequence": next(self._sequence),
+            "tables": {name: table._asdict() for name, table in changes._tables.items()},
+        }
+        folders.create_file(self.spark, self._manifests, f"{version:012}.json", json.dumps(manifest))
         self.version, self.progress, self._tables = version, progress, changes._tables
 
+    def write_ahead(
+        self, name: str, rows: DataFrame, by: str, batches: Sequence[int], key: Columns = ()
+    ) -> dict[int, Part]:
+        """Write the rows for a series of transactions in one job, and return each one's part.
+
+        The column ``by``, which is not stored, says which of the ``batches`` a row is for; they
+        must be committed in that order. Give the ``key`` of a merge to have it checked for all
+        batches at once.
+        """
+        numbers = [F.lit(n) for batch in batches for n in (batch, next(self._sequence))]
+        sequence = F.create_map(*numbers)[F.col(by)].cast("long")
+        path = self._write(name, rows.withColumn("_sequence", sequence), [by])
+        folder = folders.join(self.root, path)
+        written = self._scan(rows.schema.jsonValue(), [path])
+        is_unique = key and validate_pk(written, [by, *as_list(key)]).first().passed
+        filled, schema = folders.names_in(self.spark, folder), rows.drop(by).schema.jsonValue()
+
+        def part_for(batch: int) -> Part:
+            paths = [f"{path}/{by}={batch}"] if f"{by}={batch}" in filled else []
+            return Part(schema, paths, as_list(key) if is_unique else ())
+
+        return {batch: part_for(batch) for batch in batches}
+
     def register_views(self) -> None:
         """Make every table available to ``spark.sql`` under its name."""
         for name in self:
@@ -183,9 +232,11 @@ class TableStore(_Version):
 
     def superseded_folders(self) -> list[str]:
         """The folders that this version does not use, for a retention job to remove."""
+        tables = self._tables.values()
+        in_use = {path.split("/")[1] for table in tables for path in (*table.paths, *table.changes)}
         return [
-            folders.join(self.root, name, part)
-            for name, table in self._tables.items()
-            for part in folders.names_in(self.spark, folders.join(self.root, name))
-            if f"{name}/{part}" not in table.parts
+            folders.join(self.root, name, folder)
+            for name in self
+            for folder in folders.names_in(self.spark, folders.join(self.root, name))
+            if folder not in in_use
         ]

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hoopstar import league
-from hoopstar.jobs.dimension_loads import store_dim_game
-from hoopstar.jobs.inputs import load_curated
+from hoopstar.jobs.dimension_loads import load_summaries, store_dim_game
 from hoopstar.operators.joins import restrict_to
 from hoopstar.operators.merge import latest_per_key
 from hoopstar.plans import dimensions
@@ -36,7 +35,7 @@ def start_game_upserts(
     """
     store = TableStore(spark, out_dir)
     if "dim_game" not in store:
-        summaries = load_curated(spark, input_dir, ["game_summary"])["game_summary"]
+        summaries = load_summaries(spark, input_dir)
         types = league.LAYOUTS["summary_updates"]
         with store.transaction() as tx:
             store_dim_game(tx, summaries, **{c: F.lit(None).cast(types[c]) for c in RECENCY})

@@ -16,7 +16,7 @@ from hoopstar.jobs.database_reload import reload_tables
 from hoopstar.operators.checks import snapshot_delta
 from hoopstar.plans.curation import curate, declared_types
 from hoopstar.runtime import folders
-from hoopstar.runtime.scratch import cached
+from hoopstar.runtime.scratch import staged
 from hoopstar.runtime.threads import together
 from hoopstar.sources import landing
 from hoopstar.sources.database import Database
@@ -57,7 +57,7 @@ def start_watcher(
 
 
 def _publish(tx: Transaction, changes: DataFrame) -> None:
-    with cached(landing.load_files(changes)) as parts:
+    with staged(landing.load_files(changes)) as parts:
         report = tx.append("load_report", landing.load_report(parts, "modified_at", "columns"))
         good = report.where(F.col("status") == landing.LOADED).select(
             *TARGET, *_VERSION, F.lit(1).alias("good_versions")

@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from hoopstar.operators.frames import literal_table
 from hoopstar.runtime.session import get_session
 from tests.support import datasets
 
@@ -11,6 +12,8 @@ from tests.support import datasets
 def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
         # Results must not depend on the zone; this one has skipped midnight for summer time.
         "spark.sql.session.timeZone": "America/Sao_Paulo",
@@ -45,6 +48,23 @@ def empty_dir(small_dir, tmp_path_factory) -> str:
     return datasets.write_empty(small_dir, tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="session")
+def table(spark):
+    """Build a DataFrame from a schema and rows."""
+    return lambda schema, *rows: literal_table(spark, rows, schema)
+
+
+@pytest.fixture
+def as_on_a_cluster(settings):
+    """Keep Spark from taking shortcuts that only small tables allow."""
+    settings(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": -1,
+            "spark.sql.adaptive.coalescePartitions.enabled": False,
+        }
+    )
+
+
 @pytest.fixture
 def settings(spark):
     """Change session settings for one test."""

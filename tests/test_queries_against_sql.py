@@ -1,14 +1,42 @@
 """Every query that SQL can state, against that statement, on ordinary, awkward and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from hoopstar.queries import sql
 from hoopstar.queries.catalog import QUERIES
 from tests.support.compare import assert_matches_sql
+from tests.support.plans import assert_scalable
+
+CASES = [
+    (name, data)
+    for name in QUERIES
+    if name in sql.names()
+    for data in ("small_dir", "awkward_dir", "empty_dir")
+]
+
+
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """Runs the selected cases side by side; on small tables, one alone leaves most cores idle."""
+
+    def compare(name: str, data_dir: str) -> None:
+        result = QUERIES[name](spark, data_dir)
+        assert_scalable(result)
+        assert_matches_sql(result, data_dir, name)
+
+    selected = [i.callspec.params for i in request.session.items if i.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["name"], case["data"]): pool.submit(
+            compare, case["name"], request.getfixturevalue(case["data"])
+        )
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("data", ["medium_dir", "awkward_dir", "empty_dir"])
-@pytest.mark.parametrize("name", [name for name in QUERIES if name in sql.names()])
-def test_query_matches_its_sql(spark, request, name, data):
-    data_dir = request.getfixturevalue(data)
-    assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, name)
+@pytest.mark.parametrize(("name", "data"), CASES)
+def test_query_matches_its_sql(comparisons, name, data):
+    comparisons[name, data].result()
