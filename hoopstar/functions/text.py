@@ -20,21 +20,22 @@ def whole_value(pattern: str) -> str:
     return rf"\A(?U:\s*+)(?:{pattern})(?U:\s*+)\z"
 
 
-def strip_space(text: Column) -> Column:
-    """Remove outer Unicode white space.
-
-    Trimming by a character set is slow, so values that begin and end in printable ASCII,
-    which is nearly all of them, skip it.
-    """
+def _is_bare(text: Column) -> Column:
+    """Whether text begins and ends in printable ASCII. Nearly all does, and can skip the trim."""
     last = F.substring(text, -1, 1)
-    bare = (F.least(text, last) >= "!") & (F.greatest(text, last) <= "~")
-    return F.when(bare, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
+    return (F.least(text, last) >= "!") & (F.greatest(text, last) <= "~")
+
+
+def strip_space(text: Column) -> Column:
+    """Remove outer Unicode white space."""
+    return F.when(_is_bare(text), text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def clean_text(text: Column, tokens: Sequence[str] = NULL_TOKENS) -> Column:
     """Strip a value, and make it null if nothing or only one of ``tokens`` is left."""
-    stripped = strip_space(text)
-    return F.when((stripped != "") & ~stripped.isin(*tokens), stripped)
+    stripped = F.btrim(text, F.lit(WHITE_SPACE))
+    is_clean = _is_bare(text) & ~text.isin(*tokens)
+    return F.when(is_clean, text).when(~stripped.isin("", *tokens), stripped)
 
 
 def replace_separator(text: Column, old: str = "-", new: str = ",") -> Column:

@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoopstar.jobs.inputs import load_curated
+from hoopstar.jobs.inputs import InputFolder
 from hoopstar.operators.frames import literal_table
 from hoopstar.plans import players, seasons, teams
 from hoopstar.runtime.threads import for_each
@@ -51,13 +51,14 @@ def run_analysis(spark: SparkSession, input_dir: str, out_dir: str) -> DataFrame
 
     Without player details, the questions about players are skipped with a notice.
     """
-    tables = load_curated(
-        spark, input_dir, ["game", "team"], optional=[_DETAILS], keep_empty_rows=["game"]
-    )
+    inputs = InputFolder(spark, input_dir)
+    tables = for_each(spark, ["game", "team"], inputs.cleaned)
     scorecard = teams.team_scorecard(tables["game"], tables["team"]).orderBy("rank")
     tables["scorecard"] = write_table(scorecard, out_dir, "team_scorecard")
     tables["sides"] = teams.team_games(tables["game"])
-    if _DETAILS not in tables:
+    if _DETAILS in inputs.names:
+        tables[_DETAILS] = inputs.curated(_DETAILS)
+    else:
         log.warning("%s has no player details; skipping the questions about players", input_dir)
 
     def answer(number: int) -> tuple:

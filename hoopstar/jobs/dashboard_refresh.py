@@ -1,9 +1,9 @@
 """From raw tables to monthly dashboard figures, kept current delivery by delivery.
 
 A revision can only move a game in time. So however many deliveries are open, the stored fact is
-read just twice per run: for the sides of the revised games, which are all that gets rewritten,
-and in a few columns for the figures. Those are always added up and never subtracted from, so
-they equal the figures of a full rebuild.
+read just twice per run: in a few columns for the figures, and for the sides of the games that
+moved, which are all that gets rewritten. Figures are always added up and never subtracted from,
+so they equal those of a full rebuild.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -11,19 +11,23 @@ from pyspark.sql import functions as F
 
 from hoopstar.jobs import dimension_loads
 from hoopstar.jobs.dimension_loads import Deliveries, Step, no_delivery
-from hoopstar.jobs.inputs import load_curated
+from hoopstar.jobs.inputs import InputFolder
+from hoopstar.operators.frames import literal_table
 from hoopstar.operators.joins import find_hot_keys, lookup
 from hoopstar.plans import facts
-from hoopstar.plans.dashboard import monthly_figures, monthly_totals
+from hoopstar.plans.dashboard import add_up, monthly_figures, monthly_totals
 from hoopstar.plans.dimensions import dim_team
-from hoopstar.runtime.scratch import materialize
 from hoopstar.runtime.threads import together
 from hoopstar.sources.store import TableStore, Transaction
 
 # The fact with win marks, and also the sides of games that wait for a first date.
 SIDES = "game_sides"
+# The deliveries whose dates are written into those sides.
+SETTLED = "settled_deliveries"
 FIGURES = "monthly_figures"
 
+_JOB = "dashboard"
+
 
 def refresh_dashboard(spark: SparkSession, input_dir: str, warehouse_dir: str) -> DataFrame:
     """Build the star if the store is empty, apply the open deliveries, and return the figures.
@@ -32,7 +36,7 @@ def refresh_dashboard(spark: SparkSession, input_dir: str, warehouse_dir: str) -
     """
     store = TableStore(spark, warehouse_dir)
     deliveries = dimension_loads.open_deliveries(
-        store, input_dir, "dashboard", lambda tx: _build(tx, input_dir)
+        store, input_dir, _JOB, lambda tx: _build(tx, InputFolder(spark, input_dir))
     )
     if deliveries.numbers:
         steps = together(
@@ -40,24 +44,23 @@ def refresh_dashboard(spark: SparkSession, input_dir: str, warehouse_dir: str) -
             lambda: dimension_loads.prepare_new_days(deliveries),
             lambda: dimension_loads.prepare_game_merges(deliveries),
             lambda: dimension_loads.prepare_rejects(deliveries),
-            lambda: _prepare_fact_and_figures(deliveries),
+            lambda: _prepare_figures(deliveries),
         )
-        deliveries.apply(*steps)
+        deliveries.apply(*steps, _prepare_fact(deliveries))
     return store.read(FIGURES)
 
 
 def stored_fact(store: TableStore) -> DataFrame:
     """The main fact with its win marks, as of the last delivery applied."""
-    return store.read(SIDES).where(F.isnotnull("date_key"))
+    return _current_sides(store).where(F.isnotnull("date_key"))
 
 
-def _build(tx: Transaction, input_dir: str) -> None:
-    large = ["game", "game_summary"]
-    tables = load_curated(tx.spark, input_dir, [*large, "team"], keep_empty_rows=large)
-    games, summaries = tables["game"].where(F.isnotnull("game_id")), tables["game_summary"]
+def _build(tx: Transaction, inputs: InputFolder) -> None:
+    games = inputs.cleaned("game").where(F.isnotnull("game_id"))
+    summaries = inputs.cleaned("game_summary")
     teams, _, dim_game, hot = together(
         tx.spark,
-        lambda: tx.replace("dim_team", dim_team(tables["team"])),
+        lambda: tx.replace("dim_team", dim_team(inputs.curated("team"))),
         lambda: dimension_loads.store_dim_date(tx, summaries, added_in=no_delivery()),
         lambda: dimension_loads.store_dim_game(tx, summaries, last_delivery=no_delivery()),
         lambda: find_hot_keys(games, "game_id"),
@@ -68,61 +71,75 @@ def _build(tx: Transaction, input_dir: str) -> None:
     tx.replace(FIGURES, monthly_figures(monthly_totals(sides)))
 
 
-def _prepare_fact_and_figures(deliveries: Deliveries) -> Step:
-    spark = deliveries.store.spark
-    sides = deliveries.store.read(SIDES)
-    moves, hot = together(
-        spark,
-        lambda: materialize(_moves_by_game(deliveries.game_changes())),
-        lambda: find_hot_keys(sides, "game_id"),
-    )
-    moved_sides = (
-        lookup(sides.drop("game_date", "date_key"), moves, "game_id", "inner", hot)
-        .select("*", F.inline("moves"))
-        .select(*sides.columns, F.col("since").alias("delivery_no"))
-    )
-    figures = _figures_by_delivery(lookup(sides, moves, "game_id", "left", hot), deliveries.numbers)
-    side_parts, figure_parts = together(
-        spark,
-        lambda: deliveries.write_ahead(SIDES, moved_sides),
-        lambda: deliveries.write_ahead(FIGURES, figures),
-    )
+def _unsettled(tables: TableStore | Transaction, applied: list[int]) -> list[int]:
+    settled = {n for (n,) in tables.read(SETTLED).collect()} if SETTLED in tables else set()
+    return [number for number in applied if number not in settled]
+
+
+def _moved_games(tables: TableStore | Transaction, numbers: list[int]) -> DataFrame:
+    moved = tables.read("dim_game").where(F.col("last_delivery").isin(numbers))
+    return moved.select("game_id", F.struct("game_date", "date_key").alias("moved"))
+
+
+def _redate(sides: DataFrame, moved_games: DataFrame, how: str) -> DataFrame:
+    dates = {name: F.coalesce(f"moved.{name}", name) for name in ("game_date", "date_key")}
+    return lookup(sides, moved_games, "game_id", how).withColumns(dates).drop("moved")
 
-    def refresh(tx: Transaction, number: int) -> None:
-        tx.replace_groups(SIDES, side_parts[number], "game_id")
-        tx.replace(FIGURES, figure_parts[number])
 
-    return refresh
+def _current_sides(store: TableStore) -> DataFrame:
+    sides, unsettled = store.read(SIDES), _unsettled(store, store.progress[_JOB])
+    return _redate(sides, _moved_games(store, unsettled), "left") if unsettled else sides
 
 
-def _moves_by_game(changes: DataFrame) -> DataFrame:
-    """Each revised game's dates, each valid ``since`` one delivery and ``until`` another.
+def _prepare_fact(deliveries: Deliveries) -> Step:
+    """The step that rewrites the sides of moved games, with the last delivery of a run.
 
-    A game has at most one move per delivery, which bounds the window and the list.
+    Rewriting them with each would multiply the rows of a game that is revised again and again.
+    Until then, or if the run stops early, readers take the new dates from the dimension.
     """
+    applied = [*deliveries.store.progress[_JOB], *deliveries.numbers]
+
+    def settle(tx: Transaction, number: int) -> None:
+        if number == applied[-1]:
+            due = _unsettled(tx, applied)
+            moved = _redate(tx.read(SIDES), _moved_games(tx, due), "inner")
+            tx.replace_groups(SIDES, facts.in_storage_order(moved), "game_id")
+            tx.append(SETTLED, literal_table(tx.spark, zip(due), "delivery_no int").coalesce(1))
+
+    return settle
+
+
+def _prepare_figures(deliveries: Deliveries) -> Step:
+    """The step that replaces the figures by those as of its delivery."""
+    # A game has at most one move per delivery, which bounds the window and the list.
     until = F.lead("delivery_no").over(Window.partitionBy("game_id").orderBy("delivery_no"))
-    return (
-        changes.withColumns({"since": F.col("delivery_no"), "until": until})
+    move = F.struct(
+        F.col("delivery_no").alias("since"),
+        until.alias("until"),
+        F.trunc("game_date", "month").alias("month_start"),
+    )
+    moves = (
+        deliveries.game_changes()
+        .select("game_id", move.alias("move"))
         .groupBy("game_id")
-        .agg(F.collect_list(F.struct("since", "until", "game_date", "date_key")).alias("moves"))
+        .agg(F.collect_list("move").alias("moves"))
     )
 
-
-def _figures_by_delivery(sides: DataFrame, numbers: list[int]) -> DataFrame:
-    """The figures as of each delivery, from the stored sides with their games' ``moves``."""
+    # Each game's totals count in one month from one delivery until another.
     as_stored = F.struct(
-        no_delivery().alias("since"),
-        F.array_min("moves.since").alias("until"),
-        "game_date",
-        "date_key",
+        no_delivery().alias("since"), F.array_min("moves.since").alias("until"), "month_start"
+    )
+    stays = F.coalesce(F.array_append("moves", as_stored), F.array(as_stored))
+    per_game = monthly_totals(_current_sides(deliveries.store), "game_id")
+    placed = per_game.join(moves, "game_id", "left").select(
+        *per_game.drop("month_start").columns, F.inline(stays)
     )
-    dates = F.coalesce(F.array_append("moves", as_stored), F.array(as_stored))
-    placed = sides.select("team_id", "pts", "opp_pts", "win", F.inline(dates))
 
-    def is_valid(number: Column) -> Column:
+    def applies(number: Column) -> Column:
         since, until = F.col("since"), F.col("until")
         return (since.isNull() | (since <= number)) & (until.isNull() | (number < until))
 
-    totals = monthly_totals(placed, "since", "until")
-    valid = totals.withColumn("delivery_no", F.explode(F.filter(F.lit(numbers), is_valid)))
-    return monthly_figures(valid, "delivery_no")
+    numbers = F.explode(F.filter(F.lit(deliveries.numbers), applies))
+    totals = add_up(placed, "since", "until").withColumn("delivery_no", numbers)
+    parts = deliveries.write_ahead(FIGURES, monthly_figures(totals, "delivery_no"))
+    return lambda tx, number: tx.replace(FIGURES, parts[number])

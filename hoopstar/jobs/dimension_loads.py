@@ -10,7 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoopstar.jobs.inputs import load_curated, load_side_table
+from hoopstar.jobs.inputs import InputFolder, load_side_table
 from hoopstar.operators.joins import Columns
 from hoopstar.operators.keys import require_unique
 from hoopstar.operators.merge import latest_per_key, merge_upsert, missing_rows
@@ -26,8 +26,7 @@ Step = Callable[[Transaction, int], object]
 
 def load_summaries(spark: SparkSession, input_dir: str) -> DataFrame:
     """The game summaries that the dimensions start from."""
-    table = "game_summary"
-    return load_curated(spark, input_dir, [table], keep_empty_rows=[table])[table]
+    return InputFolder(spark, input_dir).cleaned("game_summary")
 
 
 def store_dim_date(tx: Transaction, summaries: DataFrame, **stamps: Column) -> DataFrame:
@@ -92,7 +91,7 @@ def prepare_new_days(deliveries: Deliveries) -> Step:
     """The step that appends to the calendar the days that no earlier delivery has brought."""
     first_seen = dimensions.dim_date(deliveries.entries, added_in=F.min("delivery_no"))
     new_days = missing_rows(deliveries.store.read("dim_date"), first_seen, "date_key")
-    parts = deliveries.write_ahead("dim_date", new_days.withColumn("delivery_no", new_days.added_in))
+    parts = deliveries.write_ahead("dim_date", new_days.selectExpr("*", "added_in AS delivery_no"))
     return lambda tx, number: tx.append("dim_date", parts[number])
 
 
@@ -131,13 +130,12 @@ def extend_calendar(spark: SparkSession, input_dir: str, warehouse_dir: str) ->
 
     ``added_in`` names the delivery that brought a day. Stored rows are never rewritten.
     """
+
+    def initial_load(tx: Transaction) -> None:
+        store_dim_date(tx, load_summaries(spark, input_dir), added_in=no_delivery())
+
     store = TableStore(spark, warehouse_dir)
-    deliveries = open_deliveries(
-        store,
-        input_dir,
-        "calendar",
-        lambda tx: store_dim_date(tx, load_summaries(spark, input_dir), added_in=no_delivery()),
-    )
+    deliveries = open_deliveries(store, input_dir, "calendar", initial_load)
     deliveries.apply(prepare_new_days(deliveries))
     return store.read("dim_date")
 
@@ -148,13 +146,12 @@ def upsert_games(spark: SparkSession, input_dir: str, warehouse_dir: str) -> Dat
     ``last_delivery`` names the delivery that last wrote a game. A merge writes only that
     delivery's games, however large the dimension is.
     """
+
+    def initial_load(tx: Transaction) -> None:
+        store_dim_game(tx, load_summaries(spark, input_dir), last_delivery=no_delivery())
+
     store = TableStore(spark, warehouse_dir)
-    deliveries = open_deliveries(
-        store,
-        input_dir,
-        "games",
-        lambda tx: store_dim_game(tx, load_summaries(spark, input_dir), last_delivery=no_delivery()),
-    )
+    deliveries = open_deliveries(store, input_dir, "games", initial_load)
     steps = together(
         spark, lambda: prepare_game_merges(deliveries), lambda: prepare_rejects(deliveries)
     )

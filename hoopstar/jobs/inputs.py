@@ -1,6 +1,7 @@
 """How jobs find their input tables."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,48 +15,64 @@ from hoopstar.sources.exports import find_exports, load_export
 from hoopstar.sources.files import find_tables, read_parquet, read_table
 
 
-def open_raw(
-    spark: SparkSession, table: str, paths: Sequence[str]
-) -> tuple[DataFrame, dict[str, str]]:
-    """A raw table in any format, and the types inferred for its undeclared columns.
+class RawTable(NamedTuple):
+    """A raw table as stored, and the types inferred for its undeclared columns."""
 
-    Formats without types are parsed only once, into Parquet, which later steps can prune.
-    """
+    rows: DataFrame
+    types: dict[str, str]
+
+
+def open_raw(spark: SparkSession, table: str, paths: Sequence[str]) -> RawTable:
+    """Open a raw table in any format. Text is parsed only once, into Parquet."""
     raw = read_table(spark, paths)
     if paths[0].endswith(".parquet"):
-        return raw, {}
+        return RawTable(raw, {})
     parsed = materialize(snake_case_columns(raw))
-    return parsed, inferred_types(parsed, table)
+    return RawTable(parsed, inferred_types(parsed, table))
+
 
+def load_side_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """The cleaned ``<table>.parquet`` that comes beside the raw files: revisions or former ids."""
+    stored = read_parquet(spark, folders.join(folder, f"{table}.parquet"), league.schema_of(table))
+    return curate(stored, table, keep_empty_rows=True)
 
-def load_curated(
-    spark: SparkSession,
-    folder: str,
-    tables: Sequence[str] | None = None,
-    optional: Sequence[str] = (),
-    keep_empty_rows: Sequence[str] = (),
-) -> dict[str, DataFrame]:
-    """Curated tables by name: the folder's ``_final`` exports, or else its raw files, curated.
 
-    Without ``tables``, all that are found. Those in ``optional`` are left out if missing. Those
-    in ``keep_empty_rows`` may hold rows of nulls, and in return are read only in the columns used.
+class InputFolder:
+    """A folder's tables by name: its ``_final`` exports, or else its raw files, curated.
+
+    So every job can run either after the batch job or straight on the raw zone.
     """
-    exports, raw = find_exports(spark, folder), find_tables(spark, folder)
-    found = sorted({*exports, *raw})
-    missing = [table for table in tables or () if table not in found]
-    if missing or not found:
-        raise FileNotFoundError(f"{folder} has no file for {', '.join(missing) or 'any table'}")
 
-    def load(table: str) -> DataFrame:
-        if table in exports:
-            return load_export(spark, exports[table], declared_types(table))
-        stored, types = open_raw(spark, table, raw[table])
-        return curate(stored, table, table in keep_empty_rows, types)
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark, self._folder = spark, folder
+        self._exports, self._raw_files = find_exports(spark, folder), find_tables(spark, folder)
+        self._opened: dict[str, DataFrame | RawTable] = {}
+        self.names = sorted({*self._exports, *self._raw_files})
 
-    return for_each(spark, [*(tables or found), *(t for t in optional if t in found)], load)
+    def curated(self, table: str) -> DataFrame:
+        """A table in its curated form."""
+        return self._read(table, keep_empty_rows=False)
 
+    def cleaned(self, table: str) -> DataFrame:
+        """A curated table that may still have rows of nulls, so only columns in use are read."""
+        return self._read(table, keep_empty_rows=True)
 
-def load_side_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """The cleaned ``<table>.parquet`` that comes beside the raw files: revisions or former ids."""
-    stored = read_parquet(spark, folders.join(folder, f"{table}.parquet"), league.schema_of(table))
-    return curate(stored, table, keep_empty_rows=True)
+    def all_curated(self, tables: Sequence[str] | None = None) -> dict[str, DataFrame]:
+        """Several curated tables, opened side by side; by default, all that the folder has."""
+        return for_each(self._spark, tables or self.names, self.curated)
+
+    def _read(self, table: str, keep_empty_rows: bool) -> DataFrame:
+        if table not in self._opened:
+            self._opened[table] = self._open(table)
+        source = self._opened[table]
+        if isinstance(source, RawTable):
+            return curate(source.rows, table, keep_empty_rows, source.types)
+        return source
+
+    def _open(self, table: str) -> DataFrame | RawTable:
+        if table in self._exports:
+            export = load_export(self._spark, self._exports[table], declared_types(table))
+            return materialize(export)
+        if table in self._raw_files:
+            return open_raw(self._spark, table, self._raw_files[table])
+        raise FileNotFoundError(f"{self._folder} has no file for the table {table}")

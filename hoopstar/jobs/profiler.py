@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoopstar.jobs.inputs import load_curated
+from hoopstar.jobs.inputs import InputFolder
 from hoopstar.operators import profiling
 from hoopstar.runtime.threads import for_each
 from hoopstar.sources.files import write_table, write_tables
@@ -21,13 +21,16 @@ def run_profiler(
     The profiles are ``shapes``, ``previews``, ``null_profile``, ``numeric_summary``,
     ``histograms``, ``top_values``, ``period_counts`` and ``id_duplicates``.
     """
-    curated = load_curated(spark, input_dir, tables)
+    inputs = InputFolder(spark, input_dir)
+    curated = inputs.all_curated(tables)
+    # Profiles that skip nulls have no need to look for empty rows, and read only their columns.
+    cleaned = {name: inputs.cleaned(name) for name in curated}
     scans = {
         "column_stats": lambda: profiling.column_stats(curated, _STATISTICS),
         "numeric_summary": lambda: profiling.numeric_summary(curated),
-        "histograms": lambda: profiling.histogram(curated),
-        "top_values": lambda: profiling.top_values(curated, first=None),
-        "period_counts": lambda: profiling.period_counts(curated),
+        "histograms": lambda: profiling.histogram(cleaned),
+        "top_values": lambda: profiling.top_values(cleaned, first=None),
+        "period_counts": lambda: profiling.period_counts(cleaned),
         "id_duplicates": lambda: profiling.id_duplicates(curated),
         "previews": lambda: profiling.table_previews(curated),
     }

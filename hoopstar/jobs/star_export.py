@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoopstar import league
-from hoopstar.jobs.inputs import load_curated, load_side_table
+from hoopstar.jobs.inputs import InputFolder, load_side_table
 from hoopstar.operators import keys
 from hoopstar.operators.checks import required_columns_check
 from hoopstar.operators.frames import Tables, union_labelled
@@ -40,7 +40,7 @@ def export_star(spark: SparkSession, input_dir: str, out_dir: str) -> DataFrame:
     """
     sources, mapping = together(
         spark,
-        lambda: load_curated(spark, input_dir, list(_KEYS), keep_empty_rows=list(_KEYS)),
+        lambda: for_each(spark, _KEYS, InputFolder(spark, input_dir).cleaned),
         lambda: materialize(team_successors(load_side_table(spark, input_dir, "team_xref"))),
     )
     survivors = for_each(spark, _KEYS, lambda t: materialize(dedupe_by_key(sources[t], _KEYS[t])))
@@ -59,7 +59,7 @@ def export_star(spark: SparkSession, input_dir: str, out_dir: str) -> DataFrame:
     losses = union_labelled(
         {name: _losses(sources[table], _KEYS[table]) for name, table in EXPORT_SOURCES.items()}
     )
-    sizes = dictionary.where(F.col("position") == 1).select("table_name", "row_count", "column_count")
+    sizes = dictionary.select("table_name", "row_count", "column_count").distinct()
     return write_table(losses.join(sizes, "table_name"), out_dir, "export_report")
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hoopstar import league
 from hoopstar.jobs.dimension_loads import store_dim_date, store_dim_game
-from hoopstar.jobs.inputs import load_curated
+from hoopstar.jobs.inputs import InputFolder
 from hoopstar.operators import keys
 from hoopstar.operators.cleaning import cast_if_safe
 from hoopstar.operators.frames import Tables, literal_table, union_labelled
@@ -31,7 +31,7 @@ def build_warehouse(spark: SparkSession, input_dir: str, warehouse_dir: str) ->
     audit, all published at once. Failed checks do not stop the build. Dates and games that were
     stored before stay in their dimensions. Returns a summary of the star as stored.
     """
-    curated = load_curated(spark, input_dir, league.TABLES)
+    curated = InputFolder(spark, input_dir).all_curated(league.TABLES)
     retyped, retype_report = retype_tables(spark, curated)
 
     with TableStore(spark, warehouse_dir).transaction() as tx:
@@ -81,19 +81,15 @@ def _store_star(tx: Transaction, tables: Tables) -> dict[str, DataFrame]:
         lambda: store_dim_game(tx, summaries),
         lambda: find_hot_keys(games, "game_id"),
     )
-
-    def publish(name: str, fact: DataFrame) -> DataFrame:
-        return tx.replace(name, facts.in_storage_order(fact))
-
-    def publish_box_scores() -> None:
-        fact = publish("fact_game_team", facts.fact_game_team(games, dim_game, teams, hot))
-        publish("fact_with_win", facts.fact_with_win(fact, hot))
-
-    def publish_other_stats() -> None:
-        fact = facts.fact_other_stats_team(tables["other_stats"], dim_game)
-        publish("fact_other_stats_team", fact)
-
-    together(tx.spark, publish_box_scores, publish_other_stats)
+    scored = facts.fact_with_win(facts.fact_game_team(games, dim_game, teams, hot), hot)
+    possessions = facts.fact_other_stats_team(tables["other_stats"], dim_game)
+    tx.replace_all(
+        {
+            "fact_with_win": facts.in_storage_order(scored),
+            "fact_other_stats_team": facts.in_storage_order(possessions),
+        }
+    )
+    tx.share("fact_game_team", "fact_with_win", facts.FACT_COLUMNS)
     return {name: tx.read(name) for name in (*DIMENSION_KEYS, *FACTS)}
 
 

@@ -1,7 +1,8 @@
 """A logistic model of how differences in the box score decide a game."""
 
 import math
-from dataclasses import dataclass
+import operator
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.ml.classification import LogisticRegression
@@ -53,7 +54,7 @@ class WinModel:
 def win_examples(games: DataFrame) -> DataFrame:
     """Games with a recorded result and a complete box score. Each factor is home minus away."""
     finite = [is_finite(F.col(name + suffix)) for name in FACTORS for suffix in SUFFIXES]
-    usable = reduce(lambda left, right: left & right, finite, F.col("wl_home").isin("W", "L"))
+    usable = reduce(operator.and_, finite, F.col("wl_home").isin("W", "L"))
     return games.where(usable).select(
         "game_id",
         season_year(F.col("season_id")).alias("season"),
@@ -82,7 +83,7 @@ def fit_win_model(examples: DataFrame, penalty: float = PENALTY) -> WinModel:
     )
     fitted = learner.fit(examples.select("home_win", features.alias("features")))
     weights = tuple(map(float, fitted.coefficients))
-    return WinModel(count, winrate, untrained.means, untrained.deviations, fitted.intercept, weights)
+    return replace(untrained, intercept=fitted.intercept, weights=weights)
 
 
 def win_factor_weights(games: DataFrame) -> DataFrame:

@@ -70,17 +70,22 @@ def _rename(df: DataFrame, names: list[str]) -> DataFrame:
     return df if names == df.columns else df.toDF(*names)
 
 
+def is_filled(columns: Sequence[str]) -> Column:
+    """Whether a row has a value in any of ``columns``."""
+    return F.expr(" OR ".join(f"{quoted(name)} IS NOT NULL" for name in columns))
+
+
 def drop_empty_rows(df: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
     """Drop rows that are null in every column, or in all of ``columns``.
 
     Unlike ``dropna``, a plain disjunction can be optimized away: a later filter or inner join
     that needs one column to be present makes it redundant, and the scan is pruned again.
     """
-    filled = " OR ".join(f"{quoted(name)} IS NOT NULL" for name in columns or df.columns)
+    filled = is_filled(columns or df.columns)
     untouched = [name for name, stored in df.dtypes if stored not in ("string", *FLOAT_TYPES)]
     if len(untouched) <= _MAX_RENAMED_IN_FILTER:
         return df.where(filled)
-    return df.selectExpr("*", f"explode(IF({filled}, array(1), NULL)) AS _kept").drop("_kept")
+    return df.withColumn("_kept", F.explode(F.when(filled, F.lit([1])))).drop("_kept")
 
 
 def types_by_name(names: Sequence[str], exclude: Collection[str] = ()) -> dict[str, str]:

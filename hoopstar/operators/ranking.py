@@ -1,7 +1,6 @@
 """Filters, scales and ranks for league tables."""
 
 from collections.abc import Sequence
-from itertools import starmap
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -43,7 +42,8 @@ def min_max_scale(
         low, high = F.get("_bounds", 2 * position), F.get("_bounds", 2 * position + 1)
         return F.try_divide(F.col(name) - low, high - low).alias(f"{name}_scaled")
 
-    return df.withColumn("_bounds", bounds).select(df.columns + [*starmap(scaled, enumerate(columns))])
+    added = [scaled(position, name) for position, name in enumerate(columns)]
+    return df.withColumn("_bounds", bounds).select(*df.columns, *added)
 
 
 def score_order(by: str, tiebreak: str, ascending: bool = False) -> list[Column]:
@@ -53,7 +53,7 @@ def score_order(by: str, tiebreak: str, ascending: bool = False) -> list[Column]
 
 
 def top_k(df: DataFrame, order: Sequence[Column | str], k: int = 10) -> DataFrame:
-    """The first ``k`` rows by ``order``, after a ``rank`` from 1. Each task passes on only ``k``."""
+    """The first ``k`` rows by ``order``, with a ``rank`` from 1. No task passes on more."""
     rank = F.row_number().over(Window.orderBy(*order))
     return df.orderBy(*order).limit(k).select(rank.alias("rank"), "*")
 

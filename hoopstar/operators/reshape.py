@@ -1,8 +1,8 @@
 """From one row per game, with columns for both sides, to one row per side."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoopstar.functions.names import quoted
@@ -12,7 +12,9 @@ SUFFIXES = ("_home", "_away")
 SIDES = ("HOME", "AWAY")
 
 
-def project_side(df: DataFrame, suffix: str, shared: Sequence[str], measures: Sequence[str]) -> DataFrame:
+def project_side(
+    df: DataFrame, suffix: str, shared: Sequence[str], measures: Sequence[str]
+) -> DataFrame:
     """One side of each row: the ``shared`` columns, and its ``measures`` without their suffix."""
     return df.select(*shared, *[F.col(quoted(name + suffix)).alias(name) for name in measures])
 

@@ -28,8 +28,8 @@ def approximate_quartiles(tables: Tables, sketch_size: int = 1000) -> DataFrame:
     """
     ranks = ", ".join(f"{share}D" for share in QUARTILES.values())
     sketch = f"kll_sketch_agg_double(double({{0}}), {sketch_size})"
-    estimate = f"IF(count({{0}}) > 0, kll_sketch_get_quantile_double({sketch}, array({ranks})), NULL)"
-    quartiles = Statistic("quartiles", estimate, "array<double>")
+    estimate = f"kll_sketch_get_quantile_double({sketch}, array({ranks}))"
+    quartiles = Statistic("quartiles", f"IF(count({{0}}) > 0, {estimate}, NULL)", "array<double>")
     return column_stats(tables, [_PRESENT, MINIMUM, quartiles, MAXIMUM]).select(
         *COLUMN,
         "n",
@@ -58,7 +58,8 @@ def frequent_values(tables: Tables, share: float = 0.015, tracked: int = 1000) -
     With the default number of values ``tracked``, no count is off by more than 0.4% of the
     column. So every value above 2% is reported, and none below 1%.
     """
-    sketch = f"approx_top_k({{0}}, {int(2 / share) + 1}, {tracked}) FILTER (WHERE {{0}} IS NOT NULL)"
+    candidates = int(2 / share) + 1
+    sketch = f"approx_top_k({{0}}, {candidates}, {tracked}) FILTER (WHERE {{0}} IS NOT NULL)"
     leaders = Statistic("leaders", sketch, "array<struct<item: string, count: bigint>>")
     return (
         column_stats(select_columns(tables, StringType), [_PRESENT, leaders])

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hoopstar import league
@@ -13,7 +13,9 @@ from hoopstar.operators.cleaning import (
     canonical_id_columns,
     clean_table,
     convert,
+    drop_empty_rows,
     infer_types,
+    is_filled,
     snake_case_columns,
     types_by_name,
 )
@@ -36,7 +38,8 @@ def inferred_types(raw: DataFrame, table: str) -> dict[str, str]:
     """Numeric types for the text columns that the model does not know, from a pass over them."""
     named = canonical_id_columns(snake_case_columns(raw), table)
     known = declared_types(table) | types_by_name(named.columns)
-    return infer_types(named, [n for n, kind in named.dtypes if kind == "string" and n not in known])
+    unknown = [name for name, stored in named.dtypes if stored == "string" and name not in known]
+    return infer_types(named, unknown)
 
 
 def curate(
@@ -47,22 +50,30 @@ def curate(
 ) -> DataFrame:
     """Clean and type a raw table. Repeated rows and keys stay; removing them is a later choice.
 
-    ``keep_empty_rows`` is that of :func:`hoopstar.operators.cleaning.clean_table`.
+    With ``keep_empty_rows``, empty rows stay as rows of nulls, and the scan can be pruned.
     """
     types = {**declared_types(table), **(more_types or {})}
     if table != "common_player_info":
         return clean_table(raw, table, types, keep_empty_rows=keep_empty_rows)
-    coded = types | {"season_exp": "string"}
-    return normalize_player_info(clean_table(raw, table, coded, keep_empty_rows=keep_empty_rows))
 
+    # Missing experience becomes 0, which must not turn an empty row into a rookie.
+    rows = raw if keep_empty_rows else drop_empty_rows(raw)
+    marked = rows.withColumn("filled_row", is_filled(raw.columns))
+    cleaned = clean_table(marked, table, types | {"season_exp": "string"}, keep_empty_rows=True)
+    return normalize_player_info(cleaned, where=F.col("filled_row")).drop("filled_row")
 
-def normalize_player_info(players: DataFrame) -> DataFrame:
-    """Repair height separators, tenfold weights and rookie codes, where the columns exist."""
+
+def normalize_player_info(players: DataFrame, where: Column | bool = True) -> DataFrame:
+    """Repair height separators, tenfold weights and rookie codes, in the columns that exist.
+
+    Experience is only filled in for the rows that meet ``where``.
+    """
+    experience = coded_int(F.col("season_exp").cast("string"), EXPERIENCE_CODES)
     stored = dict(players.dtypes)
     weight = convert(F.col("weight"), stored.get("weight", "double"), "double")
     repairs = {
         "height": replace_separator(F.col("height")),
         "weight": rescale_outliers(weight, above=MAX_WEIGHT, divisor=10),
-        "season_exp": coded_int(F.col("season_exp").cast("string"), EXPERIENCE_CODES),
+        "season_exp": F.when(F.lit(where), experience),
     }
     return players.withColumns({name: value for name, value in repairs.items() if name in stored})

@@ -3,6 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_COUNTS = ("team_games", "wins", "losses")
+_AVERAGED = ("pts", "opp_pts")
+_TOTALS = (*_COUNTS, *(f"{name}_{part}" for name in _AVERAGED for part in ("sum", "n")))
+
 
 def team_kpis(fact: DataFrame) -> DataFrame:
     """Points, rebounds, assists, shooting rate and win rate per team and calendar year."""
@@ -27,22 +31,24 @@ def monthly_totals(fact: DataFrame, *finer: str) -> DataFrame:
         F.count("*").alias("team_games"),
         F.count_if(F.col("win") == 1).alias("wins"),
         F.count_if(F.col("win") == 0).alias("losses"),
-        *[F.sum(name).alias(f"{name}_sum") for name in ("pts", "opp_pts")],
-        *[F.count(name).alias(f"{name}_n") for name in ("pts", "opp_pts")],
+        *[F.sum(name).alias(f"{name}_sum") for name in _AVERAGED],
+        *[F.count(name).alias(f"{name}_n") for name in _AVERAGED],
     )
 
 
+def add_up(totals: DataFrame, *finer: str) -> DataFrame:
+    """Combine :func:`monthly_totals` into those per team, month and any ``finer`` columns."""
+    sums = [F.sum(name).alias(name) for name in _TOTALS]
+    return totals.groupBy("team_id", "month_start", *finer).agg(*sums)
+
+
 def monthly_figures(totals: DataFrame, *finer: str) -> DataFrame:
     """Each team's record and mean points in each month, from :func:`monthly_totals`."""
-    month = F.col("month_start")
-    return (
-        totals.where(month.isNotNull())
-        .groupBy("team_id", F.year(month).alias("year"), F.month(month).alias("month"), *finer)
-        .agg(
-            *[F.sum(name).alias(name) for name in ("team_games", "wins", "losses")],
-            *[
-                F.try_divide(F.sum(f"{name}_sum"), F.sum(f"{name}_n")).alias(f"avg_{name}")
-                for name in ("pts", "opp_pts")
-            ],
-        )
+    return add_up(totals.where(F.isnotnull("month_start")), *finer).select(
+        "team_id",
+        F.year("month_start").alias("year"),
+        F.month("month_start").alias("month"),
+        *finer,
+        *_COUNTS,
+        *[F.try_divide(f"{name}_sum", f"{name}_n").alias(f"avg_{name}") for name in _AVERAGED],
     )

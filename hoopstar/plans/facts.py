@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hoopstar import league
 from hoopstar.functions.scores import outcome
 from hoopstar.operators.joins import HotKeys, lookup
 from hoopstar.operators.reshape import SUFFIXES, opponent_value, unpivot_sides

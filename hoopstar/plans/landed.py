@@ -44,14 +44,14 @@ def infer_csv_types(versions: DataFrame) -> DataFrame:
             (index + 1).alias("position"), name.alias("raw_name"), values.alias("values")
         )
 
-    value = F.col("value")
+    column, value = ["file_id", "position", "raw_name"], F.col("value")
     return (
         decode_files(_csv_versions(versions))
         .where(F.isnull("error"))
         .select("file_id", F.inline(F.transform("header", column_at)))
-        .select("file_id", "position", "raw_name", F.posexplode_outer("values").alias("row", "cell"))
+        .select(*column, F.posexplode_outer("values").alias("row", "cell"))
         .withColumn("value", clean_text(F.col("cell")))
-        .groupBy("file_id", "position", "raw_name")
+        .groupBy(*column)
         .agg(
             F.max(text_type_index(value)).alias("widest"),
             F.count(value).alias("present"),

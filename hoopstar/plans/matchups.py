@@ -9,7 +9,7 @@ from hoopstar.operators.joins import lookup
 from hoopstar.operators.reshape import unpivot_sides
 from hoopstar.plans.teams import team_games
 
-BOX_SCORE_METRICS = ("fg_pct", "fg3_pct", "ft_pct", "oreb", "dreb", "ast", "stl", "blk", "tov", "pf")
+BOX_SCORE_METRICS = tuple("fg_pct fg3_pct ft_pct oreb dreb ast stl blk tov pf".split())
 
 # Ways of scoring among the other stats, and the names of their means.
 SCORING_SOURCES = {

@@ -70,7 +70,7 @@ def team_roster_profile(details: DataFrame, players: DataFrame, team: DataFrame)
 
     Both player tables are reduced to a row per player first, so repeats never meet in the join.
     """
-    means = {"weight": "avg_weight", "season_exp": "avg_season_exp"}
+    means = ("weight", "season_exp")
     members = (
         repair_player_teams(details, team)
         .groupBy("team_id", "player_id")
@@ -89,7 +89,7 @@ def team_roster_profile(details: DataFrame, players: DataFrame, team: DataFrame)
             F.count("player_id").alias("players"),
             F.count_if("active").alias("active_players"),
             (F.count("player_id") - F.count("active")).alias("unlisted_players"),
-            *[F.try_divide(F.sum(f"{n}_sum"), F.sum(f"{n}_n")).alias(to) for n, to in means.items()],
+            *[F.try_divide(F.sum(f"{n}_sum"), F.sum(f"{n}_n")).alias(f"avg_{n}") for n in means],
         )
     )
     return dim_team(team).select("team_id", "full_name").join(rosters, "team_id")

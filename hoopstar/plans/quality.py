@@ -105,14 +105,16 @@ def reconcile(games: DataFrame, summaries: DataFrame) -> DataFrame:
         .agg(*totals)
         .groupBy("game_id")
         .agg(*totals, F.bool_or(in_both).alias("teams_agree"))
-        .select("game_id", issue.alias("issue"), game_rows, summary_rows, "game_date", "summary_date")
+        .withColumn("issue", issue)
         .where(F.isnotnull("issue"))
+        .select("game_id", "issue", game_rows, summary_rows, "game_date", "summary_date")
     )
 
 
 def win_definition_audit(games: DataFrame) -> DataFrame:
     """Per season, how often the recorded flag and the score name different winners."""
-    sides = unpivot_sides(games.where(F.isnotnull("season_id")), ["season_id"], ["wl", "pts"], ["pts"])
+    in_a_season = games.where(F.isnotnull("season_id"))
+    sides = unpivot_sides(in_a_season, ["season_id"], ["wl", "pts"], opposing=["pts"])
     flagged, by_score = win_flag(F.col("wl")), outcome(F.col("pts"), F.col("opp_pts"))
     return sides.groupBy("season_id").agg(
         F.count("*").alias("sides"),

@@ -12,8 +12,11 @@ GAME_ORDER = ["game_date", "game_id"]
 
 def yearly_trend(sides: DataFrame) -> DataFrame:
     """Mean points per team and game in each calendar year, from ``team_games``."""
-    by_year = sides.groupBy("year").agg(F.count("year").alias("sides"), F.avg("pts").alias("avg_pts"))
-    return by_year.where(F.col("sides") > 0)
+    return (
+        sides.groupBy("year")
+        .agg(F.count("year").alias("sides"), F.avg("pts").alias("avg_pts"))
+        .where(F.col("sides") > 0)
+    )
 
 
 def season_games(sides: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ teams from outside the league, goes by the recorded win flag, and lets a repeate
 twice in its means.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hoopstar.functions.scores import correlation, weighted_score, win_flag
@@ -26,7 +26,13 @@ MIN_GAMES = 10
 LOOKBACK_YEARS = 10
 
 # What each part, scaled from 0 to 1, contributes to the performance score.
-SCORE_WEIGHTS = {"winrate": 0.4, "momentum": 0.2, "shooting": 0.2, "defence": 0.1, "steadiness": 0.1}
+SCORE_WEIGHTS = {
+    "winrate": 0.4,
+    "momentum": 0.2,
+    "shooting": 0.2,
+    "defence": 0.1,
+    "steadiness": 0.1,
+}
 
 METRICS = ["games", "winrate", "ppg", "fg_pct", "tov"]
 VOLATILITY = ["ppg_std", "win_std"]
@@ -79,8 +85,8 @@ def team_totals(games: DataFrame) -> DataFrame:
         F.avg(F.when(at_home, win)).alias("home_wr"),
         F.avg(F.when(~at_home, win)).alias("away_wr"),
     )
-    distinct = sides.where(scored).groupBy("team_id").agg(F.count_distinct("game_id").alias("games"))
-    return totals.join(distinct, "team_id", "left")
+    played = sides.where(scored).groupBy("team_id").agg(F.count_distinct("game_id").alias("games"))
+    return totals.join(played, "team_id", "left")
 
 
 def _teams_with_sides(games: DataFrame) -> DataFrame:
@@ -109,6 +115,7 @@ def team_history(games: DataFrame, lookback: int = LOOKBACK_YEARS) -> DataFrame:
     )
     recent = F.col("recent")
     recent_sides = F.sum(F.when(recent, F.col("sides")).otherwise(0))
+    recent_wins = F.sum(F.when(recent, F.col("wins")))
     latest_year = yearly.agg(F.max("year")).scalar()
     return (
         yearly.withColumn("recent", is_recent(yearly, "year", lookback))
@@ -117,7 +124,7 @@ def team_history(games: DataFrame, lookback: int = LOOKBACK_YEARS) -> DataFrame:
         .agg(
             (F.sum("wins") / F.sum("sides")).alias("winrate"),
             recent_sides.alias("recent_sides"),
-            F.try_divide(F.sum(F.when(recent, F.col("wins"))), recent_sides).alias("winrate_recent"),
+            F.try_divide(recent_wins, recent_sides).alias("winrate_recent"),
             F.min("year").alias("first_year"),
         )
         .withColumn("momentum", F.col("winrate_recent") - F.col("winrate"))
@@ -167,12 +174,14 @@ def team_scorecard(games: DataFrame, team: DataFrame) -> DataFrame:
     rank = F.row_number().over(league.orderBy(*score_order("performance_score", "team_id")))
     return (
         min_max_scale(eligible, measures, over=league)
-        .select(*eligible.columns, consistency.alias("consistency"), score.alias("performance_score"))
-        .withColumn("rank", rank)
+        .withColumns({"consistency": consistency, "performance_score": score})
+        .select(*eligible.columns, "consistency", "performance_score", rank.alias("rank"))
     )
 
 
-def _leaders(df: DataFrame, by: str, shown: list[str], k: int, ascending: bool = False) -> DataFrame:
+def _leaders(
+    df: DataFrame, by: str, shown: list[str], k: int, ascending: bool = False
+) -> DataFrame:
     return top_k(df.select("team_id", *shown), score_order(by, "team_id", ascending), k)
 
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hoopstar.operators.ranking import recent_years
 from hoopstar.plans import matchups, players, seasons, teams
 from hoopstar.queries.inputs import cleaned, curated
 
@@ -11,6 +12,11 @@ def team_games(spark: SparkSession, data_dir: str) -> DataFrame:
     return teams.team_games(cleaned(spark, data_dir, "game"))
 
 
+def recent_team_games(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sides that momentum is measured on: those of the latest year and the ten before it."""
+    return recent_years(team_games(spark, data_dir), "year", teams.LOOKBACK_YEARS)
+
+
 def team_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's games, win rate, scoring, shooting, turnovers and volatility."""
     return teams.team_metrics(cleaned(spark, data_dir, "game"))

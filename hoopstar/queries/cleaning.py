@@ -40,7 +40,7 @@ def normalize_player_info(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cast_if_safe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the raw tables with the warehouse's types where nothing is lost, and say where."""
-    tables = {name: canonical_id_columns(raw(spark, data_dir, name), name) for name in league.TABLES}
+    tables = {t: canonical_id_columns(raw(spark, data_dir, t), t) for t in league.TABLES}
     retyped, report = retype_tables(spark, tables)
     write_tables(retyped, scratch_folder(spark, "retyped"))
     return report
@@ -49,7 +49,8 @@ def cast_if_safe(spark: SparkSession, data_dir: str) -> DataFrame:
 def coercion_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many hand-typed values cleaning turns into nulls, by column and cause."""
     sheets = raw(spark, data_dir, "score_sheet")
-    return coercion_losses(sheets, dict(zip(sheets.columns, declared_types("score_sheet").values())))
+    targets = declared_types("score_sheet").values()
+    return coercion_losses(sheets, dict(zip(sheets.columns, targets, strict=True)))
 
 
 def dedupe_games(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,6 +31,11 @@ def curated_tables(spark: SparkSession, data_dir: str, *tables: str) -> dict[str
     return {table: curated(spark, data_dir, table) for table in tables or league.TABLES}
 
 
+def cleaned_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The six tables of the model by name, each :func:`cleaned`."""
+    return {table: cleaned(spark, data_dir, table) for table in league.TABLES}
+
+
 def publish(df: DataFrame, name: str) -> DataFrame:
     """Store a result in scratch space, and offer it to later SQL as the view ``name``."""
     stored = write_table(df, scratch_folder(df.sparkSession, "published"), name)

@@ -6,7 +6,7 @@ from pyspark.sql.types import DoubleType
 from hoopstar import league
 from hoopstar.operators import profiling, sketches
 from hoopstar.operators.cleaning import clean_values
-from hoopstar.queries.inputs import cleaned, curated_tables, raw
+from hoopstar.queries.inputs import cleaned, cleaned_tables, curated_tables, raw
 
 
 def table_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -14,6 +14,11 @@ def table_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.table_shape(profiling.column_stats(curated_tables(spark, data_dir), []))
 
 
+def table_previews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first three rows of each curated table, by key and then by value, as JSON text."""
+    return profiling.table_previews(curated_tables(spark, data_dir), ordered=True)
+
+
 def data_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every curated column with its position, type, presence of nulls and longest text."""
     return profiling.data_dictionary(curated_tables(spark, data_dir))
@@ -31,17 +36,17 @@ def numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def numeric_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twenty equal-width bins for the first four numeric columns of each curated table."""
-    return profiling.histogram(curated_tables(spark, data_dir))
+    return profiling.histogram(cleaned_tables(spark, data_dir))
 
 
 def top_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most frequent values in the first two text columns of each curated table."""
-    return profiling.top_values({name: cleaned(spark, data_dir, name) for name in league.TABLES})
+    return profiling.top_values(cleaned_tables(spark, data_dir))
 
 
 def period_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per year or season, for every curated column whose name mentions one."""
-    return profiling.period_counts(curated_tables(spark, data_dir))
+    return profiling.period_counts(cleaned_tables(spark, data_dir))
 
 
 def id_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ def key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unmatched rows per foreign key before any repair, the player list's optional team included."""
+    """Unmatched rows per foreign key before any repair; a missing column fails its check."""
     links = [*league.FOREIGN_KEYS, league.foreign_key("player", "team_id", "team")]
     return keys.validate_fk(curated_tables(spark, data_dir), links)
 
@@ -56,6 +56,11 @@ def date_season_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.misdated_games(games, summaries)
 
 
+def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of rows in each curated table, as a run would save it for the next."""
+    return checks.row_counts(curated_tables(spark, data_dir))
+
+
 def snapshot_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tables that grew or shrank since the saved row counts."""
     out_dir = scratch_folder(spark, "snapshot")

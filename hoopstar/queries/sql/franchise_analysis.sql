@@ -10,7 +10,8 @@ SELECT 3, 'undrafted_count', count(*), NULL, max(undrafted) FROM undrafted_count
 UNION ALL
 SELECT 4, 'yearly_trend', count(*), NULL, first(avg_pts ORDER BY year DESC) FROM yearly_trend
 UNION ALL
-SELECT 5, 'most_consistent', count(*), first(team_id ORDER BY rank), first(consistency ORDER BY rank)
+SELECT 5, 'most_consistent', count(*), first(team_id ORDER BY rank),
+    first(consistency ORDER BY rank)
 FROM most_consistent
 UNION ALL
 SELECT 6, 'home_advantage', count(*), first(team_id ORDER BY rank), first(home_edge ORDER BY rank)
@@ -25,5 +26,6 @@ FROM longest_streaks
 UNION ALL
 SELECT 9, 'height_weight', count(*), NULL, avg(weight) FROM height_weight
 UNION ALL
-SELECT 10, 'best_recent', count(*), first(team_id ORDER BY rank), first(winrate_recent ORDER BY rank)
+SELECT 10, 'best_recent', count(*), first(team_id ORDER BY rank),
+    first(winrate_recent ORDER BY rank)
 FROM best_recent

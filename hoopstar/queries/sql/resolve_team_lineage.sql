@@ -9,7 +9,8 @@ WITH RECURSIVE walk AS (
     SELECT * FROM walk WHERE reached NOT IN (SELECT old_team_id FROM team_successors)
 )
 SELECT old_team_id, reached AS current_team_id, hops,
-    CASE WHEN reached IS NULL THEN 'loop' WHEN id IS NULL THEN 'unlisted' ELSE 'listed' END AS status,
+    CASE WHEN reached IS NULL THEN 'loop' WHEN id IS NULL THEN 'unlisted' ELSE 'listed' END
+        AS status,
     (SELECT count(*) FROM game_raw WHERE team_id_home = s.old_team_id)
         + (SELECT count(*) FROM game_raw WHERE team_id_away = s.old_team_id) AS game_sides
 FROM team_successors s

@@ -117,8 +117,10 @@ def read_table(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return readers[extension](spark, paths[0])
 
 
-def write_table(df: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Store ``df`` as Parquet in ``folder/name``, in place of any earlier rows, and read it back."""
+def write_table(
+    df: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()
+) -> DataFrame:
+    """Store ``df`` as Parquet in ``folder/name``, replacing earlier rows, and read it back."""
     path = folders.join(folder, name)
     df.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", partition_by)
     return read_parquet(df.sparkSession, path, df.schema)
@@ -126,4 +128,4 @@ def write_table(df: DataFrame, folder: str, name: str, partition_by: Sequence[st
 
 def write_tables(tables: Tables, folder: str) -> dict[str, DataFrame]:
     """:func:`write_table` for several tables, side by side."""
-    return for_each(session_of(tables), tables, lambda name: write_table(tables[name], folder, name))
+    return for_each(session_of(tables), tables, lambda t: write_table(tables[t], folder, t))

@@ -114,6 +114,12 @@ class Transaction(_Version):
         """:meth:`replace` for several tables, side by side."""
         return for_each(self.spark, tables, lambda name: self.replace(name, tables[name]))
 
+    def share(self, name: str, source: str, columns: Sequence[str]) -> DataFrame:
+        """Make ``name`` a table of some columns of ``source`` as it is now, in the same files."""
+        schema = self.read(source).select(*columns).schema.jsonValue()
+        self._tables[name] = self._tables[source]._replace(schema=schema)
+        return self.read(name)
+
     def append(self, name: str, rows: DataFrame | Part) -> DataFrame | Part:
         """Add rows to a table, creating it if need be."""
         part, stored = self._store(name, rows)
@@ -199,7 +205,8 @@ class TableStore(_Version):
             "sequence": next(self._sequence),
             "tables": {name: table._asdict() for name, table in changes._tables.items()},
         }
-        folders.create_file(self.spark, self._manifests, f"{version:012}.json", json.dumps(manifest))
+        file_name = f"{version:012}.json"
+        folders.create_file(self.spark, self._manifests, file_name, json.dumps(manifest))
         self.version, self.progress, self._tables = version, progress, changes._tables
 
     def write_ahead(

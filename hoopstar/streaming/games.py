@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hoopstar.jobs.inputs import load_curated
+from hoopstar.jobs.inputs import InputFolder
 from hoopstar.operators.joins import restrict_to
 from hoopstar.plans import facts, seasons
 from hoopstar.plans.dimensions import dim_team, game_dates
@@ -38,13 +38,11 @@ def start_fact_load(
     Sides that match no dimension go to ``unmatched_sides`` with the ``reason`` ``no_game`` or
     ``no_team``. The dimensions are those of ``raw_dir`` at the start.
     """
-    tables = load_curated(
-        spark, raw_dir, ["game_summary", "team"], keep_empty_rows=["game_summary"]
-    )
+    inputs = InputFolder(spark, raw_dir)
     dates, teams = together(
         spark,
-        lambda: materialize(game_dates(tables["game_summary"])),
-        lambda: materialize(dim_team(tables["team"])),
+        lambda: materialize(game_dates(inputs.cleaned("game_summary"))),
+        lambda: materialize(dim_team(inputs.curated("team"))),
     )
     reason = F.when(F.isnull("date_key"), "no_game").when(~F.col("listed"), "no_team")
 

@@ -41,12 +41,13 @@ def start_game_upserts(
             store_dim_game(tx, summaries, **{c: F.lit(None).cast(types[c]) for c in RECENCY})
 
     def upsert(tx: Transaction, entries: DataFrame) -> None:
-        latest = latest_per_key(dimensions.accepted(entries).drop("delivery_no"), "game_id", RECENCY)
+        latest = latest_per_key(dimensions.accepted(entries), "game_id", RECENCY)
         revised = tx.read("dim_game").where(F.isnotnull("update_id"))
+        held = revised.select("game_id", F.struct(*RECENCY).alias("held"))
         newer = (
-            latest.join(revised.select("game_id", F.struct(*RECENCY).alias("held")), "game_id", "left")
+            latest.join(held, "game_id", "left")
             .where(F.isnull("held") | (F.struct(*RECENCY) > F.col("held")))
-            .drop("held")
+            .drop("held", "delivery_no")
         )
         together(
             spark,

@@ -7,6 +7,7 @@ ordinary folders.
 
 import logging
 import threading
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,9 @@ from hoopstar.streaming.runner import CATCH_UP, Pace, arriving_files, publish_st
 
 log = logging.getLogger(__name__)
 
+# Databases allow about this many columns in a table.
+MAX_COLUMNS = 1_000
+
 TARGET = ["folder", "table_name"]
 _VERSION = [*landing.VERSION_ORDER, "row_count", "columns"]
 
@@ -73,6 +77,7 @@ def _publish(tx: Transaction, changes: DataFrame) -> None:
         chosen = tx.merge("published", newest.select(*TARGET, "version.*", "good_versions"), TARGET)
 
         replaced = chosen.join(good, "file_id", "semi")
+        changed_tables = replaced.select("table_name").distinct()
         rows = landing.records_of(parts.join(replaced, "file_id", "semi"))
         together(
             tx.spark,
@@ -80,7 +85,7 @@ def _publish(tx: Transaction, changes: DataFrame) -> None:
                 "rows", rows.sortWithinPartitions("table_name"), TARGET, groups=replaced
             ),
             lambda: _update_row_counts(tx),
-            lambda: tx.merge("stale_tables", replaced.select("table_name").distinct(), "table_name"),
+            lambda: tx.merge("stale_tables", changed_tables, "table_name"),
         )
 
 
@@ -97,7 +102,9 @@ def published_table(store: TableStore, table: str) -> DataFrame:
     """
     is_wanted = F.col("table_name") == table
     headers = store.read("published").where(is_wanted).select(F.explode("columns")).distinct()
-    found = sorted(name for (name,) in headers.collect() if name)
+    found = sorted(name for (name,) in headers.where("col != ''").take(MAX_COLUMNS + 1))
+    if len(found) > MAX_COLUMNS:
+        raise ValueError(f"the files of {table} have more than {MAX_COLUMNS} different columns")
     declared = [name for name in declared_types(table) if name in found]
     records = store.read("rows").where(is_wanted).withColumnRenamed("folder", "source_folder")
     names = list(dict.fromkeys([*declared, *found]))
@@ -108,11 +115,10 @@ def published_table(store: TableStore, table: str) -> DataFrame:
 def _reload_stale_tables(store: TableStore, database: Database) -> None:
     """A table stays stale until it has been loaded, so a failed reload is tried again next time."""
     stale = [name for (name,) in store.read("stale_tables").collect()]
-    tables = {name: published_table(store, name) for name in stale}
-    report = reload_tables(store.spark, tables, database)
+    report = reload_tables(store.spark, stale, partial(published_table, store), database)
     failed = report.where(F.isnotnull("error")).select("table_name")
     with store.transaction() as tx:
-        tx.replace_all({"database_report": report, "stale_tables": failed})
+        tx.replace_all({"database_report": report.coalesce(1), "stale_tables": failed.coalesce(1)})
 
 
 def record_changes(spark: SparkSession, raw_dir: str, landing_dir: str) -> bool:

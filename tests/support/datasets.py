@@ -21,13 +21,14 @@ GROWING = (
 TABLES = (*GROWING, "team_raw", "summary_updates", "team_xref", "data_status", "landing_files")
 
 ODD_TEXT = [
-    *["", " ", " \x85", "NULL", " None\t", "nan", "NaN", "none", "null", "N/A", "W", " W\n", "w"],
+    *["", " ", "\u2003\x85", "NULL", " None\t", "nan", "NaN", "none", "null", "N/A"],
+    *["W", " W\n", "w", "#1", "\ufeffmark", "'q'"],
     *["2019-02-30", "2018-11-04", "2018-11-04T00:30:00", "11/04/2018", "2019", "2019-1-5"],
-    *["2020-01-01 24:00:00", "0000-01-01", "1500-03-01", "　2031-12-31 23:59:59\xa0"],
+    *["2020-01-01 24:00:00", "0000-01-01", "1500-03-01", "\u30002031-12-31 23:59:59\xa0"],
     *["0", "00", "-0.0", "0021", "12.0", "12.5", ".5", "101.", "1.02e2", "1e999", "1d", "Infinity"],
-    *["9223372036854775807", "9223372036854775808", "١٢", "500", "501", "9000", "R"],
-    *["6-10", "6,11", "6-12", "7-00", "2.03 m", "all", "\U0001f3c0", "￮", "é", "\xe9"],
-    *['say "hi", then', "back\\slash\\", "two\nlines", "cr\rlf\r\nend", "#1", "﻿mark", "'q'"],
+    *["9223372036854775807", "9223372036854775808", "\u0661\u0662", "500", "501", "9000", "R"],
+    *["6-10", "6,11", "6-12", "7-00", "2.03 m", "all", "\U0001f3c0", "\uffee", "e\u0301", "\xe9"],
+    *['say "hi", then', "back\\slash\\", "two\nlines", "cr\rlf\r\nend"],
     "long " * 5000,
 ]
 ODD_DOUBLES = [float("nan"), 0.0, -1.0, 100.0, 1990.75, 12345.5]

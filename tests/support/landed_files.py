@@ -67,9 +67,8 @@ def workbook_from_xml(rows: str, shared: str = "", styles: str = "") -> bytes:
 def awkward_files() -> list[tuple[str, str, bytes | None]]:
     """Folder, name and content of files that probe the edges of every format."""
     header = ",".join(PLAYER_HEADER).encode()
-    workbook = workbook_bytes(
-        [PLAYER_HEADER, [7, None, " Ana ", "", "1.0"], ["x"], [], [None, ""], ["0021", 5, None, "B"]]
-    )
+    sheet_rows = [[7, None, " Ana ", "", "1.0"], ["x"], [], [None, ""], ["0021", 5, None, "B"]]
+    workbook = workbook_bytes([PLAYER_HEADER, *sheet_rows])
     players = {
         "csv": [
             b"\xef\xbb\xbf" + header + b'\r\n0021,"Lee, ""Al""","a\r\nb", c\\,1.0\r\n\r\n,,,,\r\n',

@@ -60,6 +60,7 @@ def test_undeclared_columns_are_typed_by_all_their_values(table):
 
 
 def test_player_details_are_repaired_where_they_exist(table):
-    raw = table("person_id int, height string, weight int, season_exp string", (1, "6-9", 2150, "R"))
+    schema = "person_id int, height string, weight int, season_exp string"
+    raw = table(schema, (1, "6-9", 2150, "R"))
     assert_rows(curate(raw, "common_player_info"), [(1, "6,9", 215.0, 0)])
     assert_rows(normalize_player_info(raw.select("person_id")), [(1,)])

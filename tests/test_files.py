@@ -76,7 +76,7 @@ def test_shared_formatted_text_and_date_cells(spark, tmp_path):
 
 
 def test_an_export_loses_nothing_and_is_replaced(spark, table, tmp_path):
-    texts = [NAME, "a\rb\r\nc", "#1", "﻿x", " padded ", "", "null", "a\0b", "é" * 30_000, None]
+    texts = [NAME, "a\rb\r\nc", "#1", "\ufeffx", " pad ", "", "null", "a\0b", "é" * 30_000, None]
     moment = datetime(2018, 11, 4, 0, 30, 0, 5)
     df = table(
         "text string, x double, at timestamp_ntz, day date",

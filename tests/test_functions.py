@@ -35,7 +35,7 @@ def test_white_space_is_what_unicode_says():
 
 
 def test_clean_text(check):
-    kept = {word: word for word in ("none", "null", "N/A", "a  b", "~", "é", "​x")}
+    kept = {word: word for word in ("none", "null", "N/A", "a  b", "~", "é", "\u200bx")}
     nulled = dict.fromkeys(["", " ", "None", " NULL\t", "nan", "NaN", text.WHITE_SPACE, None])
     check(text.clean_text, {f"{s}a{s}": "a" for s in text.WHITE_SPACE} | kept | nulled)
 
@@ -56,7 +56,7 @@ def test_numbers_agree_with_exact_arithmetic(evaluate):
         ["", "e0", "E+1", "e-1", "e2", "e41", "e400", "e-400", "e", "d", "\n"],
     ]
     values = ["".join(parts) for parts in itertools.product(*pieces)]
-    values += ["Infinity", "NaN", "0x10", "1_0", "١٢", "1 2"]
+    values += ["Infinity", "NaN", "0x10", "1_0", "\u0661\u0662", "1 2"]
 
     def exact(value: str) -> Fraction | None:
         is_number = re.fullmatch(r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?", value.strip(), re.ASCII)

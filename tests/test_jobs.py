@@ -38,7 +38,8 @@ def exported(spark, small_dir, tmp_path_factory) -> str:
 
 
 @pytest.mark.parametrize(
-    ("name", "statement"), [("game", "clean_games"), ("common_player_info", "normalize_player_info")]
+    ("name", "statement"),
+    [("game", "clean_games"), ("common_player_info", "normalize_player_info")],
 )
 def test_csv_input_gives_the_same_curated_rows(spark, exported, small_dir, name, statement):
     schema, expected = run_sql(small_dir, statement)
@@ -61,8 +62,8 @@ def test_a_broken_table_is_reported_and_keeps_its_export(spark, tmp_path):
     (raw_dir / "arena_raw.csv").write_text("TeamID,team_id\n1,2\n")
     (raw_dir / "player_raw.json").write_text('[{"id": 1}, {"id": 2}, {"id": 3}]')
     assert_rows(run_batch_etl(spark, str(raw_dir), out_dir), [("player", 3, 1, 0, True, 2)])
-    failures = spark.read.parquet(f"{out_dir}/run_report").where("NOT passed AND detail IS NOT NULL")
-    assert_rows(failures.select("table_name"), [("team",), ("game",), ("arena",)])
+    failures = spark.read.parquet(f"{out_dir}/run_report").where("NOT passed")
+    assert_rows(failures.dropna(subset="detail")[["table_name"]], zip(["team", "game", "arena"]))
     assert_rows(load_final_tables(spark, out_dir)["team"], [(1, 10), (1, None)])
 
 
@@ -116,7 +117,7 @@ def test_the_export_accounts_for_every_source_row(spark, small_dir, tmp_path):
     assert spark.read.parquet(str(tmp_path / "validation/keys")).where("NOT passed").isEmpty()
 
 
-def test_a_stopped_refresh_leaves_a_whole_state_and_resumes(spark, small_dir, tmp_path, monkeypatch):
+def test_a_stopped_refresh_stays_whole_and_resumes(spark, small_dir, tmp_path, monkeypatch):
     so_far = link_tables(small_dir, tmp_path / "in", "game_raw", "game_summary_raw", "team_raw")
     updates = read_table(small_dir, "summary_updates").filter(pc.field("delivery_no") <= 5)
     pq.write_table(updates, tmp_path / "in/summary_updates.parquet")
@@ -160,7 +161,8 @@ def test_a_reload_replaces_by_column_name_and_fails_table_by_table(spark, table)
         jdbc_replace(table("v string, k int", ("old", 9)), database, "good_final")
         kept = jdbc_replace(table("k int", (5,)), database, "bad_final")
         failing = pairs.select(F.raise_error("made-up failure").cast("int").alias("k"))
-        report = reload_tables(spark, {"good": pairs, "bad": failing}, database)
+        tables = {"good": pairs, "bad": failing}
+        report = reload_tables(spark, tables, tables.get, database)
         assert_rows(
             report.withColumn("error", F.isnotnull("error")),
             [("good", "good_final", 3, 1, 2, False), ("bad", "bad_final", None, None, None, True)],

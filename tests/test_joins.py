@@ -18,7 +18,7 @@ def skewed(spark, as_on_a_cluster):
 
 @pytest.fixture
 def partners(spark):
-    return spark.range(1, ROWS, 2).select(F.col("id").cast("int").alias("k"), F.col("id").alias("v"))
+    return spark.range(1, ROWS, 2).selectExpr("int(id) AS k", "id AS v")
 
 
 def largest_partition(df) -> int:

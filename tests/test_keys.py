@@ -31,7 +31,8 @@ def test_require_unique(table):
 
 def test_three_rules_for_a_null_foreign_key(family, table):
     assert_rows(keys.validate_fk(family, [LINK]), [("child.k", "parent.k", 2, False)])
-    assert_rows(keys.check_constraints(family, {}, [LINK]), [("FK", "child", "k", "parent", 1, False)])
+    constraints = keys.check_constraints(family, {}, [LINK])
+    assert_rows(constraints, [("FK", "child", "k", "parent", 1, False)])
 
     family["parent"] = table("k int", (1,), (None,))
     assert_rows(keys.validate_fk(family, [LINK]), [("child.k", "parent.k", 1, False)])
@@ -57,5 +58,6 @@ def test_a_missing_required_column_is_null_in_every_row(family):
 
 def test_snapshot_delta(table):
     schema = "table_name string, row_count bigint"
-    before, now = table(schema, ("a", 5), ("b", 2), ("d", 1)), table(schema, ("a", 3), ("c", 4), ("d", 1))
+    before = table(schema, ("a", 5), ("b", 2), ("d", 1))
+    now = table(schema, ("a", 3), ("c", 4), ("d", 1))
     assert_rows(checks.snapshot_delta(now, before), [("a", 3, 5, -2), ("c", 4, 0, 4)])

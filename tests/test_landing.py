@@ -141,7 +141,8 @@ def test_a_refresh_loads_only_what_changed(spark, tmp_path):
     put(folder / "f_raw.csv", "n\n2\n", 500)
 
     actions, loaded, stored = refresh()
-    assert actions == {"a": "unchanged", **dict.fromkeys("bcd", "rewritten"), "e": "deleted", "f": "new"}
+    rewritten = dict.fromkeys("bcd", "rewritten")
+    assert actions == {"a": "unchanged", **rewritten, "e": "deleted", "f": "new"}
     assert loaded == set("bcdf")
     assert stored == Counter([("a", "1"), ("b", "2"), ("c", "1"), ("e", "1"), ("f", "2")])
     assert refresh() == (dict.fromkeys("abcdf", "unchanged"), set(), stored)

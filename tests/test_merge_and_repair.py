@@ -33,7 +33,8 @@ def test_survivors_and_surplus_add_up_to_the_keyed_rows(table):
 def test_each_game_keeps_one_of_its_most_complete_rows(spark, awkward_dir):
     deduped = queries.dedupe_games(spark, awkward_dir)
     survivors = rows(deduped)
-    assert_rows([(row[0], *row[-2:]) for row in survivors], run_sql(awkward_dir, "game_completeness")[1])
+    _, completeness = run_sql(awkward_dir, "game_completeness")
+    assert_rows([(row[0], *row[-2:]) for row in survivors], completeness)
     originals = Counter(run_sql(awkward_dir, "clean_games")[1])
     assert all(row[:-2] in originals and row[:-2].count(None) == row[-1] for row in survivors)
 
@@ -47,7 +48,8 @@ def test_the_range_is_inclusive(table):
 
 
 def test_unlisted_keys_become_unknown(table):
-    child, parent = table(PAIRS, (1, "a"), (9, "b"), (None, "c")), table("id int", (1,), (1,), (None,))
+    child = table(PAIRS, (1, "a"), (9, "b"), (None, "c"))
+    parent = table("id int", (1,), (1,), (None,))
     assert_rows(repair.remap_unknown_fk(child, "k", parent, "id"), [(1, "a"), (0, "b"), (0, "c")])
     assert repair.remap_unknown_fk(child, "other", parent, "id") is child
 

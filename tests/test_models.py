@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from hoopstar.models import forecast, ratings, styles, winning
 from hoopstar.queries import models
+from hoopstar.queries.catalog import QUERIES
 from hoopstar.queries.inputs import cleaned
 from tests.support.compare import assert_rows, run_sql
 
@@ -25,7 +26,7 @@ def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
-@pytest.mark.parametrize("name", [name for name in vars(models) if name.count("_") == 2])
+@pytest.mark.parametrize("name", [name for name in QUERIES if hasattr(models, name)])
 def test_no_games_give_no_rows(spark, empty_dir, name):
     assert getattr(models, name)(spark, empty_dir).collect() == []
 
@@ -95,7 +96,8 @@ def test_styles_are_compact_and_all_occur(spark, data_dir):
     found = models.team_season_styles(spark, data_dir).toPandas()
     traits = list(styles.TRAITS)
     sides = frame(data_dir, "game_sides").dropna(subset=["team_id", "season_id", "pts", *traits])
-    by_season = sides.groupby([sides.team_id.astype(int), (sides.season_id.abs() % 10000).astype(int)])
+    season = sides.season_id.astype(int).abs() % 10000
+    by_season = sides.groupby([sides.team_id.astype(int), season])
     expected = pd.concat([by_season.size(), by_season[["win", *traits]].mean()], axis=1)
     assert_rows(
         found.drop(columns="style").itertuples(index=False),

@@ -47,7 +47,8 @@ def test_top_values_are_cut_before_they_are_shuffled(spark, small_dir):
 def league_of_four(table):
     """Team 1 has ten games and the others eleven, all at home. Team 4 folded long ago."""
     side = "team_id_{0} int, wl_{0} string, pts_{0} double, fg_pct_{0} double, tov_{0} double"
-    schema = f"game_id int, season_id int, game_date timestamp_ntz, {side.format('home')}, {side.format('away')}"
+    sides = ", ".join(map(side.format, ("home", "away")))
+    schema = f"game_id int, season_id int, game_date timestamp_ntz, {sides}"
     played = [
         (100 * team + n, 1, datetime(1980 if team == 4 else 2000 + 2 * n, 1, 1))
         + (team, "W" if n % 4 < team - 1 else "L", 90.0 + n * team, 0.4 + team / 50, 12.0)

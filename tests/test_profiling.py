@@ -6,6 +6,7 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
+from hoopstar import league
 from hoopstar.functions.text import NULL_TOKENS, WHITE_SPACE
 from hoopstar.operators import profiling
 from hoopstar.queries import profiles
@@ -14,7 +15,8 @@ from tests.support.datasets import read_table
 
 
 def test_quartiles_are_interpolated(table):
-    df = table("x int, one double, none double", (1, 5.0, None), *[(x, None, None) for x in (2, 3, 4)])
+    sparse = [(x, None, None) for x in (2, 3, 4)]
+    df = table("x int, one double, none double", (1, 5.0, None), *sparse)
     expected = [
         ("t", "x", 4, 2.5, math.sqrt(5 / 3), 1.0, 1.75, 2.5, 3.25, 4.0, 0.0),
         ("t", "one", 1, 5.0, None, 5.0, 5.0, 5.0, 5.0, 5.0, 75.0),
@@ -67,6 +69,13 @@ def test_previews(table):
     assert profiling.table_previews(tables).count() == 3
 
 
+def test_each_table_is_previewed_by_its_lowest_keys(spark, awkward_dir):
+    found = profiles.table_previews(spark, awkward_dir).collect()
+    for name, key in league.PRIMARY_KEYS.items():
+        lowest = sorted(read_table(awkward_dir, f"{name}_raw")[0].drop_null().to_pylist())[:3]
+        assert sorted(json.loads(r.row)[key] for r in found if r.table_name == name) == lowest
+
+
 @pytest.fixture(params=["medium_dir", "awkward_dir", "empty_dir"])
 def data_dir(request):
     return request.getfixturevalue(request.param)
@@ -105,10 +114,10 @@ def test_frequent_values_are_found_and_rare_ones_are_not(spark, data_dir):
     for name in ("game", "game_summary", "other_stats"):
         stored = read_table(data_dir, f"{name}_raw")
         for column in (field.name for field in stored.schema if field.type == "string"):
-            stripped = (value.strip(WHITE_SPACE) for value in stored[column].drop_null().to_pylist())
+            stripped = (text.strip(WHITE_SPACE) for text in stored[column].drop_null().to_pylist())
             counts = Counter(value for value in stripped if value and value not in NULL_TOKENS)
             total = counts.total()
-            reported = {r.value: r for r in found if (r.table_name, r.column_name) == (name, column)}
+            reported = {r.value: r for r in found if r[:2] == (name, column)}
             assert {value for value, n in counts.items() if n >= 0.02 * total} <= set(reported)
             for value, row in reported.items():
                 assert row.column_values == total

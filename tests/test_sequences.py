@@ -54,7 +54,8 @@ def test_trailing_means(series):
 def test_longest_runs(series):
     expected = []
     for name, values in SERIES.items():
-        runs = [(x, list(ts)) for x, ts in itertools.groupby(range(len(values)), values.__getitem__)]
+        stretches = itertools.groupby(range(len(values)), values.__getitem__)
+        runs = [(x, list(ts)) for x, ts in stretches]
         for state in set(values):
             longest = max((ts for x, ts in runs if x == state), key=len)
             expected.append((name, state, values.count(state), len(longest), longest[0]))

@@ -32,7 +32,8 @@ def deliver(spark, awkward_dir, tmp_path):
         for name in static:
             (in_dir / f"{name}.parquet").symlink_to(Path(awkward_dir) / f"{name}.parquet")
         rows = read_table(awkward_dir, stem + ending)
-        for decoy in (f"old/{stem}{ending}.parquet", f"{stem}{ending}.parquet.tmp", "x_raw.parquet"):
+        file_name = f"{stem}{ending}.parquet"
+        for decoy in (f"old/{file_name}", f"{file_name}.tmp", f"other_{file_name}"):
             pq.write_table(rows, in_dir / decoy)
 
         order = random.Random(11).sample(range(len(rows)), len(rows))
@@ -95,7 +96,7 @@ def test_a_file_rewritten_in_place_reaches_the_database(spark, tmp_path):
     raw_dir.mkdir()
 
     with embedded_database(spark) as database, ThreadPoolExecutor(1) as pool:
-        watching = pool.submit(watcher.watch_folder, spark, str(raw_dir), out_dir, stop, database, 1)
+        watching = pool.submit(watcher.watch_folder, spark, str(raw_dir), out_dir, stop, database)
 
         def rewrite(text: str) -> list:
             version, deadline = TableStore(spark, out_dir).version, time.monotonic() + 180
