@@ -9,6 +9,8 @@ from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hoopstar.functions.dates import DATE_FORMATS
+from hoopstar.functions.text import NULL_TOKENS
 from hoopstar.jobs import dimension_loads, landing_etl
 from hoopstar.jobs.analysis import run_analysis
 from hoopstar.jobs.batch_etl import run_batch_etl
@@ -17,6 +19,7 @@ from hoopstar.jobs.database_reload import reload_database
 from hoopstar.jobs.profiler import run_profiler
 from hoopstar.jobs.star_export import export_star
 from hoopstar.jobs.warehouse import build_warehouse
+from hoopstar.operators.cleaning import Spelling
 from hoopstar.queries.catalog import QUERIES
 from hoopstar.runtime.session import get_session
 from hoopstar.sources.database import Database
@@ -25,7 +28,6 @@ from hoopstar.streaming import games, revisions, watcher
 from hoopstar.streaming.runner import Pace
 
 BATCH_JOBS = {
-    "etl": run_batch_etl,
     "landing": landing_etl.run_landing_etl,
     "refresh": landing_etl.refresh_changed,
     "warehouse": build_warehouse,
@@ -65,6 +67,9 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument(argument)
         return command
 
+    etl = add("etl", _summary(run_batch_etl), "input_dir", "out_dir")
+    etl.add_argument("--null", action="append", default=[], help="another null word, such as N/A")
+    etl.add_argument("--date-format", action="append", help="in place of MM/dd/yyyy")
     for name, job in BATCH_JOBS.items():
         add(name, _summary(job), "input_dir", "out_dir")
     for name, start in STREAMS.items():
@@ -84,6 +89,9 @@ def _database(url: str) -> Database:
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
+    if args.command == "etl":
+        spelling = Spelling((*NULL_TOKENS, *args.null), tuple(args.date_format or DATE_FORMATS))
+        return run_batch_etl(spark, args.input_dir, args.out_dir, spelling=spelling)
     if args.command in BATCH_JOBS:
         return BATCH_JOBS[args.command](spark, args.input_dir, args.out_dir)
     if args.command == "query":

@@ -4,6 +4,7 @@ Spark's casts accept ``1d`` and ``Infinity`` as doubles but refuse ``12.0`` as a
 every conversion here first checks the shape of the text.
 """
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import Column
@@ -28,7 +29,7 @@ def is_plain_integer(text: Column) -> Column:
 
 def is_finite(value: Column) -> Column:
     """False for NaN and the infinities, null for null."""
-    return F.abs(value.cast("double")) < float("inf")
+    return (value > -math.inf) & (value < math.inf)
 
 
 def nan_to_null(value: Column) -> Column:
@@ -38,8 +39,12 @@ def nan_to_null(value: Column) -> Column:
 
 def coerce_numeric(text: Column) -> Column:
     """The finite double that text spells, or null."""
-    value = strip_space(text).try_cast("double")
-    return F.when(is_number(text) & is_finite(value), value)
+    # Of unpadded text that ends in a digit, the cast accepts only numbers and hexadecimals.
+    ends_in_digit = F.substring(text, -1, 1).between("0", "9")
+    is_safe = text.between("+", ":") & ends_in_digit & ~(text.contains("x") | text.contains("X"))
+    checked = F.when(is_safe, text).when(is_number(text), F.regexp_extract(text, _NUMBER, 1))
+    value = checked.try_cast("double")
+    return F.when(is_finite(value), value)
 
 
 def coerce_integer(text: Column) -> Column:

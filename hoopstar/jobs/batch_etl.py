@@ -2,7 +2,7 @@
 
 import logging
 import time
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import astuple, dataclass
 
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hoopstar import league
 from hoopstar.jobs.inputs import open_raw
 from hoopstar.operators.checks import row_counts, snapshot_delta
+from hoopstar.operators.cleaning import USUAL_SPELLING, Spelling
 from hoopstar.operators.frames import Tables, literal_table, spread
 from hoopstar.operators.keys import validate_pk
 from hoopstar.plans.curation import curate
@@ -62,6 +63,7 @@ def run_batch_etl(
     out_dir: str,
     tables: Sequence[str] | None = None,
     snapshot_dir: str | None = None,
+    spelling: Spelling = USUAL_SPELLING,
 ) -> DataFrame:
     """Curate and export the raw tables in ``raw_dir``, or those in ``tables``, side by side.
 
@@ -76,7 +78,7 @@ def run_batch_etl(
 
     def process(table: str) -> _Export | None:
         try:
-            return _export_table(spark, table, found.get(table, []), out_dir, steps)
+            return _export_table(spark, table, found.get(table, []), spelling, out_dir, steps)
         except TABLE_FAILURES as error:
             log.error("skipping %s: %s", table, describe(error))
             return None
@@ -101,11 +103,16 @@ def run_batch_etl(
 
 
 def _export_table(
-    spark: SparkSession, table: str, paths: Sequence[str], out_dir: str, steps: list[_Step]
+    spark: SparkSession,
+    table: str,
+    paths: Sequence[str],
+    spelling: Spelling,
+    out_dir: str,
+    steps: list[_Step],
 ) -> _Export:
     with _timed(steps, "load", table):
-        raw, types = open_raw(spark, table, paths)
-        curated = curate(raw, table, more_types=types)
+        raw, types = open_raw(spark, table, paths, spelling)
+        curated = curate(raw, table, more_types=types, spelling=spelling)
 
     # The count reads the whole table, so a broken file fails before its export is touched.
     with _timed(steps, "check", table) as step:
@@ -121,7 +128,7 @@ def _export_table(
 
     with _timed(steps, "export", table) as step:
         if export.row_count > SINGLE_TASK_ROWS:
-            curated = curate(spread(raw), table, more_types=types)
+            curated = curate(spread(raw), table, more_types=types, spelling=spelling)
         step.detail, step.row_count = export_csv(curated, out_dir, table), export.row_count
     return export
 
@@ -144,5 +151,5 @@ def update_snapshot(
 ) -> DataFrame:
     """Save the row counts of ``tables`` in ``out_dir``, and return those that changed."""
     previous = snapshot_table(spark, read_snapshot(spark, snapshot_dir or out_dir))
-    counts: Mapping[str, int] = dict(row_counts(tables).collect())
+    counts = dict(row_counts(tables).collect())
     return snapshot_delta(save_snapshot(spark, out_dir, counts), previous)

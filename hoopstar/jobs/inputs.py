@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from hoopstar import league
-from hoopstar.operators.cleaning import snake_case_columns
+from hoopstar.operators.cleaning import USUAL_SPELLING, Spelling, snake_case_columns
 from hoopstar.plans.curation import curate, declared_types, inferred_types
 from hoopstar.runtime import folders
 from hoopstar.runtime.scratch import materialize
@@ -22,13 +22,15 @@ class RawTable(NamedTuple):
     types: dict[str, str]
 
 
-def open_raw(spark: SparkSession, table: str, paths: Sequence[str]) -> RawTable:
+def open_raw(
+    spark: SparkSession, table: str, paths: Sequence[str], spelling: Spelling = USUAL_SPELLING
+) -> RawTable:
     """Open a raw table in any format. Text is parsed only once, into Parquet."""
     raw = read_table(spark, paths)
     if paths[0].endswith(".parquet"):
         return RawTable(raw, {})
     parsed = materialize(snake_case_columns(raw))
-    return RawTable(parsed, inferred_types(parsed, table))
+    return RawTable(parsed, inferred_types(parsed, table, spelling))
 
 
 def load_side_table(spark: SparkSession, folder: str, table: str) -> DataFrame:

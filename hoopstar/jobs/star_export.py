@@ -1,6 +1,8 @@
 """The delivery for reporting: one row per key, current team ids, validated and exported as CSV."""
 
-from pyspark.sql import DataFrame, SparkSession
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoopstar import league
@@ -8,7 +10,7 @@ from hoopstar.jobs.inputs import InputFolder, load_side_table
 from hoopstar.operators import keys
 from hoopstar.operators.checks import required_columns_check
 from hoopstar.operators.frames import Tables, union_labelled
-from hoopstar.operators.merge import dedupe_by_key, surplus_rows
+from hoopstar.operators.merge import split_by_key
 from hoopstar.operators.profiling import data_dictionary
 from hoopstar.operators.repair import apply_crosswalk
 from hoopstar.plans.dimensions import team_successors
@@ -32,33 +34,35 @@ EXPORT_SOURCES = {
 _KEYS = {source: league.PRIMARY_KEYS[source] for source in EXPORT_SOURCES.values()}
 
 
+class _Prepared(NamedTuple):
+    rows: DataFrame
+    losses: DataFrame
+
+
 def export_star(spark: SparkSession, input_dir: str, out_dir: str) -> DataFrame:
     """Export six tables from ``input_dir``, and return how many rows each lost and has.
 
     Rows without a key and surplus rows are kept under ``set_aside``. The reports under
     ``validation`` remove nothing. ``data_dictionary`` describes the exports as read back.
     """
-    sources, mapping = together(
-        spark,
-        lambda: for_each(spark, _KEYS, InputFolder(spark, input_dir).cleaned),
-        lambda: materialize(team_successors(load_side_table(spark, input_dir, "team_xref"))),
-    )
-    survivors = for_each(spark, _KEYS, lambda t: materialize(dedupe_by_key(sources[t], _KEYS[t])))
-
-    def with_current_teams(table: str) -> DataFrame:
-        rows = survivors[table].select(*sources[table].columns)
-        return apply_crosswalk(rows, league.TEAM_COLUMNS.get(table, ()), mapping)
-
-    model = for_each(spark, _KEYS, with_current_teams)
-    dictionary, _, _ = together(
+    inputs = InputFolder(spark, input_dir)
+    mapping = materialize(team_successors(load_side_table(spark, input_dir, "team_xref")))
+
+    def prepare(table: str) -> _Prepared:
+        source = inputs.cleaned(table)
+        kept, left_out = split_by_key(source, _KEYS[table])
+        set_aside = write_table(left_out, folders.join(out_dir, "set_aside"), table)
+        mapped = apply_crosswalk(kept, league.TEAM_COLUMNS.get(table, ()), mapping)
+        return _Prepared(mapped, _losses(source, set_aside))
+
+    prepared = for_each(spark, _KEYS, prepare)
+    model = {table: result.rows for table, result in prepared.items()}
+    dictionary, _ = together(
         spark,
         lambda: _export(spark, model, out_dir),
-        lambda: _set_aside(spark, sources, survivors, folders.join(out_dir, "set_aside")),
         lambda: write_tables(_validations(model), folders.join(out_dir, "validation")),
     )
-    losses = union_labelled(
-        {name: _losses(sources[table], _KEYS[table]) for name, table in EXPORT_SOURCES.items()}
-    )
+    losses = union_labelled({name: prepared[t].losses for name, t in EXPORT_SOURCES.items()})
     sizes = dictionary.select("table_name", "row_count", "column_count").distinct()
     return write_table(losses.join(sizes, "table_name"), out_dir, "export_report")
 
@@ -72,18 +76,6 @@ def _export(spark: SparkSession, model: Tables, out_dir: str) -> DataFrame:
     return write_table(data_dictionary(read_back), out_dir, "data_dictionary")
 
 
-def _set_aside(spark: SparkSession, sources: Tables, survivors: Tables, folder: str) -> None:
-    def write(table: str) -> None:
-        source, key = sources[table], _KEYS[table]
-        left_out = {
-            "no_key": source.where(F.isnull(key)).withColumn("copies", F.lit(1)),
-            "repeated_key": surplus_rows(source, survivors[table], key),
-        }
-        write_table(union_labelled(left_out, "reason"), folder, table)
-
-    for_each(spark, _KEYS, write)
-
-
 def _validations(model: Tables) -> dict[str, DataFrame]:
     joins = [link for link in league.REPORTING_JOINS if link.child.table in model]
     required = {table: league.REQUIRED_COLUMNS[table] for table in model}
@@ -95,9 +87,12 @@ def _validations(model: Tables) -> dict[str, DataFrame]:
     }
 
 
-def _losses(source: DataFrame, key: str) -> DataFrame:
-    return source.agg(
-        F.count("*").alias("source_rows"),
-        F.count_if(F.isnull(key)).alias("null_key_rows"),
-        (F.count(key) - F.count_distinct(key)).alias("duplicates_removed"),
+def _losses(source: DataFrame, set_aside: DataFrame) -> DataFrame:
+    def rows_for(reason: str) -> Column:
+        return F.zeroifnull(F.sum(F.when(F.col("reason") == reason, F.col("copies"))))
+
+    return set_aside.agg(
+        F.lit(source.count()).cast("bigint").alias("source_rows"),
+        rows_for("no_key").alias("null_key_rows"),
+        rows_for("repeated_key").alias("duplicates_removed"),
     )

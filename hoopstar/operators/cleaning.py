@@ -194,12 +194,16 @@ def text_type_index(text: Column) -> Column:
     )
 
 
-def infer_types(df: DataFrame, names: Sequence[str]) -> dict[str, str]:
+def infer_types(
+    df: DataFrame, names: Sequence[str], spelling: Spelling = USUAL_SPELLING
+) -> dict[str, str]:
     """The numeric type of each listed text column that holds nothing but numbers and nulls."""
     if not names:
         return {}
-    widest = df.agg(*[F.max(text_type_index(clean_text(df[quoted(n)]))) for n in names]).first()
-    found = {name: TEXT_TYPES[index or 0] for name, index in zip(names, widest)}
+    cells = df.select(F.posexplode(F.array(*map(quoted, names))).alias("index", "cell"))
+    cleaned = cells.withColumn("cell", clean_text(F.col("cell"), spelling.null_tokens))
+    widest = cleaned.groupBy("index").agg(F.max(text_type_index(F.col("cell")))).collect()
+    found = {names[index]: TEXT_TYPES[position] for index, position in widest}
     return {name: kind for name, kind in found.items() if kind in ("bigint", "double")}
 
 

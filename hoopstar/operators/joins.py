@@ -5,8 +5,10 @@ one side is usually an aggregate, so hot keys are found beforehand and joined on
 rows stay where they were read, and meet a broadcast of their few partners.
 """
 
+import operator
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -41,20 +43,16 @@ class HotKeys:
 
 
 def find_hot_keys(df: DataFrame, key: Columns, min_rows: int = HOT_KEY_ROWS) -> HotKeys:
-    """Count rows per key, reading only the key columns, and keep the heaviest keys.
+    """Count rows per key, reading only the key columns, and keep the keys that are hot.
 
-    The result only chooses how rows are joined, never whether. A key that does not make the
-    list has fewer than ``min_rows`` rows or less than one part in ``MAX_HOT_KEYS`` of the table.
+    A hot key has at least ``min_rows`` rows and at least one part in ``MAX_HOT_KEYS`` of the
+    table, so there cannot be more of them than that. They only choose how rows are joined.
     """
     keys = df.select(*as_list(key))
-    heaviest = (
-        keys.groupBy(F.xxhash64(*keys.columns).alias("hash"))
-        .count()
-        .where(F.col("count") >= min_rows)
-        .orderBy(F.desc("count"), "hash")
-        .take(MAX_HOT_KEYS)
-    )
-    return HotKeys(dict(keys.dtypes), [row.hash for row in heaviest])
+    counts = keys.groupBy(F.xxhash64(*keys.columns).alias("hash")).count()
+    fair_share = counts.agg(F.sum("count") / MAX_HOT_KEYS).scalar()
+    hot = counts.where(F.col("count") >= F.greatest(fair_share, F.lit(min_rows)))
+    return HotKeys(dict(keys.dtypes), [row.hash for row in hot.collect()])
 
 
 def lookup(
@@ -111,7 +109,7 @@ def with_group_values(
     """
     key = as_list(key)
     hot = find_hot_keys(df, key) if hot is None else hot
-    has_key = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in key))
+    has_key = reduce(operator.and_, map(F.isnotnull, key))
     group = Window.partitionBy(*key)
     windowed = {name: F.when(has_key, value.over(group)) for name, value in aggregates.items()}
     if not hot:

@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hoopstar.functions.names import quoted
-from hoopstar.operators.joins import Columns, as_list, lookup
+from hoopstar.operators.frames import union_labelled
+from hoopstar.operators.joins import Columns, as_list, with_group_values
+from hoopstar.runtime.scratch import materialize
 
 
 def latest_per_key(df: DataFrame, key: Columns, order: Columns) -> DataFrame:
@@ -41,22 +43,32 @@ def dedupe_by_key(df: DataFrame, key: str) -> DataFrame:
     )
 
 
-def surplus_rows(df: DataFrame, survivors: DataFrame, key: str) -> DataFrame:
-    """What :func:`dedupe_by_key` left out of ``df``: each distinct row with its ``copies``.
+def split_by_key(df: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows that :func:`dedupe_by_key` keeps, and all others with ``reason`` and ``copies``.
 
-    Only the rows of repeated keys are compared in full.
+    The reason is ``no_key`` or ``repeated_key``. The table is scanned and shuffled once, to sort
+    its rows by the size of their group; only those of repeated keys are then compared in full.
     """
     columns = [quoted(name) for name in df.columns]
-    repeated = survivors.where(F.col("copies") > 1)
-    seen = lookup(df.where(F.isnotnull(key)), repeated.select(key), key, "semi")
-    kept = repeated.select(*columns)
-    return (
-        seen.withColumn("copies", F.lit(1))
-        .unionByName(kept.withColumn("copies", F.lit(-1)))
+    size = F.col("_size")
+    kind = F.when(size.isNull(), "no_key").when(size > 1, "repeated_key").otherwise("unique")
+    sized = with_group_values(df, key, {"_size": F.count("*")})
+    sorted_out = materialize(sized.select(*columns, kind.alias("_kind")), partition_by=["_kind"])
+    unique, repeated, keyless = (
+        sorted_out.where(F.col("_kind") == name).select(*columns)
+        for name in ("unique", "repeated_key", "no_key")
+    )
+
+    survivors = materialize(dedupe_by_key(repeated, key).select(*columns))
+    surplus = (
+        repeated.withColumn("copies", F.lit(1))
+        .unionByName(survivors.withColumn("copies", F.lit(-1)))
         .groupBy(*columns)
         .agg(F.sum("copies").alias("copies"))
         .where(F.col("copies") > 0)
     )
+    left_out = {"no_key": keyless.withColumn("copies", F.lit(1)), "repeated_key": surplus}
+    return unique.unionByName(survivors), union_labelled(left_out, "reason")
 
 
 def missing_rows(target: DataFrame, source: DataFrame, key: Columns) -> DataFrame:

@@ -55,7 +55,7 @@ class Statistic(NamedTuple):
 
     name: str
     sql: str
-    result_type: str
+    result_type: str | None = None
     applies_to: type[DataType] = DataType
 
 
@@ -74,8 +74,13 @@ def _kind(data_type: DataType) -> str:
     return "text" if isinstance(data_type, StringType) else "other"
 
 
-def column_stats(tables: Tables, statistics: Sequence[Statistic]) -> DataFrame:
-    """One row per column: its position, type and kind, its table's size, and ``statistics``."""
+def column_stats(
+    tables: Tables, statistics: Sequence[Statistic], by: Column | None = None
+) -> DataFrame:
+    """One row per column: its position, type and kind, its table's size, and ``statistics``.
+
+    With ``by``, there is such a row for each group of a table's rows.
+    """
 
     def describe(position: int, field: StructField, width: int) -> str:
         values = [
@@ -89,12 +94,14 @@ def column_stats(tables: Tables, statistics: Sequence[Statistic]) -> DataFrame:
         for name, sql, result_type, applies_to in statistics:
             applies = isinstance(field.dataType, applies_to)
             value = sql.format(quoted(field.name)) if applies else "NULL"
-            values.append(f"CAST({value} AS {result_type}) AS {name}")
+            typed = f"CAST({value} AS {result_type})" if result_type else value
+            values.append(f"{typed} AS {name}")
         return f"struct({', '.join(values)})"
 
     def describe_all(df: DataFrame) -> DataFrame:
         rows = [describe(i, field, len(df.columns)) for i, field in enumerate(df.schema, 1)]
-        return df.selectExpr(f"array({', '.join(rows)}) AS columns").select(F.inline("columns"))
+        grouped = df.groupBy() if by is None else df.withColumn("_group", by).groupBy("_group")
+        return grouped.agg(F.expr(f"array({', '.join(rows)}) AS stats")).select(F.inline("stats"))
 
     return union_labelled({name: describe_all(df) for name, df in tables.items() if df.columns})
 

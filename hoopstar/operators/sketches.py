@@ -1,13 +1,16 @@
 """Approximate profiles for loads on which the exact ones cost too much.
 
-Each is one scan that shuffles a sketch of fixed size per column and task, and no values.
+Each is one scan that shuffles no values, only a sketch of fixed size per column and task. With
+very many tasks even those are too much for one reducer, so they are merged in two steps.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import NumericType, StringType
 
-from hoopstar.operators.frames import Tables
+from hoopstar.operators.frames import Tables, literal_table, session_of
 from hoopstar.operators.profiling import (
     COLUMN,
     MAXIMUM,
@@ -18,34 +21,51 @@ from hoopstar.operators.profiling import (
     select_columns,
 )
 
-_PRESENT = Statistic("n", "count({0})", "bigint")
+_MERGE_GROUPS = 1024
+
+
+def _sketch_columns(
+    tables: Tables, sketch: str, merged: Sequence[Column], exact: Sequence[Statistic] = ()
+) -> DataFrame:
+    """For each column that has values: their number ``n``, and the ``merged`` aggregates."""
+    statistics = [Statistic("n", "count({0})", "bigint"), Statistic("sketch", sketch), *exact]
+    shares = column_stats(tables, statistics, by=F.spark_partition_id() % _MERGE_GROUPS)
+    return shares.where(F.col("n") > 0).groupBy(*COLUMN).agg(F.sum("n").alias("n"), *merged)
+
+
+def _with_empty_columns(found: DataFrame, tables: Tables) -> DataFrame:
+    names = [(table, column) for table, df in tables.items() for column in df.columns]
+    every_column = literal_table(session_of(tables), names, "table_name string, column_name string")
+    return every_column.join(found, COLUMN, "left").fillna(0, ["n"])
 
 
 def approximate_quartiles(tables: Tables, sketch_size: int = 1000) -> DataFrame:
-    """The exact count and extremes, and estimated quartiles, of all columns, which are numeric.
+    """The exact count and extremes, and the estimated quartiles, of every numeric column.
 
     The default KLL sketch misses a rank by under 0.3% of the values, at 99% confidence.
     """
-    ranks = ", ".join(f"{share}D" for share in QUARTILES.values())
-    sketch = f"kll_sketch_agg_double(double({{0}}), {sketch_size})"
-    estimate = f"kll_sketch_get_quantile_double({sketch}, array({ranks}))"
-    quartiles = Statistic("quartiles", f"IF(count({{0}}) > 0, {estimate}, NULL)", "array<double>")
-    return column_stats(tables, [_PRESENT, MINIMUM, quartiles, MAXIMUM]).select(
-        *COLUMN,
-        "n",
-        "min_value",
-        *[F.get("quartiles", i).alias(name) for i, name in enumerate(QUARTILES)],
-        "max_value",
+    numeric = select_columns(tables, NumericType)
+    quartiles = [
+        F.expr(f"kll_sketch_get_quantile_double(kll_merge_agg_double(sketch), {share}D) AS {name}")
+        for name, share in QUARTILES.items()
+    ]
+    found = _sketch_columns(
+        numeric,
+        f"kll_sketch_agg_double(double({{0}}), {sketch_size})",
+        [F.min("min_value").alias("min_value"), *quartiles, F.max("max_value").alias("max_value")],
+        exact=[MINIMUM, MAXIMUM],
     )
+    return _with_empty_columns(found, numeric)
 
 
 def approximate_distinct(tables: Tables, precision: int = 14) -> DataFrame:
-    """The exact number of values in all columns, and an estimate of the distinct ones.
+    """The exact number of values in each integer or text column, and about how many are distinct.
 
     The default HyperLogLog sketch has a standard error of 0.8%.
     """
-    sketch = f"hll_sketch_estimate(hll_sketch_agg({{0}}, {precision}))"
-    return column_stats(tables, [_PRESENT, Statistic("estimate", sketch, "bigint")]).select(
+    estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("estimate")
+    found = _sketch_columns(tables, f"hll_sketch_agg({{0}}, {precision})", [estimate])
+    return _with_empty_columns(found, tables).select(
         *COLUMN,
         F.col("n").alias("non_null_rows"),
         F.least("estimate", "n").alias("approx_distinct"),
@@ -58,12 +78,12 @@ def frequent_values(tables: Tables, share: float = 0.015, tracked: int = 1000) -
     With the default number of values ``tracked``, no count is off by more than 0.4% of the
     column. So every value above 2% is reported, and none below 1%.
     """
-    candidates = int(2 / share) + 1
-    sketch = f"approx_top_k({{0}}, {candidates}, {tracked}) FILTER (WHERE {{0}} IS NOT NULL)"
-    leaders = Statistic("leaders", sketch, "array<struct<item: string, count: bigint>>")
+    merged = f"approx_top_k_combine(sketch, {tracked})"
+    leaders = F.expr(f"approx_top_k_estimate({merged}, {int(2 / share) + 1}) AS leaders")
+    sketch = f"approx_top_k_accumulate({{0}}, {tracked})"
     return (
-        column_stats(select_columns(tables, StringType), [_PRESENT, leaders])
+        _sketch_columns(select_columns(tables, StringType), sketch, [leaders])
         .select(*COLUMN, F.inline("leaders").alias("value", "approx_count"), "n")
-        .where(F.col("approx_count") >= share * F.col("n"))
+        .where(F.isnotnull("value") & (F.col("approx_count") >= share * F.col("n")))
         .withColumnRenamed("n", "column_values")
     )

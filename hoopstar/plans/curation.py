@@ -10,6 +10,8 @@ from hoopstar.functions.names import canonical_name
 from hoopstar.functions.numbers import coded_int, rescale_outliers
 from hoopstar.functions.text import replace_separator
 from hoopstar.operators.cleaning import (
+    USUAL_SPELLING,
+    Spelling,
     canonical_id_columns,
     clean_table,
     convert,
@@ -34,12 +36,14 @@ def declared_types(table: str) -> dict[str, str]:
     return stored | types_by_name(text) | league.TEXT_MEASURES.get(table, {})
 
 
-def inferred_types(raw: DataFrame, table: str) -> dict[str, str]:
+def inferred_types(
+    raw: DataFrame, table: str, spelling: Spelling = USUAL_SPELLING
+) -> dict[str, str]:
     """Numeric types for the text columns that the model does not know, from a pass over them."""
     named = canonical_id_columns(snake_case_columns(raw), table)
     known = declared_types(table) | types_by_name(named.columns)
     unknown = [name for name, stored in named.dtypes if stored == "string" and name not in known]
-    return infer_types(named, unknown)
+    return infer_types(named, unknown, spelling)
 
 
 def curate(
@@ -47,6 +51,7 @@ def curate(
     table: str,
     keep_empty_rows: bool = False,
     more_types: Mapping[str, str] | None = None,
+    spelling: Spelling = USUAL_SPELLING,
 ) -> DataFrame:
     """Clean and type a raw table. Repeated rows and keys stay; removing them is a later choice.
 
@@ -54,12 +59,13 @@ def curate(
     """
     types = {**declared_types(table), **(more_types or {})}
     if table != "common_player_info":
-        return clean_table(raw, table, types, keep_empty_rows=keep_empty_rows)
+        return clean_table(raw, table, types, spelling, keep_empty_rows)
 
     # Missing experience becomes 0, which must not turn an empty row into a rookie.
     rows = raw if keep_empty_rows else drop_empty_rows(raw)
     marked = rows.withColumn("filled_row", is_filled(raw.columns))
-    cleaned = clean_table(marked, table, types | {"season_exp": "string"}, keep_empty_rows=True)
+    coded = types | {"season_exp": "string"}
+    cleaned = clean_table(marked, table, coded, spelling, keep_empty_rows=True)
     return normalize_player_info(cleaned, where=F.col("filled_row")).drop("filled_row")
 
 

@@ -86,6 +86,6 @@ def fact_team_game(other_stats: DataFrame) -> DataFrame:
     return sides.select(*shared, *measures, "venue")
 
 
-def in_storage_order(fact: DataFrame) -> DataFrame:
+def in_storage_order(fact: DataFrame, *partition_by: str) -> DataFrame:
     """Sort each file by day and team, so that filters on them skip most of it. No shuffle."""
-    return fact.sortWithinPartitions("date_key", "team_id")
+    return fact.sortWithinPartitions(*partition_by, "date_key", "team_id")

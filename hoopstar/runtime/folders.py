@@ -13,6 +13,13 @@ def join(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
+def child(folder: str, name: str) -> str:
+    """A path directly in ``folder``. Output goes through this before it replaces anything."""
+    if not name.strip(".") or "/" in name:
+        raise ValueError(f"{name!r} is not the name of a file or folder")
+    return join(folder, name)
+
+
 def escape_glob(path: str) -> str:
     """A pattern that matches exactly ``path``."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", str(path))

@@ -2,7 +2,7 @@
 
 import re
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -28,13 +28,13 @@ def _shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``df`` to shared scratch space and read it back.
 
     This cuts the lineage as a checkpoint does. As Parquet, the result can also be pruned by
     later steps, and the planner knows its real size when it chooses a join.
     """
-    return _write_and_read(df, scratch_folder(df.sparkSession, "stage"))
+    return _write_and_read(df, scratch_folder(df.sparkSession, "stage"), partition_by)
 
 
 @contextmanager
@@ -45,7 +45,7 @@ def staged(df: DataFrame) -> Iterator[DataFrame]:
         yield _write_and_read(df, folder)
 
 
-def _write_and_read(df: DataFrame, folder: str) -> DataFrame:
+def _write_and_read(df: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
     path = folders.join(folder, "rows")
-    df.write.parquet(path)
+    df.write.parquet(path, partitionBy=partition_by)
     return df.sparkSession.read.schema(df.schema).parquet(folders.escape_glob(path))

@@ -36,7 +36,7 @@ def export_csv(
 
     ``single_part`` sends all rows through one task, and is meant for small tables only.
     """
-    path = folders.join(folder, f"{table}{FINAL_MARK}.csv")
+    path = folders.child(folder, f"{table}{FINAL_MARK}.csv")
     # Spark has no encoding with a byte-order mark, so the mark is made part of the header.
     headers = [BYTE_ORDER_MARK * bom + df.columns[0], *df.columns[1:]]
     values = [

@@ -121,7 +121,7 @@ def write_table(
     df: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()
 ) -> DataFrame:
     """Store ``df`` as Parquet in ``folder/name``, replacing earlier rows, and read it back."""
-    path = folders.join(folder, name)
+    path = folders.child(folder, name)
     df.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", partition_by)
     return read_parquet(df.sparkSession, path, df.schema)
 

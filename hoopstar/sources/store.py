@@ -40,6 +40,11 @@ class Part(NamedTuple):
     paths: list[str]
     unique_by: Sequence[str] = ()
 
+    def without(self, column: str) -> "Part":
+        """The same rows, with one column hidden."""
+        fields = [field for field in self.schema["fields"] if field["name"] != column]
+        return self._replace(schema={**self.schema, "fields": fields})
+
 
 class _Table(NamedTuple):
     """A manifest entry. The rows in ``changes`` replace earlier rows that have the same key."""
@@ -80,6 +85,29 @@ class _Version:
         )
         return _visible(current)
 
+    def write_ahead(
+        self, name: str, rows: DataFrame, by: str, batches: Sequence[int], key: Columns = ()
+    ) -> dict[int, Part]:
+        """Write the rows for several tables or transactions in one job, and return the parts.
+
+        The column ``by``, which is not stored, says which of the ``batches`` a row is for; those
+        for one table must be committed in that order. Give the ``key`` of a merge to have it
+        checked for all batches at once.
+        """
+        numbers = [F.lit(n) for batch in batches for n in (batch, next(self._sequence))]
+        sequence = F.create_map(*numbers)[F.col(by)].cast("long")
+        path = self._write(name, rows.withColumn("_sequence", sequence), [by])
+        folder = folders.join(self.root, path)
+        written = self._scan(rows.schema.jsonValue(), [path])
+        is_unique = key and validate_pk(written, [by, *as_list(key)]).first().passed
+        filled, schema = folders.names_in(self.spark, folder), rows.drop(by).schema.jsonValue()
+
+        def part_for(batch: int) -> Part:
+            paths = [f"{path}/{by}={batch}"] if f"{by}={batch}" in filled else []
+            return Part(schema, paths, as_list(key) if is_unique else ())
+
+        return {batch: part_for(batch) for batch in batches}
+
     def _scan(self, schema: dict, paths: Sequence[str]) -> DataFrame:
         stored = StructType.fromJson(schema).add("_sequence", "long").add("_placeholder", "boolean")
         if not paths:
@@ -101,7 +129,7 @@ class Transaction(_Version):
     """Writes that become visible together. Different tables may be written from different threads.
 
     Rows are given as a DataFrame, which is returned as stored, or as a :class:`Part` from
-    :meth:`TableStore.write_ahead`. :meth:`read` sees the writes made so far.
+    :meth:`write_ahead`. :meth:`read` sees the writes made so far.
     """
 
     def replace(self, name: str, rows: DataFrame | Part) -> DataFrame | Part:
@@ -209,29 +237,6 @@ class TableStore(_Version):
         folders.create_file(self.spark, self._manifests, file_name, json.dumps(manifest))
         self.version, self.progress, self._tables = version, progress, changes._tables
 
-    def write_ahead(
-        self, name: str, rows: DataFrame, by: str, batches: Sequence[int], key: Columns = ()
-    ) -> dict[int, Part]:
-        """Write the rows for a series of transactions in one job, and return each one's part.
-
-        The column ``by``, which is not stored, says which of the ``batches`` a row is for; they
-        must be committed in that order. Give the ``key`` of a merge to have it checked for all
-        batches at once.
-        """
-        numbers = [F.lit(n) for batch in batches for n in (batch, next(self._sequence))]
-        sequence = F.create_map(*numbers)[F.col(by)].cast("long")
-        path = self._write(name, rows.withColumn("_sequence", sequence), [by])
-        folder = folders.join(self.root, path)
-        written = self._scan(rows.schema.jsonValue(), [path])
-        is_unique = key and validate_pk(written, [by, *as_list(key)]).first().passed
-        filled, schema = folders.names_in(self.spark, folder), rows.drop(by).schema.jsonValue()
-
-        def part_for(batch: int) -> Part:
-            paths = [f"{path}/{by}={batch}"] if f"{by}={batch}" in filled else []
-            return Part(schema, paths, as_list(key) if is_unique else ())
-
-        return {batch: part_for(batch) for batch in batches}
-
     def register_views(self) -> None:
         """Make every table available to ``spark.sql`` under its name."""
         for name in self:

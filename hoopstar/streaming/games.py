@@ -10,7 +10,7 @@ from hoopstar.plans import facts, seasons
 from hoopstar.plans.dimensions import dim_team, game_dates
 from hoopstar.plans.teams import team_games
 from hoopstar.runtime import folders
-from hoopstar.runtime.scratch import materialize, staged
+from hoopstar.runtime.scratch import materialize
 from hoopstar.runtime.threads import together
 from hoopstar.sources.store import TableStore, Transaction
 from hoopstar.streaming.runner import CATCH_UP, Pace, ingest_stream, publish_stream, start
@@ -48,13 +48,15 @@ def start_fact_load(
 
     def load(tx: Transaction, games: DataFrame) -> None:
         candidates = facts.game_sides(games, dates, teams, keep_undated=True)
-        with staged(candidates.select(*facts.FACT_COLUMNS, reason.alias("reason"))) as sides:
-            matched = sides.where(F.isnull("reason")).drop("reason")
-            together(
-                spark,
-                lambda: tx.append("fact_game_team", facts.in_storage_order(matched)),
-                lambda: tx.append("unmatched_sides", sides.where(F.isnotnull("reason"))),
-            )
+        sides = candidates.select(
+            *facts.FACT_COLUMNS,
+            reason.alias("reason"),
+            reason.isNull().cast("int").alias("matched"),
+        )
+        ordered = facts.in_storage_order(sides, "matched")
+        parts = tx.write_ahead("fact_game_team", ordered, "matched", [0, 1])
+        tx.append("fact_game_team", parts[1].without("reason"))
+        tx.append("unmatched_sides", parts[0])
 
     games = ingest_stream(spark, raw_dir, "game", pace).select(*facts.GAME_COLUMNS)
     return publish_stream(games, TableStore(spark, out_dir), load, pace)

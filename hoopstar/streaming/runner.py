@@ -44,9 +44,9 @@ def arriving_files(
     file_format = ending.rpartition(".")[2]
     dialect = {**CSV_DIALECT, "multiLine": True} if file_format == "csv" else {}
     pattern = folders.join(folders.escape_glob(folder), f"{{{stem},{stem}.*}}{ending}")
-    return spark.readStream.load(
-        pattern, file_format, schema, maxFilesPerTrigger=pace.max_files, mode="FAILFAST", **dialect
-    )
+    # By default Spark would skip a late file that is a week older than the newest it has seen.
+    options = {"maxFilesPerTrigger": pace.max_files, "maxFileAge": "36500d", "mode": "FAILFAST"}
+    return spark.readStream.load(pattern, file_format, schema, **options, **dialect)
 
 
 def ingest_stream(

@@ -1,6 +1,10 @@
+from datetime import datetime
+
 import pytest
 
 from hoopstar.cli import main
+from hoopstar.sources.exports import load_final_tables
+from tests.support.compare import assert_rows
 
 
 def test_queries_are_listed_with_their_purpose(capsys):
@@ -23,3 +27,15 @@ def test_what_a_stream_stores_can_be_queried(spark, small_dir, tmp_path, capsys)
     main(["stream-audit", small_dir, str(tmp_path)])
     main(["sql", str(tmp_path), "SELECT count(*) AS deliveries FROM delivery_counts"])
     assert " 12|" in capsys.readouterr().out
+
+
+def test_the_batch_job_takes_other_spellings(spark, tmp_path):
+    (tmp_path / "arena_raw.csv").write_text("Opening Date,Seats\n04.11.2018,N/A\n,1200\n")
+    main(["etl", str(tmp_path), str(tmp_path), "--null", "N/A", "--date-format", "dd.MM.yyyy"])
+    arenas = load_final_tables(spark, str(tmp_path))["arena"]
+    assert_rows(arenas, [(datetime(2018, 11, 4), None), (None, 1200)])
+
+
+def test_an_empty_raw_folder_is_no_error(spark, tmp_path, capsys):
+    main(["etl", str(tmp_path), str(tmp_path / "out")])
+    assert "row_change" in capsys.readouterr().out

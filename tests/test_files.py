@@ -105,6 +105,12 @@ def test_an_export_from_another_tool_has_its_types_inferred(spark, tmp_path):
     assert team.dtypes == [("team_id", "bigint"), ("city", "string"), ("year", "double")]
 
 
+@pytest.mark.parametrize("name", ["", "..", "a/../.."])
+def test_output_cannot_replace_its_own_or_another_folder(table, tmp_path, name):
+    with pytest.raises(ValueError, match="not the name"):
+        files.write_table(table("id int"), str(tmp_path / "out" / "tables"), name)
+
+
 def test_a_missing_or_broken_snapshot_is_empty(spark, tmp_path):
     assert snapshots.read_snapshot(spark, str(tmp_path)) == {}
     (tmp_path / snapshots.SNAPSHOT_NAME).write_text("not Parquet")

@@ -56,7 +56,7 @@ def test_numbers_agree_with_exact_arithmetic(evaluate):
         ["", "e0", "E+1", "e-1", "e2", "e41", "e400", "e-400", "e", "d", "\n"],
     ]
     values = ["".join(parts) for parts in itertools.product(*pieces)]
-    values += ["Infinity", "NaN", "0x10", "1_0", "\u0661\u0662", "1 2"]
+    values += ["Infinity", "NaN", "0x10", "0x1p3", "0X1P3", "\x011", "1_0", "\u0661\u0662", "1 2"]
 
     def exact(value: str) -> Fraction | None:
         is_number = re.fullmatch(r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?", value.strip(), re.ASCII)

@@ -25,9 +25,11 @@ def test_insert_missing_never_changes_a_row(table):
 
 def test_survivors_and_surplus_add_up_to_the_keyed_rows(table):
     df = table(PAIRS, (1, None), (1, "b"), (1, "a"), (1, "a"), (2, None), (None, "x"))
-    survivors = merge.dedupe_by_key(df, "k")
-    assert_rows(survivors, [(1, "a", 4, 0), (2, None, 1, 1)])
-    assert_rows(merge.surplus_rows(df, survivors, "k"), [(1, None, 1), (1, "b", 1), (1, "a", 1)])
+    assert_rows(merge.dedupe_by_key(df, "k"), [(1, "a", 4, 0), (2, None, 1, 1)])
+    kept, left_out = merge.split_by_key(df, "k")
+    assert_rows(kept, [(1, "a"), (2, None)])
+    surplus = [("repeated_key", 1, value, 1) for value in (None, "a", "b")]
+    assert_rows(left_out, [*surplus, ("no_key", None, "x", 1)])
 
 
 def test_each_game_keeps_one_of_its_most_complete_rows(spark, awkward_dir):

@@ -18,12 +18,15 @@ from tests.support import plain_landing as plain
 from tests.support.compare import assert_matches_sql, assert_rows
 from tests.support.datasets import read_table
 
+YEAR = 365 * 24 * 3600
+
 
 @pytest.fixture
 def deliver(spark, awkward_dir, tmp_path):
     """Feeds a table to a job in three shuffled files, with a stop before the last.
 
-    The stop loses Spark's record of the last batch, so that batch is replayed.
+    Each file is dated a year before the previous one. The stop loses Spark's record of the last
+    batch, so that batch is replayed.
     """
 
     def run(start, stem: str, ending: str, static=(), checkpoint="_checkpoint") -> TableStore:
@@ -39,7 +42,9 @@ def deliver(spark, awkward_dir, tmp_path):
         order = random.Random(11).sample(range(len(rows)), len(rows))
         for arrivals in ((0, 1), (2,)):
             for part in arrivals:
-                pq.write_table(rows.take(order[part::3]), in_dir / f"{stem}.{part}{ending}.parquet")
+                path = in_dir / f"{stem}.{part}{ending}.parquet"
+                pq.write_table(rows.take(order[part::3]), path)
+                os.utime(path, (time.time() - part * YEAR,) * 2)
             start(spark, str(in_dir), str(out_dir), Pace(max_files=1)).awaitTermination()
             if 2 not in arrivals:
                 for name in ("1", ".1.crc"):
