@@ -2,6 +2,7 @@
 
 Each layer only uses the ones listed before it:
 
+* ``runtime``: sessions, folders, scratch space and threads;
 * ``functions``: column expressions;
 * ``operators``: DataFrame transformations that know nothing about basketball;
 * ``sources``: readers, writers and stored tables;

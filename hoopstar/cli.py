@@ -4,7 +4,7 @@ import argparse
 import logging
 import os
 import threading
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +18,7 @@ from hoopstar.jobs.dashboard_refresh import refresh_dashboard
 from hoopstar.jobs.database_reload import reload_database
 from hoopstar.jobs.profiler import run_profiler
 from hoopstar.jobs.star_export import export_star
+from hoopstar.jobs.sync import sync_changed_tables
 from hoopstar.jobs.warehouse import build_warehouse
 from hoopstar.operators.cleaning import Spelling
 from hoopstar.queries.catalog import QUERIES
@@ -28,33 +29,29 @@ from hoopstar.streaming import games, revisions, watcher
 from hoopstar.streaming.runner import Pace
 
 BATCH_JOBS = {
-    "landing": landing_etl.run_landing_etl,
-    "refresh": landing_etl.refresh_changed,
-    "warehouse": build_warehouse,
-    "calendar": dimension_loads.extend_calendar,
-    "revisions": dimension_loads.upsert_games,
-    "dashboard": refresh_dashboard,
-    "export": export_star,
-    "profile": run_profiler,
-    "analyse": run_analysis,
+    "export": (export_star, "Export the deduplicated and validated model for reporting."),
+    "warehouse": (build_warehouse, "Repair keys, and build and check the star schema."),
+    "profile": (run_profiler, "Profile every curated table."),
+    "analyse": (run_analysis, "Score the teams and answer the ten questions."),
+    "landing": (landing_etl.run_landing_etl, "Load the files of many landing folders."),
+    "refresh": (landing_etl.refresh_changed, "Load the landed files that are new or rewritten."),
+    "calendar": (dimension_loads.extend_calendar, "Add the days of new deliveries of revisions."),
+    "revisions": (dimension_loads.upsert_games, "Merge new deliveries into the game dimension."),
+    "dashboard": (refresh_dashboard, "Bring the monthly team figures up to date."),
 }
 STREAMS = {
-    "stream-clean": games.start_cleaning,
-    "stream-facts": games.start_fact_load,
-    "stream-seasons": games.start_season_figures,
-    "stream-revisions": revisions.start_game_upserts,
-    "stream-audit": revisions.start_delivery_audit,
-    "stream-files": watcher.start_watcher,
+    "stream-clean": (games.start_cleaning, "Append arriving games to the curated table."),
+    "stream-facts": (games.start_fact_load, "Load arriving games into the main fact."),
+    "stream-seasons": (games.start_season_figures, "Keep season figures current as games arrive."),
+    "stream-revisions": (revisions.start_game_upserts, "Apply revisions as they arrive."),
+    "stream-audit": (revisions.start_delivery_audit, "Count the revisions of each delivery."),
+    "stream-files": (watcher.start_watcher, "Publish the versions that arrive in a file log."),
 }
 
 # Credentials come from the environment, which keeps them out of the process list.
 CREDENTIALS = {"user": "HOOPSTAR_DB_USER", "password": "HOOPSTAR_DB_PASSWORD"}
 
 
-def _summary(function: Callable) -> str:
-    return function.__doc__.splitlines()[0].replace("``", "")
-
-
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="hoopstar")
     parser.add_argument("--master", help="the Spark master; by default spark-submit's")
@@ -63,60 +60,71 @@ def _parser() -> argparse.ArgumentParser:
 
     def add(name: str, summary: str, *arguments: str) -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=summary, description=summary)
-        for argument in arguments:
+        for argument in arguments or ("input_dir", "out_dir"):
             command.add_argument(argument)
         return command
 
-    etl = add("etl", _summary(run_batch_etl), "input_dir", "out_dir")
+    etl = add("etl", "Clean, check and export all raw tables.")
     etl.add_argument("--null", action="append", default=[], help="another null word, such as N/A")
     etl.add_argument("--date-format", action="append", help="in place of MM/dd/yyyy")
-    for name, job in BATCH_JOBS.items():
-        add(name, _summary(job), "input_dir", "out_dir")
-    for name, start in STREAMS.items():
-        stream = add(name, _summary(start), "input_dir", "out_dir")
-        stream.add_argument("--every", help="keep running at this interval, such as '10 seconds'")
-    watch = add("watch", "Republish a folder's raw files as they change.", "input_dir", "out_dir")
-    watch.add_argument("--url", help="the JDBC address of a database to reload as well")
     add("load", "Reload the curated tables into the database at a JDBC url.", "input_dir", "url")
-    add("sql", "Run a statement over the tables of a warehouse.", "input_dir", "statement")
+    for command in (
+        add("sync", "Export the raw tables that changed since the last run."),
+        add("watch", "Publish a folder's raw files whenever they change, until interrupted."),
+    ):
+        command.add_argument("--url", help="the JDBC address of a database to reload as well")
+    for name, (_, summary) in BATCH_JOBS.items():
+        add(name, summary)
+    for name, (_, summary) in STREAMS.items():
+        add(name, summary).add_argument("--every", help="keep running, such as '10 seconds' apart")
+    add("sql", "Run a statement over the tables of a store.", "input_dir", "statement")
     add("query", "Print the result of a named query.", "name", "input_dir")
-    add("queries", "List the named queries.")
+    commands.add_parser("queries", help="List the named queries.")
     return parser
 
 
-def _database(url: str) -> Database:
-    return Database(url, {k: os.environ[v] for k, v in CREDENTIALS.items() if v in os.environ})
+def _database(url: str | None) -> Database | None:
+    credentials = {key: os.environ[name] for key, name in CREDENTIALS.items() if name in os.environ}
+    return Database(url, credentials) if url else None
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
-    if args.command == "etl":
-        spelling = Spelling((*NULL_TOKENS, *args.null), tuple(args.date_format or DATE_FORMATS))
-        return run_batch_etl(spark, args.input_dir, args.out_dir, spelling=spelling)
-    if args.command in BATCH_JOBS:
-        return BATCH_JOBS[args.command](spark, args.input_dir, args.out_dir)
-    if args.command == "query":
-        return QUERIES[args.name](spark, args.input_dir)
-    if args.command == "load":
-        return reload_database(spark, args.input_dir, _database(args.url))
-    if args.command == "sql":
-        TableStore(spark, args.input_dir).register_views()
-        return spark.sql(args.statement)
+    match args.command:
+        case "etl":
+            spelling = Spelling((*NULL_TOKENS, *args.null), tuple(args.date_format or DATE_FORMATS))
+            return run_batch_etl(spark, args.input_dir, args.out_dir, spelling=spelling)
+        case "load":
+            return reload_database(spark, args.input_dir, _database(args.url))
+        case "sync":
+            return sync_changed_tables(spark, args.input_dir, args.out_dir, _database(args.url))
+        case "sql":
+            TableStore(spark, args.input_dir).register_views()
+            return spark.sql(args.statement)
+        case "query":
+            return QUERIES[args.name](spark, args.input_dir)
+        case name if name in BATCH_JOBS:
+            job, _ = BATCH_JOBS[name]
+            return job(spark, args.input_dir, args.out_dir)
     with suppress(KeyboardInterrupt):
-        if args.command == "watch":
-            database = _database(args.url) if args.url else None
-            watcher.watch_folder(spark, args.input_dir, args.out_dir, threading.Event(), database)
-        else:
-            start = STREAMS[args.command]
-            start(spark, args.input_dir, args.out_dir, Pace(args.every)).awaitTermination()
+        _keep_running(spark, args)
     return None
 
 
+def _keep_running(spark: SparkSession, args: argparse.Namespace) -> None:
+    if args.command == "watch":
+        never = threading.Event()
+        watcher.watch_folder(spark, args.input_dir, args.out_dir, never, _database(args.url))
+    else:
+        start, _ = STREAMS[args.command]
+        start(spark, args.input_dir, args.out_dir, Pace(args.every)).awaitTermination()
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command and print its report."""
     parser = _parser()
     args = parser.parse_args(argv)
     if args.command == "queries":
-        print("\n".join(f"{name}: {_summary(query)}" for name, query in QUERIES.items()))
+        print("\n".join(f"{name}: {query.__doc__}" for name, query in QUERIES.items()))
         return
     if args.command == "query" and args.name not in QUERIES:
         parser.error(f"there is no query {args.name}; 'hoopstar queries' lists them")

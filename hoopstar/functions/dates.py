@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -41,6 +42,11 @@ def _iso_rewrite(date_format: str) -> tuple[str, str]:
     return whole_value(pattern), "{}-{}-{} {}:{}:{}".format(*parts)
 
 
+def zoneless(moment: datetime) -> Column:
+    """A literal timestamp without zone; ``lit`` would give it the zone of this machine."""
+    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+
+
 def date_key(day: Column) -> Column:
     """The day as the integer yyyyMMdd."""
     return F.year(day) * 10000 + F.month(day) * 100 + F.dayofmonth(day)

@@ -9,15 +9,14 @@ from dataclasses import astuple, dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from hoopstar import league
-from hoopstar.jobs.inputs import open_raw
+from hoopstar.jobs.inputs import curate_file
 from hoopstar.operators.checks import row_counts, snapshot_delta
 from hoopstar.operators.cleaning import USUAL_SPELLING, Spelling
-from hoopstar.operators.frames import Tables, literal_table, spread
+from hoopstar.operators.frames import Tables, literal_table
 from hoopstar.operators.keys import validate_pk
-from hoopstar.plans.curation import curate
 from hoopstar.runtime.errors import TABLE_FAILURES, describe
 from hoopstar.runtime.threads import for_each, together
-from hoopstar.sources.exports import export_csv
+from hoopstar.sources.exports import export_csv, find_exports
 from hoopstar.sources.files import find_tables, write_table
 from hoopstar.sources.snapshots import read_snapshot, save_snapshot, snapshot_table
 
@@ -26,9 +25,6 @@ log = logging.getLogger(__name__)
 # The tables whose primary key is checked on every run.
 CHECKED_TABLES = ("team", "player", "common_player_info", "game")
 
-# Up to this size, sharing out the work of an export costs more than it saves.
-SINGLE_TASK_ROWS = 20_000
-
 _STEP_SCHEMA = (
     "stage string, table_name string, row_count bigint, passed boolean, detail string,"
     " seconds double"
@@ -90,9 +86,11 @@ def run_batch_etl(
     )
     exports = {table: export for table, export in outcomes.items() if export}
     report = literal_table(spark, map(astuple, steps), _STEP_SCHEMA)
+    counts = {table: previous[table] for table in find_exports(spark, out_dir) if table in previous}
+    counts |= {table: export.row_count for table, export in exports.items()}
     together(
         spark,
-        lambda: save_snapshot(spark, out_dir, {t: e.row_count for t, e in exports.items()}),
+        lambda: save_snapshot(spark, out_dir, counts),
         lambda: write_table(report.coalesce(1), out_dir, "run_report"),
     )
     summary = [
@@ -111,8 +109,7 @@ def _export_table(
     steps: list[_Step],
 ) -> _Export:
     with _timed(steps, "load", table):
-        raw, types = open_raw(spark, table, paths, spelling)
-        curated = curate(raw, table, more_types=types, spelling=spelling)
+        curated = curate_file(spark, table, paths, spelling)
 
     # The count reads the whole table, so a broken file fails before its export is touched.
     with _timed(steps, "check", table) as step:
@@ -127,8 +124,6 @@ def _export_table(
         step.row_count = export.row_count
 
     with _timed(steps, "export", table) as step:
-        if export.row_count > SINGLE_TASK_ROWS:
-            curated = curate(spread(raw), table, more_types=types, spelling=spelling)
         step.detail, step.row_count = export_csv(curated, out_dir, table), export.row_count
     return export
 

@@ -18,7 +18,7 @@ from hoopstar.plans import facts
 from hoopstar.plans.dashboard import add_up, monthly_figures, monthly_totals
 from hoopstar.plans.dimensions import dim_team
 from hoopstar.runtime.threads import together
-from hoopstar.sources.store import TableStore, Transaction
+from hoopstar.sources.store import StoredTables, TableStore, Transaction
 
 # The fact with win marks, and also the sides of games that wait for a first date.
 SIDES = "game_sides"
@@ -58,25 +58,25 @@ def stored_fact(store: TableStore) -> DataFrame:
 def _build(tx: Transaction, inputs: InputFolder) -> None:
     games = inputs.cleaned("game").where(F.isnotnull("game_id"))
     summaries = inputs.cleaned("game_summary")
-    teams, _, dim_game, hot = together(
+    _, _, dim_game, hot = together(
         tx.spark,
         lambda: tx.replace("dim_team", dim_team(inputs.curated("team"))),
         lambda: dimension_loads.store_dim_date(tx, summaries, added_in=no_delivery()),
         lambda: dimension_loads.store_dim_game(tx, summaries, last_delivery=no_delivery()),
         lambda: find_hot_keys(games, "game_id"),
     )
-    candidates = facts.game_sides(games, dim_game, teams, keep_undated=True, hot=hot)
+    candidates = facts.game_sides(games, dim_game, tx.read("dim_team"), keep_undated=True, hot=hot)
     scored = facts.fact_with_win(candidates.where("listed").drop("listed"), hot)
-    sides = tx.replace(SIDES, facts.in_storage_order(scored))
-    tx.replace(FIGURES, monthly_figures(monthly_totals(sides)))
+    tx.replace(SIDES, facts.in_storage_order(scored))
+    tx.replace(FIGURES, monthly_figures(monthly_totals(tx.read(SIDES))))
 
 
-def _unsettled(tables: TableStore | Transaction, applied: list[int]) -> list[int]:
+def _unsettled(tables: StoredTables, applied: list[int]) -> list[int]:
     settled = {n for (n,) in tables.read(SETTLED).collect()} if SETTLED in tables else set()
     return [number for number in applied if number not in settled]
 
 
-def _moved_games(tables: TableStore | Transaction, numbers: list[int]) -> DataFrame:
+def _moved_games(tables: StoredTables, numbers: list[int]) -> DataFrame:
     moved = tables.read("dim_game").where(F.col("last_delivery").isin(numbers))
     return moved.select("game_id", F.struct("game_date", "date_key").alias("moved"))
 

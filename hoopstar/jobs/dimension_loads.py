@@ -29,12 +29,12 @@ def load_summaries(spark: SparkSession, input_dir: str) -> DataFrame:
     return InputFolder(spark, input_dir).cleaned("game_summary")
 
 
-def store_dim_date(tx: Transaction, summaries: DataFrame, **stamps: Column) -> DataFrame:
+def store_dim_date(tx: Transaction, summaries: DataFrame, **stamps: Column) -> None:
     """Append the days that the calendar lacks, with any ``stamps`` as columns."""
     days = dimensions.dim_date(summaries).withColumns(stamps)
     if "dim_date" in tx:
         days = missing_rows(tx.read("dim_date"), days, "date_key")
-    return tx.append("dim_date", days)
+    tx.append("dim_date", days)
 
 
 def store_dim_game(tx: Transaction, summaries: DataFrame, **stamps: Column) -> DataFrame:

@@ -1,36 +1,34 @@
 """How jobs find their input tables."""
 
 from collections.abc import Sequence
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hoopstar import league
-from hoopstar.operators.cleaning import USUAL_SPELLING, Spelling, snake_case_columns
+from hoopstar.operators.cleaning import USUAL_SPELLING, Spelling
 from hoopstar.plans.curation import curate, declared_types, inferred_types
 from hoopstar.runtime import folders
 from hoopstar.runtime.scratch import materialize
 from hoopstar.runtime.threads import for_each
 from hoopstar.sources.exports import find_exports, load_export
-from hoopstar.sources.files import find_tables, read_parquet, read_table
+from hoopstar.sources.files import find_tables, read_parquet, read_table, spread
 
 
-class RawTable(NamedTuple):
-    """A raw table as stored, and the types inferred for its undeclared columns."""
+def _is_parquet(paths: Sequence[str]) -> bool:
+    return all(path.endswith(".parquet") for path in paths)
 
-    rows: DataFrame
-    types: dict[str, str]
 
-
-def open_raw(
+def curate_file(
     spark: SparkSession, table: str, paths: Sequence[str], spelling: Spelling = USUAL_SPELLING
-) -> RawTable:
-    """Open a raw table in any format. Text is parsed only once, into Parquet."""
+) -> DataFrame:
+    """The curated form of a raw table in any format, for work on all of its columns.
+
+    Text formats are parsed and converted just once, into Parquet in scratch space.
+    """
     raw = read_table(spark, paths)
-    if paths[0].endswith(".parquet"):
-        return RawTable(raw, {})
-    parsed = materialize(snake_case_columns(raw))
-    return RawTable(parsed, inferred_types(parsed, table, spelling))
+    types = {} if _is_parquet(paths) else inferred_types(raw, table, spelling)
+    curated = curate(spread(raw, paths[0]), table, more_types=types, spelling=spelling)
+    return curated if _is_parquet(paths) else materialize(curated)
 
 
 def load_side_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -48,7 +46,7 @@ class InputFolder:
     def __init__(self, spark: SparkSession, folder: str):
         self._spark, self._folder = spark, folder
         self._exports, self._raw_files = find_exports(spark, folder), find_tables(spark, folder)
-        self._opened: dict[str, DataFrame | RawTable] = {}
+        self._opened: dict[str, DataFrame] = {}
         self.names = sorted({*self._exports, *self._raw_files})
 
     def curated(self, table: str) -> DataFrame:
@@ -64,17 +62,18 @@ class InputFolder:
         return for_each(self._spark, tables or self.names, self.curated)
 
     def _read(self, table: str, keep_empty_rows: bool) -> DataFrame:
+        if table not in self.names:
+            raise FileNotFoundError(f"{self._folder} has no file for the table {table}")
+        in_place = table not in self._exports and _is_parquet(self._raw_files[table])
         if table not in self._opened:
-            self._opened[table] = self._open(table)
-        source = self._opened[table]
-        if isinstance(source, RawTable):
-            return curate(source.rows, table, keep_empty_rows, source.types)
-        return source
-
-    def _open(self, table: str) -> DataFrame | RawTable:
-        if table in self._exports:
-            export = load_export(self._spark, self._exports[table], declared_types(table))
-            return materialize(export)
-        if table in self._raw_files:
-            return open_raw(self._spark, table, self._raw_files[table])
-        raise FileNotFoundError(f"{self._folder} has no file for the table {table}")
+            self._opened[table] = self._scan(table) if in_place else self._parse(table)
+        rows = self._opened[table]
+        return curate(rows, table, keep_empty_rows) if in_place else rows
+
+    def _scan(self, table: str) -> DataFrame:
+        return read_table(self._spark, self._raw_files[table])
+
+    def _parse(self, table: str) -> DataFrame:
+        if table not in self._exports:
+            return curate_file(self._spark, table, self._raw_files[table])
+        return materialize(load_export(self._spark, self._exports[table], declared_types(table)))

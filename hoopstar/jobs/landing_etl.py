@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoopstar import league
+from hoopstar.functions.dates import zoneless
 from hoopstar.functions.names import RAW_MARK
 from hoopstar.operators.cleaning import clean_values
+from hoopstar.operators.joins import MAX_BROADCAST_ROWS
 from hoopstar.plans.curation import declared_types
 from hoopstar.plans.landed import file_changes
 from hoopstar.runtime.scratch import staged
@@ -80,16 +82,15 @@ def refresh_changed(
     """
     versions = landing.open_landing(spark, landing_dir)
     if as_of is not None:
-        limit = F.lit(as_of.isoformat()).cast("timestamp_ntz")
-        versions = versions.where(F.col("modified_at") <= limit)
+        versions = versions.where(F.col("modified_at") <= zoneless(as_of))
 
     store = TableStore(spark, out_dir)
     with store.transaction() as tx:
-        listing = tx.replace("listing", landing.discover_files(versions))
+        listing = tx.read_part(tx.replace("listing", landing.discover_files(versions)))
         before = store.read("listing") if "listing" in store else listing.limit(0)
-        changes = tx.replace("changes", file_changes(before, listing))
+        changes = tx.read_part(tx.replace("changes", file_changes(before, listing)))
         changed = changes.where(F.col("action").isin("new", "rewritten"))
-        due = landing.with_content(listing.join(changed, landing.FILE, "semi"), versions)
+        due = _fetch(listing.join(changed, landing.FILE, "semi"), landing_dir)
         with staged(landing.load_files(due)) as parts:
             rows, loaded = landing.records_of(parts), parts.where(parts.status == landing.LOADED)
             together(
@@ -98,3 +99,10 @@ def refresh_changed(
                 lambda: tx.replace_groups("rows", rows, landing.FILE, groups=loaded),
             )
     return changes
+
+
+def _fetch(due: DataFrame, landing_dir: str) -> DataFrame:
+    """Add the content of the ``due`` files. Older files are not read, and a few need no shuffle."""
+    count, oldest = due.agg(F.count("*"), F.min("modified_at")).first()
+    recent = landing.open_landing(due.sparkSession, landing_dir, since=oldest)
+    return landing.with_content(F.broadcast(due) if count <= MAX_BROADCAST_ROWS else due, recent)

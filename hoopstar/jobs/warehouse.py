@@ -74,22 +74,22 @@ def retype_tables(spark: SparkSession, tables: Tables) -> tuple[dict[str, DataFr
 
 def _store_star(tx: Transaction, tables: Tables) -> dict[str, DataFrame]:
     games, summaries = tables["game"], tables["game_summary"]
-    teams, _, dim_game, hot = together(
+    _, _, dim_game, hot = together(
         tx.spark,
         lambda: tx.replace("dim_team", dim_team(tables["team"])),
         lambda: store_dim_date(tx, summaries),
         lambda: store_dim_game(tx, summaries),
         lambda: find_hot_keys(games, "game_id"),
     )
-    scored = facts.fact_with_win(facts.fact_game_team(games, dim_game, teams, hot), hot)
+    box_scores = facts.fact_game_team(games, dim_game, tx.read("dim_team"), hot)
+    scored = facts.in_storage_order(facts.fact_with_win(box_scores, hot))
     possessions = facts.fact_other_stats_team(tables["other_stats"], dim_game)
-    tx.replace_all(
-        {
-            "fact_with_win": facts.in_storage_order(scored),
-            "fact_other_stats_team": facts.in_storage_order(possessions),
-        }
+    with_win, _ = together(
+        tx.spark,
+        lambda: tx.replace("fact_with_win", scored),
+        lambda: tx.replace("fact_other_stats_team", facts.in_storage_order(possessions)),
     )
-    tx.share("fact_game_team", "fact_with_win", facts.FACT_COLUMNS)
+    tx.replace("fact_game_team", with_win.without("opp_pts", "win"))
     return {name: tx.read(name) for name in (*DIMENSION_KEYS, *FACTS)}
 
 

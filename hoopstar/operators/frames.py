@@ -19,16 +19,6 @@ def session_of(tables: Tables) -> SparkSession:
     return next(iter(tables.values())).sparkSession
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Share out a scan that has far fewer splits than there are cores, ahead of costly row work.
-
-    Any large input has enough splits and is returned as it is. ``scan`` must not hold a shuffle.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    splits = scan.select().rdd.getNumPartitions()
-    return scan.repartition(min(4 * splits, cores)) if 0 < 2 * splits < cores else scan
-
-
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, with columns matched by name."""
     return reduce(lambda left, right: left.unionByName(right), frames)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hoopstar.functions.names import quoted
 from hoopstar.operators.frames import union_labelled
-from hoopstar.operators.joins import Columns, as_list, with_group_values
+from hoopstar.operators.joins import Columns, as_list, lookup, with_group_values
 from hoopstar.runtime.scratch import materialize
 
 
@@ -88,3 +88,13 @@ def merge_upsert(target: DataFrame, source: DataFrame, key: Columns) -> DataFram
     ``source`` must have one row per key; see :func:`hoopstar.operators.keys.require_unique`.
     """
     return missing_rows(source, target, key).unionByName(source)
+
+
+def merge_groups(target: DataFrame, source: DataFrame, key: Columns, version: str) -> DataFrame:
+    """An upsert for keys with many rows: each key in ``source`` keeps only its latest ``version``.
+
+    All versions in ``source`` must be later than those in ``target``.
+    """
+    newest = source.groupBy(*as_list(key)).agg(F.max(version).alias("_newest"))
+    is_current = F.isnull("_newest") | (F.col(version) == F.col("_newest"))
+    return lookup(target.unionByName(source), newest, key).where(is_current).select(target.columns)

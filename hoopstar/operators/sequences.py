@@ -60,7 +60,8 @@ def running_total(
         )
     )
     preceding = F.col("_offset") + _sum_before(weight, _within_slice(group, order))
-    return rows.join(slices, [*group, _SLICE]).select(
+    # The window needs this shuffle anyway. A broadcast of ``rows`` would undo the slicing.
+    return rows.join(slices.hint("shuffle_hash"), [*group, _SLICE]).select(
         *df.columns, preceding.alias("preceding"), *group_sums
     )
 

@@ -26,6 +26,7 @@ RAW_FORMATS = (*READABLE_FORMATS, "xls")
 CSV_DIALECT = {"header": True, "escape": '"'}
 
 _PROBE_BYTES = 65_536
+_MIN_BYTES_PER_TASK = 256 * 1024
 
 Schema = str | StructType | None
 
@@ -117,6 +118,20 @@ def read_table(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return readers[extension](spark, paths[0])
 
 
+def spread(scan: DataFrame, path: str) -> DataFrame:
+    """Share out the rows read from ``path`` if they come in too few splits to occupy the cores.
+
+    Large inputs have enough splits and tiny ones are not worth a shuffle; both stay as they are.
+    """
+    spark = scan.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    splits = scan.select().rdd.getNumPartitions()
+    if 2 * splits >= cores:
+        return scan
+    tasks = min(cores, folders.size_of(spark, path) // _MIN_BYTES_PER_TASK)
+    return scan.repartition(tasks) if tasks > splits else scan
+
+
 def write_table(
     df: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()
 ) -> DataFrame:

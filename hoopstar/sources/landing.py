@@ -10,6 +10,7 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hoopstar.functions.dates import zoneless
 from hoopstar.functions.names import RAW_MARK, canonical_name_of, snake_case_of, table_name_of
 from hoopstar.operators.cleaning import DATE_MARKS, ID_MARKS, clean_values, convert, drop_empty_rows
 from hoopstar.operators.joins import find_hot_keys, lookup
@@ -28,10 +29,14 @@ FILE = ["folder", "file_name"]
 VERSION_ORDER = ["modified_at", "file_id"]
 LOADED = "loaded"
 
+_EPOCH = datetime(1970, 1, 1)
 
-def read_file_log(spark: SparkSession, path: str) -> DataFrame:
-    """The versions in a file log, with their ``size_bytes``."""
+
+def read_file_log(spark: SparkSession, path: str, since: datetime | None = None) -> DataFrame:
+    """The versions in a file log, or those modified ``since``, with their ``size_bytes``."""
     versions = read_parquet(spark, path, FILE_LOG_SCHEMA)
+    if since is not None:
+        versions = versions.where(F.col("modified_at") >= zoneless(since))
     return versions.withColumn("size_bytes", F.octet_length("content").cast("bigint"))
 
 
@@ -44,24 +49,23 @@ def scan_folders(spark: SparkSession, pattern: str, since: datetime | None = Non
     files = spark.read.load(pattern, "binaryFile", pathGlobFilter=f"*{RAW_MARK}.*")
     if since is not None:
         files = files.where(F.col("modificationTime") >= since.replace(tzinfo=UTC))
-    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-    modified_at = F.timestamp_add("microsecond", F.unix_micros("modificationTime"), epoch)
+    elapsed = F.unix_micros("modificationTime")
     return files.select(
         F.xxhash64("path", "modificationTime", "length").alias("file_id"),
         F.regexp_replace("path", "/[^/]*$", "").alias("folder"),
         F.substring_index("path", "/", -1).alias("file_name"),
-        modified_at.alias("modified_at"),
+        F.timestamp_add("microsecond", elapsed, zoneless(_EPOCH)).alias("modified_at"),
         "content",
         F.col("length").alias("size_bytes"),
     )
 
 
-def open_landing(spark: SparkSession, landing_dir: str) -> DataFrame:
+def open_landing(spark: SparkSession, landing_dir: str, since: datetime | None = None) -> DataFrame:
     """The file log in ``landing_dir`` if it has one, else the files in that folder or glob."""
     log_path = folders.join(landing_dir, FILE_LOG_NAME)
     if folders.exists(spark, log_path):
-        return read_file_log(spark, log_path)
-    return scan_folders(spark, landing_dir)
+        return read_file_log(spark, log_path, since)
+    return scan_folders(spark, landing_dir, since)
 
 
 def raw_versions(versions: DataFrame, formats: Sequence[str] = RAW_FORMATS) -> DataFrame:

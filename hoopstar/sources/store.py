@@ -1,12 +1,12 @@
-"""Parquet tables that change together, all or nothing.
+"""Parquet tables that a job publishes together, all or nothing.
 
-Plain Parquet folders have no transactions, and cannot be rewritten from themselves. So every
-write goes to a new folder, and a small JSON manifest, written last, names the folders that make
-up each table and says how far the job had come. After a failure the previous manifest still
-holds, and the job resumes from it.
+A Parquet folder cannot be rewritten from itself, and a job that fails between two writes leaves
+its tables at odds. So every write goes to a new folder, and a small JSON manifest, written last,
+names the folders of each table and says how far the job had come. After a failure the previous
+manifest still holds, and the job resumes from it.
 
-A merge writes only the changed rows; readers lay them over the older ones. Once a table has
-``MAX_CHANGES`` of them it is rewritten as a whole. A store has one writer at a time. Nothing is
+A merge writes only the changed rows, and readers apply it with an ordinary anti join. After
+``MAX_CHANGES`` merges the result is written out. A store has one writer at a time. Nothing is
 ever deleted, so a reader keeps the version that it opened.
 """
 
@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hoopstar.operators.frames import Tables, literal_table
-from hoopstar.operators.joins import Columns, as_list, lookup
+from hoopstar.operators.joins import Columns, as_list
 from hoopstar.operators.keys import require_unique, validate_pk
-from hoopstar.operators.merge import latest_per_key, merge_upsert
+from hoopstar.operators.merge import latest_per_key, merge_groups, merge_upsert
 from hoopstar.runtime import folders
 from hoopstar.runtime.threads import for_each
 
@@ -34,15 +34,15 @@ _MANIFESTS = "_manifests"
 
 
 class Part(NamedTuple):
-    """Rows that are written but belong to no table yet. Without rows there is no folder."""
+    """Rows that have been written, and the key by which they are known to be unique, if any."""
 
     schema: dict
     paths: list[str]
     unique_by: Sequence[str] = ()
 
-    def without(self, column: str) -> "Part":
-        """The same rows, with one column hidden."""
-        fields = [field for field in self.schema["fields"] if field["name"] != column]
+    def without(self, *columns: str) -> "Part":
+        """The same files, read without some of their columns."""
+        fields = [field for field in self.schema["fields"] if field["name"] not in columns]
         return self._replace(schema={**self.schema, "fields": fields})
 
 
@@ -56,8 +56,8 @@ class _Table(NamedTuple):
     one_row_per_key: bool = False
 
 
-class _Version:
-    """The tables of a store at one moment."""
+class StoredTables:
+    """The tables of a store at one moment. Iterating gives their names."""
 
     def __init__(self, spark: SparkSession, root: str, tables: dict, sequence: Iterator[int]):
         self.spark = spark
@@ -71,19 +71,18 @@ class _Version:
     def read(self, name: str) -> DataFrame:
         """The current rows of a table."""
         schema, paths, changes, key, one_row_per_key = self._tables[name]
-        if not changes:
-            return _visible(self._scan(schema, paths))
-        changed = self._scan(schema, changes)
-        if one_row_per_key:
-            latest = latest_per_key(changed, key, "_sequence")
-            return _visible(merge_upsert(self._scan(schema, paths), latest, key))
-        newest = changed.groupBy(*key).agg(F.max("_sequence").alias("_newest"))
-        current = (
-            lookup(self._scan(schema, [*paths, *changes]), newest, key)
-            .where("(_newest IS NULL OR _sequence = _newest) AND _placeholder IS NULL")
-            .select(changed.columns)
-        )
-        return _visible(current)
+        rows = self._scan(schema, paths)
+        if changes and one_row_per_key:
+            latest = latest_per_key(self._scan(schema, changes), key, "_sequence")
+            rows = merge_upsert(rows, latest, key)
+        elif changes:
+            merged = merge_groups(rows, self._scan(schema, changes), key, "_sequence")
+            rows = merged.where(F.isnull("_placeholder"))
+        return rows.drop("_sequence", "_placeholder")
+
+    def read_part(self, part: Part) -> DataFrame:
+        """The rows of one write."""
+        return self._scan(part.schema, part.paths).drop("_sequence", "_placeholder")
 
     def write_ahead(
         self, name: str, rows: DataFrame, by: str, batches: Sequence[int], key: Columns = ()
@@ -97,16 +96,16 @@ class _Version:
         numbers = [F.lit(n) for batch in batches for n in (batch, next(self._sequence))]
         sequence = F.create_map(*numbers)[F.col(by)].cast("long")
         path = self._write(name, rows.withColumn("_sequence", sequence), [by])
-        folder = folders.join(self.root, path)
-        written = self._scan(rows.schema.jsonValue(), [path])
-        is_unique = key and validate_pk(written, [by, *as_list(key)]).first().passed
-        filled, schema = folders.names_in(self.spark, folder), rows.drop(by).schema.jsonValue()
+        whole = Part(rows.schema.jsonValue(), [path])
+        if key and validate_pk(self.read_part(whole), [by, *as_list(key)]).first().passed:
+            whole = whole._replace(unique_by=as_list(key))
+        filled = folders.names_in(self.spark, folders.join(self.root, path))
 
-        def part_for(batch: int) -> Part:
-            paths = [f"{path}/{by}={batch}"] if f"{by}={batch}" in filled else []
-            return Part(schema, paths, as_list(key) if is_unique else ())
+        def part_in(folder: str) -> Part:
+            paths = [f"{path}/{folder}"] if folder in filled else []
+            return whole.without(by)._replace(paths=paths)
 
-        return {batch: part_for(batch) for batch in batches}
+        return {batch: part_in(f"{by}={batch}") for batch in batches}
 
     def _scan(self, schema: dict, paths: Sequence[str]) -> DataFrame:
         stored = StructType.fromJson(schema).add("_sequence", "long").add("_placeholder", "boolean")
@@ -121,69 +120,56 @@ class _Version:
         return path
 
 
-def _visible(rows: DataFrame) -> DataFrame:
-    return rows.drop("_sequence", "_placeholder")
-
-
-class Transaction(_Version):
+class Transaction(StoredTables):
     """Writes that become visible together. Different tables may be written from different threads.
 
-    Rows are given as a DataFrame, which is returned as stored, or as a :class:`Part` from
-    :meth:`write_ahead`. :meth:`read` sees the writes made so far.
+    Each takes a DataFrame or a part that is already written, and returns the part. :meth:`read`
+    sees the writes made so far.
     """
 
-    def replace(self, name: str, rows: DataFrame | Part) -> DataFrame | Part:
+    def replace(self, name: str, rows: DataFrame | Part) -> Part:
         """Make ``rows`` the whole table."""
-        part, stored = self._store(name, rows)
+        part = self._as_part(name, rows)
         self._tables[name] = _Table(part.schema, part.paths)
-        return stored
+        return part
 
     def replace_all(self, tables: Tables) -> dict[str, DataFrame]:
-        """:meth:`replace` for several tables, side by side."""
-        return for_each(self.spark, tables, lambda name: self.replace(name, tables[name]))
-
-    def share(self, name: str, source: str, columns: Sequence[str]) -> DataFrame:
-        """Make ``name`` a table of some columns of ``source`` as it is now, in the same files."""
-        schema = self.read(source).select(*columns).schema.jsonValue()
-        self._tables[name] = self._tables[source]._replace(schema=schema)
-        return self.read(name)
+        """:meth:`replace` several tables side by side, and read them back."""
+        for_each(self.spark, tables, lambda name: self.replace(name, tables[name]))
+        return {name: self.read(name) for name in tables}
 
-    def append(self, name: str, rows: DataFrame | Part) -> DataFrame | Part:
+    def append(self, name: str, rows: DataFrame | Part) -> Part:
         """Add rows to a table, creating it if need be."""
-        part, stored = self._store(name, rows)
+        part = self._as_part(name, rows)
         table = self._table_for(name, part, [], one_row_per_key=False)
         self._tables[name] = table._replace(paths=[*table.paths, *part.paths])
-        return stored
+        return part
 
-    def merge(self, name: str, rows: DataFrame | Part, key: Columns) -> DataFrame | Part:
+    def merge(self, name: str, rows: DataFrame | Part, key: Columns) -> Part:
         """Update known keys and insert new ones. Rows that repeat or lack a key are refused."""
-        part, stored = self._store(name, rows)
+        part = self._as_part(name, rows)
         if part.unique_by != as_list(key):
-            require_unique(self._scan(part.schema, part.paths), key)
-        self._overlay(name, part, as_list(key), one_row_per_key=True)
-        return stored
+            require_unique(self.read_part(part), key)
+        self._add_change(name, part, as_list(key), one_row_per_key=True)
+        return part
 
     def replace_groups(
-        self, name: str, rows: DataFrame | Part, key: Columns, groups: DataFrame | None = None
+        self, name: str, rows: DataFrame, key: Columns, groups: DataFrame | None = None
     ) -> None:
         """Replace all rows of every key in ``rows`` or ``groups``; the latter may end up empty."""
-        placeholders = groups and groups.select(*as_list(key), F.lit(True).alias("_placeholder"))
-        part, _ = self._store(name, rows, placeholders if name in self else None)
-        self._overlay(name, part, as_list(key), one_row_per_key=False)
+        if groups is not None and name in self:
+            placeholders = groups.select(*as_list(key), F.lit(True).alias("_placeholder"))
+            rows = rows.unionByName(placeholders, allowMissingColumns=True)
+        part = self._as_part(name, rows).without("_placeholder")
+        self._add_change(name, part, as_list(key), one_row_per_key=False)
 
-    def _store(
-        self, name: str, rows: DataFrame | Part, placeholders: DataFrame | None = None
-    ) -> tuple[Part, DataFrame | Part]:
+    def _as_part(self, name: str, rows: DataFrame | Part) -> Part:
         if isinstance(rows, Part):
-            return rows, rows
-        schema = rows.schema.jsonValue()
-        if placeholders is not None:
-            rows = rows.unionByName(placeholders, allowMissingColumns=True)
+            return rows
         numbered = rows.selectExpr("*", f"{next(self._sequence)}L AS _sequence")
-        part = Part(schema, [self._write(name, numbered)])
-        return part, _visible(self._scan(part.schema, part.paths))
+        return Part(rows.schema.jsonValue(), [self._write(name, numbered)])
 
-    def _overlay(self, name: str, part: Part, key: list[str], one_row_per_key: bool) -> None:
+    def _add_change(self, name: str, part: Part, key: list[str], one_row_per_key: bool) -> None:
         if name not in self:
             self.replace(name, part)
             return
@@ -205,7 +191,7 @@ class Transaction(_Version):
         return table._replace(key=key, one_row_per_key=one_row_per_key)
 
 
-class TableStore(_Version):
+class TableStore(StoredTables):
     """The latest committed version of the tables in the folder ``root``.
 
     ``progress`` is whatever JSON value the last transaction recorded, or ``None``.
@@ -242,6 +228,11 @@ class TableStore(_Version):
         for name in self:
             self.read(name).createOrReplaceTempView(name)
 
+    def compact(self) -> None:
+        """Rewrite every table as one folder. Appended tables gain a folder with each batch."""
+        with self.transaction() as tx:
+            tx.replace_all({name: self.read(name) for name in self})
+
     def superseded_folders(self) -> list[str]:
         """The folders that this version does not use, for a retention job to remove."""
         tables = self._tables.values()

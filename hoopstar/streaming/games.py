@@ -79,7 +79,7 @@ def start_season_figures(
 
     def update(tx: Transaction, sides: DataFrame) -> None:
         games = seasons.season_games(sides).sortWithinPartitions("season_id")
-        touched = tx.append("season_games", games).select("season_id").distinct()
+        touched = tx.read_part(tx.append("season_games", games)).select("season_id").distinct()
         records = seasons.season_records(restrict_to(tx.read("season_games"), touched))
         tx.merge("season_records", records, seasons.SEASON_TEAM)
 

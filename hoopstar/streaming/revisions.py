@@ -76,7 +76,7 @@ def start_delivery_audit(
 
     def count(tx: Transaction, rows: DataFrame) -> None:
         arrived = tx.append("updates_seen", per_update(rows).sortWithinPartitions("delivery_no"))
-        touched = arrived.select("delivery_no").distinct()
+        touched = tx.read_part(arrived).select("delivery_no").distinct()
         counts = (
             per_update(restrict_to(tx.read("updates_seen"), touched))
             .groupBy("delivery_no")

@@ -63,36 +63,39 @@ def start_watcher(
 def _publish(tx: Transaction, changes: DataFrame) -> None:
     with staged(landing.load_files(changes)) as parts:
         report = tx.append("load_report", landing.load_report(parts, "modified_at", "columns"))
-        good = report.where(F.col("status") == landing.LOADED).select(
-            *TARGET, *_VERSION, F.lit(1).alias("good_versions")
-        )
-        candidates = good
-        if "published" in tx:
-            touched = good.select(*TARGET).distinct()
-            candidates = good.unionByName(tx.read("published").join(touched, TARGET, "semi"))
-        newest = candidates.groupBy(*TARGET).agg(
-            F.max(F.struct(*_VERSION)).alias("version"),
-            F.sum("good_versions").alias("good_versions"),
-        )
-        chosen = tx.merge("published", newest.select(*TARGET, "version.*", "good_versions"), TARGET)
-
-        replaced = chosen.join(good, "file_id", "semi")
-        changed_tables = replaced.select("table_name").distinct()
-        rows = landing.records_of(parts.join(replaced, "file_id", "semi"))
+        loaded = tx.read_part(report).where(F.col("status") == landing.LOADED)
+        winners = _choose_versions(tx, loaded)
+        rows = landing.records_of(parts.join(winners, "file_id", "semi"))
+        changed_tables = winners.select("table_name").distinct()
         together(
             tx.spark,
             lambda: tx.replace_groups(
-                "rows", rows.sortWithinPartitions("table_name"), TARGET, groups=replaced
+                "rows", rows.sortWithinPartitions("table_name"), TARGET, groups=winners
             ),
-            lambda: _update_row_counts(tx),
             lambda: tx.merge("stale_tables", changed_tables, "table_name"),
+            lambda: _update_row_counts(tx),
         )
 
 
+def _choose_versions(tx: Transaction, loaded: DataFrame) -> DataFrame:
+    """Update ``published``, and return the loaded versions that are newer than any before."""
+    good = loaded.select(*TARGET, *_VERSION, F.lit(1).alias("good_versions"))
+    candidates = good
+    if "published" in tx:
+        touched = good.select(*TARGET).distinct()
+        candidates = good.unionByName(tx.read("published").join(touched, TARGET, "semi"))
+    newest = candidates.groupBy(*TARGET).agg(
+        F.max(F.struct(*_VERSION)).alias("version"), F.sum("good_versions").alias("good_versions")
+    )
+    chosen = tx.merge("published", newest.select(*TARGET, "version.*", "good_versions"), TARGET)
+    return tx.read_part(chosen).join(good, "file_id", "semi")
+
+
 def _update_row_counts(tx: Transaction) -> None:
     totals = tx.read("published").groupBy("table_name").agg(F.sum("row_count").alias("row_count"))
     previous = tx.read("row_counts") if "row_counts" in tx else totals.limit(0)
-    tx.replace("row_changes", snapshot_delta(tx.replace("row_counts", totals), previous))
+    tx.replace("row_counts", totals)
+    tx.replace("row_changes", snapshot_delta(tx.read("row_counts"), previous))
 
 
 def published_table(store: TableStore, table: str) -> DataFrame:

@@ -16,10 +16,12 @@ from hoopstar.jobs.batch_etl import run_batch_etl
 from hoopstar.jobs.database_reload import reload_tables
 from hoopstar.jobs.profiler import run_profiler
 from hoopstar.jobs.star_export import EXPORT_SOURCES, export_star
+from hoopstar.jobs.sync import sync_changed_tables
 from hoopstar.jobs.warehouse import DIMENSION_KEYS, FACTS, build_warehouse
 from hoopstar.runtime import folders
-from hoopstar.sources.database import embedded_database, jdbc_replace
+from hoopstar.sources.database import Database, embedded_database, jdbc_replace
 from hoopstar.sources.exports import load_final_tables
+from hoopstar.sources.snapshots import read_snapshot
 from hoopstar.sources.store import TableStore
 from tests.support.compare import assert_matches_sql, assert_rows, run_sql
 from tests.support.datasets import read_table
@@ -67,6 +69,26 @@ def test_a_broken_table_is_reported_and_keeps_its_export(spark, tmp_path):
     assert_rows(load_final_tables(spark, out_dir)["team"], [(1, 10), (1, None)])
 
 
+def test_only_changed_tables_are_exported_and_loaded_again(spark, tmp_path):
+    raw_dir, out_dir = tmp_path / "raw", str(tmp_path / "out")
+    (raw_dir / "player_raw.csv").mkdir(parents=True)
+    (raw_dir / "player_raw.csv/part-1.csv").write_text("id\n1\n")
+    (raw_dir / "team_raw.csv").write_text("id\n1\n")
+
+    def sync(database: Database) -> dict:
+        report = sync_changed_tables(spark, str(raw_dir), out_dir, database)
+        return dict(report["table_name", "row_change"].collect()) if report else {}
+
+    with embedded_database(spark) as database:
+        assert sync(Database("jdbc:nowhere")) == {"team": 1, "player": 1}
+        assert sync(database) == {"team": 0, "player": 0}
+        assert sync(database) == {}
+        (raw_dir / "player_raw.csv/part-2.csv").write_text("id\n2\n3\n")
+        assert sync(database) == {"player": 2}
+        assert spark.read.jdbc(database.url, "player_final").count() == 3
+    assert read_snapshot(spark, out_dir) == {"team": 1, "player": 3}
+
+
 def test_the_warehouse_holds_the_star_and_a_second_build_changes_nothing(
     spark, exported, small_dir, tmp_path
 ):

@@ -2,6 +2,7 @@
 
 import itertools
 import random
+from collections import Counter
 from statistics import mean
 
 import pytest
@@ -61,3 +62,14 @@ def test_longest_runs(series):
             expected.append((name, state, values.count(state), len(longest), longest[0]))
     found = sequences.longest_runs(series, ["name"], ["t"], "x")
     assert_rows(found.withColumn("start", F.col("start.t")), expected)
+
+
+def test_one_huge_group_is_shared_among_the_tasks(spark, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    rows = spark.range(8000).selectExpr("'all' AS name", "id AS t", "1 AS x")
+    for result in (
+        sequences.running_total(rows, ["name"], ["t"], "x"),
+        sequences.trailing_means(rows, ["name"], ["t"], 10, {"form": F.col("x")}),
+    ):
+        tasks = Counter(row[-1] for row in result.select("*", F.spark_partition_id()).collect())
+        assert max(tasks.values()) < 4000

@@ -45,6 +45,16 @@ def test_later_merges_win_across_restarts_and_compaction(store, table, monkeypat
     assert_rows(first_reader, [(1, "a"), (2, "b")])
 
 
+def test_compacting_leaves_one_folder_and_the_same_rows(store, table):
+    with store.transaction() as tx:
+        tx.append("t", table(PAIRS, (3, "c")))
+    store.compact()
+    stored = reopened(store).read("t")
+    assert_rows(stored, [(1, "a"), (2, "b"), (3, "c")])
+    assert len({Path(file).parent for file in stored.inputFiles()}) == 1
+    assert reopened(store).progress == "first"
+
+
 def test_groups_are_replaced_whole_even_by_nothing(store, table):
     with store.transaction() as tx:
         tx.replace_groups("t", table(PAIRS, (2, "x"), (2, "x"), (3, "y")), "k")
