@@ -32,7 +32,8 @@ def team_season_traits(games: DataFrame) -> DataFrame:
 def team_season_styles(games: DataFrame, styles: int = 4, starts: int = 3) -> DataFrame:
     """:func:`team_season_traits` with a ``style``, by k-means over the standardized traits.
 
-    K-means can settle on a poor grouping, so the best of several ``starts`` is kept.
+    K-means can settle on a poor grouping, so the best of several ``starts`` is kept. Styles are
+    numbered from the worst shooting to the best, so that a rerun gives the same numbers.
     """
     traits = materialize(team_season_traits(games))
     moments = traits.agg(
@@ -47,8 +48,10 @@ def team_season_styles(games: DataFrame, styles: int = 4, starts: int = 3) -> Da
         games.sparkSession,
         range(starts),
         lambda seed: KMeans(
-            k=styles, seed=seed, initSteps=4, maxIter=100, tol=0.01, predictionCol="style"
+            k=styles, seed=seed, initSteps=4, maxIter=100, tol=1e-3, predictionCol="style"
         ).fit(points),
     )
     best = min(fits.values(), key=lambda model: model.summary.trainingCost)
-    return best.transform(points).drop("features")
+    centres = [tuple(centre) for centre in best.clusterCenters()]
+    numbers = F.lit([sorted(centres).index(centre) for centre in centres])
+    return best.transform(points).withColumn("style", F.get(numbers, "style")).drop("features")

@@ -5,7 +5,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hoopstar.operators.frames import Tables, union_labelled
+from hoopstar.functions.names import quoted
+from hoopstar.operators.frames import Tables, label_at, union_labelled
+from hoopstar.operators.joins import lookup
 from hoopstar.operators.profiling import NULL_COUNT, column_stats
 from hoopstar.operators.ranking import top_k
 from hoopstar.runtime.scratch import materialize
@@ -57,3 +59,22 @@ def snapshot_delta(current: DataFrame, previous: DataFrame) -> DataFrame:
         .withColumn("row_change", F.col("row_count") - F.col("previous_rows"))
         .where(F.col("row_change") != 0)
     )
+
+
+def conflicting_columns(df: DataFrame, key: str) -> DataFrame:
+    """Per column, the number of ``repeated_keys`` and of those whose rows disagree on it.
+
+    Null differs from any value. Only the rows of repeated keys are compared, by 64-bit hashes.
+    """
+    names = [name for name in df.columns if name != key]
+    hashes = [f"xxhash64({quoted(name)})" for name in names]
+    differs = ", ".join(f"min({value}) < max({value})" for value in hashes)
+    repeated = df.groupBy(key).count().where(F.col("count") > 1).select(key)
+    return (
+        lookup(df.where(F.isnotnull(key)), repeated, key, "semi")
+        .groupBy(key)
+        .agg(F.expr(f"array({differs}) AS differs"))
+        .select(F.posexplode("differs").alias("index", "differs"))
+        .groupBy(label_at("index", names).alias("column_name"))
+        .agg(F.count("*").alias("repeated_keys"), F.count_if("differs").alias("conflicting_keys"))
+    )

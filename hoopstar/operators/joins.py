@@ -74,6 +74,10 @@ def lookup(
     return shuffled.unionByName(in_place)
 
 
+def _is_small(df: DataFrame, max_rows: int) -> bool:
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
 def lookup_small(
     rows: DataFrame,
     table: DataFrame,
@@ -82,11 +86,23 @@ def lookup_small(
     max_rows: int = MAX_BROADCAST_ROWS,
 ) -> DataFrame:
     """Like :func:`lookup`, for a catalogue: broadcast it once a count has shown it to be small."""
-    if table.limit(max_rows + 1).count() <= max_rows:
+    if _is_small(table, max_rows):
         return rows.join(F.broadcast(table), as_list(key), how)
     return lookup(rows, table, key, how)
 
 
+def partners_of(
+    batch: DataFrame, table: DataFrame, key: Columns, max_rows: int = MAX_BROADCAST_ROWS
+) -> DataFrame:
+    """A part of ``table`` that holds all partners of ``batch``, to join in place of the whole.
+
+    If a count shows the batch's keys to be few, they filter the table where it is read, and the
+    join shuffles next to nothing. Otherwise the whole table is returned.
+    """
+    keys = batch.select(*as_list(key)).distinct()
+    return table.join(F.broadcast(keys), key, "semi") if _is_small(keys, max_rows) else table
+
+
 def restrict_to(rows: DataFrame, keys: DataFrame, max_literals: int = 1_000) -> DataFrame:
     """The rows whose key is in ``keys``, a single column of distinct values.
 

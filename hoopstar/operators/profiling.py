@@ -157,7 +157,7 @@ def table_shape(stats: DataFrame) -> DataFrame:
 def table_previews(tables: Tables, n: int = 3, ordered: bool = False) -> DataFrame:
     """``n`` rows of each table as JSON text: any ``n``, or if ``ordered`` the first by value."""
     previews = {
-        name: preview(df, n, [F.asc_nulls_last(quoted(c)) for c in df.columns] if ordered else ())
+        name: preview(df, n, list(map(quoted, df.columns)) if ordered else ())
         for name, df in tables.items()
     }
     return union_labelled(

@@ -10,6 +10,17 @@ from hoopstar.operators.frames import Tables, union_labelled
 from hoopstar.operators.repair import within_or_unknown
 from hoopstar.operators.reshape import SIDES, unpivot_sides
 
+# The arithmetic that holds in a correct box score. Percentages are given to three decimals.
+BOX_SCORE_RULES = {
+    "points_add_up": "pts = 2 * fgm + fg3m + ftm",
+    "rebounds_add_up": "reb = oreb + dreb",
+    "margin_matches_score": "plus_minus = pts - opp_pts",
+    "shooting_matches_shots": "abs(fg_pct - try_divide(fgm, fga)) <= 0.001",
+    "field_goals_within_tries": "fgm <= fga",
+    "threes_within_tries": "fg3m <= fg3a",
+    "free_throws_within_tries": "ftm <= fta",
+}
+
 
 def _team_usage(tables: Tables) -> DataFrame:
     """Rows per team column and stored id, and what the repair does to that id.
@@ -126,6 +137,21 @@ def win_definition_audit(games: DataFrame) -> DataFrame:
     )
 
 
+def box_score_checks(games: DataFrame) -> DataFrame:
+    """For each of :data:`BOX_SCORE_RULES`: the sides that have its measures, and that break it."""
+    measures = "pts fgm fga fg_pct fg3m fg3a ftm fta oreb dreb reb plus_minus".split()
+    tallies = [
+        F.struct(
+            F.lit(name).alias("rule"),
+            F.count(F.expr(rule)).alias("checked_sides"),
+            F.count_if(~F.expr(rule)).alias("broken_sides"),
+        )
+        for name, rule in BOX_SCORE_RULES.items()
+    ]
+    sides = unpivot_sides(games, [], measures, opposing=["pts"])
+    return sides.agg(F.array(*tallies).alias("rules")).select(F.inline("rules"))
+
+
 def grain_faults(fact: DataFrame) -> DataFrame:
     """The games that do not have exactly two rows in a fact, with their rows on each side."""
     by_side = {f"{side.lower()}_rows": F.col("side") == side for side in SIDES}

@@ -1,5 +1,7 @@
 """The inputs of a query, read with their declared schemas, and the publishing of its result."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hoopstar import league
@@ -7,6 +9,7 @@ from hoopstar.functions.names import RAW_MARK
 from hoopstar.plans.curation import curate
 from hoopstar.runtime import folders
 from hoopstar.runtime.scratch import scratch_folder
+from hoopstar.runtime.threads import for_each
 from hoopstar.sources.files import read_parquet, write_table
 
 
@@ -28,12 +31,12 @@ def cleaned(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 def curated_tables(spark: SparkSession, data_dir: str, *tables: str) -> dict[str, DataFrame]:
     """Curated tables by name; by default the six of the model."""
-    return {table: curated(spark, data_dir, table) for table in tables or league.TABLES}
+    return for_each(spark, tables or league.TABLES, partial(curated, spark, data_dir))
 
 
 def cleaned_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The six tables of the model by name, each :func:`cleaned`."""
-    return {table: cleaned(spark, data_dir, table) for table in league.TABLES}
+    return for_each(spark, league.TABLES, partial(cleaned, spark, data_dir))
 
 
 def publish(df: DataFrame, name: str) -> DataFrame:

@@ -76,3 +76,13 @@ def reconcile_games_and_summaries(spark: SparkSession, data_dir: str) -> DataFra
 def win_definition_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per season, where the recorded win flag and the score disagree."""
     return quality.win_definition_audit(cleaned(spark, data_dir, "game"))
+
+
+def repeated_game_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns on which the rows of repeated games disagree, so that keeping one loses data."""
+    return checks.conflicting_columns(cleaned(spark, data_dir, "game"), "game_id")
+
+
+def box_score_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many sides break each rule of box-score arithmetic, such as shots adding up to points."""
+    return quality.box_score_checks(cleaned(spark, data_dir, "game"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hoopstar.jobs.inputs import InputFolder
-from hoopstar.operators.joins import restrict_to
+from hoopstar.operators.joins import partners_of, restrict_to
 from hoopstar.plans import facts, seasons
 from hoopstar.plans.dimensions import dim_team, game_dates
 from hoopstar.plans.teams import team_games
@@ -47,7 +47,8 @@ def start_fact_load(
     reason = F.when(F.isnull("date_key"), "no_game").when(~F.col("listed"), "no_team")
 
     def load(tx: Transaction, games: DataFrame) -> None:
-        candidates = facts.game_sides(games, dates, teams, keep_undated=True)
+        own_dates = partners_of(games, dates, "game_id")
+        candidates = facts.game_sides(games, own_dates, teams, keep_undated=True)
         sides = candidates.select(
             *facts.FACT_COLUMNS,
             reason.alias("reason"),

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hoopstar import league
 from hoopstar.jobs.dimension_loads import load_summaries, store_dim_game
-from hoopstar.operators.joins import restrict_to
+from hoopstar.operators.joins import partners_of, restrict_to
 from hoopstar.operators.merge import latest_per_key
 from hoopstar.plans import dimensions
 from hoopstar.plans.curation import curate
@@ -43,7 +43,8 @@ def start_game_upserts(
     def upsert(tx: Transaction, entries: DataFrame) -> None:
         latest = latest_per_key(dimensions.accepted(entries), "game_id", RECENCY)
         revised = tx.read("dim_game").where(F.isnotnull("update_id"))
-        held = revised.select("game_id", F.struct(*RECENCY).alias("held"))
+        touched = partners_of(entries, revised, "game_id")
+        held = touched.select("game_id", F.struct(*RECENCY).alias("held"))
         newer = (
             latest.join(held, "game_id", "left")
             .where(F.isnull("held") | (F.struct(*RECENCY) > F.col("held")))

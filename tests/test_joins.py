@@ -53,6 +53,12 @@ def test_group_values_are_the_same_for_hot_and_ordinary_groups(skewed):
         assert_rows(joins.with_group_values(skewed, "k", {"top": F.max("id")}, hot), expected)
 
 
+def test_a_small_batch_narrows_the_table_that_it_joins(partners, table):
+    batch = table("k int", (1,), (1,), (2,), (None,))
+    assert_rows(joins.partners_of(batch, partners, "k"), [(1, 1)])
+    assert joins.partners_of(batch, partners, "k", max_rows=2) is partners
+
+
 @pytest.mark.parametrize("max_literals", [2, 100])
 def test_restrict_to(skewed, table, max_literals):
     wanted = table("k bigint", (1,), (7,), (-1,))

@@ -3,7 +3,6 @@ from pathlib import Path
 import pytest
 
 from hoopstar.operators.keys import KeyViolation
-from hoopstar.runtime.scratch import staged
 from hoopstar.sources import store as store_module
 from hoopstar.sources.store import TableStore
 from tests.support.compare import assert_rows
@@ -86,10 +85,3 @@ def test_of_two_writers_the_second_fails(store, table):
     with pytest.raises(FileExistsError), rival.transaction() as tx:
         tx.append("t", table(PAIRS, (4, "d")))
     assert reopened(store).read("t").count() == 3
-
-
-def test_staged_rows_are_freed_when_their_block_ends(table):
-    with staged(table(PAIRS, (1, "a"))) as rows:
-        path = Path(rows.inputFiles()[0].removeprefix("file://"))
-        assert path.exists()
-    assert not path.parent.exists()

@@ -59,6 +59,17 @@ def test_games_are_cleaned_exactly_once(spark, deliver, awkward_dir):
     assert_matches_sql(spark.read.parquet(f"{store.root}/game"), awkward_dir, "clean_games")
 
 
+@pytest.mark.parametrize(
+    ("file_format", "text"),
+    [("csv", 'id,a,b,c,d\n0021," Ana\nLee ",,NULL,1\n'), ("json", '{"id": 21, "is_active": 1.0}')],
+)
+def test_text_files_are_typed_as_they_arrive(spark, tmp_path, file_format, text):
+    (tmp_path / f"player.1_raw.{file_format}").write_text(text)
+    folder = str(tmp_path)
+    games.start_cleaning(spark, folder, folder, Pace(), "player", file_format).awaitTermination()
+    assert_rows(spark.read.parquet(f"{folder}/player")["player_id", "is_active"], [(21, 1)])
+
+
 def test_every_side_is_loaded_or_kept_aside(deliver, awkward_dir):
     store = deliver(games.start_fact_load, "game", "_raw", ["game_summary_raw", "team_raw"])
     assert_matches_sql(store.read("fact_game_team"), awkward_dir, "fact_game_team")
