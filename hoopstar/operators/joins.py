@@ -74,10 +74,6 @@ def lookup(
     return shuffled.unionByName(in_place)
 
 
-def _is_small(df: DataFrame, max_rows: int) -> bool:
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
 def lookup_small(
     rows: DataFrame,
     table: DataFrame,
@@ -86,7 +82,7 @@ def lookup_small(
     max_rows: int = MAX_BROADCAST_ROWS,
 ) -> DataFrame:
     """Like :func:`lookup`, for a catalogue: broadcast it once a count has shown it to be small."""
-    if _is_small(table, max_rows):
+    if table.count() <= max_rows:
         return rows.join(F.broadcast(table), as_list(key), how)
     return lookup(rows, table, key, how)
 
@@ -100,7 +96,7 @@ def partners_of(
     join shuffles next to nothing. Otherwise the whole table is returned.
     """
     keys = batch.select(*as_list(key)).distinct()
-    return table.join(F.broadcast(keys), key, "semi") if _is_small(keys, max_rows) else table
+    return table.join(F.broadcast(keys), key, "semi") if keys.count() <= max_rows else table
 
 
 def restrict_to(rows: DataFrame, keys: DataFrame, max_literals: int = 1_000) -> DataFrame:

@@ -156,13 +156,12 @@ def table_shape(stats: DataFrame) -> DataFrame:
 
 def table_previews(tables: Tables, n: int = 3, ordered: bool = False) -> DataFrame:
     """``n`` rows of each table as JSON text: any ``n``, or if ``ordered`` the first by value."""
-    previews = {
-        name: preview(df, n, list(map(quoted, df.columns)) if ordered else ())
-        for name, df in tables.items()
-    }
-    return union_labelled(
-        {name: df.select(F.to_json(F.struct("*")).alias("row")) for name, df in previews.items()}
-    )
+
+    def as_json(name: str) -> DataFrame:
+        order = [quoted(column) for column in tables[name].columns if ordered]
+        return preview(tables[name], n, order).select(F.to_json(F.struct("*")).alias("row"))
+
+    return union_labelled(for_each(session_of(tables), tables, as_json))
 
 
 def data_dictionary(tables: Tables) -> DataFrame:

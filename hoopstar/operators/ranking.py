@@ -72,12 +72,13 @@ def top_k_per_group(
 def preview(df: DataFrame, n: int = 3, order_by: Sequence[str] = ()) -> DataFrame:
     """The first ``n`` rows by ``order_by``, nulls last; without an order, any ``n``.
 
-    The leading column is scanned alone first, so that only the candidates are computed in full.
+    A leading key is scanned alone first, so that only files with candidates are read in full.
     """
     if not order_by:
         return df.limit(n)
     leading = F.col(order_by[0])
     lowest = df.select(leading).where(leading.isNotNull()).orderBy(leading).limit(n)
-    cutoff = lowest.agg(F.when(F.count("*") == n, F.max(leading))).scalar()
-    candidates = df.where(cutoff.isNull() | (leading <= cutoff))
+    found = [value for (value,) in lowest.collect()]
+    is_bounded = len(found) == n > 0 and isinstance(found[-1], (int, str))
+    candidates = df.where(leading <= found[-1]) if is_bounded else df
     return candidates.orderBy(*map(F.asc_nulls_last, order_by)).limit(n)

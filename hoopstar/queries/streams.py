@@ -1,5 +1,6 @@
 """The streaming jobs, each run until it has caught up and answering with what it has stored."""
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,10 +8,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hoopstar.runtime import folders
 from hoopstar.runtime.scratch import scratch_folder
-from hoopstar.sources.database import session_database
+from hoopstar.sources.database import URL_SETTING, session_database
 from hoopstar.sources.store import TableStore
 from hoopstar.streaming import games, revisions, watcher
 
+log = logging.getLogger(__name__)
+
 
 def _catch_up(
     start: Callable[..., StreamingQuery], spark: SparkSession, data_dir: str, **options: object
@@ -23,6 +26,8 @@ def _catch_up(
 def watch_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """The version of each folder's tables that the watcher has published."""
     with session_database(spark) as database:
+        if database is None:
+            log.warning("%s is not set; publishing without a database", URL_SETTING)
         store = _catch_up(watcher.start_watcher, spark, data_dir, database=database)
     return store.read("published").select(*watcher.TARGET, "file_id", "row_count", "good_versions")
 

@@ -16,12 +16,17 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return folders.create_temporary_folder(spark, _shared_root(spark), purpose)
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs its tasks in this application's own JVM."""
+    return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     local = Path(tempfile.gettempdir()).as_uri()
     context.setCheckpointDir(folders.create_temporary_folder(spark, local, "hoopstar"))

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoopstar.functions.names import quoted
-from hoopstar.runtime.scratch import scratch_folder, staged
+from hoopstar.runtime.errors import TABLE_FAILURES
+from hoopstar.runtime.scratch import is_local, scratch_folder, staged
 
 URL_SETTING = "spark.hoopstar.database.url"
 
@@ -29,27 +30,34 @@ class Database:
     connections: int = 8
 
 
-def jdbc_replace(df: DataFrame, database: Database, table: str) -> DataFrame:
+def jdbc_replace(
+    df: DataFrame, database: Database, table: str, add_columns: bool = False
+) -> DataFrame:
     """Make ``df`` the content of a database table, and return that table as read back.
 
-    An existing table is emptied and keeps its definition; columns are matched by name. The rows
-    are staged first, so a failure in computing them leaves the table as it was. A task that is
-    lost after its commit is run again and inserts twice, so the load is counted and, if it is
-    off, repeated.
+    An existing table is emptied and keeps its definition; columns are matched by name. If it
+    lacks some, it is refused untouched, or with ``add_columns`` created anew. The rows are staged
+    first, so a failure in computing them also leaves the table as it was. A task that is lost
+    after its commit is run again and inserts twice, so the load is counted and, if off, repeated.
     """
     if not _TABLE_NAME.fullmatch(table):
         raise ValueError(f"{table!r} is not a plain table name")
+    spark = df.sparkSession
     target = {"batchsize": 10_000, "fetchsize": 10_000, **database.options}
     target |= {"url": database.url, "dbtable": table, "numPartitions": database.connections}
+    lacking = _columns_lacking(spark, target, df.columns)
+    if lacking and not add_columns:
+        raise ValueError(f"{table} lacks the columns {', '.join(lacking)}")
+
     with staged(df) as rows:
         key = quoted(rows.columns[0])
         expected, low, high = rows.agg(F.count("*"), F.min(key), F.max(key)).first()
         ranges = {"partitionColumn": rows.columns[0], "lowerBound": low, "upperBound": high}
-        reader = rows.sparkSession.read.options(**target, **(ranges if type(low) is int else {}))
+        reader = spark.read.options(**target, **(ranges if type(low) is int else {}))
         tasks = min(database.connections, 1 + expected // _ROWS_PER_CONNECTION)
         writer = rows.repartition(tasks).write.options(**target)
         for _ in range(_LOAD_ATTEMPTS):
-            writer.save(format="jdbc", mode="overwrite", truncate=True)
+            writer.save(format="jdbc", mode="overwrite", truncate=not lacking)
             loaded = reader.load(format="jdbc", preferTimestampNTZ=True)
             found = loaded.count()
             if found == expected:
@@ -57,12 +65,23 @@ def jdbc_replace(df: DataFrame, database: Database, table: str) -> DataFrame:
     raise ValueError(f"{table} holds {found} rows after {expected} were loaded")
 
 
+def _columns_lacking(spark: SparkSession, target: dict, wanted: list[str]) -> list[str]:
+    """A table that cannot be opened lacks none: the load creates it, or fails with the cause."""
+    try:
+        existing = {name.lower() for name in spark.read.load(format="jdbc", **target).columns}
+    except TABLE_FAILURES:
+        return []
+    return [name for name in wanted if name.lower() not in existing]
+
+
 @contextmanager
-def session_database(spark: SparkSession) -> Iterator[Database]:
-    """The database at the JDBC address in the setting ``URL_SETTING``, or else an embedded one."""
-    url = spark.conf.get(URL_SETTING, None)
-    with nullcontext(Database(url)) if url else embedded_database(spark) as database:
-        yield database
+def session_database(spark: SparkSession) -> Iterator[Database | None]:
+    """The database that the setting ``URL_SETTING`` names; else, in local mode, an embedded one."""
+    if url := spark.conf.get(URL_SETTING, None):
+        yield Database(url)
+    else:
+        with embedded_database(spark) if is_local(spark) else nullcontext() as database:
+            yield database
 
 
 @contextmanager
@@ -72,10 +91,12 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
     It needs no server, because it runs inside this application's JVM. For the same reason only
     a session in local mode can use it: executors in other processes cannot open it.
     """
-    folder = urlparse(scratch_folder(spark, "database")).path
+    folder = urlparse(scratch_folder(spark, "database"))
+    if folder.scheme not in ("", "file"):
+        raise ValueError(f"an embedded database cannot be kept on {folder.scheme}")
     java = spark._jvm.java
-    java.lang.System.setProperty("derby.stream.error.file", f"{folder}/derby.log")
-    url = f"jdbc:derby:{folder}/data"
+    java.lang.System.setProperty("derby.stream.error.file", f"{folder.path}/derby.log")
+    url = f"jdbc:derby:{folder.path}/data"
     java.sql.DriverManager.getConnection(f"{url};create=true").close()
     try:
         yield Database(url)

@@ -17,6 +17,7 @@ from hoopstar.jobs.database_reload import reload_tables
 from hoopstar.operators.checks import snapshot_delta
 from hoopstar.plans.curation import curate, declared_types
 from hoopstar.runtime import folders
+from hoopstar.runtime.errors import TABLE_FAILURES, describe
 from hoopstar.runtime.scratch import staged
 from hoopstar.runtime.threads import together
 from hoopstar.sources import landing
@@ -118,7 +119,8 @@ def published_table(store: TableStore, table: str) -> DataFrame:
 def _reload_stale_tables(store: TableStore, database: Database) -> None:
     """A table stays stale until it has been loaded, so a failed reload is tried again next time."""
     stale = [name for (name,) in store.read("stale_tables").collect()]
-    report = reload_tables(store.spark, stale, partial(published_table, store), database)
+    rows_of = partial(published_table, store)
+    report = reload_tables(store.spark, stale, rows_of, database, add_columns=True)
     failed = report.where(F.isnotnull("error")).select("table_name")
     with store.transaction() as tx:
         tx.replace_all({"database_report": report.coalesce(1), "stale_tables": failed.coalesce(1)})
@@ -153,7 +155,11 @@ def watch_folder(
     watcher = start_watcher(spark, out_dir, out_dir, Pace(f"{seconds} seconds"), database)
     try:
         while not (stop.is_set() or watcher.awaitTermination(seconds)):
-            if record_changes(spark, raw_dir, out_dir):
-                log.info("found changed files in %s", raw_dir)
+            try:
+                if record_changes(spark, raw_dir, out_dir):
+                    log.info("found changed files in %s", raw_dir)
+            except TABLE_FAILURES as error:
+                # A file may vanish or shrink between being listed and being read.
+                log.warning("could not read %s, will try again: %s", raw_dir, describe(error))
     finally:
         watcher.stop()

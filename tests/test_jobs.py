@@ -189,6 +189,8 @@ def test_a_reload_replaces_by_column_name_and_fails_table_by_table(spark, table)
             report.withColumn("error", F.isnotnull("error")),
             [("good", "good_final", 3, 1, 2, False), ("bad", "bad_final", None, None, None, True)],
         )
+        with pytest.raises(ValueError, match="lacks the columns v"):
+            jdbc_replace(pairs, database, "bad_final")
         assert_rows(kept, [(5,)])
         assert_rows(jdbc_replace(pairs, database, "good_final"), pairs.select("v", "k"))
         with pytest.raises(ValueError, match="plain table name"):

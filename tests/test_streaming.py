@@ -127,7 +127,7 @@ def test_a_file_rewritten_in_place_reaches_the_database(spark, tmp_path):
         try:
             assert_rows(rewrite("ID,City\n1, Avon \n2,Bree\n"), [(1, "Avon"), (2, "Bree")])
             assert_rows(rewrite("ID,City\nmade,broken,here\n"), [(1, "Avon"), (2, "Bree")])
-            assert_rows(rewrite("City,TeamID\nCair,3.0\n"), [(3, "Cair")])
+            assert_rows(rewrite("City,TeamID,Seats\nCair,3.0,900\n"), [(3, "Cair")])
         finally:
             stop.set()
         watching.result()
