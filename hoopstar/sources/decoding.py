@@ -9,10 +9,11 @@ import csv
 import io
 import json
 import sys
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from datetime import datetime
 from decimal import Decimal
 from functools import partial
+from itertools import accumulate, islice
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -28,15 +29,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 cloudpickle.register_pickle_by_value(workbook)
 
 RECORDS_PER_PART = 2_000
-_RECORDS_PER_BATCH = 20_000
+_BYTES_PER_BATCH = 16 * 2**20
 
-_DECODED = pa.schema(
-    {
-        "header": pa.list_(pa.string()),
-        "records": pa.list_(pa.list_(pa.string())),
-        "error": pa.string(),
-    }
-)
+_CELLS = pa.list_(pa.string())
+_DECODED = pa.schema({"header": _CELLS, "records": pa.list_(_CELLS), "error": pa.string()})
 
 
 def decode_files(
@@ -56,45 +52,66 @@ def decode_files(
         "xlsx": workbook.first_sheet_rows,
     }
 
-    def decode(file_format: str, content: bytes | None) -> tuple[list | None, list, str | None]:
-        if file_format not in decoders:
-            return None, [], f"cannot read .{file_format} files"
-        if not content:
-            return None, [], "the file is empty"
-        header = None
-        try:
-            rows = decoders[file_format](content)
-            rows = rows if file_format == "csv" else ([_as_text(v) for v in row] for row in rows)
-            header = next(rows)
-            return header, [] if header_only else list(rows), None
-        except MemoryError:
-            raise
-        except Exception as error:
-            return header, [], ascii(error)[:500]
-
     def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            positions, parts, pending = [], [], 0
+            pending, size = [], 0
             for position, (kind, content) in enumerate(zip(batch["format"], batch["content"])):
-                header, records, error = decode(kind.as_py(), content.as_py())
-                for start in range(0, len(records) or 1, RECORDS_PER_PART):
-                    positions.append(position)
-                    parts.append((header, records[start : start + RECORDS_PER_PART], error))
-                pending += len(records)
-                if pending >= _RECORDS_PER_BATCH or position == batch.num_rows - 1:
-                    decoded = batch.drop_columns("content").take(positions)
-                    for field, values in zip(_DECODED, zip(*parts)):
-                        decoded = decoded.append_column(field, pa.array(values, field.type))
-                    yield decoded
-                    positions, parts, pending = [], [], 0
+                decoder = decoders.get(kind.as_py(), _unsupported)
+                for header, records, error in _decode(decoder, content.as_py(), header_only):
+                    pending.append((position, header, records, error))
+                    size += records.nbytes
+                    if size >= _BYTES_PER_BATCH:
+                        yield _as_batch(batch, pending)
+                        pending, size = [], 0
+            if pending:
+                yield _as_batch(batch, pending)
 
     fields = [*files.drop("content").schema, *from_arrow_schema(_DECODED)]
     return files.mapInArrow(decode_batches, StructType(fields))
 
 
+def _decode(
+    decoder: Callable[[bytes], Iterator[list]], content: bytes | None, header_only: bool
+) -> list[tuple[list | None, pa.Array, str | None]]:
+    """The parts of one file. None is given out before the whole file has proved sound."""
+    header, no_records = None, pa.array([], _CELLS)
+    try:
+        if not content:
+            raise ValueError("the file is empty")
+        rows = decoder(content)
+        if decoder is not _csv_rows:
+            rows = ([_as_text(value) for value in row] for row in rows)
+        header, parts = next(rows), []
+        while not header_only and (records := list(islice(rows, RECORDS_PER_PART))):
+            parts.append(pa.array(records, _CELLS))
+        return [(header, records, None) for records in parts or [no_records]]
+    except MemoryError:
+        raise
+    except Exception as error:
+        return [(header, no_records, ascii(f"{type(error).__name__}: {error}")[1:-1])]
+
+
+def _as_batch(files: pa.RecordBatch, parts: list[tuple]) -> pa.RecordBatch:
+    positions, headers, records, errors = zip(*parts)
+    offsets = [0, *accumulate(map(len, records))]
+    columns = [
+        pa.array(headers, _CELLS),
+        pa.ListArray.from_arrays(offsets, pa.concat_arrays(records)),
+        pa.array(errors, pa.string()),
+    ]
+    kept = files.drop_columns("content").take(list(positions))
+    return pa.record_batch([*kept.columns, *columns], [*kept.column_names, *_DECODED.names])
+
+
+def _unsupported(content: bytes) -> Iterator[list]:
+    raise ValueError("this format cannot be read")
+
+
 def _csv_rows(content: bytes) -> Iterator[list]:
     csv.field_size_limit(2**31 - 1)
-    lines = io.StringIO(content.decode("utf-8-sig"), newline="")
+    # A file that is not UTF-8 throughout has no header either.
+    content.decode()
+    lines = io.TextIOWrapper(io.BytesIO(content), "utf-8-sig", newline="")
     rows = filter(None, csv.reader(lines, strict=True))
     header = next(rows, None)
     if header is None:

@@ -25,6 +25,8 @@ RAW_FORMATS = (*READABLE_FORMATS, "xls")
 # Quotes within a field are doubled, and a backslash is ordinary text.
 CSV_DIALECT = {"header": True, "escape": '"'}
 
+_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
+_WHOLE_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _PROBE_BYTES = 65_536
 _MIN_BYTES_PER_TASK = 256 * 1024
 
@@ -46,13 +48,17 @@ def _start_of(spark: SparkSession, path: str) -> str:
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: Schema = None, multi_line: bool = True
+    spark: SparkSession, path: str, schema: Schema = None, multi_line: bool | None = None
 ) -> DataFrame:
     """A CSV file with a header; without a schema, all text. A malformed record fails the read.
 
-    A file whose fields may hold line breaks cannot be split among tasks. Deliver large tables as
-    folders of parts, which must all have the same header, or turn ``multi_line`` off.
+    A file with line breaks in its fields cannot be split among tasks, so unless ``multi_line``
+    says, a quick parallel pass looks for them. In a folder, all parts must have the same header.
     """
+    if multi_line is None:
+        lines = spark.read.text(folders.escape_glob(path))
+        with_quotes = lines.where(lines.value.contains('"'))
+        multi_line = not with_quotes.where(~lines.value.rlike(_WHOLE_RECORD)).isEmpty()
     options = {**CSV_DIALECT, "multiLine": multi_line, "mode": "FAILFAST"}
     if not folders.is_file(spark, path):
         options["enforceSchema"] = False

@@ -52,6 +52,17 @@ def test_a_broken_file_fails(spark, tmp_path, ending, content):
         files.read_table(spark, [str(path)]).collect()
 
 
+@pytest.mark.parametrize("can_split", [True, False])
+def test_a_csv_file_is_split_unless_a_field_spans_lines(spark, tmp_path, settings, can_split):
+    note = 'a, ""b"" ' * 20_000 if can_split else "a\nb"
+    settings({"spark.sql.files.maxPartitionBytes": 4096})
+    path = tmp_path / "player_raw.csv"
+    path.write_text('"id",height,note\r\n' + '1,6\'9",\r\n' * 2000 + f'2,,"{note}"', "utf-8-sig")
+    df = files.read_csv(spark, str(path))
+    assert (df.rdd.getNumPartitions() > 1) == can_split
+    assert_rows(df, [("1", "6'9\"", None)] * 2000 + [("2", None, note.replace('""', '"'))])
+
+
 def test_workbooks_are_matched_by_header(spark, tmp_path):
     (tmp_path / "a.xlsx").write_bytes(workbook_bytes([["id", "name"], [1, "A"]]))
     (tmp_path / "b.xlsx").write_bytes(workbook_bytes([["note", "id"], ["x", "2.0"]]))
