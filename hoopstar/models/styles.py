@@ -1,6 +1,9 @@
 """Styles of play: team seasons grouped by how they shoot, rebound, pass and lose the ball."""
 
-from pyspark.ml.clustering import KMeans
+import operator
+from functools import reduce
+
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +19,7 @@ TRAITS = ("fg_pct", "fg3a", "oreb", "ast", "tov")
 
 def team_season_traits(games: DataFrame) -> DataFrame:
     """Each team's win rate and mean traits per season, over the sides that have them all."""
-    complete = F.forall(F.array(*TRAITS), lambda trait: is_finite(trait))
+    complete = reduce(operator.and_, [is_finite(F.col(name)) for name in TRAITS])
     return (
         team_games(games, TRAITS)
         .where(F.isnotnull("team_id") & F.isnotnull("season_id") & complete)
@@ -44,13 +47,13 @@ def team_season_styles(games: DataFrame, styles: int = 4, starts: int = 3) -> Da
         return traits.withColumn("style", F.lit(0))
 
     points = traits.withColumn("features", array_to_vector(F.array(*standardized)))
-    fits = for_each(
-        games.sparkSession,
-        range(starts),
-        lambda seed: KMeans(
-            k=styles, seed=seed, initSteps=4, maxIter=100, tol=1e-3, predictionCol="style"
-        ).fit(points),
-    )
+
+    def fit(seed: int) -> KMeansModel:
+        # Unlike the default solver, this one copes with fewer distinct points than styles.
+        learner = KMeans(k=styles, seed=seed, solver="row", initSteps=4, maxIter=100, tol=1e-3)
+        return learner.setPredictionCol("style").fit(points)
+
+    fits = for_each(games.sparkSession, range(starts), fit)
     best = min(fits.values(), key=lambda model: model.summary.trainingCost)
     centres = [tuple(centre) for centre in best.clusterCenters()]
     numbers = F.lit([sorted(centres).index(centre) for centre in centres])

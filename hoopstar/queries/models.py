@@ -1,10 +1,14 @@
 """Ratings, win models, styles of play and forecasts."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hoopstar.models import forecast, ratings, styles, winning
 from hoopstar.queries.inputs import cleaned, publish
 
+log = logging.getLogger(__name__)
+
 
 def opponent_adjusted_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's scoring margin per season, corrected for the strength of its opponents."""
@@ -19,7 +23,7 @@ def win_factor_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 def win_model_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Win probabilities for the latest five seasons; the view ``win_model_error`` rates them."""
     scored, errors = winning.win_model_holdout(cleaned(spark, data_dir, "game"))
-    publish(errors, "win_model_error")
+    log.info("on the held-out seasons: %s", publish(errors, "win_model_error").first().asDict())
     return scored
 
 

@@ -19,7 +19,8 @@ _ISO_DATE = r"\d{4}-\d\d-\d\d([ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d)?"
 SHORTHANDS = {
     "strip": _STRIP,
     "text": f"CASE WHEN {_STRIP} NOT IN ('', 'None', 'NULL', 'nan', 'NaN') THEN {_STRIP} END",
-    "real": "CASE WHEN NOT isnan(X) THEN X END",
+    # On some Parquet files DuckDB's isnan lets NaN through; its text is reliable.
+    "real": "CASE WHEN X::VARCHAR NOT LIKE '%nan' THEN X END",
     "is_number": _IS_NUMBER,
     "number": f"CASE WHEN {_IS_NUMBER} AND isfinite({_DOUBLE}) THEN {_DOUBLE} END",
     "whole": (

@@ -113,6 +113,14 @@ def test_styles_are_compact_and_all_occur(spark, data_dir):
     assert ((points - centres[style]) ** 2).sum() <= 0.75 * (points**2).sum()
 
 
+@pytest.mark.parametrize(("games", "expected"), [(1, 2), (2, 4)])
+def test_few_team_seasons_each_get_a_style(spark, small_dir, games, expected):
+    traits = [f"{name}_{side}" for name in (*styles.TRAITS, "pts") for side in ("home", "away")]
+    complete = cleaned(spark, small_dir, "game").dropna(subset=["game_id", *traits])
+    found = styles.team_season_styles(complete.orderBy(F.xxhash64("game_id")).limit(games))
+    assert_rows(found.select("style"), zip(range(expected)))
+
+
 def test_the_forecast_beats_repeating_the_last_season(spark, medium_dir):
     found = models.franchise_potential_forecast(spark, medium_dir).orderBy("rank").collect()
     rates = [row.forecast_winrate for row in found]
