@@ -1,7 +1,7 @@
 """Cleaning of whole tables: standard names, no empty rows, clean text and proper types.
 
-Apart from :func:`cast_if_safe` and :func:`infer_types`, each row's result depends on that row
-alone. Nothing shuffles, and the same functions apply to streams.
+A row is cleaned on its own, without a shuffle, so the same functions apply to streams. Only
+:func:`cast_if_safe`, :func:`infer_types` and :func:`coercion_losses` look at whole columns.
 """
 
 from collections import Counter
@@ -112,6 +112,9 @@ def convert(
     text = value if stored == "string" else value.cast("string")
     if target == "string":
         return clean_text(text, spelling.null_tokens)
+    if spelling.null_tokens != NULL_TOKENS:
+        # The usual tokens convert to nothing anyway, but others may look like numbers or dates.
+        text = clean_text(text, spelling.null_tokens)
     if target in INTEGER_TYPES:
         return coerce_integer(text).try_cast(target)
     if target in FLOAT_TYPES:

@@ -27,6 +27,12 @@ def test_a_name_that_only_looks_like_an_id_can_be_spared(table):
     assert cleaning.types_by_name(["middle_name", "id"], ["middle_name"]) == {"id": "bigint"}
 
 
+def test_a_null_word_may_look_like_a_number_or_a_date(table):
+    raw = table("game_id string, fecha string", (" -999", "1900-01-01"), ("7", "1990-01-01"))
+    cleaned = cleaning.clean_table(raw, spelling=cleaning.Spelling(("-999", "1900-01-01")))
+    assert_rows(cleaned, [(None, None), (7, datetime(1990, 1, 1))])
+
+
 def test_clashing_names_are_refused(table):
     with pytest.raises(cleaning.ColumnClash, match="player_id"):
         cleaning.clean_table(table("`Person ID` int, player_id int"))
