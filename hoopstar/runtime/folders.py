@@ -2,8 +2,6 @@
 
 import re
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -84,22 +82,22 @@ def create_file(spark: SparkSession, folder: str, name: str, text: str) -> None:
         raise FileExistsError(join(folder, name))
 
 
-def create_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
-    """Make a new folder in ``parent`` that is removed when the application ends."""
-    path = join(parent, f"{prefix}-{uuid.uuid4().hex}")
-    file_system, hadoop_path = _locate(spark, path)
-    file_system.mkdirs(hadoop_path)
-    file_system.deleteOnExit(hadoop_path)
-    return path
+class TemporaryFolder:
+    """A new folder in ``parent``. It goes when its ``with`` block ends, or else the application."""
 
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self.path = join(parent, f"{prefix}-{uuid.uuid4().hex}")
+        self._file_system, self._made = _locate(spark, self.path)
+        self._file_system.mkdirs(self._made)
+        self._file_system.deleteOnExit(self._made)
 
-@contextmanager
-def temporary_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
-    """Make a new folder in ``parent`` that is removed when the block ends."""
-    path = create_temporary_folder(spark, parent, prefix)
-    try:
-        yield path
-    finally:
-        file_system, hadoop_path = _locate(spark, path)
-        file_system.delete(hadoop_path, True)
-        file_system.cancelDeleteOnExit(hadoop_path)
+    def __enter__(self) -> str:
+        return self.path
+
+    def __exit__(self, *failure: object) -> None:
+        self.remove()
+
+    def remove(self) -> None:
+        """Free the folder now."""
+        self._file_system.delete(self._made, True)
+        self._file_system.cancelDeleteOnExit(self._made)

@@ -3,7 +3,7 @@
 import re
 import tempfile
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +13,7 @@ from hoopstar.runtime import folders
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder below ``spark.checkpoint.dir`` that lasts as long as the application."""
-    return folders.create_temporary_folder(spark, _shared_root(spark), purpose)
+    return folders.TemporaryFolder(spark, _shared_root(spark), purpose).path
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -29,7 +29,7 @@ def _shared_root(spark: SparkSession) -> str:
     if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     local = Path(tempfile.gettempdir()).as_uri()
-    context.setCheckpointDir(folders.create_temporary_folder(spark, local, "hoopstar"))
+    context.setCheckpointDir(folders.TemporaryFolder(spark, local, "hoopstar").path)
     return context.getCheckpointDir()
 
 
@@ -46,10 +46,26 @@ def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
 def staged(df: DataFrame) -> Iterator[DataFrame]:
     """:func:`materialize` for the actions in a block; the space is freed when the block ends."""
     spark = df.sparkSession
-    with folders.temporary_folder(spark, _shared_root(spark), "stage") as folder:
+    with folders.TemporaryFolder(spark, _shared_root(spark), "stage") as folder:
         yield _write_and_read(df, folder)
 
 
+class Relay:
+    """Scratch space for a loop: storing one pass's result frees that of the pass before."""
+
+    def __init__(self) -> None:
+        self._held = ExitStack()
+
+    def store(self, df: DataFrame) -> DataFrame:
+        """:func:`materialize` ``df``, which may read the result stored before it."""
+        spark = df.sparkSession
+        folder = folders.TemporaryFolder(spark, _shared_root(spark), "stage")
+        stored = _write_and_read(df, folder.path)
+        self._held.close()
+        self._held.callback(folder.remove)
+        return stored
+
+
 def _write_and_read(df: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
     path = folders.join(folder, "rows")
     df.write.parquet(path, partitionBy=partition_by)

@@ -1,6 +1,7 @@
 """A session for the command line and the tests. The library itself works with any session."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -16,6 +17,7 @@ SETTINGS = {
 
 _METHOD_LIMIT_SETTING = "spark.sql.codegen.hugeMethodLimit"
 _LARGEST_COMPILED_METHOD = 8000
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def get_session(
@@ -34,3 +36,18 @@ def prepare_for_wide_rows(spark: SparkSession) -> None:
     """
     if spark.conf.get(_METHOD_LIMIT_SETTING, None) is None:
         spark.conf.set(_METHOD_LIMIT_SETTING, _LARGEST_COMPILED_METHOD)
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark frees an action's shuffle files as soon as the action ends.
+
+    By default they stay on the executors' disks until some later garbage collection. A chain of
+    steps that each store their result never reads them again.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
