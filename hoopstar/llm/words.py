@@ -89,9 +89,8 @@ class Words:
 
     def run_texts(self, first: np.ndarray, length: np.ndarray) -> pa.Array:
         """The bytes of each run of words, with the separators between them."""
-        sizes = self.ends[first + length - 1] - self.starts[first]
-        data = np.frombuffer(self.data, np.uint8)[arrays.ranges(self.starts[first], sizes)]
-        return arrays.to_binary(data, arrays.offsets_of(sizes))
+        bounds = zip(self.starts[first].tolist(), self.ends[first + length - 1].tolist())
+        return pa.array([self.data[start:end] for start, end in bounds], pa.binary())
 
     def positions_of(self, spans: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The starts and ends of each text's :data:`SPANS`, numbered across the slice."""
