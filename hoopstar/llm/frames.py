@@ -87,6 +87,11 @@ def splittable(aggregate: DataFrame) -> DataFrame:
     return aggregate.coalesce(_ANY_NUMBER_OF_PARTITIONS)
 
 
+def uniform_draw(key: str) -> Column:
+    """A number from 0 to 1 that looks random, and is the same for a key on every run."""
+    return F.pmod(F.xxhash64(key), F.lit(_DRAWS)) / _DRAWS
+
+
 def sample_per_class(rows: DataFrame, label: str, limit: int, *first: Column) -> DataFrame:
     """At most ``limit`` rows of each class, the same on every run, numbered by ``sample_no``.
 
@@ -97,7 +102,7 @@ def sample_per_class(rows: DataFrame, label: str, limit: int, *first: Column) ->
     if len(sizes) > MAX_CLASSES:
         raise ValueError(f"{label} has more than {MAX_CLASSES} values, too many for classes")
     size_of = F.map_from_arrays(F.lit(list(sizes)), F.lit(list(sizes.values())))
-    draw = F.pmod(F.xxhash64("doc_id"), F.lit(_DRAWS)) / _DRAWS
+    draw = uniform_draw("doc_id")
     thinned = rows.where(draw * size_of[F.col(label)] <= 4 * limit) if sizes else rows
     number = F.row_number().over(Window.partitionBy(label).orderBy(*first, draw, *rows.columns))
     return thinned.withColumn("sample_no", number).where(F.col("sample_no") <= limit)
