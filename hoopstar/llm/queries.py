@@ -11,10 +11,13 @@ from pyspark.sql import functions as F
 
 from hoopstar.llm import bpe, url_filter
 from hoopstar.llm.decontamination import decontaminate
+from hoopstar.llm.jaccard_join import near_duplicate_groups
 from hoopstar.llm.language_id import train_languages
 from hoopstar.llm.license_scan import scan_licenses
+from hoopstar.llm.neighbours import nearest_neighbours
 from hoopstar.llm.quality import QualityRanker, train_ranker
 from hoopstar.llm.secret_scan import SHAPES, scan_secrets
+from hoopstar.llm.substring_dedup import remove_repeated_passages
 from hoopstar.llm.url_filter import ALLOW, BLOCK, ListedRule
 from hoopstar.runtime import folders
 
@@ -80,6 +83,11 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its number of shingles and the smallest id among its near duplicates."""
+    return near_duplicate_groups(read_table(spark, data_dir, "documents"))
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how much of it comes from benchmark items, and from which."""
     docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
@@ -148,3 +156,18 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(_joined(F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2("decoded_text", 256).alias("decoded_sha256"),
     )
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty nearest other rows of every embedding whose id is divisible by twenty."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors.where("vec_id % 20 = 0"), vectors, k=20)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how many words earlier documents have in the same order, and what is left."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    single_spaced = F.trim(F.regexp_replace("kept_text", r"[ \t-\r]{2,}|[\t-\r]", " "))
+    return remove_repeated_passages(docs).select(
+        "doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256")
+    )
