@@ -12,15 +12,13 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoopstar.llm import arrays
 from hoopstar.llm.frames import SLICE_BYTES, slices_by_size, with_text_results
+from hoopstar.llm.pretokenize import split_words
 
-# How byte-level tokenizers split text into words before merging.
-WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Scanning is quadratic in a word's length, so longer words keep their ranks in a heap.
 SHORT_WORD_BYTES = 64
 
@@ -74,9 +72,10 @@ class Vocabulary:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text. A special token's spelling gives its id."""
-        words, counts = self._split(texts)
+        words, counts = split_words(texts, self.special)
         distinct = words.dictionary_encode()
-        ids, lengths = arrays.from_lists(self._encode_words(distinct.dictionary).take(distinct.indices))
+        encoded = self._encode_words(distinct.dictionary)
+        ids, lengths = arrays.from_lists(encoded.take(distinct.indices))
         return arrays.to_lists(ids, np.diff(arrays.offsets_of(lengths)[arrays.offsets_of(counts)]))
 
     def decode(self, ids: pa.ListArray) -> list[str]:
@@ -88,23 +87,12 @@ class Vocabulary:
         bounds = offsets[arrays.offsets_of(lengths)].tolist()
         return [data[start:end].decode(errors="replace") for start, end in zip(bounds, bounds[1:])]
 
-    def _split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        find_words = regex.compile(WORD_PATTERN).findall
-        spellings = sorted(self.special, key=len, reverse=True)
-        special = regex.compile(f"({'|'.join(map(regex.escape, spellings)) or '(?!)'})")
-        words, ends = [], [0]
-        for text in texts.to_pylist():
-            for at, piece in enumerate(special.split(text)):
-                words += [piece] if at % 2 else find_words(piece, concurrent=False)
-            ends.append(len(words))
-        return pa.array(words, pa.large_string()), np.diff(ends)
-
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         data, offsets = arrays.from_strings(words)
         parts = self.byte_ids[np.frombuffer(data, np.uint8)]
         starts, widths = offsets[:-1], np.diff(offsets)
         for spelling, number in self.special.items():
-            if (word := words.index(spelling).as_py()) >= 0:
+            if (word := words.index(spelling.encode()).as_py()) >= 0:
                 parts[starts[word]], widths[word] = number, 1
         short = np.where(widths <= SHORT_WORD_BYTES, widths, 0)
         for done, tokens in self._merge_short_words(parts, starts, short):
