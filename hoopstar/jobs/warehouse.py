@@ -9,7 +9,6 @@ from hoopstar.jobs.inputs import InputFolder
 from hoopstar.operators import keys
 from hoopstar.operators.cleaning import cast_if_safe
 from hoopstar.operators.frames import Tables, literal_table, union_labelled
-from hoopstar.operators.joins import find_hot_keys
 from hoopstar.plans import facts, quality
 from hoopstar.plans.dimensions import dim_team, league_team_ids, repair_teams
 from hoopstar.runtime.threads import for_each, together
@@ -51,6 +50,7 @@ def build_warehouse(spark: SparkSession, input_dir: str, warehouse_dir: str) ->
         final_checks = {
             "check_grain": quality.grain_faults(star["fact_game_team"]),
             "check_points": quality.invalid_points(star["fact_game_team"]),
+            "check_preview": facts.fact_preview(star["fact_game_team"]),
             "check_star": star_summary(star),
         }
         return tx.replace_all(final_checks)["check_star"]
@@ -79,14 +79,13 @@ def _store_star(tx: Transaction, tables: Tables) -> dict[str, DataFrame]:
         lambda: tx.replace("dim_team", dim_team(tables["team"])),
         lambda: store_dim_date(tx, summaries),
         lambda: store_dim_game(tx, summaries),
-        lambda: find_hot_keys(games, "game_id"),
+        lambda: facts.hot_games(games),
     )
-    box_scores = facts.fact_game_team(games, dim_game, tx.read("dim_team"), hot)
-    scored = facts.in_storage_order(facts.fact_with_win(box_scores, hot))
+    scored = facts.fact_with_win(games, dim_game, tx.read("dim_team"), hot=hot)
     possessions = facts.fact_other_stats_team(tables["other_stats"], dim_game)
     with_win, _ = together(
         tx.spark,
-        lambda: tx.replace("fact_with_win", scored),
+        lambda: tx.replace("fact_with_win", facts.in_storage_order(scored)),
         lambda: tx.replace("fact_other_stats_team", facts.in_storage_order(possessions)),
     )
     tx.replace("fact_game_team", with_win.without("opp_pts", "win"))

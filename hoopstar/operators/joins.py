@@ -2,19 +2,24 @@
 
 Adaptive execution only splits a skewed join whose two sides come straight from a shuffle. Here
 one side is usually an aggregate, so hot keys are found beforehand and joined on their own: their
-rows stay where they were read, and meet a broadcast of their few partners.
+rows stay where they were read, and meet a broadcast of their few partners. Rows without a key
+match nothing, so they need no join of their own and are just spread over the tasks.
 """
 
 import operator
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
+
+from hoopstar.functions.names import quoted
+from hoopstar.operators.frames import columns_of_type
+from hoopstar.runtime.scratch import materialize
 
 HOT_KEY_ROWS = 1_000
-MAX_HOT_KEYS = 5_000
 MAX_BROADCAST_ROWS = 100_000
 
 Columns = str | Sequence[str]
@@ -25,34 +30,88 @@ def as_list(columns: Columns) -> list[str]:
     return [columns] if isinstance(columns, str) else list(columns)
 
 
+def _has_key(key: Sequence[str]) -> Column:
+    return reduce(operator.and_, map(F.isnotnull, key))
+
+
 @dataclass(frozen=True)
 class HotKeys:
-    """The heaviest keys of a table. They are held as hashes, which cover null and compound keys."""
+    """The heaviest keys of a table, by their hashes, and whether as many rows lack a key.
+
+    ``nothing_else`` says that the table has been cut down to the rows of these keys.
+    """
 
     types: Mapping[str, str]
-    hashes: Sequence[int]
+    values: Mapping[int, tuple]
+    many_nulls: bool
+    nothing_else: bool = False
 
     def __bool__(self) -> bool:
-        return bool(self.hashes)
+        return bool(self.values)
+
+    @property
+    def _hash(self) -> Column:
+        return F.xxhash64(*[F.col(name).try_cast(kind) for name, kind in self.types.items()])
 
     @property
     def condition(self) -> Column:
-        """Whether a row, of any table that has the key columns, has a hot key."""
-        key = [F.col(name).try_cast(data_type) for name, data_type in self.types.items()]
-        return F.xxhash64(*key).isin(*self.hashes)
+        """Whether a row, of any table that has the key columns, has a hot key.
+
+        Numbers and text are tested by value, which lets a scan skip the files without them.
+        """
+        tests = [
+            F.col(name).isin(*sorted(set(values)))
+            for name, values in zip(self.types, zip(*self.values.values()))
+            if isinstance(values[0], (int, str))
+        ]
+        if len(self.types) > 1 or not tests:
+            tests.append(self._hash.isin(*self.values))
+        return reduce(operator.and_, tests, _has_key(self.types))
+
+    def salted(self, df: DataFrame) -> tuple[DataFrame, list[str]]:
+        """``df`` and the columns to shuffle it by, which keep many keyless rows from gathering.
+
+        Their ``_salt`` hashes the number of the task that reads them and just two of their values,
+        so a retry does not change it and the scan can still be pruned.
+        """
+        if not self.many_nulls:
+            return df, list(self.types)
+        others = columns_of_type(df.drop(*self.types), AtomicType)[:2]
+        spread = F.xxhash64(F.spark_partition_id(), *map(quoted, others))
+        salt = F.when(_has_key(self.types), self._hash).otherwise(spread)
+        return df.withColumn("_salt", salt), [*self.types, "_salt"]
 
 
 def find_hot_keys(df: DataFrame, key: Columns, min_rows: int = HOT_KEY_ROWS) -> HotKeys:
     """Count rows per key, reading only the key columns, and keep the keys that are hot.
 
-    A hot key has at least ``min_rows`` rows and at least one part in ``MAX_HOT_KEYS`` of the
-    table, so there cannot be more of them than that. They only choose how rows are joined.
+    A hot key has at least ``min_rows`` rows and would fill half a shuffle partition on its own,
+    but there are never more than ``MAX_BROADCAST_ROWS``. They only choose how rows are joined.
     """
     keys = df.select(*as_list(key))
-    counts = keys.groupBy(F.xxhash64(*keys.columns).alias("hash")).count()
-    fair_share = counts.agg(F.sum("count") / MAX_HOT_KEYS).scalar()
-    hot = counts.where(F.col("count") >= F.greatest(fair_share, F.lit(min_rows)))
-    return HotKeys(dict(keys.dtypes), [row.hash for row in hot.collect()])
+    whole = [F.when(_has_key(keys.columns), F.col(name)).alias(name) for name in keys.columns]
+    counts = keys.groupBy(*whole).agg(F.count("*").alias("_rows"))
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = min(2 * partitions, MAX_BROADCAST_ROWS)
+    least = F.greatest(counts.agg(F.sum("_rows") / shares).scalar(), F.lit(min_rows))
+    hot = counts.where(F.col("_rows") >= least).select(F.xxhash64(*keys.columns), *keys.columns)
+    found = {row[0]: row[1:] for row in hot.collect()}
+    values = {hashed: value for hashed, value in found.items() if None not in value}
+    return HotKeys(dict(keys.dtypes), values, many_nulls=len(values) < len(found))
+
+
+def hot_keys_apart(
+    rows: DataFrame, hot: HotKeys, plan: Callable[[DataFrame, HotKeys], DataFrame]
+) -> DataFrame:
+    """Apply ``plan`` to the ordinary rows and to the hot ones, each with the hot keys that it has.
+
+    Steps that are given those keys do not split the rows again, so a chain of them on one key
+    reads its input twice at most.
+    """
+    if not hot or hot.nothing_else:
+        return plan(rows, hot)
+    ordinary = plan(rows.where(~hot.condition), replace(hot, values={}))
+    return ordinary.unionByName(plan(rows.where(hot.condition), replace(hot, nothing_else=True)))
 
 
 def lookup(
@@ -61,17 +120,22 @@ def lookup(
     """Join ``rows`` to a ``table`` of any size that has at most one row per key.
 
     ``how`` is ``inner``, ``left``, ``semi`` or ``anti``. Pass ``hot`` when the hot keys are
-    already known or cheaper to count further upstream. At most ``MAX_HOT_KEYS`` rows are
-    broadcast, and without hot keys this is a plain join.
+    already known or cheaper to count further upstream. At most a row per hot key is broadcast,
+    and without hot keys either side is read once.
     """
     key = as_list(key)
+    drops_keyless = how in ("inner", "semi")
+    rows = rows.where(_has_key(key)) if drops_keyless else rows
     hot = find_hot_keys(rows, key) if hot is None else hot
-    if not hot:
-        return rows.join(table, key, how)
-    is_hot = hot.condition
-    shuffled = rows.where(~is_hot).join(table, key, how)
-    in_place = rows.where(is_hot).join(F.broadcast(table.where(is_hot)), key, how)
-    return shuffled.unionByName(in_place)
+    hot = replace(hot, many_nulls=False) if drops_keyless else hot
+
+    def join(part: DataFrame, keys: HotKeys) -> DataFrame:
+        if keys:
+            return part.join(F.broadcast(table.where(keys.condition)), key, how)
+        salted, shuffle_key = keys.salted(part)
+        return salted.join(keys.salted(table)[0], shuffle_key, how).drop("_salt")
+
+    return hot_keys_apart(rows, hot, join)
 
 
 def lookup_small(
@@ -117,20 +181,18 @@ def with_group_values(
     """Add aggregates over each row's group to the row. Rows with a null key have no group.
 
     Ordinary groups use a window, which needs no shuffle after a join on the same key. Hot groups
-    would fill one task, so they are aggregated in parts and looked up.
+    would fill one task, so their rows are stored once, aggregated in parts and looked up.
     """
     key = as_list(key)
-    hot = find_hot_keys(df, key) if hot is None else hot
-    has_key = reduce(operator.and_, map(F.isnotnull, key))
-    group = Window.partitionBy(*key)
-    windowed = {name: F.when(has_key, value.over(group)) for name, value in aggregates.items()}
-    if not hot:
-        return df.withColumns(windowed)
-    is_hot = hot.condition
-    hot_values = (
-        df.where(is_hot)
-        .groupBy(*key)
-        .agg(*[value.alias(name) for name, value in aggregates.items()])
-    )
-    in_place = df.where(is_hot).join(F.broadcast(hot_values), key, "left")
-    return df.where(~is_hot).withColumns(windowed).unionByName(in_place)
+
+    def add(part: DataFrame, keys: HotKeys) -> DataFrame:
+        if keys:
+            stored = materialize(part)
+            values = stored.groupBy(*key).agg(*[v.alias(name) for name, v in aggregates.items()])
+            return stored.join(F.broadcast(values), key, "left")
+        salted, shuffle_key = keys.salted(part)
+        group = Window.partitionBy(*shuffle_key)
+        windowed = {name: F.when(_has_key(key), v.over(group)) for name, v in aggregates.items()}
+        return salted.withColumns(windowed).drop("_salt")
+
+    return hot_keys_apart(df, find_hot_keys(df, key) if hot is None else hot, add)

@@ -12,13 +12,6 @@ SUFFIXES = ("_home", "_away")
 SIDES = ("HOME", "AWAY")
 
 
-def project_side(
-    df: DataFrame, suffix: str, shared: Sequence[str], measures: Sequence[str]
-) -> DataFrame:
-    """One side of each row: the ``shared`` columns, and its ``measures`` without their suffix."""
-    return df.select(*shared, *[F.col(quoted(name + suffix)).alias(name) for name in measures])
-
-
 def unpivot_sides(
     df: DataFrame,
     shared: Sequence[str],

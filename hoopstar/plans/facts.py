@@ -1,10 +1,13 @@
 """The facts of the star. All have one row per game and side."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoopstar.functions.scores import outcome
-from hoopstar.operators.joins import HotKeys, lookup
+from hoopstar.operators.joins import HotKeys, find_hot_keys, hot_keys_apart, lookup
+from hoopstar.operators.ranking import top_k
 from hoopstar.operators.reshape import SUFFIXES, opponent_value, unpivot_sides
 from hoopstar.plans.dimensions import league_team_ids, repair_game_teams
 
@@ -24,8 +27,13 @@ POSSESSION_MEASURES = {
 }
 
 
-def _dated_sides(dated: DataFrame, measures: list[str]) -> DataFrame:
-    sides = unpivot_sides(dated, GAME_DAY, measures)
+def hot_games(games: DataFrame) -> HotKeys:
+    """The games with very many rows. Rows without an id reach no fact, and are not counted."""
+    return find_hot_keys(games.where(F.isnotnull("game_id")), "game_id")
+
+
+def _dated_sides(dated: DataFrame, measures: list[str], extra: Sequence[str] = ()) -> DataFrame:
+    sides = unpivot_sides(dated, [*GAME_DAY, *extra], measures)
     return sides.withColumn("team_id", F.col("team_id").cast("bigint"))
 
 
@@ -35,19 +43,21 @@ def game_sides(
     dim_team: DataFrame,
     keep_undated: bool = False,
     hot: HotKeys | None = None,
+    extra: Sequence[str] = (),
 ) -> DataFrame:
     """The candidates for the main fact: its columns, and whether the side's team is ``listed``.
 
-    Games meet their dates before they are split, which halves the rows to shuffle.
+    Games meet their dates before they are split, which halves the rows to shuffle. ``extra``
+    columns of the games go to both of their sides.
     """
     how = "left" if keep_undated else "inner"
-    repaired = repair_game_teams(games.select(*GAME_COLUMNS))
+    repaired = repair_game_teams(games.select(*GAME_COLUMNS, *extra))
     dated = lookup(repaired, dim_game.select(*GAME_DAY), "game_id", how, hot)
     return (
-        _dated_sides(dated, _SIDE_COLUMNS)
+        _dated_sides(dated, _SIDE_COLUMNS, extra)
         .join(F.broadcast(league_team_ids(dim_team)), "team_id", "left")
         .withColumnRenamed("team_abbreviation", "team_abbr")
-        .select(*FACT_COLUMNS, F.isnotnull("listed").alias("listed"))
+        .select(*FACT_COLUMNS, *extra, F.isnotnull("listed").alias("listed"))
     )
 
 
@@ -61,10 +71,21 @@ def fact_game_team(
     return game_sides(games, dim_game, dim_team, hot=hot).where("listed").drop("listed")
 
 
-def fact_with_win(fact: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+def fact_with_win(
+    games: DataFrame,
+    dim_game: DataFrame,
+    dim_team: DataFrame,
+    keep_undated: bool = False,
+    hot: HotKeys | None = None,
+) -> DataFrame:
     """The main fact with the opponent's points, and a win mark that goes by the score."""
-    scored = opponent_value(fact, "game_id", "pts", hot=hot)
-    return scored.withColumn("win", outcome(F.col("pts"), F.col("opp_pts")))
+
+    def scored(part: DataFrame, keys: HotKeys) -> DataFrame:
+        sides = game_sides(part, dim_game, dim_team, keep_undated, keys)
+        return opponent_value(sides.where("listed").drop("listed"), "game_id", "pts", hot=keys)
+
+    both = hot_keys_apart(games, hot_games(games) if hot is None else hot, scored)
+    return both.withColumn("win", outcome(F.col("pts"), F.col("opp_pts")))
 
 
 def fact_other_stats_team(other_stats: DataFrame, dim_game: DataFrame) -> DataFrame:
@@ -86,6 +107,11 @@ def fact_team_game(other_stats: DataFrame) -> DataFrame:
     return sides.select(*shared, *measures, "venue")
 
 
+def fact_preview(fact: DataFrame, rows: int = 10) -> DataFrame:
+    """The first rows of a fact by game, side and then all other columns, with their ``rank``."""
+    return top_k(fact, list(dict.fromkeys(["game_id", "side", *fact.columns])), rows)
+
+
 def in_storage_order(fact: DataFrame, *partition_by: str) -> DataFrame:
     """Sort each file by day and team, so that filters on them skip most of it. No shuffle."""
     return fact.sortWithinPartitions(*partition_by, "date_key", "team_id")

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hoopstar.jobs import dimension_loads
 from hoopstar.jobs.inputs import load_side_table
-from hoopstar.operators.joins import HotKeys, find_hot_keys
 from hoopstar.plans import dashboard, dimensions, facts, quality
-from hoopstar.queries.inputs import cleaned, curated, publish, raw
+from hoopstar.queries.inputs import cleaned, curated, publish
 from hoopstar.runtime.scratch import scratch_folder
 from hoopstar.sources.store import TableStore
 
@@ -15,14 +14,16 @@ def _game_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return dimensions.game_dates(cleaned(spark, data_dir, "game_summary"))
 
 
-def _main_fact(spark: SparkSession, data_dir: str, hot: HotKeys | None = None) -> DataFrame:
-    games = cleaned(spark, data_dir, "game")
-    return facts.fact_game_team(games, _game_dates(spark, data_dir), dim_team(spark, data_dir), hot)
+def _fact_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    return cleaned(spark, data_dir, "game"), _game_dates(spark, data_dir), dim_team(spark, data_dir)
+
+
+def _main_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    return facts.fact_game_team(*_fact_inputs(spark, data_dir))
 
 
 def _scored_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    hot = find_hot_keys(raw(spark, data_dir, "game"), "game_id")
-    return facts.fact_with_win(_main_fact(spark, data_dir, hot), hot)
+    return facts.fact_with_win(*_fact_inputs(spark, data_dir))
 
 
 def dim_team(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,6 +81,11 @@ def fact_team_game(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts.fact_team_game(curated(spark, data_dir, "other_stats"))
 
 
+def fact_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first ten rows of the main fact in game order, for a last look before it is used."""
+    return facts.fact_preview(_main_fact(spark, data_dir))
+
+
 def grain_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The games that do not have exactly two rows in the main fact."""
     return quality.grain_faults(_main_fact(spark, data_dir))

@@ -41,11 +41,16 @@ def assert_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterable, to
 
 def run_sql(data_dir: str, name: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The column types and rows of a statement from the library, over the tables in a folder."""
+    return run_statement(data_dir, sql.statement(name))
+
+
+def run_statement(data_dir: str, statement: str) -> tuple[list[tuple[str, str]], list[tuple]]:
+    """:func:`run_sql` for the text of a statement."""
     with duckdb.connect() as database:
         for path in Path(data_dir).glob("*.parquet"):
             source = path / "*.parquet" if path.is_dir() else path
             database.sql(f"CREATE VIEW \"{path.stem}\" AS SELECT * FROM '{source}'")
-        result = database.sql(sql.statement(name))
+        result = database.sql(statement)
         types = [str(column_type).lower() for column_type in result.types]
         schema = [(c, _SPARK_TYPES.get(t, t)) for c, t in zip(result.columns, types)]
         return schema, result.fetchall()

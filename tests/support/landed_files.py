@@ -1,10 +1,13 @@
 """Raw files for the tests. Their people are invented, and the broken ones are broken on purpose."""
 
 import io
+import json
 import zipfile
+from string import ascii_uppercase
 from xml.sax.saxutils import escape
 
 import pyarrow as pa
+import pyarrow.csv
 import pyarrow.parquet as pq
 
 _MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
@@ -19,16 +22,33 @@ def parquet_bytes(**columns: list) -> bytes:
     return buffer.getvalue()
 
 
+def table_bytes(table: pa.Table, layout: str) -> bytes:
+    """A table as ``csv``, ``lines.json``, ``array.json``, ``xlsx`` or ``parquet``."""
+    records, buffer = table.to_pylist(), io.BytesIO()
+    objects = [{key: value for key, value in row.items() if value is not None} for row in records]
+    match layout:
+        case "lines.json":
+            return "\n".join(map(json.dumps, objects)).encode()
+        case "array.json":
+            return json.dumps(objects, indent=1).encode()
+        case "xlsx":
+            return workbook_bytes([table.column_names, *(list(row.values()) for row in records)])
+    (pyarrow.csv.write_csv if layout == "csv" else pq.write_table)(table, buffer)
+    return buffer.getvalue()
+
+
 def workbook_bytes(rows: list[list]) -> bytes:
     """A workbook with these rows: text inline, numbers as numbers, ``None`` as an absent cell."""
 
     def cell(address: str, value: object) -> str:
         if isinstance(value, str):
-            return f'<c r="{address}" t="inlineStr"><is><t>{escape(value)}</t></is></c>'
+            text = escape(value, {"\r": "&#13;"})
+            return f'<c r="{address}" t="inlineStr"><is><t>{text}</t></is></c>'
         return "" if value is None else f'<c r="{address}"><v>{value}</v></c>'
 
+    letters = [first + last for first in ("", *ascii_uppercase) for last in ascii_uppercase]
     lines = [
-        "".join(cell(f"{chr(ord('A') + i)}{number}", value) for i, value in enumerate(row))
+        "".join(cell(f"{letter}{number}", value) for letter, value in zip(letters, row))
         for number, row in enumerate(rows, 1)
     ]
     return workbook_from_xml("".join(f"<row>{line}</row>" for line in lines))
@@ -76,6 +96,7 @@ def awkward_files() -> list[tuple[str, str, bytes | None]]:
             header + b"\n" + b"1,A B,A,B,1\n" * 4500,
             header + b"\n1," + b"n" * 200_000 + b",A,B,1\n",
             header + b"\n",
+            header + b'\n1,lone\rreturn,"in\rquotes",B,1\r\n',
             header + b'\n1,"never closed,A,B,1\n',
             header + b"\n1,A,B,1\n",
             header + b"\n1,\xff,A,B,1\n",

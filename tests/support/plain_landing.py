@@ -13,9 +13,10 @@ from xml.dom import minidom
 import pyarrow.parquet as pq
 
 from hoopstar.functions.names import canonical_name, snake_case
+from tests.support.compare import run_sql
 from tests.support.datasets import read_table
 
-_FIELD = re.compile(r'(?:"((?:[^"]|"")*+)"|([^",\r\n][^,\r\n]*|))(,|\r?\n|\Z)')
+_FIELD = re.compile(r'(?:"((?:[^"]|"")*+)"|(?!")((?:[^,\r\n]|\r(?!\n))*+))(,|\r?\n|\Z)')
 NUMBER = re.compile(r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?", re.ASCII)
 
 
@@ -65,6 +66,11 @@ def versions(data_dir: str) -> list[Version]:
     return sorted(raw, key=lambda v: (v.modified_at, v.file_id))
 
 
+def modification_times(data_dir: str) -> list[datetime]:
+    """When any file changed, raw or not."""
+    return read_table(data_dir, "landing_files")["modified_at"].to_pylist()
+
+
 def current(data_dir: str) -> list[tuple[Version, str]]:
     """The files that exist now, each with its status."""
     latest = {(v.folder, v.file_name): v for v in versions(data_dir)}
@@ -73,6 +79,29 @@ def current(data_dir: str) -> list[tuple[Version, str]]:
     return [(v, "name_clash" if feeders[v.folder, v.table] > 1 else v.status) for v in files]
 
 
+def games_in_star(data_dir: str) -> list[tuple]:
+    """Each summarized game as its newest version has it, with its sides and their points."""
+    games = {}
+    for version in versions(data_dir):
+        if (version.table, version.status) == ("game_summary", "loaded"):
+            entries = [
+                (whole(r.get("game_id")), day.date(), whole(r.get("game_status_id")), text)
+                for r in (dict(zip(version.columns, record)) for record in version.filled)
+                for day, text in [(moment(r.get("game_date_est")), clean(r.get("game_status_text")))]
+                if day and whole(r.get("game_id")) is not None
+            ]
+            for game, day, *status in sorted(entries, key=lambda e: [(v is not None, v) for v in e]):
+                games[game] = (game, version.file_id, day, int(f"{day:%Y%m%d}"), *status)
+    sides = {game: [] for game in games}
+    for game, _, side, _, _, pts, *_ in run_sql(data_dir, "listed_sides")[1]:
+        sides.get(game, []).append((side, pts))
+
+    def highest(game: int, wanted: str) -> float | None:
+        return max((p for side, p in sides[game] if side == wanted and p is not None), default=None)
+
+    return [(*games[g], len(sides[g]), highest(g, "HOME"), highest(g, "AWAY")) for g in games]
+
+
 def clean(value: object) -> str | None:
     text = str(value).strip()
     return None if text in ("", "None", "NULL", "nan", "NaN") else text

@@ -1,8 +1,11 @@
 """Looking into physical plans."""
 
 import re
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from unittest import mock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 
 def plan_of(df: DataFrame) -> str:
@@ -21,3 +24,16 @@ def assert_scalable(df: DataFrame) -> None:
     """Assert that a plan has no join of all with all, and no row-by-row Python."""
     found = re.findall("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan_of(df))
     assert not found, found
+
+
+@contextmanager
+def before_every_write(inspect: Callable[[DataFrame], object]) -> Iterator[None]:
+    """Show ``inspect`` each plan that is about to be stored; its result would be a mere scan."""
+    make_writer = DataFrameWriter.__init__
+
+    def inspecting(writer: DataFrameWriter, df: DataFrame) -> None:
+        inspect(df)
+        make_writer(writer, df)
+
+    with mock.patch.object(DataFrameWriter, "__init__", inspecting):
+        yield

@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hoopstar.operators import joins
-from hoopstar.operators.reshape import opponent_value, project_side, unpivot_sides
+from hoopstar.operators.reshape import opponent_value, unpivot_sides
 from tests.support.compare import assert_rows
 from tests.support.plans import plan_of
 
@@ -31,11 +31,30 @@ def test_lookup_equals_a_plain_join(skewed, partners, how):
 
 
 def test_hot_keys_do_not_gather_in_one_task(skewed, partners):
-    assert len(joins.find_hot_keys(skewed, "k").hashes) == 2
+    hot = joins.find_hot_keys(skewed, "k")
+    assert (list(hot.values.values()), hot.many_nulls) == ([(7,)], True)
     assert largest_partition(skewed.join(partners, "k", "left")) >= ROWS / 3
     assert largest_partition(joins.lookup(skewed, partners, "k")) < ROWS / 10
 
 
+def test_a_key_is_hot_when_it_fills_half_a_shuffle_partition(spark, settings):
+    rows = spark.range(100_000).selectExpr("IF(id < 2000, 7, id) AS k")
+    assert not joins.find_hot_keys(rows, "k")
+    settings({"spark.sql.shuffle.partitions": 30})
+    assert joins.find_hot_keys(rows, "k")
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_compound_keys_and_dates_can_be_hot(skewed, partners, how):
+    day = F.date_from_unix_date(F.col("k").cast("int"))
+    rows = skewed.withColumn("day", F.when(F.col("id") % 5 > 0, day))
+    for key, table in [
+        (["k", "day"], partners.withColumn("day", day)),
+        (["day"], partners.select(day.alias("day"), "v")),
+    ]:
+        assert_rows(joins.lookup(rows, table, key, how), rows.join(table, key, how))
+
+
 def test_without_hot_keys_nothing_is_broadcast(partners, as_on_a_cluster):
     assert "Broadcast" not in plan_of(joins.lookup(partners, partners.select("k"), "k"))
 
@@ -69,7 +88,6 @@ def test_unpivot_keeps_sides_without_values(table):
     games = table("id int, pts_home int, pts_away int", (1, 90, None))
     expected = [(1, "HOME", 90, None), (1, "AWAY", None, 90)]
     assert_rows(unpivot_sides(games, ["id"], ["pts"], ["pts"]), expected)
-    assert_rows(project_side(games, "_home", ["id"], ["pts"]), [(1, 90)])
 
 
 def test_opponent_value(table):
