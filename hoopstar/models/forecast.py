@@ -21,24 +21,24 @@ SPANS = (1, 3, 10)
 # Every record starts with this many even games, so a handful of wins does not make a favourite.
 PRIOR_GAMES = 10
 
-# Margins are cut off here, so that a mistyped score counts as no more than a rout.
-MAX_MARGIN = 40
-
 _FEATURES = [f"{measure}_{span}" for measure in ("record", "margin") for span in SPANS]
 _RIDGE = 0.05
 
 
-def team_seasons(games: DataFrame, horizon: int) -> DataFrame:
+def team_seasons(games: DataFrame, horizon: int, max_margin: float | None = None) -> DataFrame:
     """Per team and season: its form so far, and its games and win rate in the next ``horizon``."""
     sides = unpivot_sides(games, ["game_id", "season_id"], ["team_id", "wl", "pts"], ["pts"])
     margin = F.col("pts") - F.col("opp_pts")
+    counted = margin
+    if max_margin is not None:
+        counted = F.greatest(F.least(margin, F.lit(max_margin)), F.lit(-max_margin))
     seasons = (
         sides.where(is_finite(margin))
         .dropna(subset=["season_id", "team_id", "game_id"])
         .groupBy("team_id", season_year(F.col("season_id")).alias("season"), "game_id")
         .agg(
             F.max(win_flag(F.col("wl")).cast("int")).alias("win"),
-            F.avg(F.greatest(F.least(margin, F.lit(MAX_MARGIN)), F.lit(-MAX_MARGIN))).alias("by"),
+            F.avg(counted).alias("by"),
         )
         .groupBy("team_id", "season")
         .agg(
@@ -83,15 +83,21 @@ def fit_forecast(history: DataFrame) -> Column:
 
 
 def franchise_potential_forecast(
-    games: DataFrame, team: DataFrame, horizon: int = 3, test_seasons: int = 10
+    games: DataFrame,
+    team: DataFrame,
+    horizon: int = 3,
+    test_seasons: int = 10,
+    max_margin: float | None = None,
 ) -> DataFrame:
     """The listed teams of the latest season, ranked by their forecast for the next ``horizon``.
 
     ``holdout_error`` is the root mean squared error of such forecasts from the last
     ``test_seasons`` whose future is known, by a model fitted without any of that future.
     ``naive_error`` is that of expecting each team to repeat its latest win rate.
+
+    Margins count as they are. With ``max_margin``, a mistyped score counts as no more than that.
     """
-    history = materialize(team_seasons(games, horizon))
+    history = materialize(team_seasons(games, horizon, max_margin))
     season = F.col("season")
     (latest,) = history.agg(F.zeroifnull(F.max(season))).first()
 

@@ -16,7 +16,7 @@ from hoopstar.functions.numbers import is_finite
 from hoopstar.functions.scores import season_year
 from hoopstar.operators.joins import find_hot_keys, lookup
 from hoopstar.operators.reshape import unpivot_sides
-from hoopstar.runtime.scratch import materialize
+from hoopstar.runtime.scratch import Relay, materialize
 
 PAR = 100.0
 DAMPING = 0.85
@@ -31,7 +31,8 @@ def opponent_adjusted_rating(
     """Each team's ``rating`` in each season, where ``PAR`` is average, and that of its opponents.
 
     ``tolerance`` is the error allowed relative to the largest strength. A season with at most
-    ``max_pairings`` is solved within a task; any larger one by joins across the cluster.
+    ``max_pairings`` is solved within a task; any larger one by joins across the cluster, which
+    raises ``ArithmeticError`` if it cannot reach the tolerance.
     """
     pairings = materialize(_pairings(games))
     sizes = pairings.groupBy("season").count()
@@ -115,6 +116,7 @@ def _solve_by_joins(pairings: DataFrame, tolerance: float) -> DataFrame:
         "previous": F.col("strength"),
     }
     error_bound = F.max(F.abs(target - F.col("previous"))) / (1 - DAMPING)
+    relay = Relay()
     for _ in range(_plain_steps(tolerance)):
         strengths = teams.select("season", F.col("team_id").alias("opp_team_id"), "strength")
         opposition = (
@@ -122,7 +124,7 @@ def _solve_by_joins(pairings: DataFrame, tolerance: float) -> DataFrame:
             .groupBy(*_TEAM)
             .agg((F.sum(F.col("games") * F.col("strength")) / F.sum("games")).alias("opposition"))
         )
-        teams = materialize(teams.drop("opposition").join(opposition, _TEAM).withColumns(step))
+        teams = relay.store(teams.drop("opposition").join(opposition, _TEAM).withColumns(step))
         if teams.agg(error_bound <= tolerance * F.max(F.abs(target))).first()[0]:
-            break
-    return teams.drop("strength", "previous")
+            return teams.drop("strength", "previous")
+    raise ArithmeticError(f"the ratings did not converge to within {tolerance}")

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 # Scores are compared at this precision, so that the order of summation cannot decide a rank.
 RANK_DECIMALS = 6
+# Values that differ by less than this share of their size are equal but for rounding errors.
+ROUNDING_ERROR = 1e-9
 
 
 def min_sample_filter(df: DataFrame, column: str = "games", above: int = 10) -> DataFrame:
@@ -29,6 +31,8 @@ def min_max_scale(
 ) -> DataFrame:
     """Add ``<column>_scaled``, running from 0 to 1. A constant column scales to null.
 
+    So does one whose range is only ``ROUNDING_ERROR``, as that of the means of a constant is.
+
     The bounds come from a one-row subquery, so ``df`` is read twice and never gathered. For a
     table or groups known to be small, taking them ``over`` a window saves the second pass.
     """
@@ -40,7 +44,8 @@ def min_max_scale(
 
     def scaled(position: int, name: str) -> Column:
         low, high = F.get("_bounds", 2 * position), F.get("_bounds", 2 * position + 1)
-        return F.try_divide(F.col(name) - low, high - low).alias(f"{name}_scaled")
+        is_noise = high - low < ROUNDING_ERROR * F.greatest(F.abs(low), F.abs(high))
+        return F.when(~is_noise, F.try_divide(F.col(name) - low, high - low)).alias(f"{name}_scaled")
 
     added = [scaled(position, name) for position, name in enumerate(columns)]
     return df.withColumn("_bounds", bounds).select(*df.columns, *added)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hoopstar.operators.frames import literal_table
 from hoopstar.operators.joins import lookup, lookup_small
 from hoopstar.operators.merge import insert_missing
-from hoopstar.runtime.scratch import materialize
+from hoopstar.runtime.scratch import Relay
 
 
 def within_or_unknown(key: Column, low: int, high: int, unknown: int = 0) -> Column:
@@ -80,12 +80,12 @@ def follow_chains(mapping: DataFrame) -> DataFrame:
     has a member at every distance from its end, so when a pass ends none, only loops are left.
     """
     links = mapping.withColumns({"hops": F.lit(1), "ended": F.lit(False)})
-    still_open = None
+    relay, still_open = Relay(), None
     while True:
         onward = links.select(
             F.col("old_id").alias("new_id"), F.struct("new_id", "hops", "ended").alias("next")
         )
-        links = materialize(
+        links = relay.store(
             lookup(links, onward, "new_id").select(
                 "old_id",
                 F.coalesce("next.new_id", "new_id").alias("new_id"),

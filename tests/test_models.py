@@ -46,11 +46,24 @@ def test_ratings_solve_their_equations(spark, data_dir):
     assert_rows(models.opponent_adjusted_rating(spark, data_dir), expected, tolerance=1e-8)
 
 
-def test_a_crowded_season_gets_the_same_ratings_from_joins(table):
-    played = [(21990, 1, 2, 100.0, 90.0), (21990, 2, 3, 95.0, 80.0), (21991, 1, 2, 80.0, 85.0)]
-    games = table(GAMES, *played, played[0])
-    by_joins = ratings.opponent_adjusted_rating(games, tolerance=1e-3, max_pairings=2)
-    assert_rows(by_joins, ratings.opponent_adjusted_rating(games), tolerance=1e-4)
+def test_a_crowded_season_gets_the_same_ratings_from_joins(spark, small_dir):
+    games = cleaned(spark, small_dir, "game")
+    by_joins = ratings.opponent_adjusted_rating(games, max_pairings=10)
+    assert_rows(by_joins, ratings.opponent_adjusted_rating(games), tolerance=1e-10)
+
+
+def test_ratings_that_do_not_converge_are_refused(table, monkeypatch):
+    monkeypatch.setattr(ratings, "_plain_steps", lambda tolerance: 2)
+    with pytest.raises(ArithmeticError, match="converge"):
+        ratings.opponent_adjusted_rating(table(GAMES, (21990, 1, 2, 99.0, 90.0)), max_pairings=1)
+
+
+def test_margins_are_cut_only_on_request(table):
+    columns = f"{GAMES}, game_id int, wl_home string, wl_away string"
+    rout = table(columns, (21990, 1, 2, 160.0, 50.0, 1, "W", "L"))
+    for max_margin, counted in ((None, 110), (44, 44)):
+        form = forecast.team_seasons(rout, 3, max_margin).where("team_id = 1").first()
+        assert form.margin_1 == counted / (1 + forecast.PRIOR_GAMES)
 
 
 def test_factor_weights_minimize_the_loss(spark, data_dir):
@@ -85,6 +98,20 @@ def test_the_win_model_beats_the_win_rate_on_later_seasons(spark, medium_dir):
     assert_rows(rescored.drop("home_win"), scored.drop("home_win"), tolerance=1e-6)
 
 
+def test_the_win_model_scores_every_test_example_once(spark, data_dir):
+    needed = [f"{name}_{side}" for name in winning.FACTORS for side in ("home", "away")]
+    schema, found = run_sql(data_dir, "clean_games")
+    games = [dict(zip(dict(schema), row)) for row in found]
+    examples = [
+        (game["game_id"], abs(game["season_id"]) % 10000, int(game["wl_home"] == "W"))
+        for game in games
+        if game["wl_home"] in ("W", "L") and None not in map(game.get, ["season_id", *needed])
+    ]
+    latest = max(season for _, season, _ in examples)
+    expected = [example for example in examples if example[1] >= latest - 4]
+    assert_rows(models.win_model_holdout(spark, data_dir).drop("probability"), expected)
+
+
 def test_the_win_model_with_nothing_to_learn_from(spark, small_dir):
     games = cleaned(spark, small_dir, "game")
     scored, _ = winning.win_model_holdout(games, test_seasons=100)

@@ -1,13 +1,16 @@
 """The shape of plans that matters at scale, and the edges of the team analysis."""
 
+import re
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from hoopstar.plans import teams
 from hoopstar.queries.catalog import QUERIES
+from hoopstar.queries.inputs import cleaned, raw
 from tests.support.compare import assert_rows
-from tests.support.plans import plan_of, scanned_columns
+from tests.support.plans import before_every_write, plan_of, scanned_columns
 
 
 @pytest.mark.parametrize(
@@ -39,6 +42,34 @@ def test_reports_on_six_tables_read_each_once(spark, small_dir, name):
     assert len(scanned_columns(QUERIES[name](spark, small_dir))) == 6
 
 
+@pytest.mark.parametrize("hot_game", [None, 7])
+def test_null_game_ids_cost_no_scan_and_a_hot_one_is_pushed_down(
+    spark, small_dir, tmp_path, as_on_a_cluster, hot_game
+):
+    tables = {name: raw(spark, small_dir, name) for name in ("game", "game_summary", "team")}
+    repeats = tables["game"].withColumn("game_id", F.lit(hot_game).cast("bigint"))
+    tables["game"] = tables["game"].union(repeats).union(repeats)
+    for name, rows in tables.items():
+        rows.write.parquet(f"{tmp_path}/{name}_raw.parquet")
+    stored = []
+    with before_every_write(stored.append):
+        QUERIES["fact_with_win"](spark, str(tmp_path))
+    for plan in stored:
+        scans = scanned_columns(plan)
+        assert [sum(mark in scan for scan in scans) for mark in ("pts_home", "game_date_est")] == [1, 1]
+    assert len(stored) == (2 if hot_game else 1)
+    pushed = re.findall(r"PushedFilters: .*(?<!Not\()EqualTo\(game_id,7\)", plan_of(stored[0]))
+    assert len(pushed) == (2 if hot_game else 0)
+
+
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_a_constant_measure_leaves_every_score_null(spark, medium_dir, partitions):
+    constant = dict.fromkeys(["fg_pct_home", "fg_pct_away"], F.lit(0.45))
+    games = cleaned(spark, medium_dir, "game").repartition(partitions).withColumns(constant)
+    scorecard = teams.team_scorecard(games, cleaned(spark, medium_dir, "team"))
+    assert_rows(scorecard.select("performance_score").distinct(), [(None,)])
+
+
 def test_top_values_are_cut_before_they_are_shuffled(spark, small_dir):
     assert "10, Partial" in plan_of(QUERIES["top_values"](spark, small_dir))
 
