@@ -63,6 +63,11 @@ def canonical_name_of(name: Column, table: Column) -> Column:
     return F.coalesce(F.when(name == "id", owned), *aliased, name)
 
 
+def standard_names_of(header: Column, table: Column) -> Column:
+    """The canonical snake-case name of every field in a header."""
+    return F.transform(F.transform(header, snake_case_of), lambda n: canonical_name_of(n, table))
+
+
 def table_name(file_name: str, mark: str = RAW_MARK) -> str:
     """The table that a file feeds: ``game_summary.v2_raw.json`` feeds ``game_summary``."""
     return file_name.partition(".")[0].replace(mark, "")

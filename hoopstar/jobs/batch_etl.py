@@ -5,8 +5,10 @@ import time
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import astuple, dataclass
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hoopstar import league
 from hoopstar.jobs.inputs import curate_file
@@ -14,10 +16,11 @@ from hoopstar.operators.checks import row_counts, snapshot_delta
 from hoopstar.operators.cleaning import USUAL_SPELLING, Spelling
 from hoopstar.operators.frames import Tables, literal_table
 from hoopstar.operators.keys import validate_pk
+from hoopstar.runtime import folders
 from hoopstar.runtime.errors import TABLE_FAILURES, describe
 from hoopstar.runtime.threads import for_each, together
 from hoopstar.sources.exports import export_csv, find_exports
-from hoopstar.sources.files import find_tables, write_table
+from hoopstar.sources.files import find_tables
 from hoopstar.sources.snapshots import read_snapshot, save_snapshot, snapshot_table
 
 log = logging.getLogger(__name__)
@@ -67,8 +70,10 @@ def run_batch_etl(
     reported and skipped, and its earlier export stays. Row counts are compared with the snapshot
     in ``snapshot_dir``, by default the one that the previous run left in ``out_dir``.
 
-    Writes the exports, the new snapshot and ``run_report``. Returns a row per exported table.
+    Writes the exports and the new snapshot, and returns a row per exported table. Those rows are
+    added to ``run_summary`` and the run's steps to ``run_report``, both with ``started_at``.
     """
+    started_at = F.lit(datetime.now(UTC)).alias("started_at")
     found = find_tables(spark, raw_dir)
     steps: list[_Step] = []
 
@@ -88,16 +93,23 @@ def run_batch_etl(
     report = literal_table(spark, map(astuple, steps), _STEP_SCHEMA)
     counts = {table: previous[table] for table in find_exports(spark, out_dir) if table in previous}
     counts |= {table: export.row_count for table, export in exports.items()}
+    changes = [
+        (table, *astuple(export), export.row_count - previous.get(table, 0))
+        for table, export in exports.items()
+    ]
+    summary = literal_table(spark, changes, _SUMMARY_SCHEMA)
+
+    def keep(rows: DataFrame, name: str) -> None:
+        stamped = rows.select(started_at, "*").coalesce(1)
+        stamped.write.parquet(folders.join(out_dir, name), "append")
+
     together(
         spark,
         lambda: save_snapshot(spark, out_dir, counts),
-        lambda: write_table(report.coalesce(1), out_dir, "run_report"),
+        lambda: keep(report, "run_report"),
+        lambda: keep(summary, "run_summary"),
     )
-    summary = [
-        (table, *astuple(export), export.row_count - previous.get(table, 0))
-        for table, export in exports.items()
-    ]
-    return literal_table(spark, summary, _SUMMARY_SCHEMA)
+    return summary
 
 
 def _export_table(

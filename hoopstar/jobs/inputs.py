@@ -6,18 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hoopstar import league
 from hoopstar.operators.cleaning import USUAL_SPELLING, Spelling
-from hoopstar.plans.curation import curate, declared_types, inferred_types
+from hoopstar.plans.curation import curate, declared_types, in_declared_layout, inferred_types
 from hoopstar.runtime import folders
 from hoopstar.runtime.scratch import materialize
 from hoopstar.runtime.threads import for_each
 from hoopstar.sources.exports import find_exports, load_export
-from hoopstar.sources.files import find_tables, read_parquet, read_table, spread
+from hoopstar.sources.files import find_tables, fingerprint, read_parquet, read_table, spread
 
 
 def _is_parquet(paths: Sequence[str]) -> bool:
     return all(path.endswith(".parquet") for path in paths)
 
 
+def _read_raw(spark: SparkSession, table: str, paths: Sequence[str]) -> DataFrame:
+    return in_declared_layout(read_table(spark, paths, table), table)
+
+
 def curate_file(
     spark: SparkSession, table: str, paths: Sequence[str], spelling: Spelling = USUAL_SPELLING
 ) -> DataFrame:
@@ -25,7 +29,7 @@ def curate_file(
 
     Text formats are parsed and converted just once, into Parquet in scratch space.
     """
-    raw = read_table(spark, paths)
+    raw = _read_raw(spark, table, paths)
     types = {} if _is_parquet(paths) else inferred_types(raw, table, spelling)
     curated = curate(spread(raw, paths[0]), table, more_types=types, spelling=spelling)
     return curated if _is_parquet(paths) else materialize(curated)
@@ -61,6 +65,12 @@ class InputFolder:
         """Several curated tables, opened side by side; by default, all that the folder has."""
         return for_each(self._spark, tables or self.names, self.curated)
 
+    def fingerprint(self, tables: Sequence[str]) -> int:
+        """A number that changes when a file of one of the tables does."""
+        exports = [self._exports[table] for table in tables if table in self._exports]
+        raw_files = [path for table in tables for path in self._raw_files.get(table, [])]
+        return fingerprint(self._spark, exports + raw_files)
+
     def _read(self, table: str, keep_empty_rows: bool) -> DataFrame:
         if table not in self.names:
             raise FileNotFoundError(f"{self._folder} has no file for the table {table}")
@@ -71,7 +81,7 @@ class InputFolder:
         return curate(rows, table, keep_empty_rows) if in_place else rows
 
     def _scan(self, table: str) -> DataFrame:
-        return read_table(self._spark, self._raw_files[table])
+        return _read_raw(self._spark, table, self._raw_files[table])
 
     def _parse(self, table: str) -> DataFrame:
         if table not in self._exports:

@@ -1,16 +1,13 @@
 """The batch job and the database reload, for only those raw tables that have changed."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hoopstar.jobs.batch_etl import run_batch_etl
 from hoopstar.jobs.database_reload import reload_database
 from hoopstar.runtime import folders
 from hoopstar.runtime.threads import for_each
 from hoopstar.sources.database import Database
-from hoopstar.sources.files import find_tables
+from hoopstar.sources.files import find_tables, fingerprint
 from hoopstar.sources.store import TableStore
 
 
@@ -25,7 +22,7 @@ def sync_changed_tables(
     found = find_tables(spark, raw_dir)
     state = TableStore(spark, folders.join(out_dir, "_sync"))
     synced = state.progress or {}
-    current = for_each(spark, found, lambda table: _fingerprint(spark, found[table]))
+    current = for_each(spark, found, lambda table: fingerprint(spark, found[table]))
     changed = [table for table in found if synced.get(table) != current[table]]
     if not changed:
         return None
@@ -38,11 +35,3 @@ def sync_changed_tables(
     with state.transaction(synced | {table: current[table] for table in done}) as tx:
         tx.replace("last_report", report.coalesce(1))
     return report
-
-
-def _fingerprint(spark: SparkSession, paths: Sequence[str]) -> int:
-    """A hash of the names, sizes and times of a table's files, none of which is opened."""
-    patterns = [folders.escape_glob(path) for path in paths]
-    files = spark.read.load(patterns, "binaryFile", recursiveFileLookup=True)
-    each_file = F.xxhash64("path", "length", "modificationTime")
-    return files.agg(F.zeroifnull(F.bit_xor(each_file))).first()[0]

@@ -23,7 +23,6 @@ from hoopstar.functions.numbers import (
 )
 from hoopstar.functions.text import NULL_TOKENS, clean_text
 from hoopstar.operators.frames import label_at, literal_table
-from hoopstar.runtime.session import prepare_for_wide_rows
 
 # Parts of a column's name that mark it as an id or, failing that, as a date.
 ID_MARKS = ("id",)
@@ -40,10 +39,11 @@ _MAX_RENAMED_IN_FILTER = 14
 
 @dataclass(frozen=True)
 class Spelling:
-    """How a source writes missing values and dates."""
+    """How a source writes missing values and dates, and which of its columns stay text."""
 
     null_tokens: tuple[str, ...] = NULL_TOKENS
     date_formats: tuple[str, ...] = DATE_FORMATS
+    text_columns: tuple[str, ...] = ()
 
 
 USUAL_SPELLING = Spelling()
@@ -63,6 +63,11 @@ def canonical_id_columns(df: DataFrame, table: str) -> DataFrame:
     return _rename(df, [canonical_name(name, table) for name in df.columns])
 
 
+def standard_columns(df: DataFrame, table: str) -> DataFrame:
+    """:func:`snake_case_columns`, then :func:`canonical_id_columns`."""
+    return canonical_id_columns(snake_case_columns(df), table)
+
+
 def _rename(df: DataFrame, names: list[str]) -> DataFrame:
     clashes = [name for name, uses in Counter(names).items() if uses > 1]
     if clashes:
@@ -139,7 +144,6 @@ def clean_values(
     skip: Collection[str] = (),
 ) -> DataFrame:
     """Strip text, make null tokens and NaN null, and convert the columns named in ``types``."""
-    prepare_for_wide_rows(df.sparkSession)
 
     def cleaned(name: str, stored: str) -> Column:
         if name in skip:
@@ -162,9 +166,10 @@ def clean_table(
     cleaned, so a row of blanks survives as a row of nulls. Finding them reads every column;
     a caller that ignores them anyway sets ``keep_empty_rows`` and gets a pruned scan.
     """
-    named = canonical_id_columns(snake_case_columns(df), table)
+    named = standard_columns(df, table)
     rows = named if keep_empty_rows else drop_empty_rows(named)
-    return clean_values(rows, {**types_by_name(named.columns), **(types or {})}, spelling)
+    implied = types_by_name(named.columns, exclude=spelling.text_columns)
+    return clean_values(rows, {**implied, **(types or {})}, spelling)
 
 
 def cast_if_safe(df: DataFrame, types: Mapping[str, str]) -> tuple[DataFrame, dict[str, int]]:

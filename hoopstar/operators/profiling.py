@@ -154,11 +154,11 @@ def table_shape(stats: DataFrame) -> DataFrame:
     return by_type.agg(F.count("*").cast("int").alias("columns_of_type"))
 
 
-def table_previews(tables: Tables, n: int = 3, ordered: bool = False) -> DataFrame:
-    """``n`` rows of each table as JSON text: any ``n``, or if ``ordered`` the first by value."""
+def table_previews(tables: Tables, n: int = 3) -> DataFrame:
+    """The first ``n`` rows of each table, by its columns in their order, as JSON text."""
 
     def as_json(name: str) -> DataFrame:
-        order = [quoted(column) for column in tables[name].columns if ordered]
+        order = [quoted(column) for column in tables[name].columns]
         return preview(tables[name], n, order).select(F.to_json(F.struct("*")).alias("row"))
 
     return union_labelled(for_each(session_of(tables), tables, as_json))

@@ -6,19 +6,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hoopstar import league
-from hoopstar.functions.names import canonical_name
+from hoopstar.functions.names import canonical_name, quoted
 from hoopstar.functions.numbers import coded_int, rescale_outliers
 from hoopstar.functions.text import replace_separator
 from hoopstar.operators.cleaning import (
     USUAL_SPELLING,
     Spelling,
-    canonical_id_columns,
     clean_table,
     convert,
     drop_empty_rows,
     infer_types,
     is_filled,
-    snake_case_columns,
+    standard_columns,
     types_by_name,
 )
 
@@ -36,12 +35,24 @@ def declared_types(table: str) -> dict[str, str]:
     return stored | types_by_name(text) | league.TEXT_MEASURES.get(table, {})
 
 
+def in_declared_layout(raw: DataFrame, table: str) -> DataFrame:
+    """A raw table under standard names: its declared columns in order, then all others.
+
+    A declared column that the files lack is null, so every format gives the same table.
+    """
+    named, declared = standard_columns(raw, table), declared_types(table)
+    present = named.columns
+    names = list(dict.fromkeys([*declared, *present]))
+    columns = [quoted(n) if n in present else f"string(NULL) AS {quoted(n)}" for n in names]
+    return named if names == present else named.selectExpr(*columns)
+
+
 def inferred_types(
     raw: DataFrame, table: str, spelling: Spelling = USUAL_SPELLING
 ) -> dict[str, str]:
     """Numeric types for the text columns that the model does not know, from a pass over them."""
-    named = canonical_id_columns(snake_case_columns(raw), table)
-    known = declared_types(table) | types_by_name(named.columns)
+    named = standard_columns(raw, table)
+    known = {*declared_types(table), *types_by_name(named.columns), *spelling.text_columns}
     unknown = [name for name, stored in named.dtypes if stored == "string" and name not in known]
     return infer_types(named, unknown, spelling)
 

@@ -16,7 +16,7 @@ def table_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_previews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first three rows of each curated table, by key and then by value, as JSON text."""
-    return profiling.table_previews(curated_tables(spark, data_dir), ordered=True)
+    return profiling.table_previews(curated_tables(spark, data_dir))
 
 
 def data_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,10 @@
 """Listings and small metadata files, on any file system that Spark can read."""
 
+import io
+import json
 import re
 import uuid
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import SparkSession
 
@@ -52,30 +55,51 @@ def names_in(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.globStatus(glob) or [])
 
 
-def last_name_in(spark: SparkSession, folder: str, pattern: str) -> str | None:
-    """The last of :func:`names_in`, without fetching the others."""
-    file_system, glob = _locate(spark, join(escape_glob(folder), pattern))
-    entries = file_system.globStatus(glob)
-    return entries[len(entries) - 1].getPath().getName() if entries else None
+def modified_at(spark: SparkSession, path: str) -> datetime:
+    """When a file was last written."""
+    file_system, hadoop_path = _locate(spark, path)
+    elapsed = timedelta(milliseconds=file_system.getFileStatus(hadoop_path).getModificationTime())
+    return datetime.fromtimestamp(0, UTC) + elapsed
+
+
+class _HadoopStream(io.RawIOBase):
+    def __init__(self, stream):
+        self._stream = stream
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        data = self._stream.readNBytes(len(buffer))
+        buffer[: len(data)] = data
+        return len(data)
 
+    def close(self) -> None:
+        if not self.closed:
+            self._stream.close()
+        super().close()
 
-def read_bytes(spark: SparkSession, path: str, limit: int | None = None) -> bytes:
-    """The content of a small file, or the first ``limit`` bytes of any."""
+
+def open_text(spark: SparkSession, path: str) -> io.TextIOWrapper:
+    """A UTF-8 file without its byte-order mark. Only as much of it is fetched as is read."""
     file_system, hadoop_path = _locate(spark, path)
-    stream = file_system.open(hadoop_path)
-    try:
-        return bytes(stream.readAllBytes() if limit is None else stream.readNBytes(limit))
-    finally:
-        stream.close()
+    stream = io.BufferedReader(_HadoopStream(file_system.open(hadoop_path)))
+    return io.TextIOWrapper(stream, "utf-8-sig", "replace", newline="")
+
+
+def read_json(spark: SparkSession, path: str) -> dict:
+    """The content of a small JSON file."""
+    with open_text(spark, path) as file:
+        return json.load(file)
 
 
-def create_file(spark: SparkSession, folder: str, name: str, text: str) -> None:
+def create_file(spark: SparkSession, folder: str, name: str, content: str | bytes) -> None:
     """Add a small file to a folder. It appears whole or not at all, and never replaces one."""
     file_system, target = _locate(spark, join(folder, name))
     _, draft = _locate(spark, join(folder, f".draft-{uuid.uuid4().hex}"))
     stream = file_system.create(draft, False)
     try:
-        stream.write(bytearray(text.encode()))
+        stream.write(bytearray(content.encode() if isinstance(content, str) else content))
     finally:
         stream.close()
     if file_system.exists(target) or not file_system.rename(draft, target):

@@ -25,7 +25,9 @@ def get_session(
 ) -> SparkSession:
     """Start or join a session. Without ``master``, spark-submit's choice applies."""
     builder = SparkSession.builder.appName("hoopstar").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    prepare_for_wide_rows(spark)
+    return spark
 
 
 def prepare_for_wide_rows(spark: SparkSession) -> None:

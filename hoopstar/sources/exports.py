@@ -4,7 +4,6 @@ An export is a folder of parts, each a complete CSV file with header and byte-or
 types are kept beside them, so loading it needs no guessing and no extra pass.
 """
 
-import json
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -67,7 +66,7 @@ def load_export(
         text, known = read_csv(spark, path), dict(known_types or {})
         inferred = infer_types(text, [name for name in text.columns if name not in known])
         return clean_values(text, known | inferred)
-    schema = json.loads(folders.read_bytes(spark, schema_file))
+    schema = folders.read_json(spark, schema_file)
     # Naming some other null word keeps a quoted empty text apart from an empty field.
     options = {**_LOSSLESS, "multiLine": True, "mode": "FAILFAST", "nullValue": "\0\uffff"}
     return spark.read.csv(folders.escape_glob(path), StructType.fromJson(schema), **options)

@@ -5,16 +5,25 @@ drifting headers, see :mod:`hoopstar.sources.landing`.
 """
 
 import csv
-import io
+import re
 from collections.abc import Sequence
+from functools import partial, reduce
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from hoopstar.functions.names import RAW_MARK, table_name
+from hoopstar.functions.names import (
+    RAW_MARK,
+    canonical_name,
+    snake_case,
+    standard_names_of,
+    table_name,
+)
 from hoopstar.operators.cleaning import clean_values
 from hoopstar.operators.frames import Tables, session_of
+from hoopstar.operators.joins import as_list
 from hoopstar.runtime import folders
 from hoopstar.runtime.threads import for_each
 from hoopstar.sources.decoding import decode_files
@@ -27,10 +36,10 @@ CSV_DIALECT = {"header": True, "escape": '"'}
 
 _FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
 _WHOLE_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
-_PROBE_BYTES = 65_536
 _MIN_BYTES_PER_TASK = 256 * 1024
 
 Schema = str | StructType | None
+Paths = str | Sequence[str]
 
 
 def find_tables(
@@ -43,81 +52,142 @@ def find_tables(
     return found
 
 
-def _start_of(spark: SparkSession, path: str) -> str:
-    return folders.read_bytes(spark, path, _PROBE_BYTES).decode("utf-8-sig", "replace")
+def _patterns(paths: Paths) -> list[str]:
+    return [folders.escape_glob(path) for path in as_list(paths)]
+
+
+def parts_of(spark: SparkSession, path: str) -> list[str]:
+    """A file itself, or the files that Spark would read in a folder."""
+    if folders.is_file(spark, path):
+        return [path]
+    return [unquote(uri) for uri in spark.read.load(_patterns(path), "binaryFile").inputFiles()]
+
+
+def fingerprint(spark: SparkSession, paths: Paths) -> int:
+    """A hash of the names, sizes and times of files and their parts, none of which is opened."""
+    files = spark.read.load(_patterns(paths), "binaryFile", recursiveFileLookup=True)
+    each_file = F.xxhash64("path", "length", "modificationTime")
+    return files.agg(F.zeroifnull(F.bit_xor(each_file))).first()[0]
+
+
+def csv_header(spark: SparkSession, path: str) -> tuple[str, ...]:
+    """The first record of a CSV file, however long. Spark would quietly number repeated names."""
+    with folders.open_text(spark, path) as lines:
+        try:
+            return tuple(next(filter(None, csv.reader(lines))))
+        except (StopIteration, csv.Error) as error:
+            raise ValueError(f"{path} has no header") from error
+
+
+def text_schema(names: Sequence[str]) -> StructType:
+    """Columns of text."""
+    return StructType([StructField(name, StringType()) for name in names])
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: Schema = None, multi_line: bool | None = None
+    spark: SparkSession, paths: Paths, schema: Schema = None, multi_line: bool | None = None
 ) -> DataFrame:
-    """A CSV file with a header; without a schema, all text. A malformed record fails the read.
+    """CSV files with one and the same header; without a schema, all text.
 
-    A file with line breaks in its fields cannot be split among tasks, so unless ``multi_line``
-    says, a quick parallel pass looks for them. In a folder, all parts must have the same header.
+    A malformed record fails the read. A file with line breaks in its fields cannot be split among
+    tasks, so unless ``multi_line`` says, a quick parallel pass looks for them.
     """
     if multi_line is None:
-        lines = spark.read.text(folders.escape_glob(path))
+        lines = spark.read.text(_patterns(paths))
         with_quotes = lines.where(lines.value.contains('"'))
         multi_line = not with_quotes.where(~lines.value.rlike(_WHOLE_RECORD)).isEmpty()
     options = {**CSV_DIALECT, "multiLine": multi_line, "mode": "FAILFAST"}
-    if not folders.is_file(spark, path):
-        options["enforceSchema"] = False
-    elif schema is None:
-        # Left to find the header itself, Spark would quietly number the names that repeat.
-        header = next(filter(None, csv.reader(io.StringIO(_start_of(spark, path), newline=""))), [])
-        if not header:
-            raise ValueError(f"{path} has no header")
-        schema = StructType([StructField(name, StringType()) for name in header])
-    return spark.read.csv(folders.escape_glob(path), schema, **options)
+    if schema is None and isinstance(paths, str) and folders.is_file(spark, paths):
+        schema = text_schema(csv_header(spark, paths))
+    return spark.read.csv(_patterns(paths), schema, enforceSchema=schema is not None, **options)
 
 
-def read_json(spark: SparkSession, path: str, schema: Schema = None) -> DataFrame:
-    """An array of objects, or one object per line as in a folder of parts; without a schema, text.
+def is_json_array(spark: SparkSession, path: str) -> bool:
+    """Whether a file's first character that is not blank opens an array.
 
-    The first character decides. Trying one layout and then the other would not do, because Spark
-    reads lines as a single document without complaint, and keeps only the first.
+    Trying one layout and then the other would not do, because Spark reads one object per line as
+    a single document without complaint, and keeps only the first.
     """
-    is_array = folders.is_file(spark, path) and _start_of(spark, path).lstrip().startswith("[")
-    options = {"primitivesAsString": True, "multiLine": is_array, "mode": "FAILFAST"}
-    return spark.read.json(folders.escape_glob(path), schema, **options)
+    with folders.open_text(spark, path) as file:
+        pieces = map(str.lstrip, iter(partial(file.read, 4096), ""))
+        return next(filter(None, pieces), "").startswith("[")
+
+
+def read_json_layout(
+    spark: SparkSession, paths: Paths, arrays: bool, schema: Schema = None
+) -> DataFrame:
+    """JSON files that are all ``arrays`` of objects, or else all have one object per line."""
+    if arrays and schema is None and any(re.search(r"[*?\[{,]", p) for p in as_list(paths)):
+        # While it infers the schema of arrays, Spark reads their paths as patterns a second time.
+        documents = spark.read.text(_patterns(paths), wholetext=True)
+        objects = F.from_json("value", "array<map<string, string>>")
+        keys = documents.select(F.explode(F.flatten(F.transform(objects, F.map_keys)))).distinct()
+        schema = text_schema(sorted(key for (key,) in keys.collect()))
+    options = {"primitivesAsString": True, "multiLine": arrays, "mode": "FAILFAST"}
+    return spark.read.json(_patterns(paths), schema, **options)
+
+
+def read_json(spark: SparkSession, path: str, schema: Schema = None) -> DataFrame:
+    """A JSON file, or a folder of parts that each have either layout; without a schema, text."""
+    is_array = for_each(spark, parts_of(spark, path), partial(is_json_array, spark))
+    layouts = [
+        read_json_layout(spark, [p for p in is_array if is_array[p] == arrays], arrays, schema)
+        for arrays in sorted(set(is_array.values()))
+    ]
+    if not layouts:
+        raise ValueError(f"{path} has no files")
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), layouts)
 
 
-def read_parquet(spark: SparkSession, path: str, schema: Schema = None) -> DataFrame:
-    """A Parquet file or folder. Columns that ``schema`` names and the file lacks are null."""
-    return spark.read.load(folders.escape_glob(path), "parquet", schema)
+def read_parquet(spark: SparkSession, paths: Paths, schema: Schema = None) -> DataFrame:
+    """Parquet files or folders, with the columns of ``schema`` or else of all their parts.
 
+    A column is null for the files that lack it.
+    """
+    return spark.read.load(_patterns(paths), "parquet", schema, mergeSchema=True)
 
-def read_xlsx(spark: SparkSession, path: str, schema: Schema = None) -> DataFrame:
+
+def read_xlsx(spark: SparkSession, path: str, schema: Schema = None, table: str = "") -> DataFrame:
     """The first sheet of a workbook, or of all in a folder, decoded side by side on the executors.
 
-    Columns are matched by header. Without a schema, they are those of any one workbook, as text.
-    A broken workbook fails the read.
+    Columns are matched by their standard names in ``table``, however a workbook spells or orders
+    them. Without a schema, they are those of all workbooks, as text. A workbook that is broken,
+    or has two columns of one name, fails the read.
     """
-    stored = spark.read.load(folders.escape_glob(path), "binaryFile")
+    stored = spark.read.load(_patterns(path), "binaryFile")
     workbooks = stored.select(F.lit("xlsx").alias("format"), "content")
+    clash = F.when(F.size(F.array_distinct("names")) < F.size("names"), "a column name is repeated")
+    fault = F.coalesce("error", clash)
+
+    def decoded(wanted: str, header_only: bool) -> DataFrame:
+        parts = decode_files(workbooks, header_only)
+        named = parts.withColumn("names", standard_names_of(F.col("header"), F.lit(table)))
+        sound = F.when(fault.isNull(), F.col(wanted)).otherwise(F.raise_error(fault))
+        return named.select("names", F.posexplode(sound).alias("at", "item"))
+
     if schema is None:
-        first = decode_files(workbooks.limit(1), header_only=True).first()
-        if first is None or first.error:
-            raise ValueError(f"{path}: {first.error if first else 'the file is empty'}")
-        types = [(name, "string") for name in first.header]
+        places = decoded("names", header_only=True).groupBy("item").agg(F.avg("at").alias("at"))
+        types = {name: "string" for name, _ in places.orderBy("at", "item").collect()}
     else:
         fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        types = [(field.name, field.dataType.simpleString()) for field in fields]
+        types = {field.name: field.dataType.simpleString() for field in fields}
+    if not types:
+        raise ValueError(f"{path} has no header")
 
-    records = F.when(F.isnull("error"), F.col("records")).otherwise(F.raise_error(F.col("error")))
-    rows = decode_files(workbooks).select("header", F.explode(records).alias("cells"))
-    cells = [
-        F.get("cells", F.array_position("header", name).cast("int") - 1).alias(name)
-        for name, _ in types
-    ]
-    return rows.select(*cells) if schema is None else clean_values(rows.select(*cells), dict(types))
+    def cell(name: str) -> Column:
+        place = F.array_position("names", canonical_name(snake_case(name), table))
+        return F.get("item", place.cast("int") - 1).alias(name)
+
+    rows = decoded("records", header_only=False).select(*map(cell, types))
+    return rows if schema is None else clean_values(rows, types)
 
 
-def read_table(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+def read_table(spark: SparkSession, paths: Sequence[str], table: str = "") -> DataFrame:
     """The table that :func:`find_tables` found at ``paths``, read according to its extension."""
     if len(paths) != 1:
         raise ValueError(f"a table needs exactly one file, found: {', '.join(paths) or 'none'}")
-    readers = {"csv": read_csv, "json": read_json, "parquet": read_parquet, "xlsx": read_xlsx}
+    readers = {"csv": read_csv, "json": read_json, "parquet": read_parquet}
+    readers["xlsx"] = partial(read_xlsx, table=table)
     extension = paths[0].rpartition(".")[2].lower()
     if extension not in readers:
         raise ValueError(f"cannot read .{extension} files")

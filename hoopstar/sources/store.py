@@ -6,10 +6,12 @@ names the folders of each table and says how far the job had come. After a failu
 manifest still holds, and the job resumes from it.
 
 A merge writes only the changed rows, and readers apply it with an ordinary anti join. After
-``MAX_CHANGES`` merges the result is written out. A store has one writer at a time. Nothing is
-ever deleted, so a reader keeps the version that it opened.
+``MAX_CHANGES`` merges the result is written out, and after as many appends the small folders are
+joined. A store has one writer at a time. Nothing is ever deleted, so a reader keeps the version
+that it opened.
 """
 
+import bisect
 import itertools
 import json
 import uuid
@@ -142,7 +144,13 @@ class Transaction(StoredTables):
         """Add rows to a table, creating it if need be."""
         part = self._as_part(name, rows)
         table = self._table_for(name, part, [], one_row_per_key=False)
-        self._tables[name] = table._replace(paths=[*table.paths, *part.paths])
+        paths = [*table.paths, *part.paths]
+        if len(paths) > MAX_CHANGES:
+            # A folder is rewritten only once the later ones are as large, so each row rarely is.
+            sizes = [folders.size_of(self.spark, folders.join(self.root, path)) for path in paths]
+            first = next((i for i, size in enumerate(sizes) if size <= sum(sizes[i + 1 :])), -2)
+            paths[first:] = [self._write(name, self._scan(table.schema, paths[first:]))]
+        self._tables[name] = table._replace(paths=paths)
         return part
 
     def merge(self, name: str, rows: DataFrame | Part, key: Columns) -> Part:
@@ -200,8 +208,8 @@ class TableStore(StoredTables):
     def __init__(self, spark: SparkSession, root: str):
         self._manifests = folders.join(root, _MANIFESTS)
         manifest = {"version": 0, "progress": None, "sequence": 0, "tables": {}}
-        if latest := folders.last_name_in(spark, self._manifests, "*.json"):
-            manifest = json.loads(folders.read_bytes(spark, folders.join(self._manifests, latest)))
+        if latest := _latest_version(spark, self._manifests):
+            manifest = folders.read_json(spark, folders.join(self._manifests, _file_name(latest)))
         tables = {name: _Table(**entry) for name, entry in manifest["tables"].items()}
         super().__init__(spark, str(root), tables, itertools.count(manifest["sequence"]))
         self.version, self.progress = manifest["version"], manifest["progress"]
@@ -219,8 +227,7 @@ class TableStore(StoredTables):
             "sequence": next(self._sequence),
             "tables": {name: table._asdict() for name, table in changes._tables.items()},
         }
-        file_name = f"{version:012}.json"
-        folders.create_file(self.spark, self._manifests, file_name, json.dumps(manifest))
+        folders.create_file(self.spark, self._manifests, _file_name(version), json.dumps(manifest))
         self.version, self.progress, self._tables = version, progress, changes._tables
 
     def register_views(self) -> None:
@@ -229,7 +236,7 @@ class TableStore(StoredTables):
             self.read(name).createOrReplaceTempView(name)
 
     def compact(self) -> None:
-        """Rewrite every table as one folder. Appended tables gain a folder with each batch."""
+        """Rewrite every table as one folder."""
         with self.transaction() as tx:
             tx.replace_all({name: self.read(name) for name in self})
 
@@ -243,3 +250,17 @@ class TableStore(StoredTables):
             for folder in folders.names_in(self.spark, folders.join(self.root, name))
             if folder not in in_use
         ]
+
+
+def _file_name(version: int) -> str:
+    return f"{version:012}.json"
+
+
+def _latest_version(spark: SparkSession, manifests: str) -> int:
+    """Versions count from 1 without gaps, so the last is found without listing them all."""
+
+    def is_missing(version: int) -> bool:
+        return not folders.exists(spark, folders.join(manifests, _file_name(version)))
+
+    beyond = next(2**power for power in itertools.count() if is_missing(2**power))
+    return bisect.bisect_left(range(beyond), True, beyond // 2 + 1, key=is_missing) - 1

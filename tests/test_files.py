@@ -70,6 +70,29 @@ def test_workbooks_are_matched_by_header(spark, tmp_path):
     assert_rows(df, [(1, "A"), (2, None)])
 
 
+def test_workbooks_with_differing_headers_keep_every_row_and_column(spark, tmp_path):
+    (tmp_path / "a.xlsx").write_bytes(workbook_bytes([["id", "full_name"], [1, "A"]]))
+    (tmp_path / "b.xlsx").write_bytes(workbook_bytes([["PlayerID", "Full Name", "x"], [2, "B", 1]]))
+    df = files.read_xlsx(spark, str(tmp_path), table="player")
+    assert df.columns == ["player_id", "full_name", "x"]
+    assert_rows(df, [("1", "A", None), ("2", "B", "1")])
+
+
+def test_a_header_or_an_array_may_begin_and_end_anywhere(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("\n" * 70_000 + "n" * 70_000 + ",last\n1,2\n")
+    (tmp_path / "a.json").write_text(" " * 70_000 + '[{"last": 2},\n{"last": 3}]')
+    assert files.read_csv(spark, str(tmp_path / "a.csv")).columns == ["n" * 70_000, "last"]
+    assert_rows(files.read_csv(spark, str(tmp_path / "a.csv")), [("1", "2")])
+    assert_rows(files.read_json(spark, str(tmp_path / "a.json")), [("2",), ("3",)])
+
+
+def test_each_json_part_has_its_own_layout(spark, tmp_path):
+    (tmp_path / "1 [a].json").write_text('[{"id": 1},\n{"id": 2}]')
+    (tmp_path / "2.json").write_text('{"id": 3}\n{"id": 4, "x": 5}')
+    expected = [("1", None), ("2", None), ("3", None), ("4", "5")]
+    assert_rows(files.read_json(spark, str(tmp_path)), expected)
+
+
 def test_shared_formatted_text_and_date_cells(spark, tmp_path):
     shared = "<si><t>who</t></si><si><r><t>An</t></r><r><t>a</t></r><rPh><t>hint</t></rPh></si>"
     styles = (

@@ -18,6 +18,7 @@ from hoopstar.jobs.profiler import run_profiler
 from hoopstar.jobs.star_export import EXPORT_SOURCES, export_star
 from hoopstar.jobs.sync import sync_changed_tables
 from hoopstar.jobs.warehouse import DIMENSION_KEYS, FACTS, build_warehouse
+from hoopstar.operators.cleaning import Spelling
 from hoopstar.runtime import folders
 from hoopstar.sources.database import Database, embedded_database, jdbc_replace
 from hoopstar.sources.exports import load_final_tables
@@ -25,6 +26,7 @@ from hoopstar.sources.snapshots import read_snapshot
 from hoopstar.sources.store import TableStore
 from tests.support.compare import assert_matches_sql, assert_rows, run_sql
 from tests.support.datasets import read_table
+from tests.support.landed_files import table_bytes
 
 
 @pytest.fixture(scope="module")
@@ -50,23 +52,53 @@ def test_csv_input_gives_the_same_curated_rows(spark, exported, small_dir, name,
     assert_rows(curated, expected)
 
 
+@pytest.mark.parametrize("layout", ["csv", "lines.json", "array.json", "xlsx", "parquet"])
+def test_files_and_folders_of_every_format_give_the_same_exports(
+    spark, exported, small_dir, tmp_path, layout
+):
+    extension = layout.rpartition(".")[2]
+    for number, name in enumerate(league.TABLES):
+        rows, path = read_table(small_dir, f"{name}_raw"), tmp_path / f"{name}_raw.{extension}"
+        if number % 2:
+            path.write_bytes(table_bytes(rows, layout))
+        else:
+            path.mkdir()
+            for part, half in enumerate((rows[:1], rows[1:])):
+                (path / f"{part}.{extension}").write_bytes(table_bytes(half, layout))
+    run_batch_etl(spark, str(tmp_path), str(tmp_path / "out"))
+    found = load_final_tables(spark, str(tmp_path / "out"))
+    for name, expected in load_final_tables(spark, exported).items():
+        assert found[name].dtypes == expected.dtypes
+        assert_rows(found[name], expected)
+
+
 def test_a_broken_table_is_reported_and_keeps_its_export(spark, tmp_path):
     raw_dir, out_dir = tmp_path / "raw", str(tmp_path / "out")
     raw_dir.mkdir()
     (raw_dir / "team_raw.csv").write_text("ID,Seats\n1,10\n1,NULL\n")
     (raw_dir / "player_raw.json").write_text('{"id": 1}')
     first = run_batch_etl(spark, str(raw_dir), out_dir)
-    assert_rows(first, [("team", 2, 2, 1, False, 2), ("player", 1, 1, 0, True, 1)])
+    assert_rows(first, [("team", 2, 8, 1, False, 2), ("player", 1, 5, 0, True, 1)])
 
     # These files are broken on purpose.
     (raw_dir / "team_raw.csv").write_text("ID,Seats\n1,2,3\n")
     (raw_dir / "game_raw.parquet").write_text("not Parquet")
     (raw_dir / "arena_raw.csv").write_text("TeamID,team_id\n1,2\n")
     (raw_dir / "player_raw.json").write_text('[{"id": 1}, {"id": 2}, {"id": 3}]')
-    assert_rows(run_batch_etl(spark, str(raw_dir), out_dir), [("player", 3, 1, 0, True, 2)])
-    failures = spark.read.parquet(f"{out_dir}/run_report").where("NOT passed")
-    assert_rows(failures.dropna(subset="detail")[["table_name"]], zip(["team", "game", "arena"]))
-    assert_rows(load_final_tables(spark, out_dir)["team"], [(1, 10), (1, None)])
+    assert_rows(run_batch_etl(spark, str(raw_dir), out_dir), [("player", 3, 5, 0, True, 2)])
+    failures = spark.read.parquet(f"{out_dir}/run_report").where("NOT passed AND detail > ''")
+    by_run = failures.groupBy("started_at").agg(F.sort_array(F.collect_list("table_name")))
+    assert [tables for _, tables in sorted(by_run.collect())] == [["team"], ["arena", "game", "team"]]
+    assert_rows(load_final_tables(spark, out_dir)["team"]["team_id", "seats"], [(1, 10), (1, None)])
+    history = spark.read.parquet(f"{out_dir}/run_summary").where("table_name = 'player'")
+    assert [row.row_change for row in history.orderBy("started_at").collect()] == [1, 2]
+
+
+def test_a_column_can_be_kept_as_text_despite_its_name(spark, tmp_path):
+    (tmp_path / "coach_raw.csv").write_text("id,middle_name\n1,Lee\n")
+    spelling = Spelling(text_columns=("middle_name",))
+    run_batch_etl(spark, str(tmp_path), str(tmp_path), spelling=spelling)
+    assert_rows(load_final_tables(spark, str(tmp_path))["coach"], [(1, "Lee")])
 
 
 def test_only_changed_tables_are_exported_and_loaded_again(spark, tmp_path):
@@ -125,6 +157,8 @@ def test_the_analysis_does_without_player_details(spark, small_dir, tmp_path, ca
     for row in answers:
         written = spark.read.parquet(str(tmp_path / "out" / row.answer))
         assert_matches_sql(written, small_dir, row.answer)
+    ranks = pq.read_table(tmp_path / "out/team_scorecard")["rank"].to_pylist()
+    assert ranks == list(range(1, len(ranks) + 1)) != []
 
 
 def test_the_export_accounts_for_every_source_row(spark, small_dir, tmp_path):
@@ -195,3 +229,12 @@ def test_a_reload_replaces_by_column_name_and_fails_table_by_table(spark, table)
         assert_rows(jdbc_replace(pairs, database, "good_final"), pairs.select("v", "k"))
         with pytest.raises(ValueError, match="plain table name"):
             jdbc_replace(pairs, database, "x; DROP TABLE good_final")
+
+
+def test_a_table_is_read_back_evenly_despite_an_outlier_and_a_text_key(spark):
+    rows = spark.range(800).selectExpr("'x' AS name", "CASE WHEN id > 1 THEN id END AS n")
+    rows = rows.union(spark.sql("SELECT 'far', 9000000000000"))
+    with embedded_database(spark) as database:
+        loaded = jdbc_replace(rows, database, "spread_final")
+        sizes = [size for _, size in loaded.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 801 and max(sizes) < 130
