@@ -10,7 +10,6 @@ from hoopstar import league
 from hoopstar.functions.dates import zoneless
 from hoopstar.functions.names import RAW_MARK
 from hoopstar.operators.cleaning import clean_values
-from hoopstar.operators.joins import MAX_BROADCAST_ROWS
 from hoopstar.plans.curation import declared_types
 from hoopstar.plans.landed import file_changes
 from hoopstar.runtime.scratch import staged
@@ -26,7 +25,7 @@ def run_landing_etl(spark: SparkSession, landing_dir: str, out_dir: str) -> Data
     Writes ``load_report`` and ``rows``, which is partitioned by table and sorted by folder; a
     directory for each folder would mean a tiny file for each delivery.
     """
-    with staged(landing.load_current_files(landing.open_landing(spark, landing_dir))) as parts:
+    with landing.current_files(landing.open_landing(spark, landing_dir)) as parts:
         rows = landing.records_of(parts).sortWithinPartitions("table_name", "folder")
         report, _ = together(
             spark,
@@ -46,10 +45,9 @@ def consolidate_table(
     """
     types = declared_types(table)
     versions = landing.raw_versions(landing.open_landing(spark, landing_dir))
-    with staged(landing.load_current_files(versions.where(F.col("table_name") == table))) as parts:
-        records = landing.records_of(parts, cleaned=False)
-        text = landing.record_columns(records, columns or list(types), keep=["folder"])
-        combined = clean_values(text, types, skip=["folder"])
+    with landing.current_files(versions.where(F.col("table_name") == table)) as parts:
+        flat = landing.record_columns(landing.records_of(parts), columns or list(types), ["folder"])
+        combined = clean_values(flat, types, skip=["folder"])
         skipped = landing.load_report(parts.where(F.col("status") != landing.LOADED))
         return write_tables({table: combined, "skipped_files": skipped}, out_dir)[table]
 
@@ -102,7 +100,7 @@ def refresh_changed(
 
 
 def _fetch(due: DataFrame, landing_dir: str) -> DataFrame:
-    """Add the content of the ``due`` files. Older files are not read, and a few need no shuffle."""
-    count, oldest = due.agg(F.count("*"), F.min("modified_at")).first()
+    """The ``due`` files with their content. Files older than all of them are not read."""
+    (oldest,) = due.agg(F.min("modified_at")).first()
     recent = landing.open_landing(due.sparkSession, landing_dir, since=oldest)
-    return landing.with_content(F.broadcast(due) if count <= MAX_BROADCAST_ROWS else due, recent)
+    return landing.chosen_versions(recent, due)

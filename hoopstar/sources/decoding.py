@@ -8,14 +8,16 @@ Arrow batches. Naming, cleaning, typing and counting the cells is left to Spark
 import csv
 import io
 import json
+import re
 import sys
 from collections.abc import Callable, Iterator, Mapping
-from datetime import datetime
 from decimal import Decimal
 from functools import partial
 from itertools import accumulate, islice
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -32,7 +34,13 @@ RECORDS_PER_PART = 2_000
 _BYTES_PER_BATCH = 16 * 2**20
 
 _CELLS = pa.list_(pa.string())
-_DECODED = pa.schema({"header": _CELLS, "records": pa.list_(_CELLS), "error": pa.string()})
+_DECODED = pa.schema(
+    {"header": _CELLS, "time_columns": _CELLS, "records": pa.list_(_CELLS), "error": pa.string()}
+)
+
+# A carriage return that ends no line is text. It passes the CSV reader as a code point that
+# UTF-8 cannot spell.
+_LONE_RETURN, _MASKED_RETURN = re.compile("\r(?!\n)"), "\ud800"
 
 
 def decode_files(
@@ -43,12 +51,13 @@ def decode_files(
     ``format`` picks the decoder, and all other columns are kept. A long file gives several rows,
     called parts, each with some of its records. A file that is broken anywhere gives one row with
     an error, no records, and its header if that could be read. JSON values that are not of the
-    type that ``json_types`` names for their key become null.
+    type that ``json_types`` names for their key become null. ``time_columns`` lists the headers of
+    typed timestamps, whose cells are in full precision, and in UTC if they had a zone.
     """
     decoders = {
         "csv": _csv_rows,
         "json": partial(_json_rows, types=dict(json_types or {})),
-        "parquet": _parquet_rows,
+        "parquet": _parquet_table,
         "xlsx": workbook.first_sheet_rows,
     }
 
@@ -57,8 +66,8 @@ def decode_files(
             pending, size = [], 0
             for position, (kind, content) in enumerate(zip(batch["format"], batch["content"])):
                 decoder = decoders.get(kind.as_py(), _unsupported)
-                for header, records, error in _decode(decoder, content.as_py(), header_only):
-                    pending.append((position, header, records, error))
+                for *names, records, error in _decode(decoder, content.as_py(), header_only):
+                    pending.append((position, *names, records, error))
                     size += records.nbytes
                     if size >= _BYTES_PER_BATCH:
                         yield _as_batch(batch, pending)
@@ -71,31 +80,38 @@ def decode_files(
 
 
 def _decode(
-    decoder: Callable[[bytes], Iterator[list]], content: bytes | None, header_only: bool
-) -> list[tuple[list | None, pa.Array, str | None]]:
+    decoder: Callable[[bytes], Iterator[list] | pa.Table], content: bytes | None, header_only: bool
+) -> list[tuple[list | None, list, pa.Array, str | None]]:
     """The parts of one file. None is given out before the whole file has proved sound."""
-    header, no_records = None, pa.array([], _CELLS)
+    header, times, no_records = None, [], pa.array([], _CELLS)
     try:
         if not content:
             raise ValueError("the file is empty")
         rows = decoder(content)
-        if decoder is not _csv_rows:
-            rows = ([_as_text(value) for value in row] for row in rows)
-        header, parts = next(rows), []
-        while not header_only and (records := list(islice(rows, RECORDS_PER_PART))):
-            parts.append(pa.array(records, _CELLS))
-        return [(header, records, None) for records in parts or [no_records]]
+        if isinstance(rows, pa.Table):
+            header = rows.column_names
+            times = [field.name for field in rows.schema if pa.types.is_timestamp(field.type)]
+            parts = map(_interleaved, rows.to_batches(RECORDS_PER_PART))
+        else:
+            if decoder is not _csv_rows:
+                rows = ([_as_text(value) for value in row] for row in rows)
+            header = next(rows)
+            chunks = iter(lambda: list(islice(rows, RECORDS_PER_PART)), [])
+            parts = (pa.array(records, _CELLS) for records in chunks)
+        parts = [] if header_only else list(parts)
+        return [(header, times, records, None) for records in parts or [no_records]]
     except MemoryError:
         raise
     except Exception as error:
-        return [(header, no_records, ascii(f"{type(error).__name__}: {error}")[1:-1])]
+        return [(header, times, no_records, ascii(f"{type(error).__name__}: {error}")[1:-1])]
 
 
 def _as_batch(files: pa.RecordBatch, parts: list[tuple]) -> pa.RecordBatch:
-    positions, headers, records, errors = zip(*parts)
+    positions, headers, times, records, errors = zip(*parts)
     offsets = [0, *accumulate(map(len, records))]
     columns = [
         pa.array(headers, _CELLS),
+        pa.array(times, _CELLS),
         pa.ListArray.from_arrays(offsets, pa.concat_arrays(records)),
         pa.array(errors, pa.string()),
     ]
@@ -110,9 +126,10 @@ def _unsupported(content: bytes) -> Iterator[list]:
 def _csv_rows(content: bytes) -> Iterator[list]:
     csv.field_size_limit(2**31 - 1)
     # A file that is not UTF-8 throughout has no header either.
-    content.decode()
-    lines = io.TextIOWrapper(io.BytesIO(content), "utf-8-sig", newline="")
-    rows = filter(None, csv.reader(lines, strict=True))
+    text, masked = _LONE_RETURN.subn(_MASKED_RETURN, content.decode("utf-8-sig"))
+    rows = filter(None, csv.reader(io.StringIO(text, newline=""), strict=True))
+    if masked:
+        rows = ([field.replace(_MASKED_RETURN, "\r") for field in row] for row in rows)
     header = next(rows, None)
     if header is None:
         raise ValueError("there is no header")
@@ -145,10 +162,28 @@ def _json_rows(content: bytes, types: Mapping[str, type]) -> Iterator[list]:
         yield [item.get(key) for key in keys]
 
 
-def _parquet_rows(content: bytes) -> Iterator[list]:
-    table = pq.ParquetFile(pa.BufferReader(content)).read(use_threads=False)
-    yield table.column_names
-    yield from zip(*(column.to_pylist() for column in table.columns))
+def _parquet_table(content: bytes) -> pa.Table:
+    return pq.ParquetFile(pa.BufferReader(content)).read(use_threads=False)
+
+
+def _interleaved(columns: pa.RecordBatch) -> pa.Array:
+    """Typed columns as records of text cells, without leaving Arrow."""
+    rows, width = columns.shape
+    cells = pa.concat_arrays([_column_as_text(column) for column in columns.columns])
+    by_record = np.arange(rows * width).reshape(width, rows).ravel(order="F")
+    offsets = np.arange(0, rows * width + 1, width, dtype=np.int32)
+    return pa.ListArray.from_arrays(offsets, cells.take(by_record))
+
+
+def _column_as_text(column: pa.Array) -> pa.Array:
+    if pa.types.is_timestamp(column.type):
+        in_full = column.cast(pa.timestamp(column.type.unit)).cast(pa.string())
+        return pc.replace_substring_regex(in_full, r"\.0+$", "")
+    try:
+        return column.cast(pa.string())
+    except (pa.ArrowNotImplementedError, pa.ArrowInvalid):
+        # Arrow has no text for nested values, nor for bytes that are not UTF-8.
+        return pa.array(map(_as_text, column.to_pylist()), pa.string())
 
 
 def _as_text(value: object) -> str | None:
@@ -157,6 +192,6 @@ def _as_text(value: object) -> str | None:
     if isinstance(value, str):
         # JSON can spell half a surrogate pair, which UTF-8 cannot hold.
         return value if value.isascii() else value.encode(errors="replace").decode()
-    if isinstance(value, datetime):
-        return value.replace(tzinfo=None).isoformat(" ", "seconds")
+    if isinstance(value, bytes):
+        return value.decode(errors="backslashreplace")
     return json.dumps(value, default=str) if isinstance(value, (bool, list, dict)) else str(value)

@@ -4,18 +4,29 @@ Everything here works on a table of file versions, so neither the listing nor th
 gather in one place. Versions are chosen on their metadata, and only the chosen ones are decoded.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoopstar.functions.dates import zoneless
-from hoopstar.functions.names import RAW_MARK, canonical_name_of, snake_case_of, table_name_of
-from hoopstar.operators.cleaning import DATE_MARKS, ID_MARKS, clean_values, convert, drop_empty_rows
-from hoopstar.operators.joins import find_hot_keys, lookup
+from hoopstar.functions.names import RAW_MARK, standard_names_of, table_name_of
+from hoopstar.operators.cleaning import (
+    DATE_MARKS,
+    ID_MARKS,
+    clean_values,
+    convert,
+    drop_empty_rows,
+    types_by_name,
+)
+from hoopstar.operators.frames import literal_table
+from hoopstar.operators.joins import lookup_small
 from hoopstar.operators.merge import latest_per_key
 from hoopstar.runtime import folders
+from hoopstar.runtime.scratch import materialize, staged
 from hoopstar.sources.decoding import decode_files
 from hoopstar.sources.files import RAW_FORMATS, READABLE_FORMATS, read_parquet
 
@@ -26,9 +37,13 @@ FILE_LOG_SCHEMA = (
 )
 
 FILE = ["folder", "file_name"]
+TARGET = ["folder", "table_name"]
 VERSION_ORDER = ["modified_at", "file_id"]
 LOADED = "loaded"
 
+# Ids alone are small, and broadcasting them saves shuffling the files' bytes.
+MAX_BROADCAST_IDS = 5_000_000
+
 _EPOCH = datetime(1970, 1, 1)
 
 
@@ -43,10 +58,11 @@ def read_file_log(spark: SparkSession, path: str, since: datetime | None = None)
 def scan_folders(spark: SparkSession, pattern: str, since: datetime | None = None) -> DataFrame:
     """The files now in a folder or glob, in the shape of :func:`read_file_log`, with UTC times.
 
-    Content is read only if it is selected, and not from files modified before ``since``. Spark
-    does not list empty or hidden files.
+    Content is read only if it is selected, and not from files modified before ``since``.
+    Empty files are listed too, hidden ones are not.
     """
-    files = spark.read.load(pattern, "binaryFile", pathGlobFilter=f"*{RAW_MARK}.*")
+    filled = spark.read.load(pattern, "binaryFile", pathGlobFilter=f"*{RAW_MARK}.*")
+    files = filled.unionByName(_empty_files(filled), allowMissingColumns=True)
     if since is not None:
         files = files.where(F.col("modificationTime") >= since.replace(tzinfo=UTC))
     elapsed = F.unix_micros("modificationTime")
@@ -60,6 +76,16 @@ def scan_folders(spark: SparkSession, pattern: str, since: datetime | None = Non
     )
 
 
+def _empty_files(scan: DataFrame) -> DataFrame:
+    """The files that a scan has listed and gives no row for, because they have no bytes."""
+    spark = scan.sparkSession
+    paths = [(unquote(uri).replace(":///", ":/", 1),) for uri in scan.inputFiles()]
+    skipped = literal_table(spark, paths, "path string").join(scan, "path", "anti").collect()
+    rows = [(path, folders.modified_at(spark, path), 0, b"") for (path,) in skipped]
+    columns = "path string, modificationTime timestamp, length bigint, content binary"
+    return literal_table(spark, rows, columns)
+
+
 def open_landing(spark: SparkSession, landing_dir: str, since: datetime | None = None) -> DataFrame:
     """The file log in ``landing_dir`` if it has one, else the files in that folder or glob."""
     log_path = folders.join(landing_dir, FILE_LOG_NAME)
@@ -85,9 +111,15 @@ def discover_files(versions: DataFrame) -> DataFrame:
     return latest_per_key(listing, FILE, VERSION_ORDER).where(F.isnotnull("size_bytes"))
 
 
-def with_content(listing: DataFrame, versions: DataFrame) -> DataFrame:
-    """The listed versions with their ``content``."""
-    return listing.join(versions.select("file_id", "content"), "file_id")
+def chosen_versions(versions: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The raw versions whose ``file_id`` is among those ``chosen``, unless they are deletions.
+
+    Once a count has shown that the ids can be broadcast, they filter the bytes where those are
+    read. Only beyond that are the bytes shuffled.
+    """
+    ids = materialize(chosen.select("file_id"))
+    ids = F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids
+    return raw_versions(versions).where(F.isnotnull("content")).join(ids, "file_id", "semi")
 
 
 def load_files(files: DataFrame) -> DataFrame:
@@ -95,8 +127,8 @@ def load_files(files: DataFrame) -> DataFrame:
 
     The status is ``unsupported``, ``unreadable``, ``column_clash`` or ``loaded``.
     """
-    snake_names = F.transform("header", snake_case_of)
-    columns = F.transform(snake_names, lambda name: canonical_name_of(name, F.col("table_name")))
+    columns = standard_names_of(F.col("header"), F.col("table_name"))
+    is_time = F.transform("header", lambda name: F.array_contains("time_columns", name))
     status = (
         F.when(~F.col("format").isin(*READABLE_FORMATS), "unsupported")
         .when(F.isnotnull("error"), "unreadable")
@@ -107,24 +139,33 @@ def load_files(files: DataFrame) -> DataFrame:
     return (
         decode_files(files)
         .withColumn("columns", columns)
-        .withColumns({"status": status, "records": records})
+        .withColumns({"status": status, "records": records, "is_time": is_time})
         .withColumn("record_count", F.size("records"))
-        .drop("header")
+        .drop("header", "time_columns")
     )
 
 
-def load_current_files(versions: DataFrame) -> DataFrame:
-    """:func:`load_files` for the files that exist now.
+@contextmanager
+def current_files(versions: DataFrame) -> Iterator[DataFrame]:
+    """:func:`load_files` for the files that exist now, decoded once for the actions in a block.
 
-    Files of one folder that feed the same table all get the status ``name_clash``, as there is
-    no telling which of them is meant.
+    Versions are chosen by name, time and id alone, so only one scan reads any bytes.
     """
-    target = ["folder", "table_name"]
-    listing = discover_files(versions)
-    feeders = listing.groupBy(*target).agg(F.count("*").alias("feeders"))
-    counted = lookup(listing, feeders, target, hot=find_hot_keys(raw_versions(versions), target))
-    status = F.when(F.col("feeders") > 1, "name_clash").otherwise(F.col("status"))
-    return load_files(with_content(counted, versions)).withColumn("status", status).drop("feeders")
+    listing = raw_versions(versions).select(*FILE, *VERSION_ORDER)
+    latest = chosen_versions(versions, latest_per_key(listing, FILE, VERSION_ORDER))
+    with staged(load_files(latest)) as parts:
+        yield mark_name_clashes(parts, TARGET)
+
+
+def mark_name_clashes(files: DataFrame, target: Sequence[str]) -> DataFrame:
+    """Give the status ``name_clash`` to all files that feed the same ``target``.
+
+    There is no telling which of them is meant.
+    """
+    rivals = (F.min("file_id") < F.max("file_id")).alias("clash")
+    clashes = files.groupBy(*target).agg(rivals).where("clash")
+    status = F.when(F.col("clash"), "name_clash").otherwise(F.col("status"))
+    return lookup_small(files, clashes, target).withColumn("status", status).drop("clash")
 
 
 def load_report(parts: DataFrame, *extra: str) -> DataFrame:
@@ -136,10 +177,10 @@ def load_report(parts: DataFrame, *extra: str) -> DataFrame:
     )
 
 
-def _type_by_name(name: Column) -> Column:
+def _cell_type(name: Column, is_time: Column) -> Column:
     return (
         F.when(name.rlike("|".join(ID_MARKS)), "bigint")
-        .when(name.rlike("|".join(DATE_MARKS)), "timestamp_ntz")
+        .when(name.rlike("|".join(DATE_MARKS)) & ~is_time, "timestamp_ntz")
         .otherwise("string")
     )
 
@@ -151,25 +192,31 @@ def _clean_cell(cell: Column, data_type: Column) -> Column:
     return cleaned
 
 
-def records_of(parts: DataFrame, cleaned: bool = True) -> DataFrame:
-    """One row per loaded record, as a map from column name to text.
+def records_of(parts: DataFrame, *extra: str) -> DataFrame:
+    """One row per loaded record, as a map from column name to clean text.
 
-    A map holds every file's own columns, however they drift. If ``cleaned``, text is stripped,
-    ids are plain integers, dates are ISO timestamps, and whatever is none of these is null.
+    A map holds every file's own columns, however they drift. Text is stripped, ids are plain
+    integers, dates are ISO timestamps, and whatever is none of these is null. Timestamps that a
+    file stores as such are not parsed again, and keep their fractions of a second.
     """
-    source = ["file_id", *FILE, "table_name"]
+    source = ["file_id", *FILE, "table_name", *extra]
     rows = (
         parts.where(F.col("status") == LOADED)
-        .withColumn("types", F.transform("columns", _type_by_name))
+        .withColumn("types", F.zip_with("columns", "is_time", _cell_type))
         .select(*source, "columns", "types", F.explode("records").alias("cells"))
     )
-    cells = F.zip_with("cells", "types", _clean_cell) if cleaned else "cells"
+    cells = F.zip_with("cells", "types", _clean_cell)
     return rows.select(*source, F.map_from_arrays("columns", cells).alias("record"))
 
 
 def record_columns(records: DataFrame, names: Sequence[str], keep: Sequence[str]) -> DataFrame:
-    """Records as a flat table of text: the columns ``keep``, then ``names``, null if missing."""
-    return records.select(*keep, *[F.try_element_at("record", F.lit(n)).alias(n) for n in names])
+    """Records as a flat table: the columns ``keep``, then ``names``, null if missing.
+
+    Ids and dates get their types, and all else is text.
+    """
+    types = types_by_name(names)
+    cells = [F.try_element_at("record", F.lit(n)).try_cast(types.get(n, "string")) for n in names]
+    return records.select(*keep, *[cell.alias(name) for cell, name in zip(cells, names)])
 
 
 def decode_for_layout(files: DataFrame, layout: Mapping[str, str]) -> DataFrame:

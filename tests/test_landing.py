@@ -3,15 +3,25 @@
 import os
 import re
 from collections import Counter
+from datetime import UTC, datetime
 
+import pyarrow as pa
 import pytest
 
 from hoopstar import league
-from hoopstar.jobs.landing_etl import refresh_changed, run_landing_etl
+from hoopstar.jobs.landing_etl import (
+    consolidate_table,
+    read_all_versions,
+    refresh_changed,
+    run_landing_etl,
+)
 from hoopstar.queries import files, runs, streams
+from hoopstar.sources import landing
 from hoopstar.sources.store import TableStore
 from tests.support import plain_landing as plain
 from tests.support.compare import assert_rows
+from tests.support.landed_files import parquet_bytes
+from tests.support.plans import before_every_write, plan_of, scanned_columns
 
 LAYOUT = league.LAYOUTS["player"]
 
@@ -98,6 +108,44 @@ def test_the_newest_good_version_is_published(spark, data_dir):
     assert_rows(streams.watch_and_publish(spark, data_dir), expected)
 
 
+def test_landed_summaries_reach_the_star(spark, data_dir):
+    assert_rows(streams.watch_to_warehouse(spark, data_dir), plain.games_in_star(data_dir))
+
+
+def test_bytes_are_read_once_and_not_shuffled(spark, medium_dir, as_on_a_cluster):
+    stored = []
+    with before_every_write(stored.append):
+        runs.landing_folder_etl(spark, medium_dir)
+    (decoding,) = [df for df in stored for columns in scanned_columns(df) if "content" in columns]
+    assert "hashpartitioning" not in plan_of(decoding)
+
+
+def test_too_many_ids_to_broadcast_give_the_same_report(spark, medium_dir, monkeypatch):
+    expected = runs.landing_folder_etl(spark, medium_dir)
+    monkeypatch.setattr(landing, "MAX_BROADCAST_IDS", 0)
+    assert_rows(runs.landing_folder_etl(spark, medium_dir), expected)
+
+
+def test_typed_parquet_cells_keep_their_values(spark, tmp_path):
+    moment = datetime(2020, 1, 1, 1, 1, 1, 500_000)
+    zoned = pa.array([moment.replace(tzinfo=UTC)], pa.timestamp("ns", "Asia/Tokyo"))
+    (tmp_path / "game_summary_raw.parquet").write_bytes(parquet_bytes(GameDateEst=zoned))
+    (tmp_path / "player_raw.parquet").write_bytes(
+        parquet_bytes(full_name=[b"Ana"], photo=[b"\xff"], tags=[[1]])
+    )
+    folders = str(tmp_path), str(tmp_path / "out")
+    assert consolidate_table(spark, *folders, "game_summary").first().game_date_est == moment
+    assert read_all_versions(spark, *folders, "player", "parquet").first().full_name == "Ana"
+
+
+def test_empty_files_in_real_folders_are_reported(spark, tmp_path):
+    for name, text in {"game_raw.csv": "", "team_raw.csv": "", "team_raw.json": "[]"}.items():
+        put(tmp_path / "in 100%" / name, text, 1000)
+    report = run_landing_etl(spark, str(tmp_path / "in 100%"), str(tmp_path / "out"))
+    expected = [("game", "unreadable"), ("team", "name_clash"), ("team", "name_clash")]
+    assert_rows(report.select("table_name", "status"), expected)
+
+
 def put(path, text: str, modified: int) -> None:
     path.parent.mkdir(parents=True, exist_ok=True)
     path.write_text(text)
