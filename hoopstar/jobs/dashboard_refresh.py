@@ -10,10 +10,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hoopstar.jobs import dimension_loads
-from hoopstar.jobs.dimension_loads import Deliveries, Step, no_delivery
+from hoopstar.jobs.dimension_loads import Deliveries, Progress, Step, no_delivery
 from hoopstar.jobs.inputs import InputFolder
 from hoopstar.operators.frames import literal_table
-from hoopstar.operators.joins import find_hot_keys, lookup
+from hoopstar.operators.joins import lookup
 from hoopstar.plans import facts
 from hoopstar.plans.dashboard import add_up, monthly_figures, monthly_totals
 from hoopstar.plans.dimensions import dim_team
@@ -22,31 +22,46 @@ from hoopstar.sources.store import StoredTables, TableStore, Transaction
 
 # The fact with win marks, and also the sides of games that wait for a first date.
 SIDES = "game_sides"
-# The deliveries whose dates are written into those sides.
-SETTLED = "settled_deliveries"
+# The last delivery whose dates are written into those sides.
+SETTLED = "settled_delivery"
 FIGURES = "monthly_figures"
 
-_JOB = "dashboard"
+_RAW_TABLES = ("game", "game_summary", "team")
 
 
 def refresh_dashboard(spark: SparkSession, input_dir: str, warehouse_dir: str) -> DataFrame:
-    """Build the star if the store is empty, apply the open deliveries, and return the figures.
+    """Bring the star up to date with the raw tables and all deliveries, and return the figures.
 
-    Dimensions, fact and figures of a delivery are published together or not at all.
+    Dimensions, fact and figures of a delivery are published together or not at all. The fact is
+    built anew only if a raw table has changed. A late delivery rewrites just the games it moves.
     """
-    store = TableStore(spark, warehouse_dir)
-    deliveries = dimension_loads.open_deliveries(
-        store, input_dir, _JOB, lambda tx: _build(tx, InputFolder(spark, input_dir))
-    )
-    if deliveries.numbers:
-        steps = together(
+    store, inputs = TableStore(spark, warehouse_dir), InputFolder(spark, input_dir)
+
+    def restate(tx: Transaction, applied: DataFrame, raw_changed: bool) -> None:
+        summaries = inputs.cleaned("game_summary")
+        together(
             spark,
-            lambda: dimension_loads.prepare_new_days(deliveries),
-            lambda: dimension_loads.prepare_game_merges(deliveries),
-            lambda: dimension_loads.prepare_rejects(deliveries),
-            lambda: _prepare_figures(deliveries),
+            lambda: dimension_loads.restate_calendar(tx, summaries, applied),
+            lambda: dimension_loads.restate_games(tx, summaries, applied),
+            lambda: tx.replace("dim_team", dim_team(inputs.curated("team"))),
+            lambda: _mark_settled(tx, _last_delivery(store)),
+        )
+        if raw_changed:
+            _build_sides(tx, inputs.cleaned("game").where(F.isnotnull("game_id")))
+        else:
+            _move_games(tx, _misdated_games(tx))
+        tx.replace(FIGURES, monthly_figures(monthly_totals(tx.read(SIDES))))
+
+    passes = dimension_loads.open_deliveries(store, input_dir, "dashboard", _RAW_TABLES, restate)
+    for deliveries in passes:
+        steps = deliveries.prepare(
+            dimension_loads.prepare_new_days,
+            dimension_loads.prepare_game_merges,
+            dimension_loads.prepare_rejects,
+            _prepare_figures,
+            _prepare_fact,
         )
-        deliveries.apply(*steps, _prepare_fact(deliveries))
+        deliveries.apply(*steps)
     return store.read(FIGURES)
 
 
@@ -55,40 +70,52 @@ def stored_fact(store: TableStore) -> DataFrame:
     return _current_sides(store).where(F.isnotnull("date_key"))
 
 
-def _build(tx: Transaction, inputs: InputFolder) -> None:
-    games = inputs.cleaned("game").where(F.isnotnull("game_id"))
-    summaries = inputs.cleaned("game_summary")
-    _, _, dim_game, hot = together(
-        tx.spark,
-        lambda: tx.replace("dim_team", dim_team(inputs.curated("team"))),
-        lambda: dimension_loads.store_dim_date(tx, summaries, added_in=no_delivery()),
-        lambda: dimension_loads.store_dim_game(tx, summaries, last_delivery=no_delivery()),
-        lambda: find_hot_keys(games, "game_id"),
-    )
-    candidates = facts.game_sides(games, dim_game, tx.read("dim_team"), keep_undated=True, hot=hot)
-    scored = facts.fact_with_win(candidates.where("listed").drop("listed"), hot)
+def _build_sides(tx: Transaction, games: DataFrame) -> None:
+    scored = facts.fact_with_win(games, tx.read("dim_game"), tx.read("dim_team"), keep_undated=True)
     tx.replace(SIDES, facts.in_storage_order(scored))
-    tx.replace(FIGURES, monthly_figures(monthly_totals(tx.read(SIDES))))
 
 
-def _unsettled(tables: StoredTables, applied: list[int]) -> list[int]:
-    settled = {n for (n,) in tables.read(SETTLED).collect()} if SETTLED in tables else set()
-    return [number for number in applied if number not in settled]
+def _last_delivery(store: TableStore) -> int:
+    return Progress(**store.progress or {"job": None}).last
+
+
+def _mark_settled(tx: Transaction, number: int) -> None:
+    tx.replace(SETTLED, literal_table(tx.spark, [(number,)], "delivery_no bigint"))
+
+
+def _settled(tables: StoredTables) -> int:
+    return tables.read(SETTLED).first().delivery_no
+
+
+def _revised_after(tables: StoredTables, number: int) -> DataFrame:
+    return tables.read("dim_game").where(F.col("last_delivery") > number)
+
+
+def _misdated_games(tables: StoredTables) -> DataFrame:
+    """The games whose stored sides disagree with the dimension, with its dates or else nulls."""
+    stored = tables.read(SIDES).groupBy("game_id").agg(F.max("date_key").alias("stored"))
+    compared = stored.join(tables.read("dim_game"), "game_id", "left")
+    return compared.where(~F.col("stored").eqNullSafe(F.col("date_key")))
 
 
-def _moved_games(tables: StoredTables, numbers: list[int]) -> DataFrame:
-    moved = tables.read("dim_game").where(F.col("last_delivery").isin(numbers))
-    return moved.select("game_id", F.struct("game_date", "date_key").alias("moved"))
+def _redate(sides: DataFrame, games: DataFrame, how: str) -> DataFrame:
+    names = ("game_date", "date_key")
+    moves = games.select("game_id", F.struct(*names).alias("moved"))
+    date = F.coalesce("moved", F.struct(*names))
+    redated = lookup(sides, moves, "game_id", how).withColumns({name: date[name] for name in names})
+    return redated.drop("moved")
 
 
-def _redate(sides: DataFrame, moved_games: DataFrame, how: str) -> DataFrame:
-    dates = {name: F.coalesce(f"moved.{name}", name) for name in ("game_date", "date_key")}
-    return lookup(sides, moved_games, "game_id", how).withColumns(dates).drop("moved")
+def _move_games(tx: Transaction, games: DataFrame) -> None:
+    moved = _redate(tx.read(SIDES), games, "inner")
+    tx.replace_groups(SIDES, facts.in_storage_order(moved), "game_id")
 
 
 def _current_sides(store: TableStore) -> DataFrame:
-    sides, unsettled = store.read(SIDES), _unsettled(store, store.progress[_JOB])
-    return _redate(sides, _moved_games(store, unsettled), "left") if unsettled else sides
+    sides, settled = store.read(SIDES), _settled(store)
+    if settled == _last_delivery(store):
+        return sides
+    return _redate(sides, _revised_after(store, settled), "left")
 
 
 def _prepare_fact(deliveries: Deliveries) -> Step:
@@ -97,14 +124,11 @@ def _prepare_fact(deliveries: Deliveries) -> Step:
     Rewriting them with each would multiply the rows of a game that is revised again and again.
     Until then, or if the run stops early, readers take the new dates from the dimension.
     """
-    applied = [*deliveries.store.progress[_JOB], *deliveries.numbers]
 
     def settle(tx: Transaction, number: int) -> None:
-        if number == applied[-1]:
-            due = _unsettled(tx, applied)
-            moved = _redate(tx.read(SIDES), _moved_games(tx, due), "inner")
-            tx.replace_groups(SIDES, facts.in_storage_order(moved), "game_id")
-            tx.append(SETTLED, literal_table(tx.spark, zip(due), "delivery_no int").coalesce(1))
+        if number == deliveries.numbers[-1]:
+            _move_games(tx, _revised_after(tx, _settled(tx)))
+            _mark_settled(tx, number)
 
     return settle
 

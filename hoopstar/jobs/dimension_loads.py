@@ -3,9 +3,14 @@
 Revised summaries come in numbered deliveries. Each is applied in a transaction of its own that
 also records it as done, so a job that was stopped resumes at the first delivery still open. The
 rows for all open deliveries are written ahead in one pass, so a backlog costs no extra scans.
+
+The store also keeps a fingerprint of everything that it has been given. If that no longer matches,
+because a delivery came late or in parts or a raw table changed, the job first restates what it had
+applied, in one transaction. So its result always equals a full rebuild.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,15 +18,20 @@ from pyspark.sql import functions as F
 from hoopstar.jobs.inputs import InputFolder, load_side_table
 from hoopstar.operators.joins import Columns
 from hoopstar.operators.keys import require_unique
-from hoopstar.operators.merge import latest_per_key, merge_upsert, missing_rows
+from hoopstar.operators.merge import insert_missing, latest_per_key, merge_upsert, missing_rows
 from hoopstar.plans import dimensions
-from hoopstar.runtime.threads import together
+from hoopstar.runtime.threads import for_each, together
 from hoopstar.sources.store import Part, TableStore, Transaction
 
 REVISION = ["update_id", "revised_at", "game_date_est"]
 
 # What one delivery, given by its number, does in its transaction.
 Step = Callable[[Transaction, int], object]
+# What writes a job's tables anew, given the applied revisions and whether the raw tables changed.
+Restate = Callable[[Transaction, DataFrame, bool], object]
+
+# A longer backlog is worked off in several passes.
+DELIVERIES_PER_PASS = 100
 
 
 def load_summaries(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -29,9 +39,9 @@ def load_summaries(spark: SparkSession, input_dir: str) -> DataFrame:
     return InputFolder(spark, input_dir).cleaned("game_summary")
 
 
-def store_dim_date(tx: Transaction, summaries: DataFrame, **stamps: Column) -> None:
-    """Append the days that the calendar lacks, with any ``stamps`` as columns."""
-    days = dimensions.dim_date(summaries).withColumns(stamps)
+def store_dim_date(tx: Transaction, summaries: DataFrame) -> None:
+    """Append the days that the calendar lacks."""
+    days = dimensions.dim_date(summaries)
     if "dim_date" in tx:
         days = missing_rows(tx.read("dim_date"), days, "date_key")
     tx.append("dim_date", days)
@@ -57,32 +67,51 @@ def no_delivery() -> Column:
     return F.lit(None).cast("int")
 
 
+class Progress(NamedTuple):
+    """What a store holds: its raw tables' fingerprint, and all revisions up to delivery ``last``.
+
+    Those are known by their number of ``rows`` and the sum of their ``hashes``.
+    """
+
+    job: str
+    inputs: int | None = None
+    last: int = -(2**63)
+    rows: int = 0
+    hashes: int = 0
+
+
+def latest_revisions(entries: DataFrame, *within: str) -> DataFrame:
+    """Per game, and per value of ``within``, the accepted revision that was received last."""
+    accepted = dimensions.accepted(entries).drop("revised_at", "game_date_est")
+    order = [name for name in ("delivery_no", "update_id") if name not in within]
+    return latest_per_key(accepted, [*within, "game_id"], order).drop("update_id")
+
+
 class Deliveries:
-    """The deliveries in ``input_dir`` that ``job`` has not yet applied to its store."""
+    """Open deliveries: their ``numbers``, ascending, and their revisions as ``entries``."""
 
-    def __init__(self, store: TableStore, input_dir: str, job: str):
-        self.store, self._job = store, job
-        updates = load_side_table(store.spark, input_dir, "summary_updates")
-        pending = updates.where(~F.col("delivery_no").isin((store.progress or {}).get(job, [])))
-        self.entries = dimensions.game_entries(pending, "delivery_no", *REVISION)
-        self.numbers = sorted(n for (n,) in pending.select("delivery_no").distinct().collect())
+    def __init__(self, store: TableStore, entries: DataFrame, totals: dict[int, tuple[int, int]]):
+        self.store, self.numbers, self._totals = store, sorted(totals), totals
+        self.entries = entries.where(F.col("delivery_no").between(min(totals), max(totals)))
 
     def write_ahead(self, table: str, rows: DataFrame, key: Columns = ()) -> dict[int, Part]:
         """Write the rows that each delivery, named by ``delivery_no``, will bring to a table."""
-        if not self.numbers:
-            return {}
         return self.store.write_ahead(table, rows, "delivery_no", self.numbers, key)
 
     def game_changes(self) -> DataFrame:
         """Per delivery and game, the accepted revision that was received last."""
-        accepted = dimensions.accepted(self.entries).drop("revised_at", "game_date_est")
-        return latest_per_key(accepted, ["delivery_no", "game_id"], "update_id").drop("update_id")
+        return latest_revisions(self.entries, "delivery_no")
+
+    def prepare(self, *preparations: Callable[["Deliveries"], Step]) -> list[Step]:
+        """Have several steps write their rows ahead, side by side."""
+        return list(for_each(self.store.spark, preparations, lambda each: each(self)).values())
 
     def apply(self, *steps: Step) -> None:
         """Take the steps for each delivery in ascending order, committing after each."""
         for number in self.numbers:
-            done = [*self.store.progress[self._job], number]
-            with self.store.transaction({self._job: done}) as tx:
+            done, (rows, hashes) = Progress(**self.store.progress), self._totals[number]
+            done = done._replace(last=number, rows=done.rows + rows, hashes=done.hashes + hashes)
+            with self.store.transaction(done._asdict()) as tx:
                 for step in steps:
                     step(tx, number)
 
@@ -109,34 +138,72 @@ def prepare_rejects(deliveries: Deliveries) -> Step:
     return lambda tx, number: tx.append("rejected_updates", parts[number])
 
 
+def restate_calendar(tx: Transaction, summaries: DataFrame, applied: DataFrame) -> None:
+    """Write the calendar as it is after the ``applied`` revisions."""
+    start = dimensions.dim_date(summaries).withColumn("added_in", no_delivery())
+    brought = dimensions.dim_date(applied, added_in=F.min("delivery_no"))
+    tx.replace("dim_date", insert_missing(start, brought, "date_key"))
+
+
+def restate_games(tx: Transaction, summaries: DataFrame, applied: DataFrame) -> DataFrame:
+    """Write and return the game dimension as it is after the ``applied`` revisions."""
+    start = dimensions.dim_game(summaries).withColumn("last_delivery", no_delivery())
+    revised = latest_revisions(applied).withColumnRenamed("delivery_no", "last_delivery")
+    tables = {
+        "dim_game": merge_upsert(start, revised, "game_id"),
+        "rejected_summaries": dimensions.rejected(dimensions.game_entries(summaries)),
+        "rejected_updates": dimensions.rejected(applied).withColumnRenamed("delivery_no", "sent_in"),
+    }
+    stored = tx.replace_all(tables)["dim_game"]
+    require_unique(stored, "game_id")
+    return stored
+
+
 def open_deliveries(
-    store: TableStore, input_dir: str, job: str, initial_load: Callable[[Transaction], object]
-) -> Deliveries:
-    """Find the open deliveries, while an empty store gets its initial load."""
-    if store.version and not (isinstance(store.progress, dict) and job in store.progress):
+    store: TableStore, input_dir: str, job: str, raw_tables: Sequence[str], restate: Restate
+) -> Iterator[Deliveries]:
+    """Yield the open deliveries pass by pass, once an empty or outdated store has been restated."""
+    if store.version and not (isinstance(store.progress, dict) and store.progress.get("job") == job):
         raise ValueError(f"{store.root} is kept by another job; give this one a folder of its own")
+    done = Progress(**store.progress or {"job": job})
+    updates = load_side_table(store.spark, input_dir, "summary_updates").dropna(subset="delivery_no")
+    entries = dimensions.game_entries(updates, "delivery_no", *REVISION)
+    inputs, totals = together(
+        store.spark,
+        lambda: InputFolder(store.spark, input_dir).fingerprint(raw_tables),
+        lambda: _totals_after(updates, done.last),
+    )
+    found = Progress(job, inputs, done.last, *totals.pop(None, (0, 0)))
+    if found != done:
+        applied = entries.where(F.col("delivery_no") <= done.last) if found.rows else entries.limit(0)
+        with store.transaction(found._asdict()) as tx:
+            restate(tx, applied, found.inputs != done.inputs)
+    while totals:
+        yield Deliveries(store, entries, totals)
+        later = updates.where(F.col("delivery_no") > max(totals))
+        totals = _totals_after(later, max(totals)) if len(totals) >= DELIVERIES_PER_PASS else {}
 
-    def load_if_empty() -> None:
-        if store.version == 0:
-            with store.transaction({job: []}) as tx:
-                initial_load(tx)
 
-    deliveries, _ = together(store.spark, lambda: Deliveries(store, input_dir, job), load_if_empty)
-    return deliveries
+def _totals_after(updates: DataFrame, last: int) -> dict[int | None, tuple[int, int]]:
+    """Rows and hashes of the next deliveries after ``last``, and under ``None`` of all up to it."""
+    number = F.when(F.col("delivery_no") > last, F.col("delivery_no")).alias("number")
+    hashes = F.sum(F.xxhash64(*updates.columns).cast("decimal(28)"))
+    totals = updates.groupBy(number).agg(F.count("*"), hashes).orderBy("number")
+    return {n: (rows, int(total)) for n, rows, total in totals.take(DELIVERIES_PER_PASS + 1)}
 
 
 def extend_calendar(spark: SparkSession, input_dir: str, warehouse_dir: str) -> DataFrame:
     """Append each delivery's new days to the stored calendar, and return the calendar.
 
-    ``added_in`` names the delivery that brought a day. Stored rows are never rewritten.
+    ``added_in`` names the delivery that brought a day. A new delivery changes no stored row.
     """
 
-    def initial_load(tx: Transaction) -> None:
-        store_dim_date(tx, load_summaries(spark, input_dir), added_in=no_delivery())
+    def restate(tx: Transaction, applied: DataFrame, raw_changed: bool) -> None:
+        restate_calendar(tx, load_summaries(spark, input_dir), applied)
 
     store = TableStore(spark, warehouse_dir)
-    deliveries = open_deliveries(store, input_dir, "calendar", initial_load)
-    deliveries.apply(prepare_new_days(deliveries))
+    for deliveries in open_deliveries(store, input_dir, "calendar", ["game_summary"], restate):
+        deliveries.apply(prepare_new_days(deliveries))
     return store.read("dim_date")
 
 
@@ -147,13 +214,10 @@ def upsert_games(spark: SparkSession, input_dir: str, warehouse_dir: str) -> Dat
     delivery's games, however large the dimension is.
     """
 
-    def initial_load(tx: Transaction) -> None:
-        store_dim_game(tx, load_summaries(spark, input_dir), last_delivery=no_delivery())
+    def restate(tx: Transaction, applied: DataFrame, raw_changed: bool) -> None:
+        restate_games(tx, load_summaries(spark, input_dir), applied)
 
     store = TableStore(spark, warehouse_dir)
-    deliveries = open_deliveries(store, input_dir, "games", initial_load)
-    steps = together(
-        spark, lambda: prepare_game_merges(deliveries), lambda: prepare_rejects(deliveries)
-    )
-    deliveries.apply(*steps)
+    for deliveries in open_deliveries(store, input_dir, "games", ["game_summary"], restate):
+        deliveries.apply(*deliveries.prepare(prepare_game_merges, prepare_rejects))
     return store.read("dim_game")
