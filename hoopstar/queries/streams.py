@@ -6,11 +6,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from hoopstar.runtime import folders
 from hoopstar.runtime.scratch import scratch_folder
 from hoopstar.sources.database import URL_SETTING, session_database
 from hoopstar.sources.store import TableStore
-from hoopstar.streaming import games, revisions, watcher
+from hoopstar.streaming import games, revisions, star, watcher
 
 log = logging.getLogger(__name__)
 
@@ -32,11 +31,14 @@ def watch_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read("published").select(*watcher.TARGET, "file_id", "row_count", "good_versions")
 
 
+def watch_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The games that the landed summary files have brought into the star, and their fact rows."""
+    return star.games_in_star(_catch_up(star.start_warehouse_feed, spark, data_dir))
+
+
 def stream_clean_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """The curated box scores, appended file by file."""
-    out_dir = scratch_folder(spark, "stream")
-    games.start_cleaning(spark, data_dir, out_dir).awaitTermination()
-    return spark.read.parquet(folders.join(out_dir, "game"))
+    return _catch_up(games.start_cleaning, spark, data_dir).read("game").drop("format")
 
 
 def stream_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,16 +1,18 @@
 """Reloading tables into a SQL database over JDBC."""
 
 import re
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager, nullcontext, suppress
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import closing, contextmanager, nullcontext, suppress
 from dataclasses import dataclass, field
 from urllib.parse import urlparse
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from hoopstar.functions.names import quoted
+from hoopstar.operators.frames import columns_of_type
 from hoopstar.runtime.errors import TABLE_FAILURES
 from hoopstar.runtime.scratch import is_local, scratch_folder, staged
 
@@ -23,11 +25,15 @@ _ROWS_PER_CONNECTION = 50_000
 
 @dataclass(frozen=True)
 class Database:
-    """Where to load. ``options`` go to Spark's JDBC source, user and password among them."""
+    """Where to load. ``options`` go to Spark's JDBC source, user and password among them.
+
+    ``max_columns`` is the most that the database allows in a table.
+    """
 
     url: str = field(repr=False)
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
+    max_columns: int = 1_000
 
 
 def jdbc_replace(
@@ -40,38 +46,94 @@ def jdbc_replace(
     first, so a failure in computing them also leaves the table as it was. A task that is lost
     after its commit is run again and inserts twice, so the load is counted and, if off, repeated.
     """
-    if not _TABLE_NAME.fullmatch(table):
-        raise ValueError(f"{table!r} is not a plain table name")
-    spark = df.sparkSession
-    target = {"batchsize": 10_000, "fetchsize": 10_000, **database.options}
-    target |= {"url": database.url, "dbtable": table, "numPartitions": database.connections}
-    lacking = _columns_lacking(spark, target, df.columns)
+    lacking = _columns_lacking(df, database, table)
     if lacking and not add_columns:
         raise ValueError(f"{table} lacks the columns {', '.join(lacking)}")
 
     with staged(df) as rows:
-        key = quoted(rows.columns[0])
-        expected, low, high = rows.agg(F.count("*"), F.min(key), F.max(key)).first()
-        ranges = {"partitionColumn": rows.columns[0], "lowerBound": low, "upperBound": high}
-        reader = spark.read.options(**target, **(ranges if type(low) is int else {}))
-        tasks = min(database.connections, 1 + expected // _ROWS_PER_CONNECTION)
-        writer = rows.repartition(tasks).write.options(**target)
+        expected, ranges = rows.count(), _even_ranges(rows, database)
         for _ in range(_LOAD_ATTEMPTS):
-            writer.save(format="jdbc", mode="overwrite", truncate=not lacking)
-            loaded = reader.load(format="jdbc", preferTimestampNTZ=True)
+            _write(rows, expected, database, table, mode="overwrite", truncate=not lacking)
+            loaded = _read(df.sparkSession, database, table, ranges)
             found = loaded.count()
             if found == expected:
                 return loaded
     raise ValueError(f"{table} holds {found} rows after {expected} were loaded")
 
 
-def _columns_lacking(spark: SparkSession, target: dict, wanted: list[str]) -> list[str]:
-    """A table that cannot be opened lacks none: the load creates it, or fails with the cause."""
+def jdbc_replace_groups(
+    df: DataFrame, database: Database, table: str, key: str, groups: Sequence[int]
+) -> bool:
+    """Put ``df`` in place of the rows whose ``key`` is one of ``groups``, and leave all others.
+
+    Returns whether that worked. It does not if the table or one of the columns is missing, or if
+    the count is off afterwards; the whole table must then be replaced.
+    """
+    spark = df.sparkSession
+    if _columns_lacking(df, database, table) != []:
+        return False
+    chosen = f"{_identifier(spark, database, key)} IN ({', '.join(f'{n:d}' for n in groups)})"
+    with staged(df) as rows:
+        expected = rows.count()
+        _execute(spark, database, f"DELETE FROM {table} WHERE {chosen}")
+        _write(rows, expected, database, table, mode="append")
+    return _read(spark, database, table, [chosen]).count() == expected
+
+
+def _write(rows: DataFrame, count: int, database: Database, table: str, **how: object) -> None:
+    tasks = min(database.connections, 1 + count // _ROWS_PER_CONNECTION)
+    options = {"batchsize": 10_000, **database.options, "url": database.url, "dbtable": table}
+    rows.repartition(tasks).write.save(format="jdbc", **options, **how)
+
+
+def _read(
+    spark: SparkSession, database: Database, table: str, conditions: list[str] | None = None
+) -> DataFrame:
+    """A database table, or the rows that meet any of ``conditions`` over a connection for each."""
+    options = {"fetchsize": "10000", "preferTimestampNTZ": "true", **database.options}
+    return spark.read.jdbc(database.url, table, predicates=conditions, properties=options)
+
+
+def _even_ranges(rows: DataFrame, database: Database) -> list[str] | None:
+    """Conditions that share ``rows`` evenly among the connections, whatever outliers there are.
+
+    They cut at the quantiles of the integer column that has the most different ones.
+    """
+    names = columns_of_type(rows, IntegralType)
+    shares = [n / database.connections for n in range(1, database.connections)]
+    if not (names and shares):
+        return None
+    quantiles = rows.agg(*[F.percentile_approx(quoted(n), shares, 100) for n in names]).first()
+    choices = {name: sorted(set(found or [])) for name, found in zip(names, quantiles)}
+    name, cuts = max(choices.items(), key=lambda choice: len(choice[1]))
+    if not cuts:
+        return None
+    column = _identifier(rows.sparkSession, database, name)
+    between = [f"{column} > {low} AND {column} <= {high}" for low, high in zip(cuts, cuts[1:])]
+    return [f"{column} <= {cuts[0]} OR {column} IS NULL", *between, f"{column} > {cuts[-1]}"]
+
+
+def _identifier(spark: SparkSession, database: Database, name: str) -> str:
+    return spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(database.url).quoteIdentifier(name)
+
+
+def _execute(spark: SparkSession, database: Database, statement: str) -> None:
+    java = spark._jvm.java
+    properties = java.util.Properties()
+    properties.putAll(dict(database.options))
+    with closing(java.sql.DriverManager.getConnection(database.url, properties)) as connection:
+        connection.createStatement().executeUpdate(statement)
+
+
+def _columns_lacking(df: DataFrame, database: Database, table: str) -> list[str] | None:
+    """``None`` if the table cannot be opened: a load creates it, or fails with the cause."""
+    if not _TABLE_NAME.fullmatch(table):
+        raise ValueError(f"{table!r} is not a plain table name")
     try:
-        existing = {name.lower() for name in spark.read.load(format="jdbc", **target).columns}
+        existing = {name.lower() for name in _read(df.sparkSession, database, table).columns}
     except TABLE_FAILURES:
-        return []
-    return [name for name in wanted if name.lower() not in existing]
+        return None
+    return [name for name in df.columns if name.lower() not in existing]
 
 
 @contextmanager

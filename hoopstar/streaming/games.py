@@ -1,44 +1,72 @@
-"""Streams of arriving box scores: into the curated table, the main fact and season figures."""
+"""Streams of arriving box scores: into the curated table, the main fact and season figures.
+
+All take CSV, JSON and Parquet files, and report those that they cannot read in ``bad_files``.
+"""
+
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from hoopstar.functions.numbers import is_finite
 from hoopstar.jobs.inputs import InputFolder
 from hoopstar.operators.joins import partners_of, restrict_to
 from hoopstar.plans import facts, seasons
 from hoopstar.plans.dimensions import dim_team, game_dates
 from hoopstar.plans.teams import team_games
-from hoopstar.runtime import folders
 from hoopstar.runtime.scratch import materialize
 from hoopstar.runtime.threads import together
 from hoopstar.sources.store import TableStore, Transaction
-from hoopstar.streaming.runner import CATCH_UP, Pace, ingest_stream, publish_stream, start
+from hoopstar.streaming.runner import CATCH_UP, Apply, Pace, ingest_stream
 
+_SEASON_COLUMNS = (
+    "game_id game_date season_id team_id_home team_id_away wl_home wl_away pts_home pts_away"
+).split()
 
-def start_cleaning(
+
+def start_game_files(
     spark: SparkSession,
     raw_dir: str,
     out_dir: str,
     pace: Pace = CATCH_UP,
-    table: str = "game",
-    file_format: str = "parquet",
+    dimension_dir: str | None = None,
+) -> StreamingQuery:
+    """The three streams of this module as one, which reads and parses each file once.
+
+    The dimensions come from ``dimension_dir``, by default from ``raw_dir``.
+    """
+    load_fact = _fact_loader(spark, dimension_dir or raw_dir)
+
+    def load(tx: Transaction, games: DataFrame) -> None:
+        stored = tx.read_part(tx.append("game", games))
+        together(spark, lambda: load_fact(tx, stored), lambda: _update_seasons(tx, stored))
+
+    return ingest_stream(TableStore(spark, out_dir), raw_dir, "game", load, pace)
+
+
+def start_cleaning(
+    spark: SparkSession, raw_dir: str, out_dir: str, pace: Pace = CATCH_UP, table: str = "game"
 ) -> StreamingQuery:
-    """Append the curated rows of each arriving raw file to the Parquet table ``out_dir/table``."""
-    curated = ingest_stream(spark, raw_dir, table, pace, file_format)
-    path = folders.join(out_dir, table)
-    return start(curated.writeStream.format("parquet").option("path", path), path, pace)
+    """Append the curated rows of each arriving raw file, and its ``format``, to a stored table."""
+    store = TableStore(spark, out_dir)
+    return ingest_stream(store, raw_dir, table, lambda tx, rows: tx.append(table, rows), pace)
 
 
 def start_fact_load(
     spark: SparkSession, raw_dir: str, out_dir: str, pace: Pace = CATCH_UP
 ) -> StreamingQuery:
-    """Append arriving games to the stored ``fact_game_team``.
+    """Append arriving games to the stored ``fact_game_team``, with the ``format`` they came in.
 
     Sides that match no dimension go to ``unmatched_sides`` with the ``reason`` ``no_game`` or
     ``no_team``. The dimensions are those of ``raw_dir`` at the start.
     """
-    inputs = InputFolder(spark, raw_dir)
+    store, load = TableStore(spark, out_dir), _fact_loader(spark, raw_dir)
+    return ingest_stream(store, raw_dir, "game", load, pace, facts.GAME_COLUMNS)
+
+
+def _fact_loader(spark: SparkSession, dimension_dir: str) -> Apply:
+    inputs = InputFolder(spark, dimension_dir)
     dates, teams = together(
         spark,
         lambda: materialize(game_dates(inputs.cleaned("game_summary"))),
@@ -48,9 +76,10 @@ def start_fact_load(
 
     def load(tx: Transaction, games: DataFrame) -> None:
         own_dates = partners_of(games, dates, "game_id")
-        candidates = facts.game_sides(games, own_dates, teams, keep_undated=True)
+        candidates = facts.game_sides(games, own_dates, teams, keep_undated=True, extra=["format"])
         sides = candidates.select(
             *facts.FACT_COLUMNS,
+            "format",
             reason.alias("reason"),
             reason.isNull().cast("int").alias("matched"),
         )
@@ -59,8 +88,7 @@ def start_fact_load(
         tx.append("fact_game_team", parts[1].without("reason"))
         tx.append("unmatched_sides", parts[0])
 
-    games = ingest_stream(spark, raw_dir, "game", pace).select(*facts.GAME_COLUMNS)
-    return publish_stream(games, TableStore(spark, out_dir), load, pace)
+    return load
 
 
 def side_outcomes(store: TableStore) -> DataFrame:
@@ -75,15 +103,48 @@ def start_season_figures(
     """Keep the stored ``season_records`` current as games arrive.
 
     A game that is sent again, however much later, counts once and may correct its result. So the
-    games seen are stored too, sorted by season, and a batch recounts only the seasons it touches.
+    games seen are stored too, and a batch adds to the totals only the difference that it makes to
+    its own games. No other game is shuffled.
     """
+    store = TableStore(spark, out_dir)
+    return ingest_stream(
+        store, raw_dir, "game", _update_seasons, pace, _SEASON_COLUMNS, keep_empty_rows=True
+    )
 
-    def update(tx: Transaction, sides: DataFrame) -> None:
-        games = seasons.season_games(sides).sortWithinPartitions("season_id")
-        touched = tx.read_part(tx.append("season_games", games)).select("season_id").distinct()
-        records = seasons.season_records(restrict_to(tx.read("season_games"), touched))
-        tx.merge("season_records", records, seasons.SEASON_TEAM)
 
-    games = ingest_stream(spark, raw_dir, "game", pace, keep_empty_rows=True)
-    sides = team_games(games).select(*seasons.SEASON_GAME, "win", "pts")
-    return publish_stream(sides, TableStore(spark, out_dir), update, pace)
+def _update_seasons(tx: Transaction, games: DataFrame) -> None:
+    seen = tx.read("season_games") if "season_games" in tx else None
+    batch = seasons.season_games(team_games(games, measures=())).sortWithinPartitions("season_id")
+    arrived = tx.read_part(tx.append("season_games", batch))
+    terms = _terms(arrived, 1)
+    if seen is not None:
+        same_seasons = restrict_to(seen, arrived.select("season_id").distinct())
+        before = seasons.season_games(partners_of(arrived, same_seasons, "game_id"))
+        after = seasons.season_games(before.unionByName(arrived))
+        so_far = tx.read("season_totals").select(terms.columns)
+        terms = so_far.union(_terms(after, 1)).union(_terms(before, -1))
+    names = terms.drop(*seasons.SEASON_TEAM).columns
+    totals = terms.groupBy(*seasons.SEASON_TEAM).agg(*[F.sum(name).alias(name) for name in names])
+    infinities = [
+        F.when(F.col(name) > 0, value).otherwise(0.0)
+        for name, value in (("infinite", math.inf), ("minus_infinite", -math.inf))
+    ]
+    means = {
+        "winrate": F.col("wins") / F.col("games"),
+        "ppg": (F.col("points") + sum(infinities)) / F.col("games"),
+    }
+    stored = tx.replace("season_totals", totals.withColumns(means))
+    tx.replace("season_records", stored.without("points", "infinite", "minus_infinite"))
+
+
+def _terms(games: DataFrame, sign: int) -> DataFrame:
+    """What games add to their totals. Infinite points are counted, as no sum could lose them."""
+    pts = F.col("pts")
+    terms = {
+        "games": F.lit(1),
+        "wins": F.col("win").cast("int"),
+        "points": F.when(is_finite(pts), pts).otherwise(0.0),
+        "infinite": (pts == math.inf).cast("int"),
+        "minus_infinite": (pts == -math.inf).cast("int"),
+    }
+    return games.select(*seasons.SEASON_TEAM, *[(sign * v).alias(n) for n, v in terms.items()])

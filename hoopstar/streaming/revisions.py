@@ -9,20 +9,21 @@ from hoopstar.jobs.dimension_loads import load_summaries, store_dim_game
 from hoopstar.operators.joins import partners_of, restrict_to
 from hoopstar.operators.merge import latest_per_key
 from hoopstar.plans import dimensions
-from hoopstar.plans.curation import curate
 from hoopstar.runtime.threads import together
 from hoopstar.sources.store import TableStore, Transaction
-from hoopstar.streaming.runner import CATCH_UP, Pace, arriving_files, publish_stream
+from hoopstar.streaming.runner import CATCH_UP, Apply, Pace, ingest_stream
 
 # Of two revisions of a game, the one that is later by these columns is the newer.
 RECENCY = ["revised_at", "update_id"]
 
 
-def _arriving_entries(spark: SparkSession, input_dir: str, pace: Pace) -> DataFrame:
-    table = "summary_updates"
-    updates = arriving_files(spark, input_dir, table, league.schema_of(table), pace)
-    cleaned = curate(updates, table, keep_empty_rows=True)
-    return dimensions.game_entries(cleaned, *RECENCY, "delivery_no")
+def _follow_entries(store: TableStore, input_dir: str, apply: Apply, pace: Pace) -> StreamingQuery:
+    def apply_to_entries(tx: Transaction, updates: DataFrame) -> None:
+        apply(tx, dimensions.game_entries(updates, *RECENCY, "delivery_no"))
+
+    return ingest_stream(
+        store, input_dir, "summary_updates", apply_to_entries, pace, keep_empty_rows=True, mark=""
+    )
 
 
 def start_game_upserts(
@@ -56,7 +57,7 @@ def start_game_upserts(
             lambda: tx.append("rejected_updates", dimensions.rejected(entries)),
         )
 
-    return publish_stream(_arriving_entries(spark, input_dir, pace), store, upsert, pace)
+    return _follow_entries(store, input_dir, upsert, pace)
 
 
 def start_delivery_audit(
@@ -65,40 +66,44 @@ def start_delivery_audit(
     """Keep the stored ``delivery_counts`` current as revisions arrive.
 
     A re-sent row may come in any later batch, so the updates seen are stored too, sorted by
-    delivery, and a batch recounts only the deliveries it touches.
+    delivery. A batch looks up only its own updates there, and adds the new ones to the counts.
     """
+    return _follow_entries(TableStore(spark, out_dir), input_dir, _count_updates, pace)
 
-    def per_update(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("delivery_no", "update_id").agg(
-            F.sum("copies").alias("copies"),
-            F.bool_or("rejected").alias("rejected"),
-            F.max("revised_at").alias("revised_at"),
-        )
 
-    def count(tx: Transaction, rows: DataFrame) -> None:
-        arrived = tx.append("updates_seen", per_update(rows).sortWithinPartitions("delivery_no"))
-        touched = tx.read_part(arrived).select("delivery_no").distinct()
-        counts = (
-            per_update(restrict_to(tx.read("updates_seen"), touched))
-            .groupBy("delivery_no")
-            .agg(
-                F.sum("copies").alias("row_count"),
-                F.count("*").alias("updates"),
-                F.sum(F.col("copies") - 1).alias("resent_rows"),
-                F.count_if("rejected").alias("rejected_updates"),
-                F.min("revised_at").alias("oldest_revision"),
-                F.max("revised_at").alias("newest_revision"),
-            )
-        )
-        tx.merge("delivery_counts", counts, "delivery_no")
-
-    rows = _arriving_entries(spark, input_dir, pace).select(
+def _count_updates(tx: Transaction, entries: DataFrame) -> None:
+    update = ["delivery_no", "update_id"]
+    seen = tx.read("updates_seen") if "updates_seen" in tx else None
+    batch = entries.groupBy(*update).agg(
+        F.count("*").alias("copies"),
+        F.bool_or(dimensions.rejection_reason().isNotNull()).alias("rejected"),
+        F.max("revised_at").alias("revised_at"),
+    )
+    arrived = tx.read_part(tx.append("updates_seen", batch.sortWithinPartitions("delivery_no")))
+    is_new = F.lit(True)
+    if seen is not None:
+        same_deliveries = restrict_to(seen, arrived.select("delivery_no").distinct())
+        known = partners_of(arrived, same_deliveries, "update_id").groupBy(*update).count()
+        arrived, is_new = arrived.join(known, update, "left"), F.isnull("count")
+    terms = arrived.select(
         "delivery_no",
-        *RECENCY,
-        dimensions.rejection_reason().isNotNull().alias("rejected"),
-        F.lit(1).alias("copies"),
+        F.col("copies").alias("row_count"),
+        is_new.cast("bigint").alias("updates"),
+        (is_new & F.col("rejected")).cast("bigint").alias("rejected_updates"),
+        F.col("revised_at").alias("oldest_revision"),
+        F.col("revised_at").alias("newest_revision"),
+    )
+    if seen is not None:
+        terms = terms.unionByName(tx.read("delivery_counts").drop("resent_rows"))
+    counts = terms.groupBy("delivery_no").agg(
+        F.sum("row_count").alias("row_count"),
+        F.sum("updates").alias("updates"),
+        (F.sum("row_count") - F.sum("updates")).alias("resent_rows"),
+        F.sum("rejected_updates").alias("rejected_updates"),
+        F.min("oldest_revision").alias("oldest_revision"),
+        F.max("newest_revision").alias("newest_revision"),
     )
-    return publish_stream(rows, TableStore(spark, out_dir), count, pace)
+    tx.replace("delivery_counts", counts)
 
 
 def delivery_audit(store: TableStore) -> DataFrame:

@@ -1,18 +1,26 @@
 """What all streaming jobs share: picking up files, pacing, and publishing exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from hoopstar import league
 from hoopstar.functions.names import RAW_MARK
-from hoopstar.plans.curation import curate
+from hoopstar.plans.curation import curate, declared_types, in_declared_layout
 from hoopstar.runtime import folders
-from hoopstar.sources.files import CSV_DIALECT
+from hoopstar.sources import landing
+from hoopstar.sources.arrivals import ARRIVING_FORMATS, read_arrivals
+from hoopstar.sources.files import READABLE_FORMATS
 from hoopstar.sources.store import TableStore, Transaction
 
+# What a batch does to the store, in its transaction.
+Apply = Callable[[Transaction, DataFrame], object]
+
+_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -29,62 +37,93 @@ class Pace:
 CATCH_UP = Pace()
 
 
-def arriving_files(
-    spark: SparkSession,
-    folder: str,
-    stem: str,
-    schema: str,
+def follow_files(
+    store: TableStore,
+    pattern: str,
+    shape: Callable[[DataFrame], DataFrame],
+    apply: Apply,
     pace: Pace = CATCH_UP,
-    ending: str = ".parquet",
-) -> DataFrame:
-    """The rows of ``<stem><ending>`` and ``<stem>.<anything><ending>`` as those arrive.
+    after_commit: Callable[[], None] = lambda: None,
+) -> StreamingQuery:
+    """Apply the rows of the files that match a glob as those arrive; see :func:`read_arrivals`.
 
-    Each may be a file or a folder of parts. All other names and folders are ignored.
+    The stream itself carries only the files' names, at most ``pace.max_files`` at a time, so no
+    file can stop it. One that cannot be read goes to the stored ``bad_files`` with its reason.
     """
-    file_format = ending.rpartition(".")[2]
-    dialect = {**CSV_DIALECT, "multiLine": True} if file_format == "csv" else {}
-    pattern = folders.join(folders.escape_glob(folder), f"{{{stem},{stem}.*}}{ending}")
+
+    def load(tx: Transaction, listing: DataFrame) -> None:
+        with read_arrivals(tx.spark, [path for (path,) in listing.collect()], shape) as arrivals:
+            if arrivals.bad_files is not None:
+                tx.append("bad_files", arrivals.bad_files.coalesce(1))
+            if arrivals.rows is not None:
+                apply(tx, arrivals.rows)
+
     # By default Spark would skip a late file that is a week older than the newest it has seen.
-    options = {"maxFilesPerTrigger": pace.max_files, "maxFileAge": "36500d", "mode": "FAILFAST"}
-    return spark.readStream.load(pattern, file_format, schema, **options, **dialect)
+    options = {"maxFilesPerTrigger": pace.max_files, "maxFileAge": "36500d"}
+    listing = store.spark.readStream.load(pattern, "binaryFile", _FILE_SCHEMA, **options)
+    return publish_stream(listing.select("path"), store, load, pace, after_commit)
+
+
+def _pattern(folder: str, stem: str, ending: str) -> str:
+    """``<stem><ending>`` and ``<stem>.<anything><ending>``, each a file or a folder of parts."""
+    return folders.join(folders.escape_glob(folder), f"{{{stem},{stem}.*}}{ending}")
 
 
 def ingest_stream(
-    spark: SparkSession,
+    store: TableStore,
     raw_dir: str,
     table: str,
+    apply: Apply,
     pace: Pace = CATCH_UP,
-    file_format: str = "parquet",
+    columns: Sequence[str] = (),
     keep_empty_rows: bool = False,
-) -> DataFrame:
-    """The curated rows of a table's raw files as they arrive, such as ``game.0412_raw.parquet``.
+    mark: str = RAW_MARK,
+) -> StreamingQuery:
+    """Apply the curated rows of a table's files as they arrive, such as ``game.0412_raw.csv``.
 
-    CSV and JSON are read as text, CSV in the declared column order, and typed by the cleaning.
+    Files may be CSV, JSON or Parquet, and their columns are matched by standard name. The rows
+    have the declared ``columns``, by default all, and their ``format``. Other names are ignored.
     """
-    text_schema = ", ".join(f"`{name}` string" for name in league.LAYOUTS[table])
-    schema = league.schema_of(table) if file_format == "parquet" else text_schema
-    raw = arriving_files(spark, raw_dir, table, schema, pace, f"{RAW_MARK}.{file_format}")
-    return curate(raw, table, keep_empty_rows)
 
+    def curated(raw: DataFrame) -> DataFrame:
+        rows = curate(in_declared_layout(raw, table), table, keep_empty_rows)
+        return rows.select(*(columns or declared_types(table)))
 
-def start(writer: DataStreamWriter, out_dir: str, pace: Pace = CATCH_UP) -> StreamingQuery:
-    """Start a stream that keeps its position in ``out_dir``, and resumes from there."""
-    trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    checkpoint = folders.join(out_dir, "_checkpoint")
-    return writer.trigger(**trigger).option("checkpointLocation", checkpoint).start()
+    pattern = _pattern(raw_dir, table, f"{mark}.{{{','.join(ARRIVING_FORMATS)}}}")
+    return follow_files(store, pattern, curated, apply, pace)
+
+
+def follow_file_log(
+    store: TableStore,
+    landing_dir: str,
+    apply: Apply,
+    pace: Pace = CATCH_UP,
+    after_commit: Callable[[], None] = lambda: None,
+) -> StreamingQuery:
+    """Apply the new versions of readable raw files, as the file log in ``landing_dir`` grows."""
+
+    def apply_to_raw_files(tx: Transaction, versions: DataFrame) -> None:
+        apply(tx, landing.raw_versions(versions, READABLE_FORMATS).where(F.isnotnull("content")))
+
+    schema = StructType.fromDDL(landing.FILE_LOG_SCHEMA)
+    pattern = _pattern(landing_dir, landing.FILE_LOG_NAME.removesuffix(".parquet"), ".parquet")
+    return follow_files(
+        store, pattern, lambda log: log.to(schema), apply_to_raw_files, pace, after_commit
+    )
 
 
 def publish_stream(
     stream: DataFrame,
     store: TableStore,
-    apply: Callable[[Transaction, DataFrame], None],
+    apply: Apply,
     pace: Pace = CATCH_UP,
     after_commit: Callable[[], None] = lambda: None,
 ) -> StreamingQuery:
     """Apply each batch to ``store`` in one transaction, exactly once.
 
-    The transaction records the batch's number, so a batch that Spark replays after a stop is
-    skipped. ``after_commit`` is called for replays too, since the stop may have come before it.
+    The stream keeps its position beside the store, and resumes from there. The transaction
+    records the batch's number, so a batch that Spark replays after a stop is skipped.
+    ``after_commit`` is called for replays too, since the stop may have come before it.
     """
 
     def handle(batch: DataFrame, number: int) -> None:
@@ -95,4 +134,6 @@ def publish_stream(
             raise RuntimeError(f"{store.root} is ahead of its checkpoint; restore them together")
         after_commit()
 
-    return start(stream.writeStream.foreachBatch(handle), store.root, pace)
+    trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
+    writer = stream.writeStream.foreachBatch(handle).trigger(**trigger)
+    return writer.start(checkpointLocation=folders.join(store.root, "_checkpoint"))

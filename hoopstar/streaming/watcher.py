@@ -7,31 +7,25 @@ ordinary folders.
 
 import logging
 import threading
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hoopstar.jobs.database_reload import reload_tables
 from hoopstar.operators.checks import snapshot_delta
-from hoopstar.plans.curation import curate, declared_types
 from hoopstar.runtime import folders
 from hoopstar.runtime.errors import TABLE_FAILURES, describe
 from hoopstar.runtime.scratch import staged
 from hoopstar.runtime.threads import together
 from hoopstar.sources import landing
 from hoopstar.sources.database import Database
-from hoopstar.sources.files import READABLE_FORMATS
+from hoopstar.sources.landing import TARGET
 from hoopstar.sources.store import TableStore, Transaction
-from hoopstar.streaming.runner import CATCH_UP, Pace, arriving_files, publish_stream
+from hoopstar.streaming.mirror import STALE, reload_stale_rows
+from hoopstar.streaming.runner import CATCH_UP, Pace, follow_file_log
 
 log = logging.getLogger(__name__)
 
-# Databases allow about this many columns in a table.
-MAX_COLUMNS = 1_000
-
-TARGET = ["folder", "table_name"]
 _VERSION = [*landing.VERSION_ORDER, "row_count", "columns"]
 
 
@@ -46,19 +40,16 @@ def start_watcher(
 
     The newest version that loads replaces all ``rows`` of its folder and table; ``published``
     says which one that is. Broken versions only show in ``load_report``, and deletions change
-    nothing. ``row_counts`` and ``row_changes`` are updated with every publication, and the tables
-    that changed are then reloaded into ``database``.
+    nothing. ``row_counts`` and ``row_changes`` are updated with every publication, and the
+    folders that changed are then reloaded into ``database``; see :func:`reload_stale_rows`.
     """
     store = TableStore(spark, out_dir)
-    stem = landing.FILE_LOG_NAME.removesuffix(".parquet")
-    versions = arriving_files(spark, landing_dir, stem, landing.FILE_LOG_SCHEMA, pace)
-    changes = landing.raw_versions(versions, READABLE_FORMATS).where(F.isnotnull("content"))
 
     def reload() -> None:
-        if database:
-            _reload_stale_tables(store, database)
+        if database and STALE in store:
+            reload_stale_rows(store, database)
 
-    return publish_stream(changes, store, _publish, pace, after_commit=reload)
+    return follow_file_log(store, landing_dir, _publish, pace, after_commit=reload)
 
 
 def _publish(tx: Transaction, changes: DataFrame) -> None:
@@ -67,13 +58,12 @@ def _publish(tx: Transaction, changes: DataFrame) -> None:
         loaded = tx.read_part(report).where(F.col("status") == landing.LOADED)
         winners = _choose_versions(tx, loaded)
         rows = landing.records_of(parts.join(winners, "file_id", "semi"))
-        changed_tables = winners.select("table_name").distinct()
         together(
             tx.spark,
             lambda: tx.replace_groups(
                 "rows", rows.sortWithinPartitions("table_name"), TARGET, groups=winners
             ),
-            lambda: tx.merge("stale_tables", changed_tables, "table_name"),
+            lambda: tx.merge(STALE, winners.select(*TARGET), TARGET),
             lambda: _update_row_counts(tx),
         )
 
@@ -99,33 +89,6 @@ def _update_row_counts(tx: Transaction) -> None:
     tx.replace("row_changes", snapshot_delta(tx.read("row_counts"), previous))
 
 
-def published_table(store: TableStore, table: str) -> DataFrame:
-    """The published rows of one table from all folders, curated, with their ``source_folder``.
-
-    It has the columns that any of its files has: those of the model first, then the others.
-    """
-    is_wanted = F.col("table_name") == table
-    headers = store.read("published").where(is_wanted).select(F.explode("columns")).distinct()
-    found = sorted(name for (name,) in headers.where("col != ''").take(MAX_COLUMNS + 1))
-    if len(found) > MAX_COLUMNS:
-        raise ValueError(f"the files of {table} have more than {MAX_COLUMNS} different columns")
-    declared = [name for name in declared_types(table) if name in found]
-    records = store.read("rows").where(is_wanted).withColumnRenamed("folder", "source_folder")
-    names = list(dict.fromkeys([*declared, *found]))
-    text = landing.record_columns(records, names, keep=["source_folder"])
-    return curate(text.select(*names, "source_folder"), table, keep_empty_rows=True)
-
-
-def _reload_stale_tables(store: TableStore, database: Database) -> None:
-    """A table stays stale until it has been loaded, so a failed reload is tried again next time."""
-    stale = [name for (name,) in store.read("stale_tables").collect()]
-    rows_of = partial(published_table, store)
-    report = reload_tables(store.spark, stale, rows_of, database, add_columns=True)
-    failed = report.where(F.isnotnull("error")).select("table_name")
-    with store.transaction() as tx:
-        tx.replace_all({"database_report": report.coalesce(1), "stale_tables": failed.coalesce(1)})
-
-
 def record_changes(spark: SparkSession, raw_dir: str, landing_dir: str) -> bool:
     """Add the new and rewritten files of a folder or glob to a file log; true if there were any.
 

@@ -1,22 +1,27 @@
 """Streams give the batch result whatever the arrival order, batch sizes, restarts and replays."""
 
+import math
 import os
 import random
 import threading
 import time
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from hoopstar.sources.database import embedded_database
-from hoopstar.sources.store import TableStore
-from hoopstar.streaming import games, revisions, watcher
+from hoopstar.sources.store import MAX_CHANGES, TableStore
+from hoopstar.streaming import games, mirror, revisions, star, watcher
 from hoopstar.streaming.runner import Pace
 from tests.support import plain_landing as plain
 from tests.support.compare import assert_matches_sql, assert_rows
 from tests.support.datasets import read_table
+from tests.support.landed_files import parquet_bytes, table_bytes
+from tests.support.plans import before_every_write, plan_of
 
 YEAR = 365 * 24 * 3600
 
@@ -26,10 +31,10 @@ def deliver(spark, awkward_dir, tmp_path):
     """Feeds a table to a job in three shuffled files, with a stop before the last.
 
     Each file is dated a year before the previous one. The stop loses Spark's record of the last
-    batch, so that batch is replayed.
+    batch, so that batch is replayed. A file that is cut off on purpose comes with the last.
     """
 
-    def run(start, stem: str, ending: str, static=(), checkpoint="_checkpoint") -> TableStore:
+    def run(start, stem: str, ending: str, static=()) -> TableStore:
         in_dir, out_dir = tmp_path / "in", tmp_path / "out"
         (in_dir / "old").mkdir(parents=True)
         for name in static:
@@ -47,32 +52,103 @@ def deliver(spark, awkward_dir, tmp_path):
                 os.utime(path, (time.time() - part * YEAR,) * 2)
             start(spark, str(in_dir), str(out_dir), Pace(max_files=1)).awaitTermination()
             if 2 not in arrivals:
+                (in_dir / f"{stem}.cut{ending}.parquet").write_bytes(path.read_bytes()[:-9])
                 for name in ("1", ".1.crc"):
-                    (out_dir / checkpoint / "commits" / name).unlink(missing_ok=True)
-        return TableStore(spark, str(out_dir))
+                    (out_dir / "_checkpoint" / "commits" / name).unlink(missing_ok=True)
+        store = TableStore(spark, str(out_dir))
+        assert [".cut" in row.file for row in store.read("bad_files").collect()] == [True]
+        return store
 
     return run
 
 
-def test_games_are_cleaned_exactly_once(spark, deliver, awkward_dir):
-    store = deliver(games.start_cleaning, "game", "_raw", checkpoint="game/_checkpoint")
-    assert_matches_sql(spark.read.parquet(f"{store.root}/game"), awkward_dir, "clean_games")
-
-
-@pytest.mark.parametrize(
-    ("file_format", "text"),
-    [("csv", 'id,a,b,c,d\n0021," Ana\nLee ",,NULL,1\n'), ("json", '{"id": 21, "is_active": 1.0}')],
-)
-def test_text_files_are_typed_as_they_arrive(spark, tmp_path, file_format, text):
-    (tmp_path / f"player.1_raw.{file_format}").write_text(text)
-    folder = str(tmp_path)
-    games.start_cleaning(spark, folder, folder, Pace(), "player", file_format).awaitTermination()
-    assert_rows(spark.read.parquet(f"{folder}/player")["player_id", "is_active"], [(21, 1)])
+def test_games_are_cleaned_exactly_once(deliver, awkward_dir):
+    store = deliver(games.start_cleaning, "game", "_raw")
+    assert_matches_sql(store.read("game").drop("format"), awkward_dir, "clean_games")
+
+
+def test_columns_are_matched_by_name_and_bad_files_add_no_rows(spark, tmp_path):
+    good = {
+        "1_raw.csv": b'id,full_name\n0021," Ana\nLee "\n',
+        "2_raw.csv": b"is_active,last_name,Person ID\n1,Ito,77\n",
+        "3_raw.json": b'{"id": 3, "is_active": 1.0}',
+        "4_raw.json": b'[{"ID": 4},\n{"ID": 5}]',
+        "5_raw.parquet": parquet_bytes(IsActive=[0.0], id=["6"]),
+        "6_raw.parquet": parquet_bytes(id=[7]),
+    }
+    # These files are broken on purpose.
+    sound = parquet_bytes(id=list(range(1000)))
+    bad = {
+        "a_raw.csv": b"id,full_name\n8,Bo\n9,too,many\n",
+        "b_raw.csv": b"id,PlayerID\n8,9\n",
+        "c_raw.csv": b"\n",
+        "d_raw.json": b'{"id": 8}\n{"id": ',
+        "e_raw.json": b'[{"id": 8},\n{"id"',
+        "f_raw.parquet": sound[:-9],
+        "g_raw.parquet": sound[:4] + bytes(200) + sound[204:],
+    }
+    for name, content in (good | bad).items():
+        (tmp_path / f"player.{name}").write_bytes(content)
+    games.start_cleaning(spark, str(tmp_path), f"{tmp_path}/out", table="player").awaitTermination()
+    store = TableStore(spark, f"{tmp_path}/out")
+    assert_rows(
+        store.read("player").select("player_id", "full_name", "is_active", "format"),
+        [
+            (21, "Ana\nLee", None, "csv"),
+            (77, None, 1, "csv"),
+            (3, None, 1, "json_lines"),
+            (4, None, None, "json_array"),
+            (5, None, None, "json_array"),
+            (6, None, 0, "parquet"),
+            (7, None, None, "parquet"),
+        ],
+    )
+    reported = store.read("bad_files").where("reason > ''").collect()
+    assert sorted(row.file.rpartition("player.")[2] for row in reported) == list(bad)
+
+
+def test_one_stream_of_all_formats_feeds_table_fact_and_seasons(spark, small_dir, tmp_path):
+    rows = read_table(small_dir, "game_raw")
+    for n, layout in enumerate(["csv", "lines.json", "array.json", "parquet"]):
+        content = table_bytes(rows.take(list(range(n, len(rows), 4))), layout)
+        (tmp_path / f"game.{n}_raw.{layout.rpartition('.')[2]}").write_bytes(content)
+    out_dir = f"{tmp_path}/out"
+    games.start_game_files(spark, str(tmp_path), out_dir, Pace(), small_dir).awaitTermination()
+    store = TableStore(spark, out_dir)
+    assert_matches_sql(store.read("game").drop("format"), small_dir, "clean_games")
+    assert_matches_sql(store.read("fact_game_team").drop("format"), small_dir, "fact_game_team")
+    assert_matches_sql(store.read("season_records"), small_dir, "stream_team_metrics")
+
+
+def test_a_late_game_corrects_its_totals_without_shuffling_its_season(
+    spark, tmp_path, as_on_a_cluster
+):
+    out_dir, stored = f"{tmp_path}/out", []
+    for n, (ids, pts, wl) in enumerate([([1, 2], [-math.inf, 90.0], "L"), ([1], [100.0], "W")]):
+        same = {"season_id": 1, "team_id_home": 7, "wl_home": wl}
+        columns = {name: [value] * len(ids) for name, value in same.items()}
+        content = parquet_bytes(game_id=ids, pts_home=pts, **columns)
+        (tmp_path / f"game.{n}_raw.parquet").write_bytes(content)
+        with before_every_write(stored.append):
+            games.start_season_figures(spark, str(tmp_path), out_dir).awaitTermination()
+    assert_rows(TableStore(spark, out_dir).read("season_records"), [(1, 7, 2, 1, 0.5, 95.0)])
+    assert "BroadcastHashJoin LeftSemi" in plan_of(stored[-1])
+
+
+def test_fifty_batches_leave_a_bounded_number_of_folders(spark, table, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    rows = table("batch int, n int", *[(n, n) for n in range(50)])
+    for part in store.write_ahead("log", rows, "batch", range(50)).values():
+        with store.transaction() as tx:
+            tx.append("log", part)
+    log = TableStore(spark, str(tmp_path)).read("log")
+    assert_rows(log, rows.select("n"))
+    assert len({os.path.dirname(file) for file in log.inputFiles()}) <= MAX_CHANGES
 
 
 def test_every_side_is_loaded_or_kept_aside(deliver, awkward_dir):
     store = deliver(games.start_fact_load, "game", "_raw", ["game_summary_raw", "team_raw"])
-    assert_matches_sql(store.read("fact_game_team"), awkward_dir, "fact_game_team")
+    assert_matches_sql(store.read("fact_game_team").drop("format"), awkward_dir, "fact_game_team")
     sides = games.side_outcomes(store)["game_id", "side", "team_id", "date_key", "pts", "outcome"]
     assert_matches_sql(sides, awkward_dir, "stream_fact_load")
 
@@ -107,6 +183,39 @@ def test_only_the_newest_good_version_has_rows(deliver, awkward_dir):
     assert_rows(store.read("row_counts"), published.groupBy("table_name").sum("row_count"))
 
 
+def test_the_star_follows_the_newest_version_of_each_game(deliver, awkward_dir):
+    store = deliver(star.start_warehouse_feed, "landing_files", "", ["game_raw", "team_raw"])
+    assert_rows(star.games_in_star(store), plain.games_in_star(awkward_dir))
+    fact, dim_game = store.read("fact_game_team"), store.read("dim_game")
+    assert fact.join(dim_game, ["game_id", "date_key"], "anti").isEmpty()
+    assert dim_game.join(store.read("dim_date"), "date_key", "anti").isEmpty()
+    assert not store.read("rejected_summaries").isEmpty()
+
+
+def test_only_changed_folders_are_reloaded_and_a_wide_file_blocks_none(spark, tmp_path, monkeypatch):
+    wide = ",".join(f"c{n}" for n in range(1_200))
+    arrivals = [
+        {"a": "id\n1\n", "b": "id\n2\n", "header only": wide, "too wide": f"{wide}\n{wide}"},
+        {"b": "id\n3\n4\n"},
+    ]
+    out_dir = f"{tmp_path}/out"
+    with embedded_database(spark) as database:
+        for n, files in enumerate(arrivals, 1):
+            same = {"file_name": "team_raw.csv", "modified_at": datetime(2020, 1, n)}
+            versions = [
+                {"file_id": 10 * n + i, "folder": folder, "content": text.encode(), **same}
+                for i, (folder, text) in enumerate(files.items())
+            ]
+            pq.write_table(pa.Table.from_pylist(versions), tmp_path / f"landing_files.{n}.parquet")
+            watcher.start_watcher(spark, str(tmp_path), out_dir, Pace(), database).awaitTermination()
+            monkeypatch.setattr(mirror, "jdbc_replace", None)
+        loaded = spark.read.jdbc(database.url, "team_final").drop("source_key")
+        assert_rows(loaded, [(1, "a"), (3, "b"), (4, "b")])
+    store = TableStore(spark, out_dir)
+    assert_rows(store.read("database_report"), [("team", 1, None)])
+    assert_rows(store.read(mirror.STALE), [("too wide", "team")])
+
+
 def test_a_file_rewritten_in_place_reaches_the_database(spark, tmp_path):
     raw_dir, out_dir, stop = tmp_path / "raw", str(tmp_path / "out"), threading.Event()
     raw_dir.mkdir()
