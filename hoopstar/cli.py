@@ -14,9 +14,11 @@ from hoopstar.functions.text import NULL_TOKENS
 from hoopstar.jobs import dimension_loads, landing_etl
 from hoopstar.jobs.analysis import run_analysis
 from hoopstar.jobs.batch_etl import run_batch_etl
+from hoopstar.jobs.constraints import enforce_constraints
 from hoopstar.jobs.dashboard_refresh import refresh_dashboard
 from hoopstar.jobs.database_reload import reload_database
 from hoopstar.jobs.profiler import run_profiler
+from hoopstar.jobs.run_history import run_scheduled
 from hoopstar.jobs.star_export import export_star
 from hoopstar.jobs.sync import sync_changed_tables
 from hoopstar.jobs.warehouse import build_warehouse
@@ -25,27 +27,31 @@ from hoopstar.queries.catalog import QUERIES
 from hoopstar.runtime.session import get_session
 from hoopstar.sources.database import Database
 from hoopstar.sources.store import TableStore
-from hoopstar.streaming import games, revisions, watcher
+from hoopstar.streaming import games, revisions, star, watcher
 from hoopstar.streaming.runner import Pace
 
 BATCH_JOBS = {
     "export": (export_star, "Export the deduplicated and validated model for reporting."),
     "warehouse": (build_warehouse, "Repair keys, and build and check the star schema."),
+    "enforce": (enforce_constraints, "Load the rows that break no key, and quarantine the rest."),
     "profile": (run_profiler, "Profile every curated table."),
     "analyse": (run_analysis, "Score the teams and answer the ten questions."),
     "landing": (landing_etl.run_landing_etl, "Load the files of many landing folders."),
+    "scheduled": (run_scheduled, "Load the landing folders as of today, and keep the report."),
     "refresh": (landing_etl.refresh_changed, "Load the landed files that are new or rewritten."),
     "calendar": (dimension_loads.extend_calendar, "Add the days of new deliveries of revisions."),
     "revisions": (dimension_loads.upsert_games, "Merge new deliveries into the game dimension."),
     "dashboard": (refresh_dashboard, "Bring the monthly team figures up to date."),
 }
 STREAMS = {
+    "stream-games": (games.start_game_files, "Load arriving games into table, fact and seasons."),
     "stream-clean": (games.start_cleaning, "Append arriving games to the curated table."),
     "stream-facts": (games.start_fact_load, "Load arriving games into the main fact."),
     "stream-seasons": (games.start_season_figures, "Keep season figures current as games arrive."),
     "stream-revisions": (revisions.start_game_upserts, "Apply revisions as they arrive."),
     "stream-audit": (revisions.start_delivery_audit, "Count the revisions of each delivery."),
     "stream-files": (watcher.start_watcher, "Publish the versions that arrive in a file log."),
+    "stream-star": (star.start_warehouse_feed, "Keep the star current from landed summary files."),
 }
 
 # Credentials come from the environment, which keeps them out of the process list.
@@ -67,6 +73,7 @@ def _parser() -> argparse.ArgumentParser:
     etl = add("etl", "Clean, check and export all raw tables.")
     etl.add_argument("--null", action="append", default=[], help="another null word, such as N/A")
     etl.add_argument("--date-format", action="append", help="in place of MM/dd/yyyy")
+    etl.add_argument("--text", action="append", default=[], help="a column that is no id or date")
     add("load", "Reload the curated tables into the database at a JDBC url.", "input_dir", "url")
     for command in (
         add("sync", "Export the raw tables that changed since the last run."),
@@ -91,7 +98,8 @@ def _database(url: str | None) -> Database | None:
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
     match args.command:
         case "etl":
-            spelling = Spelling((*NULL_TOKENS, *args.null), tuple(args.date_format or DATE_FORMATS))
+            dates = tuple(args.date_format or DATE_FORMATS)
+            spelling = Spelling((*NULL_TOKENS, *args.null), dates, tuple(args.text))
             return run_batch_etl(spark, args.input_dir, args.out_dir, spelling=spelling)
         case "load":
             return reload_database(spark, args.input_dir, _database(args.url))

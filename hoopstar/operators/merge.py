@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hoopstar.functions.names import quoted
-from hoopstar.operators.frames import union_labelled
 from hoopstar.operators.joins import Columns, as_list, lookup, with_group_values
 from hoopstar.runtime.scratch import materialize
 
@@ -43,21 +42,26 @@ def dedupe_by_key(df: DataFrame, key: str) -> DataFrame:
     )
 
 
-def split_by_key(df: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+def split_by_key(
+    df: DataFrame, key: str, refusal: str | None = None
+) -> tuple[DataFrame, DataFrame]:
     """The rows that :func:`dedupe_by_key` keeps, and all others with ``reason`` and ``copies``.
 
     The reason is ``no_key`` or ``repeated_key``. The table is scanned and shuffled once, to sort
     its rows by the size of their group; only those of repeated keys are then compared in full.
+
+    ``refusal`` may name a column of other reasons. Rows that have one, and a key, are left out for
+    that reason and do not compete for their key.
     """
-    columns = [quoted(name) for name in df.columns]
-    size = F.col("_size")
-    kind = F.when(size.isNull(), "no_key").when(size > 1, "repeated_key").otherwise("unique")
-    sized = with_group_values(df, key, {"_size": F.count("*")})
+    columns = [quoted(name) for name in df.columns if name != refusal]
+    refused, size = F.col(refusal) if refusal else F.lit(None), F.col("_size")
+    by_size = F.when(size > 1, "repeated_key").otherwise("unique")
+    kind = F.coalesce(F.when(size.isNull(), "no_key"), refused, by_size)
+    sized = with_group_values(df, key, {"_size": F.count_if(refused.isNull())})
     sorted_out = materialize(sized.select(*columns, kind.alias("_kind")), partition_by=["_kind"])
-    unique, repeated, keyless = (
-        sorted_out.where(F.col("_kind") == name).select(*columns)
-        for name in ("unique", "repeated_key", "no_key")
-    )
+    competing = ("unique", "repeated_key")
+    unique, repeated = (sorted_out.where(F.col("_kind") == k).select(*columns) for k in competing)
+    barred = sorted_out.where(~F.col("_kind").isin(*competing))
 
     survivors = materialize(dedupe_by_key(repeated, key).select(*columns))
     surplus = (
@@ -67,8 +71,8 @@ def split_by_key(df: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
         .agg(F.sum("copies").alias("copies"))
         .where(F.col("copies") > 0)
     )
-    left_out = {"no_key": keyless.withColumn("copies", F.lit(1)), "repeated_key": surplus}
-    return unique.unionByName(survivors), union_labelled(left_out, "reason")
+    left_out = barred.select(F.col("_kind").alias("reason"), *columns, F.lit(1).alias("copies"))
+    return unique.unionByName(survivors), left_out.union(surplus.select(F.lit("repeated_key"), "*"))
 
 
 def missing_rows(target: DataFrame, source: DataFrame, key: Columns) -> DataFrame:

@@ -38,11 +38,11 @@ def normalize_player_info(spark: SparkSession, data_dir: str) -> DataFrame:
     return curated(spark, data_dir, "common_player_info")
 
 
-def cast_if_safe(spark: SparkSession, data_dir: str) -> DataFrame:
+def cast_if_safe(spark: SparkSession, data_dir: str, out_dir: str = "") -> DataFrame:
     """Store the raw tables with the warehouse's types where nothing is lost, and say where."""
     tables = {t: canonical_id_columns(raw(spark, data_dir, t), t) for t in league.TABLES}
     retyped, report = retype_tables(spark, tables)
-    write_tables(retyped, scratch_folder(spark, "retyped"))
+    write_tables(retyped, out_dir or scratch_folder(spark, "retyped"))
     return report
 
 
@@ -67,27 +67,27 @@ def apply_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def repair_game_teams(spark: SparkSession, data_dir: str) -> DataFrame:
+def repair_game_teams(spark: SparkSession, data_dir: str, out_dir: str = "") -> DataFrame:
     """Store games and other stats with foreign teams made unknown, and show what changed."""
+    tables = {t: drop_empty_rows(raw(spark, data_dir, t)) for t in ("game", "other_stats")}
+    repaired = {table: dimensions.repair_game_teams(rows) for table, rows in tables.items()}
+    write_tables(repaired, out_dir or scratch_folder(spark, "repaired"))
 
-    def repaired(table: str) -> DataFrame:
-        rows = _with_raw_copies(drop_empty_rows(raw(spark, data_dir, table)), *_TEAM_COLUMNS)
+    def changes(rows: DataFrame) -> DataFrame:
         home, away = (~F.col(c).eqNullSafe(F.col(f"raw_{c}")) for c in _TEAM_COLUMNS)
         changed = (home.cast("int") + away.cast("int")).alias("repaired_sides")
-        return dimensions.repair_game_teams(rows).select(*league.LAYOUTS[table], changed)
+        compared = dimensions.repair_game_teams(_with_raw_copies(rows, *_TEAM_COLUMNS))
+        return compared.select("game_id", *_TEAM_COLUMNS, changed)
 
-    tables = {table: repaired(table) for table in ("game", "other_stats")}
-    stored = write_tables(tables, scratch_folder(spark, "repaired"))
-    shown = ["game_id", *_TEAM_COLUMNS, "repaired_sides"]
-    return union_labelled({table: df.select(*shown) for table, df in stored.items()})
+    return union_labelled({table: changes(rows) for table, rows in tables.items()})
 
 
-def repair_player_teams(spark: SparkSession, data_dir: str) -> DataFrame:
+def repair_player_teams(spark: SparkSession, data_dir: str, out_dir: str = "") -> DataFrame:
     """Store the player details with unlisted teams made unknown, and show what changed."""
     table = "common_player_info"
     details = canonical_id_columns(drop_empty_rows(raw(spark, data_dir, table)), table)
     repaired = dimensions.repair_player_teams(
         _with_raw_copies(details, "team_id"), cleaned(spark, data_dir, "team")
     )
-    stored = write_table(repaired, scratch_folder(spark, "repaired"), table)
-    return stored.select("player_id", "raw_team_id", "team_id")
+    write_table(repaired.drop("raw_team_id"), out_dir or scratch_folder(spark, "repaired"), table)
+    return repaired.select("player_id", "raw_team_id", "team_id")

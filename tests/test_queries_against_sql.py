@@ -7,7 +7,7 @@ import pytest
 from hoopstar.queries import sql
 from hoopstar.queries.catalog import QUERIES
 from tests.support.compare import assert_matches_sql
-from tests.support.plans import assert_scalable
+from tests.support.plans import assert_scalable, before_every_write
 
 CASES = [
     (name, data)
@@ -28,13 +28,14 @@ def comparisons(spark, request):
 
     selected = [i.callspec.params for i in request.session.items if i.module is request.module]
     pool = ThreadPoolExecutor(4)
-    yield {
-        (case["name"], case["data"]): pool.submit(
-            compare, case["name"], request.getfixturevalue(case["data"])
-        )
-        for case in selected
-    }
-    pool.shutdown(cancel_futures=True)
+    with before_every_write(assert_scalable):
+        yield {
+            (case["name"], case["data"]): pool.submit(
+                compare, case["name"], request.getfixturevalue(case["data"])
+            )
+            for case in selected
+        }
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize(("name", "data"), CASES)
