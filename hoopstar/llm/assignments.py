@@ -3,6 +3,7 @@
 It reads the forms that most languages and formats share: ``name = "literal"``, ``name: literal``,
 ``"name": "literal"``, ``name := literal``, ``name => literal``, ``name: type = literal`` and
 ``table["name"] = literal``. A value may add up literals and names that were assigned earlier.
+Triple-quoted strings and YAML blocks may span lines.
 """
 
 import re
@@ -22,6 +23,13 @@ _TOKEN = re.compile(
     re.VERBOSE,
 )
 _BARE_VALUE = re.compile(r"""[^\s"'`,;&()\[\]{}<>]+(?P<call>[(\[])?""")
+_BLOCK = re.compile(
+    r"""
+      [bfru]{0,2}(?P<quote>\"{3}|'{3})(?P<quoted>(?s:.)*?)(?P=quote)
+    | [|>][+-]?[ \r]*\n(?P<indent>[ ]+)(?P<indented>.+(?:\n(?P=indent)(?!.*:\s*[|>]).*)*+)
+    """,
+    re.VERBOSE,
+)
 _INTERPOLATION = re.compile(r"\$?\{([A-Za-z_]\w*)\}|\$([A-Za-z_]\w*)")
 
 
@@ -91,7 +99,10 @@ def _read_value(
     for at in range(first, len(tokens), 2):
         token = tokens[at]
         name = token["word"] or token["variable"]
-        if token.lastgroup == "string":
+        if not token["string"] and (block := _BLOCK.match(text, token.start())):
+            if block[block.lastgroup]:
+                into.literals.append(block.span(block.lastgroup))
+        elif token.lastgroup == "string":
             names = [a or b for a, b in _INTERPOLATION.findall(token["string"])]
             into.uses += [latest[name] for name in names if name in latest]
             if token["string"] and not _INTERPOLATION.fullmatch(token["string"]):

@@ -23,6 +23,8 @@ LITERALS = {
     'tail = "fake1234"\nauthorization = f"Bearer {tail}"': ["fake1234", "Bearer {tail}"],
     'pwd = "Fak1"\npwd += "e2e3"': ["Fak1", "e2e3"],
     "https://example.com/?user=me&access_token=fake123abc&x=1": ["fake123abc"],
+    'private_key = """\nNotAKey1\nNotAKey2\n"""\nx = """y"""': ["\nNotAKey1\nNotAKey2\n"],
+    "tls:\n  private_key: |\n    NotAKey1\n    NotAKey2\n  port: 443": ["NotAKey1\n    NotAKey2"],
     'a = "fake-old-1"\na = read()\npwd = a': [],
     'pwd = os.environ["PWD_1"]\npwd = get_password1("Main1234")': [],
     'password_file = "/run/Fake1234"\ngreeting = "Hello World 1"': [],
