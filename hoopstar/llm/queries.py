@@ -167,7 +167,8 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how many words earlier documents have in the same order, and what is left."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    single_spaced = F.trim(F.regexp_replace("kept_text", r"[ \t-\r]{2,}|[\t-\r]", " "))
+    kept = F.coalesce("kept_text", F.lit(""))
+    single_spaced = F.trim(F.regexp_replace(kept, r"[ \t-\r]{2,}|[\t-\r]", " "))
     return remove_repeated_passages(docs).select(
         "doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256")
     )
