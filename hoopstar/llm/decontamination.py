@@ -18,7 +18,7 @@ from hoopstar.llm import arrays
 from hoopstar.llm.automaton import ROOT, SuffixAutomaton
 from hoopstar.llm.frames import readable_text, with_text_results
 from hoopstar.llm.words import BARE_WORDS, SPANS, Words, WordSpans
-from hoopstar.runtime.scratch import materialize
+from hoopstar.runtime.scratch import Relay
 
 _NONE = -1
 _LANE_WORDS = 64
@@ -53,9 +53,10 @@ def decontaminate(
     marked = docs.withColumns(
         {"hit_spans": F.array().cast(SPANS), "item_ids": F.array().cast("array<string>")}
     )
+    relay = Relay()
     for number, items in enumerate(_benchmark_parts(benchmark, automaton_bytes)):
         mark = partial(_mark, WindowMatcher(items, window))
-        earlier = materialize(marked.drop("clean_text")) if number else marked
+        earlier = relay.store(marked.drop("clean_text")) if number else marked
         marked = with_text_results(earlier, mark, _RESULTS, "hit_spans", "item_ids")
     hit, words = F.col("n_hit"), F.col("n_words")
     return marked.withColumns(

@@ -70,7 +70,7 @@ def remove_repeated_passages(
 
     def with_spans(rows: DataFrame, how: str) -> DataFrame:
         """The documents, each with the list of its ``rows``."""
-        listed = F.collect_list(F.struct(*rows.drop(*_ROW).columns))
+        listed = F.collect_set(F.struct(*rows.drop(*_ROW).columns))
         lists = rows.groupBy(*_ROW).agg(listed).toDF(doc_key, text_key, spans)
         return keyed.join(splittable(lists).hint("shuffle_hash"), [doc_key, text_key], how)
 
@@ -128,7 +128,9 @@ def _repeats(places: DataFrame, matches: DataFrame) -> DataFrame:
 
 
 def _slices(batches: Batches) -> Iterator[tuple[pa.RecordBatch, Words]]:
+    """Slices of documents with their words. A row that a batch repeats is taken once."""
     for batch in batches:
+        batch = batch.filter(~batch.select(_ROW).to_pandas().duplicated().to_numpy())
         for rows in text_slices(batch["text"]):
             yield batch[rows], Words(batch["text"][rows], EXACT_WORDS)
 

@@ -65,6 +65,13 @@ def test_fifty_words_go_forty_nine_stay_and_the_layout_is_kept(documents):
     assert [list(map(tuple, row.removed_spans)) for row in found] == [[], [(1, 51)], [], [], []]
 
 
+def test_thousands_of_identical_rows_all_get_the_same_result(table):
+    text = " ".join(f"w{n}" for n in range(400))
+    docs = table("doc_id long, text string", (1, text), *[(2, text)] * 5_000)
+    found = remove_repeated_passages(docs).groupBy("doc_id", "n_removed").count()
+    assert_rows(found, [(1, 0, 1), (2, 400, 5_000)])
+
+
 def test_the_query_matches_brute_force(spark, medium_dir, stored):
     expected = [
         (doc_id, len(words), len(words) - len(kept), brute_force.sha256(" ".join(kept)))
