@@ -20,7 +20,7 @@ from hoopstar.llm.frames import SLICE_BYTES, slices_by_size, with_text_results
 from hoopstar.llm.pretokenize import split_words
 
 # Scanning is quadratic in a word's length, so longer words keep their ranks in a heap.
-SHORT_WORD_BYTES = 64
+SHORT_WORD_BYTES = 256
 
 
 def _byte_alphabet() -> dict[str, int]:

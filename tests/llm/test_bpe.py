@@ -73,10 +73,11 @@ def test_other_kinds_of_tokenizer_are_refused():
         bpe.Vocabulary.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 
-def test_the_query_matches_the_library(spark, medium_dir, stored, library):
-    expected = []
-    for doc_id, text in stored("documents", "doc_id", "text"):
-        ids = library.encode(text, add_special_tokens=False).ids
+def test_the_query_matches_the_library(spark, documents, stored, library, tmp_path):
+    texts, expected = [*ODD_TEXTS, *(text for (text,) in stored("documents", "text"))], []
+    documents(*texts).write.parquet(f"{tmp_path}/documents.parquet")
+    for doc_id, text in enumerate(texts):
+        ids = library.encode(text or "", add_special_tokens=False).ids
         decoded = library.decode(ids, skip_special_tokens=False)
         expected.append((doc_id, len(ids), sha256(",".join(map(str, ids))), sha256(decoded)))
-    assert_rows(queries.token_round_trip(spark, medium_dir), expected)
+    assert_rows(queries.token_round_trip(spark, str(tmp_path)), expected)
