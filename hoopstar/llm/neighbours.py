@@ -23,6 +23,7 @@ from hoopstar.runtime.scratch import materialize
 
 _CALIBRATION_QUERIES = 256
 _QUERIES_PER_STEP = 256
+_SMALLEST_USEFUL_SHARD = 512
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 
@@ -44,7 +45,8 @@ def nearest_neighbours(
     The ``centroids`` of each half are fitted on at most ``sample_size`` vectors, and all vectors
     are indexed. How many entries a query reranks is measured on that sample against brute force,
     as the share that finds ``recall`` of the true neighbours. It is small for clustered vectors,
-    and about half for vectors without any structure.
+    and about half for vectors without any structure. A task holds about ``shard_rows`` vectors
+    and as many queries at most.
 
     Rows without an id, and vectors that are null, empty or zero or have a null or non-finite
     component, take no part. Shorter vectors are padded with zeros. Rows of ``vectors`` that share
@@ -55,7 +57,8 @@ def nearest_neighbours(
     queries = _usable(queries).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
     queries = materialize(queries)
     extent = [F.count("*"), F.max(F.size("embedding"))]
-    (n_vectors, width), (n_queries, query_width) = (t.agg(*extent).first() for t in (vectors, queries))
+    n_vectors, width = vectors.agg(*extent).first()
+    n_queries, query_width = queries.agg(*extent).first()
     if not (n_vectors and n_queries):
         columns = "query_id long, rank int, vec_id long, score double"
         return literal_table(vectors.sparkSession, [], columns)
@@ -73,8 +76,11 @@ def nearest_neighbours(
     sizes = np.zeros(index.side**2, np.int64)
     for cell, size in entries.groupBy("cell").count().collect():
         sizes[cell] = size
-    search = _Search(index, sizes, shard_rows, entries_to_rerank, k)
-    found = search.run(queries, entries, blocks=math.ceil(n_queries / shard_rows))
+    tasks = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    even_share = max(math.ceil(n_vectors / tasks), _SMALLEST_USEFUL_SHARD)
+    search = _Search(index, sizes, min(shard_rows, even_share), entries_to_rerank, k)
+    blocks = math.ceil(n_queries / shard_rows)
+    found = search.run(queries.repartition(tasks, "vec_id"), entries, blocks)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(f"rank <= {k}")
 
