@@ -22,6 +22,7 @@ from hoopstar.llm.components import connected_components
 from hoopstar.llm.frames import arrow_schema, splittable
 from hoopstar.llm.shingles import ordered_shingle_sets
 from hoopstar.llm.signature_tree import SignatureTree
+from hoopstar.operators.joins import lookup
 from hoopstar.runtime.scratch import materialize, staged
 from hoopstar.runtime.session import releasing_shuffles
 
@@ -129,7 +130,7 @@ def _representatives(sets: DataFrame) -> DataFrame:
 
 def _copies(sets: DataFrame, distinct: DataFrame) -> DataFrame:
     chosen = distinct.select("fingerprint", F.col("doc_id").alias("representative_id"))
-    equal = _linkable(sets).join(chosen, "fingerprint")
+    equal = lookup(_linkable(sets).select("fingerprint", "doc_id"), chosen, "fingerprint", "inner")
     return equal.select("doc_id", "representative_id").where("doc_id != representative_id")
 
 
@@ -142,7 +143,7 @@ def _memberships(distinct: DataFrame, percent: int, block_shingles: int) -> Data
     """
     size, left = F.col("n_shingles"), F.col("n_shared") - F.col("place")
     prefix = F.expr(f"n_shared + 1 - (n_shingles * {percent} + 99) DIV 100")
-    # The holder with the longest prefix leads, as it is likely to have its cluster's other shingles.
+    # The holder with the longest prefix leads, as it likely has its cluster's other shingles too.
     rank = F.shiftleft(prefix, 32) + F.pmod(F.xxhash64("doc_id"), F.lit(1 << 32))
     postings = distinct.select(
         "doc_id",
