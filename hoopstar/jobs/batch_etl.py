@@ -19,7 +19,7 @@ from hoopstar.operators.keys import validate_pk
 from hoopstar.runtime import folders
 from hoopstar.runtime.errors import TABLE_FAILURES, describe
 from hoopstar.runtime.threads import for_each, together
-from hoopstar.sources.exports import export_csv, find_exports
+from hoopstar.sources.exports import export_stored, find_exports, store_curated
 from hoopstar.sources.files import find_tables
 from hoopstar.sources.snapshots import read_snapshot, save_snapshot, snapshot_table
 
@@ -70,8 +70,9 @@ def run_batch_etl(
     reported and skipped, and its earlier export stays. Row counts are compared with the snapshot
     in ``snapshot_dir``, by default the one that the previous run left in ``out_dir``.
 
-    Writes the exports and the new snapshot, and returns a row per exported table. Those rows are
-    added to ``run_summary`` and the run's steps to ``run_report``, both with ``started_at``.
+    Writes each table as Parquet and as a CSV export, and the new snapshot. Returns a row per
+    exported table. Those rows are added to ``run_summary`` and the run's steps to ``run_report``,
+    both with ``started_at``.
     """
     started_at = F.lit(datetime.now(UTC)).alias("started_at")
     found = find_tables(spark, raw_dir)
@@ -120,10 +121,10 @@ def _export_table(
     out_dir: str,
     steps: list[_Step],
 ) -> _Export:
+    # The raw table is read only here, so a broken file fails before its export is touched.
     with _timed(steps, "load", table):
-        curated = curate_file(spark, table, paths, spelling)
+        curated = store_curated(curate_file(spark, table, paths, spelling), out_dir, table)
 
-    # The count reads the whole table, so a broken file fails before its export is touched.
     with _timed(steps, "check", table) as step:
         key = league.PRIMARY_KEYS[table] if table in CHECKED_TABLES else None
         if key in curated.columns:
@@ -136,7 +137,7 @@ def _export_table(
         step.row_count = export.row_count
 
     with _timed(steps, "export", table) as step:
-        step.detail, step.row_count = export_csv(curated, out_dir, table), export.row_count
+        step.detail, step.row_count = export_stored(curated, out_dir, table), export.row_count
     return export
 
 

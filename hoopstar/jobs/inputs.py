@@ -10,7 +10,7 @@ from hoopstar.plans.curation import curate, declared_types, in_declared_layout,
 from hoopstar.runtime import folders
 from hoopstar.runtime.scratch import materialize
 from hoopstar.runtime.threads import for_each
-from hoopstar.sources.exports import find_exports, load_export
+from hoopstar.sources.exports import find_exports, load_export, stored_original
 from hoopstar.sources.files import find_tables, fingerprint, read_parquet, read_table, spread
 
 
@@ -25,14 +25,10 @@ def _read_raw(spark: SparkSession, table: str, paths: Sequence[str]) -> DataFram
 def curate_file(
     spark: SparkSession, table: str, paths: Sequence[str], spelling: Spelling = USUAL_SPELLING
 ) -> DataFrame:
-    """The curated form of a raw table in any format, for work on all of its columns.
-
-    Text formats are parsed and converted just once, into Parquet in scratch space.
-    """
+    """The curated form of a raw table in any format, for work on all of its columns."""
     raw = _read_raw(spark, table, paths)
     types = {} if _is_parquet(paths) else inferred_types(raw, table, spelling)
-    curated = curate(spread(raw, paths[0]), table, more_types=types, spelling=spelling)
-    return curated if _is_parquet(paths) else materialize(curated)
+    return curate(spread(raw, paths[0]), table, more_types=types, spelling=spelling)
 
 
 def load_side_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -84,6 +80,9 @@ class InputFolder:
         return _read_raw(self._spark, table, self._raw_files[table])
 
     def _parse(self, table: str) -> DataFrame:
+        """Text formats are parsed and converted just once, into Parquet in scratch space."""
         if table not in self._exports:
-            return curate_file(self._spark, table, self._raw_files[table])
+            return materialize(curate_file(self._spark, table, self._raw_files[table]))
+        if (stored := stored_original(self._spark, self._exports[table])) is not None:
+            return stored
         return materialize(load_export(self._spark, self._exports[table], declared_types(table)))

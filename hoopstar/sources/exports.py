@@ -1,7 +1,8 @@
 """The curated zone: one ``<table>_final.csv`` per table, for spreadsheets and reporting tools.
 
 An export is a folder of parts, each a complete CSV file with header and byte-order mark. Its
-types are kept beside them, so loading it needs no guessing and no extra pass.
+types are kept beside them, so loading it needs no guessing and no extra pass. The batch job also
+keeps each table as ``<table>_final.parquet``, which later jobs read in place of its export.
 """
 
 from collections.abc import Mapping
@@ -12,12 +13,14 @@ from pyspark.sql.types import StructType
 from hoopstar.functions.names import quoted
 from hoopstar.operators.cleaning import clean_values, infer_types
 from hoopstar.runtime import folders
-from hoopstar.sources.files import CSV_DIALECT, find_tables, read_csv
+from hoopstar.sources.files import CSV_DIALECT, find_tables, read_csv, read_parquet, write_table
 
 FINAL_MARK = "_final"
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 _SCHEMA_FILE = "_schema.json"
+# Marks an export as a copy of the Parquet table beside it. Any other export replaces the mark too.
+_COPY_MARK = "_copy_of_parquet"
 
 # A fixed line end keeps the reader from guessing one, and from rewriting those within values.
 _LOSSLESS = {
@@ -48,6 +51,26 @@ def export_csv(
     return path
 
 
+def store_curated(df: DataFrame, folder: str, table: str) -> DataFrame:
+    """Write a curated table as Parquet and read it back, for :func:`export_stored`."""
+    return write_table(df, folder, f"{table}{FINAL_MARK}.parquet")
+
+
+def export_stored(stored: DataFrame, folder: str, table: str) -> str:
+    """:func:`export_csv` for the result of :func:`store_curated`."""
+    path = export_csv(stored, folder, table)
+    folders.create_file(stored.sparkSession, path, _COPY_MARK, "")
+    return path
+
+
+def stored_original(spark: SparkSession, export: str) -> DataFrame | None:
+    """The Parquet table that an export is a copy of, unless it has none or that is incomplete."""
+    path = export.removesuffix(".csv") + ".parquet"
+    marks = folders.join(export, _COPY_MARK), folders.join(path, "_SUCCESS")
+    is_whole = not folders.is_file(spark, export) and all(folders.exists(spark, m) for m in marks)
+    return read_parquet(spark, path) if is_whole else None
+
+
 def find_exports(spark: SparkSession, folder: str) -> dict[str, str]:
     """The path of every export in ``folder``, by table."""
     found = find_tables(spark, folder, FINAL_MARK, ["csv"])

@@ -14,6 +14,7 @@ from hoopstar.jobs import dashboard_refresh, dimension_loads
 from hoopstar.jobs.analysis import run_analysis
 from hoopstar.jobs.batch_etl import run_batch_etl
 from hoopstar.jobs.database_reload import reload_tables
+from hoopstar.jobs.inputs import InputFolder
 from hoopstar.jobs.profiler import run_profiler
 from hoopstar.jobs.star_export import EXPORT_SOURCES, export_star
 from hoopstar.jobs.sync import sync_changed_tables
@@ -88,12 +89,19 @@ def test_a_broken_table_is_reported_and_keeps_its_export(spark, tmp_path):
     assert_rows(run_batch_etl(spark, str(raw_dir), out_dir), [("player", 3, 5, 0, True, 2)])
     failures = spark.read.parquet(f"{out_dir}/run_report").where("NOT passed AND detail > ''")
     by_run = failures.groupBy("started_at").agg(F.sort_array(F.collect_list("table_name")))
-    assert [tables for _, tables in sorted(by_run.collect())] == [["team"], ["arena", "game", "team"]]
+    assert [run[1] for run in sorted(by_run.collect())] == [["team"], ["arena", "game", "team"]]
     assert_rows(load_final_tables(spark, out_dir)["team"]["team_id", "seats"], [(1, 10), (1, None)])
+    assert InputFolder(spark, out_dir).curated("team").count() == 2
     history = spark.read.parquet(f"{out_dir}/run_summary").where("table_name = 'player'")
     assert [row.row_change for row in history.orderBy("started_at").collect()] == [1, 2]
 
 
+def test_later_jobs_read_the_curated_parquet_where_it_is(spark, exported):
+    games = InputFolder(spark, exported).curated("game")
+    assert all("game_final.parquet" in path for path in games.inputFiles())
+    assert_rows(games, load_final_tables(spark, exported)["game"])
+
+
 def test_a_column_can_be_kept_as_text_despite_its_name(spark, tmp_path):
     (tmp_path / "coach_raw.csv").write_text("id,middle_name\n1,Lee\n")
     spelling = Spelling(text_columns=("middle_name",))
