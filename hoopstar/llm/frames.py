@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -14,7 +14,6 @@ from hoopstar.llm.arrays import changes, offsets_of
 
 # Text is worked on in slices of about this size, so that a task's arrays stay small.
 SLICE_BYTES = 1 << 20
-MAX_CLASSES = 1_000
 
 _ANY_NUMBER_OF_PARTITIONS = 2**31 - 1
 _DRAWS = 1 << 53
@@ -92,17 +91,12 @@ def uniform_draw(key: str) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(_DRAWS)) / _DRAWS
 
 
-def sample_per_class(rows: DataFrame, label: str, limit: int, *first: Column) -> DataFrame:
-    """At most ``limit`` rows of each class, the same on every run, numbered by ``sample_no``.
+def bounded_sample(rows: DataFrame, key: str, count: int, limit: int) -> pa.Table:
+    """At most ``limit`` of a table's ``count`` rows, the same ones in the same order on every run.
 
-    A hash of ``doc_id`` thins each class to a few times the limit before any row is shuffled.
-    Of those, the rows that sort first by the ``first`` columns are preferred.
+    A hash of ``key`` thins the rows where they are read, so few more than that ever leave a task.
     """
-    sizes = dict(rows.groupBy(label).count().take(MAX_CLASSES + 1))
-    if len(sizes) > MAX_CLASSES:
-        raise ValueError(f"{label} has more than {MAX_CLASSES} values, too many for classes")
-    size_of = F.map_from_arrays(F.lit(list(sizes)), F.lit(list(sizes.values())))
-    draw = uniform_draw("doc_id")
-    thinned = rows.where(draw * size_of[F.col(label)] <= 4 * limit) if sizes else rows
-    number = F.row_number().over(Window.partitionBy(label).orderBy(*first, draw, *rows.columns))
-    return thinned.withColumn("sample_no", number).where(F.col("sample_no") <= limit)
+    draw = uniform_draw(key)
+    thinned = rows.where(draw * count <= 2 * limit)
+    sample = thinned.orderBy(draw, *rows.columns).limit(limit).toArrow()
+    return sample if len(sample) else rows.orderBy(draw, *rows.columns).limit(limit).toArrow()

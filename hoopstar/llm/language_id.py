@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from hoopstar.llm import arrays
 from hoopstar.llm.automaton import ROOT, SuffixAutomaton
-from hoopstar.llm.frames import readable_text, sample_per_class, with_text_results
+from hoopstar.llm.frames import readable_text, uniform_draw, with_text_results
 
 UNDETERMINED = "und"
+MAX_LANGUAGES = 1_000
 # A text is parsed as segments of this many bytes, side by side. No phrase crosses into the next.
 SEGMENT_BYTES = 256
 
@@ -132,12 +133,23 @@ def train_languages(
         "doc_id", F.col("lang").cast("string").alias("lang"), readable_text().alias("text")
     )
     size = F.length("text")
+    counts = dict(rows.groupBy("lang").count().take(MAX_LANGUAGES + 1))
+    if len(counts) > MAX_LANGUAGES:
+        raise ValueError(f"lang has more than {MAX_LANGUAGES} values, too many to be languages")
+    if not counts:
+        return LanguageModel({})
+
+    # Each language is thinned to a few times its sample before any text is shuffled.
+    count = F.map_from_arrays(F.lit(list(counts)), F.lit(list(counts.values())))[F.col("lang")]
+    preference = Window.partitionBy("lang").orderBy(size > sample_chars / 32, "draw", "text")
     sample = (
-        sample_per_class(
-            rows.where(F.col("text").rlike(_LETTER)), "lang", sample_docs, size > sample_chars / 32
-        )
+        rows.withColumn("draw", uniform_draw("doc_id"))
+        .where(F.col("draw") * count <= 4 * sample_docs)
+        .where(F.col("text").rlike(_LETTER))
         .groupBy("lang", "text")
-        .agg(F.min("sample_no").alias("sample_no"))
+        .agg(F.min("draw").alias("draw"))
+        .withColumn("sample_no", F.row_number().over(preference))
+        .where(F.col("sample_no") <= sample_docs)
     )
     used = F.sum(size).over(Window.partitionBy("lang").orderBy("sample_no")) - size
     fitting = (

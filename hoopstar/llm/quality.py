@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hoopstar.llm import arrays
-from hoopstar.llm.frames import sample_per_class, splittable, with_text_results
+from hoopstar.llm.frames import bounded_sample, splittable, with_text_results
 from hoopstar.llm.words import CASELESS_WORDS, WHITE_SPACE, Words
+from hoopstar.operators.joins import partners_of
 from hoopstar.runtime.scratch import staged
 
 # Kinds of characters whose shares of a text are features.
@@ -34,7 +35,7 @@ ACCEPT_SCORE = 0.7
 
 # Shares are taken as if a text were this much longer, so that a few words are weak evidence.
 _PRIOR_WORDS, _PRIOR_BYTES = 5, 30
-_QUANTILE_ACCURACY = 100_000
+_STRENGTH_STEP = 1 / 256
 
 
 def with_features(docs: DataFrame) -> DataFrame:
@@ -104,13 +105,17 @@ class QualityRanker:
     def rejecting(self, share: float, rows: DataFrame) -> "QualityRanker":
         """This ranker with its cut at the ``share`` quantile of all ``rows`` that have features.
 
-        The cut lies midway between the strengths on either side of the quantile, which a
-        mergeable sketch finds to within one rank in 100,000.
+        The cut lies midway between the strengths on either side of the quantile. Strengths have
+        a bounded range, so they are counted in small steps and only that histogram is gathered.
         """
-        margin = 2 / _QUANTILE_ACCURACY
-        sides = [max(share - margin, 0.0), min(share + margin, 1.0)]
-        found = rows.agg(F.percentile_approx(self.strength, sides, _QUANTILE_ACCURACY)).first()[0]
-        return replace(self, cut=sum(found) / 2) if found else self
+        step = F.floor(self.strength / _STRENGTH_STEP).alias("step")
+        histogram = rows.select(step).dropna().groupBy("step").count().toArrow().sort_by("step")
+        if not len(histogram):
+            return self
+        steps, below = histogram["step"].to_numpy(), np.cumsum(histogram["count"].to_numpy())
+        rejected = min(round(share * below[-1]), below[-1] - 1)
+        last_out, first_in = steps[np.searchsorted(below, [rejected, rejected + 1])].tolist()
+        return replace(self, cut=(min(last_out + 1, first_in) + first_in) / 2 * _STRENGTH_STEP)
 
 
 def train_ranker(
@@ -133,18 +138,23 @@ def train_ranker(
         .where("quality = highest")
         .drop("highest")
     )
-    measured = with_features(docs.select("doc_id", "text")).drop("text").dropna()
+    candidates = partners_of(verdicts, docs.select("doc_id", "text"), "doc_id")
+    measured = with_features(candidates).drop("text").dropna()
     with staged(measured.join(splittable(verdicts), "doc_id")) as labelled:
-        sample = sample_per_class(labelled, "quality", sample_size).toArrow().sort_by("sample_no")
-        features = arrays.from_lists(sample["features"])[0].to_numpy().reshape(-1, len(FEATURES))
-        is_good = sample["quality"].to_numpy() == 1
-        if is_good.all() or not is_good.any():
+        sizes = dict(labelled.groupBy("quality").count().collect())
+        if len(sizes) < 2:
             return QualityRanker()
-        good, bad = features[is_good], features[~is_good]
+
+        def sampled(quality: int) -> np.ndarray:
+            rows = labelled.where(F.col("quality") == quality)
+            features = bounded_sample(rows, "doc_id", sizes[quality], sample_size)["features"]
+            return arrays.from_lists(features)[0].to_numpy().reshape(-1, len(FEATURES))
+
+        good, bad = sampled(1), sampled(0)
         pair = np.arange(rivals * max(len(good), len(bad)))
         rival = np.random.default_rng(0).permutation(pair)
         weights = fit_preferences(good[pair % len(good)], bad[rival % len(bad)])
-        bad_share = labelled.agg(1 - F.avg("quality")).first()[0]
+        bad_share = sizes[0] / (sizes[0] + sizes[1])
         return QualityRanker(tuple(weights.tolist())).rejecting(bad_share, labelled)
 
 
