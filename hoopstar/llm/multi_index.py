@@ -53,11 +53,6 @@ class MultiIndex:
                     break
         return chosen
 
-    def shares_passed(self, query: np.ndarray, cells: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-        """The share of the entries in ``cells`` that the traversal passes before each wanted one."""
-        distance = np.add.outer(*self._distances(query)).ravel()[cells]
-        return np.searchsorted(np.sort(distance), distance[wanted], side="right") / len(cells)
-
 
 def _nearest(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
     return np.argmin((centroids**2).sum(axis=1) - 2 * points @ centroids.T, axis=1)

@@ -8,23 +8,27 @@ reranks the entries of its cells, and the best of all shards are merged.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from hoopstar.llm import arrays
-from hoopstar.llm.frames import uniform_draw
+from hoopstar.llm.frames import bounded_sample
 from hoopstar.llm.multi_index import MultiIndex
 from hoopstar.operators.frames import literal_table
+from hoopstar.operators.joins import lookup_small
+from hoopstar.operators.ranking import top_k_per_group
 from hoopstar.runtime.scratch import materialize
 
-_CALIBRATION_QUERIES = 256
 _QUERIES_PER_STEP = 256
 _SMALLEST_USEFUL_SHARD = 512
-_FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
+_FOUND = pa.schema(
+    {"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64(), "cell": pa.int32()}
+)
 
 
 def nearest_neighbours(
@@ -32,8 +36,9 @@ def nearest_neighbours(
     vectors: DataFrame,
     k: int = 20,
     recall: float = 0.97,
-    centroids: int = 64,
+    centroids: int | None = None,
     sample_size: int = 16_384,
+    trial_queries: int = 128,
     shard_rows: int = 8_192,
 ) -> DataFrame:
     """The ``k`` rows of ``vectors`` found to have the largest inner product with each query.
@@ -42,11 +47,12 @@ def nearest_neighbours(
     ``query_id``, ``rank`` from 1, ``vec_id`` and the exact ``score`` in double precision. Ties go
     to the smaller ``vec_id``, and a query never finds its own id.
 
-    The ``centroids`` of each half are fitted on at most ``sample_size`` vectors, and all vectors
-    are indexed. How many entries a query reranks is measured on that sample against brute force,
-    as the share that finds ``recall`` of the true neighbours. It is small for clustered vectors,
-    and about half for vectors without any structure. A task holds about ``shard_rows`` vectors
-    and as many queries at most.
+    The ``centroids`` of each half, by default the cube root of the row count within 64 to 1,024,
+    are fitted on at most ``sample_size`` vectors, and all vectors are indexed. At most
+    ``trial_queries`` are first searched by brute force, which measures how many entries a query
+    must rerank to find ``recall`` of its true neighbours: few for clustered vectors, and about
+    half for vectors without any structure. A task holds about ``shard_rows`` vectors and as many
+    queries at most.
 
     Rows without an id, and vectors that are null, empty or zero or have a null or non-finite
     component, take no part. Shorter vectors are padded with zeros. Rows of ``vectors`` that share
@@ -63,10 +69,9 @@ def nearest_neighbours(
         columns = "query_id long, rank int, vec_id long, score double"
         return literal_table(vectors.sparkSession, [], columns)
 
-    sample = _sample(vectors, n_vectors, sample_size)
+    sample = bounded_sample(vectors, "vec_id", n_vectors, sample_size)
+    centroids = centroids or min(max(round(n_vectors ** (1 / 3)), 64), 1_024)
     index = MultiIndex(_matrix(sample["embedding"], max(width, query_width)), centroids)
-    trials = _sample(queries, n_queries, _CALIBRATION_QUERIES)
-    entries_to_rerank = max(k, math.ceil(_share_for(index, trials, sample, k, recall) * n_vectors))
 
     @F.arrow_udf("int")
     def cell_of(embeddings: pa.Array) -> pa.Array:
@@ -78,11 +83,12 @@ def nearest_neighbours(
         sizes[cell] = size
     tasks = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     even_share = max(math.ceil(n_vectors / tasks), _SMALLEST_USEFUL_SHARD)
-    search = _Search(index, sizes, min(shard_rows, even_share), entries_to_rerank, k)
-    blocks = math.ceil(n_queries / shard_rows)
-    found = search.run(queries.repartition(tasks, "vec_id"), entries, blocks)
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(f"rank <= {k}")
+    search = _Search(index, sizes, min(shard_rows, even_share), shard_rows, k)
+
+    trials = bounded_sample(queries, "vec_id", n_queries, trial_queries)
+    exact = search.run(vectors.sparkSession.createDataFrame(trials), entries, depth=n_vectors)
+    depth = search.depth_for(recall, trials, exact.select("query_id", "cell").toArrow())
+    return search.run(queries.repartition(tasks, "vec_id"), entries, depth).drop("cell")
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -92,12 +98,6 @@ def _usable(rows: DataFrame) -> DataFrame:
     return kept.select(F.col("vec_id").cast("long"), "embedding")
 
 
-def _sample(rows: DataFrame, count: int, limit: int) -> pa.Table:
-    draw = uniform_draw("vec_id")
-    sample = rows.where(draw * count <= 2 * limit).orderBy(draw, "embedding").limit(limit).toArrow()
-    return sample if len(sample) else rows.limit(limit).toArrow()
-
-
 def _matrix(embeddings: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
     values, lengths = arrays.from_lists(embeddings)
     matrix = np.zeros((len(lengths), dimensions))
@@ -105,19 +105,6 @@ def _matrix(embeddings: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarr
     return matrix
 
 
-def _share_for(
-    index: MultiIndex, trials: pa.Table, sample: pa.Table, k: int, recall: float
-) -> float:
-    """The share of the sample that the trial queries must rerank to reach ``recall``."""
-    ids, vectors = sample["vec_id"].to_numpy(), _matrix(sample["embedding"], index.dimensions)
-    cells, shares = index.cells(vectors), []
-    queries = _matrix(trials["embedding"], index.dimensions)
-    for own, query in zip(trials["vec_id"].to_numpy(), queries):
-        nearest = np.argsort(-(vectors @ query))
-        shares.extend(index.shares_passed(query, cells, nearest[ids[nearest] != own][:k]))
-    return np.quantile(shares, recall, method="higher") if shares else 1.0
-
-
 @dataclass(frozen=True)
 class _Search:
     """The index with the sizes of its cells, which fix the shards that each cell lies in."""
@@ -125,33 +112,51 @@ class _Search:
     index: MultiIndex
     sizes: np.ndarray
     shard_rows: int
-    entries_to_rerank: int
+    block_queries: int
     k: int
 
-    def run(self, queries: DataFrame, entries: DataFrame, blocks: int) -> DataFrame:
-        """Each query's best entries in every shard that it reaches."""
+    def run(self, queries: DataFrame, entries: DataFrame, depth: int) -> DataFrame:
+        """Each query's best entries among more than ``depth`` from its nearest cells."""
+        route_schema = f"{queries.schema.toDDL()}, shard long, cells array<int>"
+        routed = materialize(queries.mapInArrow(partial(self._route, depth), route_schema))
         starts = F.from_json(F.lit(str(arrays.offsets_of(self.sizes).tolist())), "array<long>")
         start, end = starts[F.col("cell")], starts[F.col("cell") + 1]
         # An entry takes a place in its cell by hash, so a crowded cell spreads over many shards.
         shard = F.floor((start + F.pmod(F.xxhash64("vec_id"), end - start)) / self.shard_rows)
-        every_block = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1).cast("long")))
-        filed = entries.withColumn("shard", shard).withColumn("block", every_block)
-        routed = queries.mapInArrow(
-            self._route, f"{queries.schema.toDDL()}, shard long, cells array<int>"
-        ).withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)))
-        tiles = routed.groupBy("shard", "block").cogroup(filed.groupBy("shard", "block"))
-        return tiles.applyInArrow(
-            lambda probes, shard: self._rerank(probes, shard), from_arrow_schema(_FOUND)
-        )
-
-    def _route(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+        # A shard is sent out once for each block of the queries that reach it, and else not at all.
+        blocks = F.ceil(F.count("*") / self.block_queries).alias("blocks")
+        demand = routed.groupBy("shard").agg(blocks)
+
+        def tiled(rows: DataFrame, block: Column) -> GroupedData:
+            placed = lookup_small(rows, demand, "shard", "inner").withColumn("block", block)
+            return placed.drop("blocks").groupBy("shard", "block")
+
+        probes = tiled(routed, F.pmod(F.xxhash64("vec_id", "shard"), "blocks"))
+        every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+        tiles = probes.cogroup(tiled(entries.withColumn("shard", shard), every_block))
+        found = tiles.applyInArrow(lambda a, b: self._rerank(a, b), from_arrow_schema(_FOUND))
+        best = top_k_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], self.k)
+        return best.select("query_id", "rank", "vec_id", "score", "cell")
+
+    def depth_for(self, recall: float, trials: pa.Table, exact: pa.Table) -> int:
+        """How many entries the trial queries pass before ``recall`` of their true neighbours."""
+        askers, cells = exact["query_id"].to_numpy(), exact["cell"].to_numpy()
+        queries, depths = _matrix(trials["embedding"], self.index.dimensions), []
+        for query_id, query in zip(trials["vec_id"].to_numpy(), queries):
+            order = np.fromiter(self.index.traverse(query), np.int64)
+            passed = arrays.offsets_of(self.sizes[order])[np.argsort(order)]
+            depths.extend(passed[cells[askers == query_id]])
+        return max(self.k, int(np.quantile(depths or [0], recall, method="higher")))
+
+    def _route(self, depth: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """One row for each query and shard, with the cells to rerank there."""
         sizes, starts = self.sizes.tolist(), arrays.offsets_of(self.sizes)
         first_shard = starts[:-1] // self.shard_rows
         spread = (starts[1:] - 1) // self.shard_rows - first_shard + 1
         for batch in batches:
             for row, query in enumerate(_matrix(batch["embedding"], self.index.dimensions)):
-                cells = np.sort(self.index.probe(query, sizes, self.entries_to_rerank))
+                cells = np.sort(self.index.probe(query, sizes, depth))
                 reached = arrays.ranges(first_shard[cells], spread[cells])
                 shards, counts = np.unique(reached, return_counts=True)
                 lists = arrays.to_lists(np.repeat(cells, spread[cells]).astype(np.int32), counts)
@@ -160,8 +165,9 @@ class _Search:
 
     def _rerank(self, probes: pa.Table, shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("cell")
-        ids, vectors = shard["vec_id"].to_numpy(), _matrix(shard["embedding"], self.index.dimensions)
-        bounds = np.searchsorted(shard["cell"].to_numpy(), np.arange(len(self.sizes) + 1))
+        ids, cells = shard["vec_id"].to_numpy(), shard["cell"].to_numpy()
+        vectors = _matrix(shard["embedding"], self.index.dimensions)
+        bounds = np.searchsorted(cells, np.arange(len(self.sizes) + 1))
         found = []
         for step in probes.to_batches(_QUERIES_PER_STEP) if len(shard) else []:
             query_ids = step["vec_id"].to_numpy()
@@ -172,7 +178,8 @@ class _Search:
                 scores[askers, held] = queries[askers] @ vectors[held].T
             scores[query_ids[:, None] == ids] = -np.inf
             query, entry, score = self._best(scores, queries, vectors, ids)
-            found.append(pa.record_batch([query_ids[query], ids[entry], score], schema=_FOUND))
+            columns = [query_ids[query], ids[entry], score, cells[entry]]
+            found.append(pa.record_batch(columns, schema=_FOUND))
         return pa.Table.from_batches(found, _FOUND)
 
     def _best(

@@ -3,7 +3,7 @@ import math
 import numpy as np
 import pytest
 
-from hoopstar.llm import queries
+from hoopstar.llm import neighbours, queries
 from hoopstar.llm.multi_index import MultiIndex
 from hoopstar.llm.neighbours import nearest_neighbours
 from tests.support.compare import assert_rows
@@ -56,6 +56,20 @@ def test_recall_holds_with_a_small_sample_uneven_norms_and_a_hot_vector(table):
     assert sorted(row.vec_id for row in found if row.query_id == 0) == list(range(3, 61, 3))
 
 
+def test_clustered_vectors_need_only_a_small_part_of_the_index(table, monkeypatch):
+    rng, depths, run = np.random.default_rng(2), [], neighbours._Search.run
+    vectors = np.tile(rng.normal(size=(100, 32)), (40, 1)) + rng.normal(0, 0.05, (4_000, 32))
+    rows = table(VECTORS, *enumerate(vectors.tolist()))
+
+    def recording(search, asked, entries, depth):
+        depths.append(depth)
+        return run(search, asked, entries, depth)
+
+    monkeypatch.setattr(neighbours._Search, "run", recording)
+    found = nearest_neighbours(rows.where("vec_id % 20 = 0"), rows).collect()
+    assert recall_of(found, vectors) >= 0.9 and depths[-1] < len(vectors) / 20
+
+
 def test_odd_vectors_take_no_part_and_few_candidates_are_all_returned(table):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]]
     rows = [(0, [1.0, 2.0]), (0, [1.0, 2.0]), (1, [-3.0]), (2, [1.0, 0.0]), (2, [1.0, 0.0])]
