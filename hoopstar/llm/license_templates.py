@@ -17,7 +17,7 @@ TEMPLATES = (
     Template("mit", ("under the MIT License",)),
     Template(
         "mit",
-        ("Permission is hereby granted, free of charge", "this permission notice shall be included"),
+        ("Permission is hereby granted, free of charge", "permission notice shall be included"),
         ("merge, publish, distribute, sublicense", 'the Software is provided "as is"'),
     ),
     Template("mit", ("SPDX-License-Identifier: MIT",)),

@@ -6,7 +6,7 @@ above one come back, and a shingle of any frequency is one entry per batch.
 """
 
 import math
-from functools import partial
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
@@ -42,6 +42,8 @@ def ordered_shingle_sets(docs: DataFrame, width: int, percent: int) -> DataFrame
     rarest first. It is empty if they are under ``percent`` of the set, as no other set can then
     be that similar.
     """
+    if width < 1 or not 0 < percent <= 100:
+        raise ValueError("a shingle needs a word, and the similarity must be 1 to 100 percent")
     texts = docs.select(F.col("doc_id").cast("long"), readable_text().alias("text"))
     size = texts.agg(F.sum(F.octet_length("text") + 64)).first()[0] or 0
     cores = docs.sparkSession.sparkContext.defaultParallelism
@@ -59,9 +61,11 @@ def ordered_shingle_sets(docs: DataFrame, width: int, percent: int) -> DataFrame
         .groupBy("range")
         .applyInArrow(_add_up, from_arrow_schema(_COUNTS))
     )
-    order = partial(_order_sets, width=width, percent=percent, ranges=ranges)
     answered = dealt().groupBy("batch").cogroup(totals.groupBy("batch"))
-    return answered.applyInArrow(lambda batch, counts: order(batch, counts), from_arrow_schema(_SETS))
+    return answered.applyInArrow(
+        lambda batch, counts: _order_sets(batch, counts, width, percent, ranges),
+        from_arrow_schema(_SETS),
+    )
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -88,7 +92,10 @@ def _count_keys(shingles: np.ndarray, ranges: int) -> np.ndarray:
     return ((shingles >> 32) % ranges << 32 | shingles & 0xFFFFFFFF).view(np.int64)
 
 
-def _count_rows(batch, in_range, keys, counts, lengths) -> pa.Table:
+def _count_rows(
+    batch: Sequence, in_range: Sequence, keys: np.ndarray, counts: np.ndarray, lengths: np.ndarray
+) -> pa.Table:
+    """One row per batch and range, with the next ``lengths`` keys and their counts."""
     counts = np.minimum(counts, np.iinfo(np.int32).max)
     lists = [arrays.to_lists(values.astype(np.int32), lengths) for values in (keys, counts)]
     return pa.table([batch, in_range, *lists], schema=_COUNTS).filter(lengths > 0)
@@ -112,7 +119,9 @@ def _add_up(reports: pa.Table) -> pa.Table:
     return _count_rows(reports["batch"], reports["range"], keys[shared], totals[shared], lengths)
 
 
-def _order_sets(batch: pa.Table, totals: pa.Table, width: int, percent: int, ranges: int) -> pa.Table:
+def _order_sets(
+    batch: pa.Table, totals: pa.Table, width: int, percent: int, ranges: int
+) -> pa.Table:
     shingles, sizes = shingle_sets(batch["text"].combine_chunks(), width)
     text_of = arrays.row_numbers(sizes)
     keys, lengths = arrays.from_lists(totals["keys"])

@@ -13,7 +13,7 @@ _BEYOND = 1 << 40
 
 
 class SignatureTree:
-    """A complete binary tree over sets. Node 1 is the root, and ``2n`` and ``2n + 1`` are below ``n``.
+    """A complete binary tree over sets. Node 1 is the root, and node n has 2n and 2n + 1 below.
 
     A node holds the OR of its sets' token bitmaps and the range of their sizes, which bound the
     overlap of any set below it with any set below another node.
@@ -89,7 +89,7 @@ class SignatureTree:
         return self._combine(classes, np.minimum, _BEYOND), self._combine(classes, np.maximum, -1)
 
     def _may_link(self, pairs: np.ndarray, percent: int) -> np.ndarray:
-        """Whether the greatest possible overlap below two nodes would do for their smallest sets."""
+        """Whether the greatest possible overlap of two nodes would link their smallest sets."""
         seen = _ones(self.bitmaps[pairs[0]] & self.bitmaps[pairs[1]])
         most = np.minimum(seen + self.unseen[pairs], self.largest[pairs]).min(axis=0)
         return (100 + percent) * most >= percent * self.smallest[pairs].sum(axis=0)

@@ -1,6 +1,8 @@
 """The exactly defined corpus queries, stated a second time as plain DuckDB SQL for the tests."""
 
-_FOLDED = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+from string import ascii_lowercase, ascii_uppercase
+
+_FOLDED = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
 _SPACED_WORD = r"'[^\x20\x09-\x0D]+'"
 _BARE_WORD = r"'[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'"
 

@@ -118,7 +118,7 @@ def _first_places(places: DataFrame) -> DataFrame:
     """One place of each distinct passage, with the first and last document that has it."""
     first = F.min(F.struct(*_ROW, "start", "end")).alias("place")
     holders = places.groupBy(*_PASSAGE).agg(first, F.max("doc_id").alias("last_doc"))
-    return holders.select("place.*", *_PASSAGE, F.col("place.doc_id").alias("first_doc"), "last_doc")
+    return holders.selectExpr("place.*", *_PASSAGE, "place.doc_id AS first_doc", "last_doc")
 
 
 def _repeats(places: DataFrame, matches: DataFrame) -> DataFrame:

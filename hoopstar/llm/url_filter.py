@@ -143,9 +143,8 @@ def filter_urls(
 
 def _best_rules(urls: DataFrame, mined: DataFrame, default: str) -> DataFrame:
     """Match through an inverted index, which lists each rule under one token that it needs."""
-    ranked = F.struct(
-        "confidence", (F.col("verdict") == default).alias("is_default"), "support", "tokens", "verdict"
-    )
+    is_default = (F.col("verdict") == default).alias("is_default")
+    ranked = F.struct("confidence", is_default, "support", "tokens", "verdict")
     index = mined.groupBy(F.col("tokens")[0].alias("token")).agg(
         F.collect_list(ranked).alias("postings")
     )

@@ -24,7 +24,7 @@ def operator(request, table, vocabulary):
         "benchmark": lambda docs: decontaminate(docs, table("item_id int, text string", (1, "cc"))),
         "licenses": scan_licenses,
         "quality": lambda docs: train_ranker(docs, labels).score(docs),
-        "language": lambda docs: train_languages(docs.withColumn("lang", F.lit("x"))).identify(docs),
+        "language": lambda docs: train_languages(docs.selectExpr("*", "'x' lang")).identify(docs),
         "tokens": lambda docs: bpe.round_trip(docs, vocabulary),
         "passages": lambda docs: remove_repeated_passages(docs, window=3),
     }[request.param]

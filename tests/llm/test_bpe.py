@@ -50,7 +50,7 @@ def test_every_character_splits_words_as_in_the_library(vocabulary, library):
 def test_short_and_long_words_encode_as_in_the_library(vocabulary, library):
     rng = random.Random(0)
     lengths = [*range(1, 2 * bpe.SHORT_WORD_BYTES), 20_000]
-    texts = ["".join(rng.choices(letters, k=n)) for letters in ("a", "thein", "=-") for n in lengths]
+    texts = ["".join(rng.choices(signs, k=n)) for signs in ("a", "thein", "=-") for n in lengths]
     assert_encodes_alike(vocabulary, library, texts)
 
 

@@ -49,9 +49,9 @@ def test_the_query_matches_brute_force(spark, medium_dir, stored):
     hits = brute_force.benchmark_hits(
         stored("documents", "doc_id", "text"), stored("benchmark", "item_id", "text")
     )
-    expected = [
-        (i, len(w), len(hit), len(ids), brute_force.sha256(",".join(ids)), 20 * len(hit) >= len(w) > 0)
-        for i, w, hit, ids in hits
-    ]
+    expected = []
+    for doc_id, words, hit, ids in hits:
+        items = len(ids), brute_force.sha256(",".join(ids))
+        expected.append((doc_id, len(words), len(hit), *items, 20 * len(hit) >= len(words) > 0))
     assert any(row[-1] for row in expected)
     assert_rows(queries.benchmark_overlap(spark, medium_dir), expected)

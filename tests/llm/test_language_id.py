@@ -47,7 +47,7 @@ def test_a_text_is_normalised_alike_wherever_it_stands():
     assert [part.tobytes() for part in np.split(data, offsets[1:-1])] == [b"ab c "] * 2
 
 
-def test_held_out_documents_are_recognised_without_their_labels(spark, medium_dir, stored, tmp_path):
+def test_held_out_texts_are_recognised_without_their_labels(spark, medium_dir, stored, tmp_path):
     misleading = F.when(queries.held_out(), "xx").otherwise(F.col("lang"))
     docs = queries.read_table(spark, medium_dir, "documents").withColumn("lang", misleading)
     docs.write.parquet(f"{tmp_path}/documents.parquet")
@@ -60,7 +60,8 @@ def test_held_out_documents_are_recognised_without_their_labels(spark, medium_di
 def test_odd_texts_ties_and_whole_texts(table, documents):
     latin, greek = "the cat sat on the mat", "η γάτα κάθισε στο χαλί"
     rows = [(1, "en", latin), (1, "en", latin), (2, "zz", latin), (None, "el", greek)]
-    model = train_languages(table(LABELLED, *rows, (3, None, "qq"), (4, "no", None), (5, "no", "1")))
+    rows += [(3, None, "qq"), (4, "no", None), (5, "no", "1")]
+    model = train_languages(table(LABELLED, *rows))
     assert list(model.parsers) == ["el", "en", "zz"]
     texts = [None, "", "12 — !?", "THE CAT SAT", f"{latin} " * 2_000 + f"{greek} " * 20_000]
     assert_rows(

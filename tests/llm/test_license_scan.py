@@ -51,7 +51,7 @@ def test_the_query_matches_brute_force(spark, documents, stored, tmp_path):
 def test_all_mandatory_phrases_are_needed_and_others_raise_the_score(documents):
     template = Template("own", ("first part", "second"), ("nice extra words",))
     texts = ["first part", "second, First Part", "nice extra words second first part", None]
-    found = scan_licenses(documents(*texts), [template]).select("doc_id", "licenses", "license_score")
+    found = scan_licenses(documents(*texts), [template])["doc_id", "licenses", "license_score"]
     assert_rows(found, [(0, [], 0.0), (1, ["own"], 0.5), (2, ["own"], 1.0), (3, [], 0.0)])
 
 

@@ -59,7 +59,8 @@ def test_removals_match_brute_force(table, as_on_a_cluster, window, shard_words)
 def test_fifty_words_go_forty_nine_stay_and_the_layout_is_kept(documents):
     words = [f"w{n}" for n in range(50)]
     passage = " ".join(words)
-    texts = [f"{passage} {passage}", "a\n" + "\t".join(words) + "\nb  c", passage[3:], passage.upper()]
+    texts = [f"{passage} {passage}", "a\n" + "\t".join(words) + "\nb  c"]
+    texts += [passage[3:], passage.upper()]
     found = remove_repeated_passages(documents(*texts, None)).orderBy("doc_id").collect()
     assert [row.kept_text for row in found] == [texts[0], "a\nb  c", *texts[2:], None]
     assert [list(map(tuple, row.removed_spans)) for row in found] == [[], [(1, 51)], [], [], []]

@@ -54,7 +54,8 @@ def test_mined_rules_judge_unseen_urls_unless_a_listed_rule_fits(table, mined):
         (None, "allow", None),
     ]
     schema = "url string, token int, VERDICT int, mined_rule int"
-    found = filter_urls(table(schema, *[(row[0], 1, 2, 3) for row in expected]), queries.URL_RULES, mined)
+    pages = table(schema, *[(row[0], 1, 2, 3) for row in expected])
+    found = filter_urls(pages, queries.URL_RULES, mined)
     assert_rows(found.select("url", "verdict", "mined_rule", "token"), [(*r, 1) for r in expected])
 
 
