@@ -1,4 +1,4 @@
-"""Loading the six tables so that all their keys hold, with a quarantine for the rows that do not."""
+"""Loading the six tables so that all their keys hold, with a quarantine for the other rows."""
 
 from graphlib import TopologicalSorter
 
@@ -33,7 +33,8 @@ def enforce_constraints(spark: SparkSession, input_dir: str, warehouse_dir: str)
             order.done(*for_each(spark, ready, lambda table: _load(tx, table, tables[table])))
         written = {table: tx.read(table) for table in tables}
         report = check_constraints(written, league.PRIMARY_KEYS, league.FOREIGN_KEYS)
-        if broken := tx.read_part(tx.replace("check_constraints", report)).where("NOT holds").first():
+        tx.replace("check_constraints", report)
+        if broken := tx.read("check_constraints").where("NOT holds").first():
             raise KeyViolation(f"{broken.table_name}.{broken.column_name} does not hold")
     return quarantined_keys(store)
 
@@ -54,8 +55,8 @@ def _load(tx: Transaction, table: str, rows: DataFrame) -> None:
     refusal = F.when(F.col("_orphan"), "orphan").alias("_refusal")
     judged = marked.select(*rows.columns, refusal)
     loaded, rejected = split_by_key(judged, league.PRIMARY_KEYS[table], refusal="_refusal")
-    reasons = {"no_key": "null_key", "repeated_key": "duplicate"}
-    tx.replace_all({table: loaded, f"quarantine_{table}": rejected.replace(reasons, subset="reason")})
+    rejected = rejected.replace(["no_key", "repeated_key"], ["null_key", "duplicate"], "reason")
+    tx.replace_all({table: loaded, f"quarantine_{table}": rejected})
 
 
 def quarantined_keys(store: StoredTables) -> DataFrame:

@@ -149,10 +149,11 @@ def restate_games(tx: Transaction, summaries: DataFrame, applied: DataFrame) ->
     """Write and return the game dimension as it is after the ``applied`` revisions."""
     start = dimensions.dim_game(summaries).withColumn("last_delivery", no_delivery())
     revised = latest_revisions(applied).withColumnRenamed("delivery_no", "last_delivery")
+    rejects = dimensions.rejected(applied).withColumnRenamed("delivery_no", "sent_in")
     tables = {
         "dim_game": merge_upsert(start, revised, "game_id"),
         "rejected_summaries": dimensions.rejected(dimensions.game_entries(summaries)),
-        "rejected_updates": dimensions.rejected(applied).withColumnRenamed("delivery_no", "sent_in"),
+        "rejected_updates": rejects,
     }
     stored = tx.replace_all(tables)["dim_game"]
     require_unique(stored, "game_id")
@@ -163,10 +164,12 @@ def open_deliveries(
     store: TableStore, input_dir: str, job: str, raw_tables: Sequence[str], restate: Restate
 ) -> Iterator[Deliveries]:
     """Yield the open deliveries pass by pass, once an empty or outdated store has been restated."""
-    if store.version and not (isinstance(store.progress, dict) and store.progress.get("job") == job):
+    keeper = store.progress.get("job") if isinstance(store.progress, dict) else None
+    if store.version and keeper != job:
         raise ValueError(f"{store.root} is kept by another job; give this one a folder of its own")
     done = Progress(**store.progress or {"job": job})
-    updates = load_side_table(store.spark, input_dir, "summary_updates").dropna(subset="delivery_no")
+    updates = load_side_table(store.spark, input_dir, "summary_updates")
+    updates = updates.where(F.isnotnull("delivery_no"))
     entries = dimensions.game_entries(updates, "delivery_no", *REVISION)
     inputs, totals = together(
         store.spark,
@@ -175,7 +178,7 @@ def open_deliveries(
     )
     found = Progress(job, inputs, done.last, *totals.pop(None, (0, 0)))
     if found != done:
-        applied = entries.where(F.col("delivery_no") <= done.last) if found.rows else entries.limit(0)
+        applied = entries.where(F.col("delivery_no") <= done.last if found.rows else F.lit(False))
         with store.transaction(found._asdict()) as tx:
             restate(tx, applied, found.inputs != done.inputs)
     while totals:

@@ -130,7 +130,8 @@ def _snapshot(store: TableStore) -> DataFrame:
 
 
 def _with_row_changes(files: DataFrame, snapshot: DataFrame) -> DataFrame:
-    handed_on = files.where(F.col("status") == LOADED).select(*TARGET, "row_count", F.col("run") + 1)
+    loaded = files.where(F.col("status") == LOADED)
+    handed_on = loaded.select(*TARGET, "row_count", F.col("run") + 1)
     before = snapshot.withColumn("run", F.lit(0)).union(handed_on)
     compared = files.join(before.withColumnRenamed("row_count", "before"), [*TARGET, "run"], "left")
     return compared.withColumn("row_change", F.col("row_count") - F.zeroifnull("before"))

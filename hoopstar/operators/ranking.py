@@ -44,8 +44,9 @@ def min_max_scale(
 
     def scaled(position: int, name: str) -> Column:
         low, high = F.get("_bounds", 2 * position), F.get("_bounds", 2 * position + 1)
-        is_noise = high - low < ROUNDING_ERROR * F.greatest(F.abs(low), F.abs(high))
-        return F.when(~is_noise, F.try_divide(F.col(name) - low, high - low)).alias(f"{name}_scaled")
+        noise = ROUNDING_ERROR * F.greatest(F.abs(low), F.abs(high))
+        extent = F.when(high - low >= noise, high - low)
+        return F.try_divide(F.col(name) - low, extent).alias(f"{name}_scaled")
 
     added = [scaled(position, name) for position, name in enumerate(columns)]
     return df.withColumn("_bounds", bounds).select(*df.columns, *added)

@@ -25,7 +25,7 @@ _EXTENSION = re.compile(rf".*\.({'|'.join(ARRIVING_FORMATS)})(?:/|$)", re.DOTALL
 
 
 class Arrivals(NamedTuple):
-    """The rows of the good files with their ``format``, and each bad ``file`` with its ``reason``."""
+    """The good files' rows with their ``format``, and each bad ``file`` with its ``reason``."""
 
     rows: DataFrame | None
     bad_files: DataFrame | None
@@ -38,11 +38,16 @@ class _Kind(NamedTuple):
 
 @contextmanager
 def read_arrivals(
-    spark: SparkSession, paths: Sequence[str], shape: Callable[[DataFrame], DataFrame]
+    spark: SparkSession,
+    paths: Sequence[str],
+    shape: Callable[[DataFrame], DataFrame],
+    thorough: bool = True,
 ) -> Iterator[Arrivals]:
     """Read files for the actions in a block. ``shape`` gives every group the same columns.
 
-    A file that is broken anywhere adds no rows. Either part is ``None`` if it has no files.
+    A file that is broken anywhere adds no rows. Either part is ``None`` if it has no files. Text
+    formats are parsed once, into scratch space. Parquet is read where it is, and unless
+    ``thorough`` only its footers are tried beforehand.
     """
     reasons: dict[str, str] = {}
 
@@ -58,8 +63,8 @@ def read_arrivals(
             rows = shape(_scan(spark, kind, group)).withColumn("format", F.lit(kind.format))
             if kind.format != "parquet":
                 return [held.enter_context(staged(rows))]
-            # Parquet is cheap to read again, so it is only tried out and not copied.
-            rows.write.save(format="noop", mode="overwrite")
+            if thorough:
+                rows.write.save(format="noop", mode="overwrite")
             return [rows]
         except TABLE_FAILURES as error:
             if middle := len(group) // 2:

@@ -66,15 +66,15 @@ def _reload_table(store: TableStore, table: str, due: DataFrame, database: Datab
     records = lookup_small(store.read("rows").where(is_wanted), refused, landing.TARGET, "anti")
     source = dict(zip(_SOURCE, [F.col("folder"), F.xxhash64("folder")]))
     flat = landing.record_columns(records.withColumns(source), list(dict.fromkeys(names)), _SOURCE)
-    flat = flat.select(*flat.drop(*_SOURCE).columns, *_SOURCE)
+    rows = curate(flat.select(*flat.drop(*_SOURCE).columns, *_SOURCE), table, keep_empty_rows=True)
 
     target = target_table(table)
-    changed = dict(due.select(*source.values()).take(MAX_LISTED_FOLDERS + 1))
+    changed = [key for (key,) in due.select(source["source_key"]).take(MAX_LISTED_FOLDERS + 1)]
     if len(changed) <= MAX_LISTED_FOLDERS:
-        rows = curate(flat.where(F.col("source_folder").isin(*changed)), table, keep_empty_rows=True)
-        if jdbc_replace_groups(rows, database, target, "source_key", list(changed.values())):
+        own = rows.where(F.col("source_key").isin(changed))
+        if jdbc_replace_groups(own, database, target, "source_key", changed):
             return refused
-    jdbc_replace(curate(flat, table, keep_empty_rows=True), database, target, add_columns=True)
+    jdbc_replace(rows, database, target, add_columns=True)
     return refused
 
 

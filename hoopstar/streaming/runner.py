@@ -2,8 +2,9 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -11,6 +12,7 @@ from pyspark.sql.types import StructType
 from hoopstar.functions.names import RAW_MARK
 from hoopstar.plans.curation import curate, declared_types, in_declared_layout
 from hoopstar.runtime import folders
+from hoopstar.runtime.errors import TABLE_FAILURES, is_bad_input
 from hoopstar.sources import landing
 from hoopstar.sources.arrivals import ARRIVING_FORMATS, read_arrivals
 from hoopstar.sources.files import READABLE_FORMATS
@@ -51,8 +53,9 @@ def follow_files(
     file can stop it. One that cannot be read goes to the stored ``bad_files`` with its reason.
     """
 
-    def load(tx: Transaction, listing: DataFrame) -> None:
-        with read_arrivals(tx.spark, [path for (path,) in listing.collect()], shape) as arrivals:
+    def load(tx: Transaction, listing: DataFrame, thorough: bool = False) -> None:
+        paths = [path for (path,) in listing.collect()]
+        with read_arrivals(tx.spark, paths, shape, thorough) as arrivals:
             if arrivals.bad_files is not None:
                 tx.append("bad_files", arrivals.bad_files.coalesce(1))
             if arrivals.rows is not None:
@@ -61,7 +64,8 @@ def follow_files(
     # By default Spark would skip a late file that is a week older than the newest it has seen.
     options = {"maxFilesPerTrigger": pace.max_files, "maxFileAge": "36500d"}
     listing = store.spark.readStream.load(pattern, "binaryFile", _FILE_SCHEMA, **options)
-    return publish_stream(listing.select("path"), store, load, pace, after_commit)
+    thoroughly = partial(load, thorough=True)
+    return publish_stream(listing.select("path"), store, load, pace, after_commit, thoroughly)
 
 
 def _pattern(folder: str, stem: str, ending: str) -> str:
@@ -118,18 +122,28 @@ def publish_stream(
     apply: Apply,
     pace: Pace = CATCH_UP,
     after_commit: Callable[[], None] = lambda: None,
+    on_bad_input: Apply | None = None,
 ) -> StreamingQuery:
     """Apply each batch to ``store`` in one transaction, exactly once.
 
     The stream keeps its position beside the store, and resumes from there. The transaction
     records the batch's number, so a batch that Spark replays after a stop is skipped.
-    ``after_commit`` is called for replays too, since the stop may have come before it.
+    ``after_commit`` is called for replays too, since the stop may have come before it. If a batch
+    fails because of what it reads, ``on_bad_input`` gets it in a new transaction.
     """
 
+    def commit(step: Apply, batch: DataFrame, number: int) -> None:
+        with store.transaction(number) as tx:
+            step(tx, batch)
+
     def handle(batch: DataFrame, number: int) -> None:
         if store.progress is None or number > store.progress:
-            with store.transaction(number) as tx:
-                apply(tx, batch)
+            try:
+                commit(apply, batch, number)
+            except TABLE_FAILURES as error:
+                if not (on_bad_input and is_bad_input(error)):
+                    raise
+                commit(on_bad_input, batch, number)
         elif number < store.progress:
             raise RuntimeError(f"{store.root} is ahead of its checkpoint; restore them together")
         after_commit()

@@ -86,7 +86,7 @@ def _upsert_games(tx: Transaction, entries: DataFrame) -> DataFrame:
 
 
 def games_in_star(store: TableStore) -> DataFrame:
-    """Each stored game with its source file, its rows in the fact and each side's highest points."""
+    """Each stored game with its source file, its fact rows and each side's highest points."""
     points = [
         F.max(F.when(F.col("side") == side.upper(), F.col("pts"))).alias(f"{side}_pts")
         for side in ("home", "away")

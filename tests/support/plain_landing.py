@@ -84,13 +84,15 @@ def games_in_star(data_dir: str) -> list[tuple]:
     games = {}
     for version in versions(data_dir):
         if (version.table, version.status) == ("game_summary", "loaded"):
-            entries = [
-                (whole(r.get("game_id")), day.date(), whole(r.get("game_status_id")), text)
-                for r in (dict(zip(version.columns, record)) for record in version.filled)
-                for day, text in [(moment(r.get("game_date_est")), clean(r.get("game_status_text")))]
-                if day and whole(r.get("game_id")) is not None
-            ]
-            for game, day, *status in sorted(entries, key=lambda e: [(v is not None, v) for v in e]):
+            entries = []
+            for record in version.filled:
+                cell = dict(zip(version.columns, record)).get
+                game, played = whole(cell("game_id")), moment(cell("game_date_est"))
+                status = whole(cell("game_status_id")), clean(cell("game_status_text"))
+                if played and game is not None:
+                    entries.append((game, played.date(), *status))
+            entries.sort(key=lambda entry: [(value is not None, value) for value in entry])
+            for game, day, *status in entries:
                 games[game] = (game, version.file_id, day, int(f"{day:%Y%m%d}"), *status)
     sides = {game: [] for game in games}
     for game, _, side, _, _, pts, *_ in run_sql(data_dir, "listed_sides")[1]:

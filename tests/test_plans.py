@@ -55,8 +55,8 @@ def test_null_game_ids_cost_no_scan_and_a_hot_one_is_pushed_down(
     with before_every_write(stored.append):
         QUERIES["fact_with_win"](spark, str(tmp_path))
     for plan in stored:
-        scans = scanned_columns(plan)
-        assert [sum(mark in scan for scan in scans) for mark in ("pts_home", "game_date_est")] == [1, 1]
+        for column in ("pts_home", "game_date_est"):
+            assert sum(column in scan for scan in scanned_columns(plan)) == 1
     assert len(stored) == (2 if hot_game else 1)
     pushed = re.findall(r"PushedFilters: .*(?<!Not\()EqualTo\(game_id,7\)", plan_of(stored[0]))
     assert len(pushed) == (2 if hot_game else 0)

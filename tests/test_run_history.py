@@ -30,7 +30,8 @@ def expected_reports(data_dir: str, until: date = date.max) -> list[tuple]:
         files = [v for v in latest.values() if v.content is not None]
         feeders, before, snapshot = Counter((v.folder, v.table) for v in files), snapshot, {}
         for v in files:
-            status, figures = "name_clash" if feeders[v.folder, v.table] > 1 else v.status, [None] * 4
+            status = "name_clash" if feeders[v.folder, v.table] > 1 else v.status
+            figures = [None] * 4
             if status == "loaded":
                 rows = snapshot[v.folder, v.table] = len(v.filled)
                 change = rows - before.get((v.folder, v.table), 0)

@@ -192,13 +192,13 @@ def test_the_star_follows_the_newest_version_of_each_game(deliver, awkward_dir):
     assert not store.read("rejected_summaries").isEmpty()
 
 
-def test_only_changed_folders_are_reloaded_and_a_wide_file_blocks_none(spark, tmp_path, monkeypatch):
+def test_only_changed_folders_reload_and_a_wide_file_blocks_none(spark, tmp_path, monkeypatch):
     wide = ",".join(f"c{n}" for n in range(1_200))
     arrivals = [
         {"a": "id\n1\n", "b": "id\n2\n", "header only": wide, "too wide": f"{wide}\n{wide}"},
         {"b": "id\n3\n4\n"},
     ]
-    out_dir = f"{tmp_path}/out"
+    in_dir, out_dir = str(tmp_path), f"{tmp_path}/out"
     with embedded_database(spark) as database:
         for n, files in enumerate(arrivals, 1):
             same = {"file_name": "team_raw.csv", "modified_at": datetime(2020, 1, n)}
@@ -207,7 +207,7 @@ def test_only_changed_folders_are_reloaded_and_a_wide_file_blocks_none(spark, tm
                 for i, (folder, text) in enumerate(files.items())
             ]
             pq.write_table(pa.Table.from_pylist(versions), tmp_path / f"landing_files.{n}.parquet")
-            watcher.start_watcher(spark, str(tmp_path), out_dir, Pace(), database).awaitTermination()
+            watcher.start_watcher(spark, in_dir, out_dir, Pace(), database).awaitTermination()
             monkeypatch.setattr(mirror, "jdbc_replace", None)
         loaded = spark.read.jdbc(database.url, "team_final").drop("source_key")
         assert_rows(loaded, [(1, "a"), (3, "b"), (4, "b")])
