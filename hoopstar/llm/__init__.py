@@ -12,5 +12,6 @@ import sys
 
 from pyspark import cloudpickle
 
-# Task code travels with the job, so executors need no installed copy of this package.
+# Task code travels with the job, so executors need no installed copy of this package. It must
+# therefore use no other part of the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

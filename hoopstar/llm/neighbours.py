@@ -6,8 +6,6 @@ reranks the entries of its cells, and the best of all shards are merged.
 """
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -17,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from hoopstar.llm import arrays
+from hoopstar.llm.cell_search import FOUND, Search, as_matrix
 from hoopstar.llm.frames import bounded_sample
 from hoopstar.llm.multi_index import MultiIndex
 from hoopstar.operators.frames import literal_table
@@ -24,11 +23,7 @@ from hoopstar.operators.joins import lookup_small
 from hoopstar.operators.ranking import top_k_per_group
 from hoopstar.runtime.scratch import materialize
 
-_QUERIES_PER_STEP = 256
 _SMALLEST_USEFUL_SHARD = 512
-_FOUND = pa.schema(
-    {"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64(), "cell": pa.int32()}
-)
 
 
 def nearest_neighbours(
@@ -59,7 +54,7 @@ def nearest_neighbours(
     an id are separate candidates; of queries that share one, the least vector is searched. Without
     queries or vectors the result is empty.
     """
-    vectors = _usable(vectors)
+    spark, vectors = vectors.sparkSession, _usable(vectors)
     queries = _usable(queries).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
     queries = materialize(queries)
     extent = [F.count("*"), F.max(F.size("embedding"))]
@@ -67,28 +62,28 @@ def nearest_neighbours(
     n_queries, query_width = queries.agg(*extent).first()
     if not (n_vectors and n_queries):
         columns = "query_id long, rank int, vec_id long, score double"
-        return literal_table(vectors.sparkSession, [], columns)
+        return literal_table(spark, [], columns)
 
     sample = bounded_sample(vectors, "vec_id", n_vectors, sample_size)
     centroids = centroids or min(max(round(n_vectors ** (1 / 3)), 64), 1_024)
-    index = MultiIndex(_matrix(sample["embedding"], max(width, query_width)), centroids)
+    index = MultiIndex(as_matrix(sample["embedding"], max(width, query_width)), centroids)
 
     @F.arrow_udf("int")
     def cell_of(embeddings: pa.Array) -> pa.Array:
-        return pa.array(index.cells(_matrix(embeddings, index.dimensions)), pa.int32())
+        return pa.array(index.cells(as_matrix(embeddings, index.dimensions)), pa.int32())
 
     entries = materialize(vectors.withColumn("cell", cell_of("embedding")))
+    counts = entries.groupBy("cell").count().toArrow()
     sizes = np.zeros(index.side**2, np.int64)
-    for cell, size in entries.groupBy("cell").count().collect():
-        sizes[cell] = size
-    tasks = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sizes[counts["cell"].to_numpy()] = counts["count"].to_numpy()
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     even_share = max(math.ceil(n_vectors / tasks), _SMALLEST_USEFUL_SHARD)
-    search = _Search(index, sizes, min(shard_rows, even_share), shard_rows, k)
+    search = Search(index, sizes, min(shard_rows, even_share), shard_rows, k)
 
     trials = bounded_sample(queries, "vec_id", n_queries, trial_queries)
-    exact = search.run(vectors.sparkSession.createDataFrame(trials), entries, depth=n_vectors)
+    exact = _best_entries(search, spark.createDataFrame(trials), entries, depth=n_vectors)
     depth = search.depth_for(recall, trials, exact.select("query_id", "cell").toArrow())
-    return search.run(queries.repartition(tasks, "vec_id"), entries, depth).drop("cell")
+    return _best_entries(search, queries.repartition(tasks, "vec_id"), entries, depth).drop("cell")
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -98,112 +93,26 @@ def _usable(rows: DataFrame) -> DataFrame:
     return kept.select(F.col("vec_id").cast("long"), "embedding")
 
 
-def _matrix(embeddings: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
-    values, lengths = arrays.from_lists(embeddings)
-    matrix = np.zeros((len(lengths), dimensions))
-    matrix[np.arange(dimensions) < lengths[:, None]] = values.to_numpy()
-    return matrix
-
-
-@dataclass(frozen=True)
-class _Search:
-    """The index with the sizes of its cells, which fix the shards that each cell lies in."""
-
-    index: MultiIndex
-    sizes: np.ndarray
-    shard_rows: int
-    block_queries: int
-    k: int
-
-    def run(self, queries: DataFrame, entries: DataFrame, depth: int) -> DataFrame:
-        """Each query's best entries among more than ``depth`` from its nearest cells."""
-        route_schema = f"{queries.schema.toDDL()}, shard long, cells array<int>"
-        routed = materialize(queries.mapInArrow(partial(self._route, depth), route_schema))
-        starts = F.from_json(F.lit(str(arrays.offsets_of(self.sizes).tolist())), "array<long>")
-        start, end = starts[F.col("cell")], starts[F.col("cell") + 1]
-        # An entry takes a place in its cell by hash, so a crowded cell spreads over many shards.
-        shard = F.floor((start + F.pmod(F.xxhash64("vec_id"), end - start)) / self.shard_rows)
-
-        # A shard is sent out once for each block of the queries that reach it, and else not at all.
-        blocks = F.ceil(F.count("*") / self.block_queries).alias("blocks")
-        demand = routed.groupBy("shard").agg(blocks)
-
-        def tiled(rows: DataFrame, block: Column) -> GroupedData:
-            placed = lookup_small(rows, demand, "shard", "inner").withColumn("block", block)
-            return placed.drop("blocks").groupBy("shard", "block")
-
-        probes = tiled(routed, F.pmod(F.xxhash64("vec_id", "shard"), "blocks"))
-        every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-        tiles = probes.cogroup(tiled(entries.withColumn("shard", shard), every_block))
-        found = tiles.applyInArrow(lambda a, b: self._rerank(a, b), from_arrow_schema(_FOUND))
-        best = top_k_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], self.k)
-        return best.select("query_id", "rank", "vec_id", "score", "cell")
-
-    def depth_for(self, recall: float, trials: pa.Table, exact: pa.Table) -> int:
-        """How many entries the trial queries pass before ``recall`` of their true neighbours."""
-        askers, cells = exact["query_id"].to_numpy(), exact["cell"].to_numpy()
-        queries, depths = _matrix(trials["embedding"], self.index.dimensions), []
-        for query_id, query in zip(trials["vec_id"].to_numpy(), queries):
-            order = np.fromiter(self.index.traverse(query), np.int64)
-            passed = arrays.offsets_of(self.sizes[order])[np.argsort(order)]
-            depths.extend(passed[cells[askers == query_id]])
-        return max(self.k, int(np.quantile(depths or [0], recall, method="higher")))
-
-    def _route(self, depth: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """One row for each query and shard, with the cells to rerank there."""
-        sizes, starts = self.sizes.tolist(), arrays.offsets_of(self.sizes)
-        first_shard = starts[:-1] // self.shard_rows
-        spread = (starts[1:] - 1) // self.shard_rows - first_shard + 1
-        for batch in batches:
-            for row, query in enumerate(_matrix(batch["embedding"], self.index.dimensions)):
-                cells = np.sort(self.index.probe(query, sizes, depth))
-                reached = arrays.ranges(first_shard[cells], spread[cells])
-                shards, counts = np.unique(reached, return_counts=True)
-                lists = arrays.to_lists(np.repeat(cells, spread[cells]).astype(np.int32), counts)
-                copies = batch.take(np.full(len(shards), row))
-                yield copies.append_column("shard", pa.array(shards)).append_column("cells", lists)
-
-    def _rerank(self, probes: pa.Table, shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by("cell")
-        ids, cells = shard["vec_id"].to_numpy(), shard["cell"].to_numpy()
-        vectors = _matrix(shard["embedding"], self.index.dimensions)
-        bounds = np.searchsorted(cells, np.arange(len(self.sizes) + 1))
-        found = []
-        for step in probes.to_batches(_QUERIES_PER_STEP) if len(shard) else []:
-            query_ids = step["vec_id"].to_numpy()
-            queries = _matrix(step["embedding"], self.index.dimensions)
-            scores = np.full((len(step), len(shard)), -np.inf)
-            for cell, askers in _queries_by_cell(step["cells"]):
-                held = slice(bounds[cell], bounds[cell + 1])
-                scores[askers, held] = queries[askers] @ vectors[held].T
-            scores[query_ids[:, None] == ids] = -np.inf
-            query, entry, score = self._best(scores, queries, vectors, ids)
-            columns = [query_ids[query], ids[entry], score, cells[entry]]
-            found.append(pa.record_batch(columns, schema=_FOUND))
-        return pa.Table.from_batches(found, _FOUND)
-
-    def _best(
-        self, scores: np.ndarray, queries: np.ndarray, vectors: np.ndarray, ids: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The query, entry and score of each query's top ``k``.
-
-        A matrix product may round equal vectors differently. Everything within rounding error of
-        the top is therefore summed again in the order of the components, so that ties are ties.
-        """
-        last = min(self.k, len(ids))
-        largest = np.abs(queries).sum(axis=1) * np.abs(vectors).max()
-        floor = np.partition(scores, -last, axis=1)[:, -last] - 1e-12 * largest
-        query, entry = np.nonzero((scores >= floor[:, None]) & (scores > -np.inf))
-        exact = np.zeros(len(query))
-        for asked, held in zip(queries.T, vectors.T):
-            exact += asked.take(query) * held.take(entry)
-        order = np.lexsort((ids[entry], -exact, query))
-        top = order[arrays.ranges(0, np.bincount(query)) < self.k]
-        return query[top], entry[top], exact[top]
-
-
-def _queries_by_cell(cell_lists: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
-    cells, counts = arrays.from_lists(cell_lists)
-    order = np.argsort(cells.to_numpy())
-    distinct, first = np.unique(cells.to_numpy()[order], return_index=True)
-    return zip(distinct, np.split(arrays.row_numbers(counts)[order], first[1:]))
+def _best_entries(search: Search, queries: DataFrame, entries: DataFrame, depth: int) -> DataFrame:
+    """Each query's best entries among more than ``depth`` from its nearest cells."""
+    route_schema = f"{queries.schema.toDDL()}, shard long, cells array<int>"
+    routed = materialize(queries.mapInArrow(partial(search.route, depth), route_schema))
+    starts = F.from_json(F.lit(str(arrays.offsets_of(search.sizes).tolist())), "array<long>")
+    start, end = starts[F.col("cell")], starts[F.col("cell") + 1]
+    # An entry takes a place in its cell by hash, so a crowded cell spreads over many shards.
+    shard = F.floor((start + F.pmod(F.xxhash64("vec_id"), end - start)) / search.shard_rows)
+
+    # A shard is sent out once for each block of the queries that reach it, and else not at all.
+    blocks = F.ceil(F.count("*") / search.block_queries).alias("blocks")
+    demand = routed.groupBy("shard").agg(blocks)
+
+    def tiled(rows: DataFrame, block: Column) -> GroupedData:
+        placed = lookup_small(rows, demand, "shard", "inner").withColumn("block", block)
+        return placed.drop("blocks").groupBy("shard", "block")
+
+    probes = tiled(routed, F.pmod(F.xxhash64("vec_id", "shard"), "blocks"))
+    every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    tiles = probes.cogroup(tiled(entries.withColumn("shard", shard), every_block))
+    found = tiles.applyInArrow(lambda a, b: search.rerank(a, b), from_arrow_schema(FOUND))
+    best = top_k_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], search.k)
+    return best.select("query_id", "rank", "vec_id", "score", "cell")

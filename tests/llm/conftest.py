@@ -1,9 +1,23 @@
+import re
+
 import pyarrow.parquet as pq
 import pytest
+from pyspark import cloudpickle
 
 from hoopstar.llm.queries import default_vocabulary
 
 
+@pytest.fixture(autouse=True)
+def tasks_need_no_installed_library(monkeypatch):
+    """Only the corpus package travels with a task, so a task must use no other part of ours."""
+
+    def check(pickler: cloudpickle.Pickler, shipped: object) -> None:
+        home = getattr(shipped, "__module__", None) if callable(shipped) else None
+        assert not re.match(r"hoopstar\.(?!llm)", home or ""), f"a task needs {shipped}"
+
+    monkeypatch.setattr(cloudpickle.Pickler, "persistent_id", check, raising=False)
+
+
 @pytest.fixture(scope="session")
 def documents(table):
     """Build documents from texts, numbered from 0."""

@@ -57,7 +57,7 @@ def test_recall_holds_with_a_small_sample_uneven_norms_and_a_hot_vector(table):
 
 
 def test_clustered_vectors_need_only_a_small_part_of_the_index(table, monkeypatch):
-    rng, depths, run = np.random.default_rng(2), [], neighbours._Search.run
+    rng, depths, run = np.random.default_rng(2), [], neighbours._best_entries
     vectors = np.tile(rng.normal(size=(100, 32)), (40, 1)) + rng.normal(0, 0.05, (4_000, 32))
     rows = table(VECTORS, *enumerate(vectors.tolist()))
 
@@ -65,7 +65,7 @@ def test_clustered_vectors_need_only_a_small_part_of_the_index(table, monkeypatc
         depths.append(depth)
         return run(search, asked, entries, depth)
 
-    monkeypatch.setattr(neighbours._Search, "run", recording)
+    monkeypatch.setattr(neighbours, "_best_entries", recording)
     found = nearest_neighbours(rows.where("vec_id % 20 = 0"), rows).collect()
     assert recall_of(found, vectors) >= 0.9 and depths[-1] < len(vectors) / 20
 
