@@ -66,7 +66,6 @@ def test_previews(table):
     tables = {"t": table("x int", (3,), (None,), (1,), (2,), (4,))}
     ordered = profiling.table_previews(tables).collect()
     assert sorted(json.loads(found.row)["x"] for found in ordered) == [1, 2, 3]
-    assert profiling.table_previews(tables).count() == 3
 
 
 def test_each_table_is_previewed_by_its_lowest_keys(spark, awkward_dir):
