@@ -77,6 +77,21 @@ def test_all_links_between_different_sets_are_found(table):
     assert_rows(found.copies, [(copy, original) for copy, original in copies if copy != original])
 
 
+def test_no_link_is_lost_among_small_sets_that_crowd_the_threshold(table):
+    rng, texts = random.Random(6), set()
+    for family in range(40):
+        pool = [f"{family}-{n}" for n in range(rng.randint(3, 30))]
+        for copy in range(30):
+            own = [f"{family}-{copy}-{n}" for n in range(rng.choice([0, 0, 1, 2, 3]))]
+            texts.add(" ".join([word for word in pool if rng.random() < 0.85] + own))
+    docs = list(enumerate(sorted(texts)))
+    links = brute_force.jaccard_links(docs, width=1)
+    assert list(links.values()).count(0.8) > 100
+    assert_rows(similar_pairs(table(SCHEMA, *docs), width=1).pairs.drop("similarity"), links)
+    groups = near_duplicate_groups(table(SCHEMA, *docs), width=1, block_shingles=6_000)
+    assert_rows(groups, brute_force.near_duplicate_groups(docs, width=1))
+
+
 def test_a_hot_cluster_and_boilerplate_fill_few_bounded_blocks(documents, monkeypatch):
     rng, sizes = random.Random(3), []
     original, footer = made_up.words(rng, 300), made_up.words(rng, 60)
