@@ -125,6 +125,17 @@ def _export_table(
     with _timed(steps, "load", table):
         curated = store_curated(curate_file(spark, table, paths, spelling), out_dir, table)
 
+    def export() -> _Step:
+        with _timed(steps, "export", table) as step:
+            step.detail = export_stored(curated, out_dir, table)
+        return step
+
+    checked, exported = together(spark, lambda: _check(curated, table, steps), export)
+    exported.row_count = checked.row_count
+    return checked
+
+
+def _check(curated: DataFrame, table: str, steps: list[_Step]) -> _Export:
     with _timed(steps, "check", table) as step:
         key = league.PRIMARY_KEYS[table] if table in CHECKED_TABLES else None
         if key in curated.columns:
@@ -135,9 +146,6 @@ def _export_table(
         else:
             export = _Export(curated.count(), len(curated.columns))
         step.row_count = export.row_count
-
-    with _timed(steps, "export", table) as step:
-        step.detail, step.row_count = export_stored(curated, out_dir, table), export.row_count
     return export
 
 

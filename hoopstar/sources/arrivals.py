@@ -21,6 +21,9 @@ from hoopstar.sources import files
 
 ARRIVING_FORMATS = ("csv", "json", "parquet")
 
+# What gives the rows read from files of a format their common columns.
+Shape = Callable[[DataFrame, str], DataFrame]
+
 _EXTENSION = re.compile(rf".*\.({'|'.join(ARRIVING_FORMATS)})(?:/|$)", re.DOTALL)
 
 
@@ -40,7 +43,7 @@ class _Kind(NamedTuple):
 def read_arrivals(
     spark: SparkSession,
     paths: Sequence[str],
-    shape: Callable[[DataFrame], DataFrame],
+    shape: Shape,
     thorough: bool = True,
 ) -> Iterator[Arrivals]:
     """Read files for the actions in a block. ``shape`` gives every group the same columns.
@@ -60,7 +63,8 @@ def read_arrivals(
 
     def read(kind: _Kind, group: list[str]) -> list[DataFrame]:
         try:
-            rows = shape(_scan(spark, kind, group)).withColumn("format", F.lit(kind.format))
+            rows = shape(_scan(spark, kind, group), kind.format)
+            rows = rows.withColumn("format", F.lit(kind.format))
             if kind.format != "parquet":
                 return [held.enter_context(staged(rows))]
             if thorough:

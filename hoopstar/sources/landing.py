@@ -81,7 +81,8 @@ def _empty_files(scan: DataFrame) -> DataFrame:
     spark = scan.sparkSession
     paths = [(unquote(uri).replace(":///", ":/", 1),) for uri in scan.inputFiles()]
     skipped = literal_table(spark, paths, "path string").join(scan, "path", "anti").collect()
-    rows = [(path, folders.modified_at(spark, path), 0, b"") for (path,) in skipped]
+    empty = [path for (path,) in skipped if folders.size_of(spark, path) == 0]
+    rows = [(path, folders.modified_at(spark, path), 0, b"") for path in empty]
     columns = "path string, modificationTime timestamp, length bigint, content binary"
     return literal_table(spark, rows, columns)
 

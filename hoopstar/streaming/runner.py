@@ -10,11 +10,12 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from hoopstar.functions.names import RAW_MARK
+from hoopstar.operators.cleaning import standard_columns
 from hoopstar.plans.curation import curate, declared_types, in_declared_layout
 from hoopstar.runtime import folders
 from hoopstar.runtime.errors import TABLE_FAILURES, is_bad_input
 from hoopstar.sources import landing
-from hoopstar.sources.arrivals import ARRIVING_FORMATS, read_arrivals
+from hoopstar.sources.arrivals import ARRIVING_FORMATS, Shape, read_arrivals
 from hoopstar.sources.files import READABLE_FORMATS
 from hoopstar.sources.store import TableStore, Transaction
 
@@ -42,7 +43,7 @@ CATCH_UP = Pace()
 def follow_files(
     store: TableStore,
     pattern: str,
-    shape: Callable[[DataFrame], DataFrame],
+    shape: Shape,
     apply: Apply,
     pace: Pace = CATCH_UP,
     after_commit: Callable[[], None] = lambda: None,
@@ -86,12 +87,16 @@ def ingest_stream(
     """Apply the curated rows of a table's files as they arrive, such as ``game.0412_raw.csv``.
 
     Files may be CSV, JSON or Parquet, and their columns are matched by standard name. The rows
-    have the declared ``columns``, by default all, and their ``format``. Other names are ignored.
+    have the declared ``columns``, by default all, and their ``format``. A CSV file whose header
+    names none of them is bad, and files with other names are ignored.
     """
+    declared = declared_types(table)
 
-    def curated(raw: DataFrame) -> DataFrame:
+    def curated(raw: DataFrame, file_format: str) -> DataFrame:
+        if file_format == "csv" and not declared.keys() & standard_columns(raw, table).columns:
+            raise ValueError(f"the header names no column of {table}")
         rows = curate(in_declared_layout(raw, table), table, keep_empty_rows)
-        return rows.select(*(columns or declared_types(table)))
+        return rows.select(*(columns or declared))
 
     pattern = _pattern(raw_dir, table, f"{mark}.{{{','.join(ARRIVING_FORMATS)}}}")
     return follow_files(store, pattern, curated, apply, pace)
@@ -112,7 +117,7 @@ def follow_file_log(
     schema = StructType.fromDDL(landing.FILE_LOG_SCHEMA)
     pattern = _pattern(landing_dir, landing.FILE_LOG_NAME.removesuffix(".parquet"), ".parquet")
     return follow_files(
-        store, pattern, lambda log: log.to(schema), apply_to_raw_files, pace, after_commit
+        store, pattern, lambda log, _: log.to(schema), apply_to_raw_files, pace, after_commit
     )
 
 

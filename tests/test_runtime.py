@@ -3,8 +3,8 @@ from types import SimpleNamespace
 
 import pytest
 
-from hoopstar.runtime.scratch import scratch_folder, staged
-from hoopstar.runtime.session import prepare_for_wide_rows
+from hoopstar.runtime.scratch import Relay, scratch_folder, staged
+from hoopstar.runtime.session import prepare_for_wide_rows, releasing_shuffles
 from hoopstar.runtime.threads import for_each, together
 
 
@@ -15,6 +15,22 @@ def test_staged_rows_are_freed_when_their_block_ends(table):
     assert not path.parent.exists()
 
 
+def test_a_loop_keeps_only_its_latest_result(table):
+    relay, rows, paths = Relay(), table("k int", (1,)), []
+    for _ in range(3):
+        rows = relay.store(rows.selectExpr("k + 1 AS k"))
+        paths.append(Path(rows.inputFiles()[0].removeprefix("file://")))
+    assert (rows.first().k, [path.exists() for path in paths]) == (4, [False, False, True])
+
+
+def test_releasing_shuffles_leaves_the_session_as_it_was(spark):
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    with pytest.raises(ZeroDivisionError), releasing_shuffles(spark):
+        assert spark.conf.get(setting) == "true"
+        raise ZeroDivisionError
+    assert spark.conf.get(setting) == "false"
+
+
 def test_a_cluster_never_gets_a_local_scratch_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -13,6 +13,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from hoopstar.sources import arrivals
 from hoopstar.sources.database import embedded_database
 from hoopstar.sources.store import MAX_CHANGES, TableStore
 from hoopstar.streaming import games, mirror, revisions, star, watcher
@@ -45,13 +46,13 @@ def deliver(spark, awkward_dir, tmp_path):
             pq.write_table(rows, in_dir / decoy)
 
         order = random.Random(11).sample(range(len(rows)), len(rows))
-        for arrivals in ((0, 1), (2,)):
-            for part in arrivals:
+        for parts in ((0, 1), (2,)):
+            for part in parts:
                 path = in_dir / f"{stem}.{part}{ending}.parquet"
                 pq.write_table(rows.take(order[part::3]), path)
                 os.utime(path, (time.time() - part * YEAR,) * 2)
             start(spark, str(in_dir), str(out_dir), Pace(max_files=1)).awaitTermination()
-            if 2 not in arrivals:
+            if 2 not in parts:
                 (in_dir / f"{stem}.cut{ending}.parquet").write_bytes(path.read_bytes()[:-9])
                 for name in ("1", ".1.crc"):
                     (out_dir / "_checkpoint" / "commits" / name).unlink(missing_ok=True)
@@ -86,6 +87,7 @@ def test_columns_are_matched_by_name_and_bad_files_add_no_rows(spark, tmp_path):
         "e_raw.json": b'[{"id": 8},\n{"id"',
         "f_raw.parquet": sound[:-9],
         "g_raw.parquet": sound[:4] + bytes(200) + sound[204:],
+        "h_raw.csv": b"8,Bo\n9,header missing\n",
     }
     for name, content in (good | bad).items():
         (tmp_path / f"player.{name}").write_bytes(content)
@@ -107,6 +109,17 @@ def test_columns_are_matched_by_name_and_bad_files_add_no_rows(spark, tmp_path):
     assert sorted(row.file.rpartition("player.")[2] for row in reported) == list(bad)
 
 
+def test_a_good_file_is_not_blamed_for_an_outage(spark, tmp_path, monkeypatch):
+    def full_disk(rows):
+        raise OSError("made-up outage")
+
+    (tmp_path / "player_raw.csv").write_text("id\n1\n")
+    monkeypatch.setattr(arrivals, "staged", full_disk)
+    reading = arrivals.read_arrivals(spark, [f"{tmp_path}/player_raw.csv"], lambda rows, _: rows)
+    with pytest.raises(OSError, match="outage"), reading:
+        pass
+
+
 def test_one_stream_of_all_formats_feeds_table_fact_and_seasons(spark, small_dir, tmp_path):
     rows = read_table(small_dir, "game_raw")
     for n, layout in enumerate(["csv", "lines.json", "array.json", "parquet"]):
@@ -194,13 +207,13 @@ def test_the_star_follows_the_newest_version_of_each_game(deliver, awkward_dir):
 
 def test_only_changed_folders_reload_and_a_wide_file_blocks_none(spark, tmp_path, monkeypatch):
     wide = ",".join(f"c{n}" for n in range(1_200))
-    arrivals = [
+    changes = [
         {"a": "id\n1\n", "b": "id\n2\n", "header only": wide, "too wide": f"{wide}\n{wide}"},
         {"b": "id\n3\n4\n"},
     ]
     in_dir, out_dir = str(tmp_path), f"{tmp_path}/out"
     with embedded_database(spark) as database:
-        for n, files in enumerate(arrivals, 1):
+        for n, files in enumerate(changes, 1):
             same = {"file_name": "team_raw.csv", "modified_at": datetime(2020, 1, n)}
             versions = [
                 {"file_id": 10 * n + i, "folder": folder, "content": text.encode(), **same}
