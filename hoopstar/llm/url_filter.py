@@ -1,16 +1,17 @@
 """Allow or block URLs by listed rules, and the rest by association rules mined from labels."""
 
+import math
 import string
 from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hoopstar.llm.frames import splittable
 from hoopstar.operators.joins import lookup_small
-from hoopstar.runtime.scratch import materialize, staged
+from hoopstar.runtime.scratch import Relay, materialize, staged
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -68,54 +69,117 @@ def mine_rules(
     labelled: DataFrame,
     min_support: float = 0.01,
     min_confidence: float = 0.9,
+    rule_tokens: int = 4,
     basket_tokens: int = 10,
 ) -> DataFrame:
     """Mine rules ``tokens -> verdict`` from all rows of ``url`` and ``verdict``, with FP-growth.
 
-    Returns ``tokens``, ``verdict``, ``confidence`` and ``support``. A rule is pruned if it is
-    no more confident than itself less one token. Rows with a null take no part, a repeated row
-    counts once, and without labels there are no rules.
+    Returns ``tokens``, ``verdict``, ``confidence`` and ``support`` for every rule of up to
+    ``rule_tokens`` tokens, counted over whole URLs. A rule is pruned if it is no more confident
+    than itself less one token. Rows with a null take no part, a repeated row counts once, and
+    without labels there are no rules.
 
-    FP-growth lists every subset of a frequent set, so a URL with more than ``basket_tokens``
-    tokens is dealt into several baskets of neighbouring tokens. No token is left out, and there
-    are at most ``2 ** (basket_tokens + 1) / min_support`` frequent sets.
+    FP-growth lists every subset of a frequent set, which it cannot do for URLs with more than
+    ``basket_tokens`` frequent tokens. The sets that only those make frequent are added one token
+    at a time, so that bound does not change the result.
     """
-    tokens = F.col("tokens")
-    basket = F.slice(tokens, F.col("first"), basket_tokens)
-    baskets = (
-        labelled.select("url", "verdict")
-        .dropna()
-        .distinct()
-        .select(url_tokens().alias("tokens"), "verdict")
-        .where(F.size(tokens) > 0)
-        .withColumn("first", F.explode(F.sequence(F.lit(1), F.size(tokens), F.lit(basket_tokens))))
-        .select(F.array_append(basket, F.concat(F.lit(_LABEL), "verdict")).alias("items"))
+    with staged(labelled.select("url", "verdict").dropna().distinct()) as urls:
+        total = max(1, urls.count())
+        least = max(1, math.ceil(min_support * total))
+        baskets = materialize(_baskets(urls, least))
+    size, fits, relay = F.size("tokens"), F.size("own") <= basket_tokens, Relay()
+    mined = _frequent_sets(baskets.where(fits), least).where(size <= rule_tokens)
+    counted = relay.store(_counted(mined, baskets, least))
+    overfull = baskets.where(~fits).select("own").distinct()
+    if not overfull.isEmpty():
+        for length in range(rule_tokens):
+            unseen = _extensions(counted, overfull, length).join(counted, "tokens", "anti")
+            counted = relay.store(counted.union(_counted(unseen, baskets, least)))
+    return (
+        _against_shorter(counted)
+        .where((F.col("confidence") >= min_confidence) & (F.col("confidence") > F.col("to_beat")))
+        .select("tokens", "verdict", "confidence", (F.col("hits") / total).alias("support"))
     )
-    with staged(baskets) as stored:
-        model = FPGrowth(minSupport=min_support, minConfidence=min_confidence).fit(stored)
-        outcome = F.col("consequent")[0]
-        rules = materialize(
-            model.associationRules.where(outcome.startswith(_LABEL)).select(
-                F.sort_array("antecedent").alias("tokens"),
-                F.substr(outcome, F.lit(len(_LABEL) + 1)).alias("verdict"),
-                "confidence",
-                "support",
-            )
-        )
-    return _without_redundant(rules)
 
 
-def _without_redundant(rules: DataFrame) -> DataFrame:
+def _baskets(urls: DataFrame, least: int) -> DataFrame:
+    """Each URL's ``verdict`` and, as ``own``, those of its tokens that ``least`` URLs have."""
+    tokens = urls.withColumn("token", F.explode(url_tokens()))
+    frequent = tokens.groupBy("token").count().where(F.col("count") >= least)
+    kept = lookup_small(tokens, materialize(frequent), "token", "semi")
+    own = F.sort_array(F.collect_list("token"))
+    return kept.groupBy("url", "verdict").agg(own.alias("own")).drop("url")
+
+
+def _frequent_sets(baskets: DataFrame, least: int) -> DataFrame:
+    """The sets of ``tokens`` that ``least`` of these baskets have, together with one verdict."""
+    items = F.array_append("own", F.concat(F.lit(_LABEL), "verdict"))
+    share = min(1.0, (least - 0.5) / max(1, baskets.count()))
+    model = FPGrowth(minSupport=share).fit(baskets.select(items.alias("items")))
+    tokens = F.sort_array(F.filter("items", lambda item: ~item.startswith(_LABEL)))
+    with_verdict = model.freqItemsets.where(F.size(tokens).between(1, F.size("items") - 1))
+    return with_verdict.select(tokens.alias("tokens")).distinct()
+
+
+def _counted(sets: DataFrame, baskets: DataFrame, least: int) -> DataFrame:
+    """Per set and verdict with ``least`` ``hits``: the set's ``holders`` and the ``confidence``."""
+    hits = (
+        _containing(baskets.groupBy("own", "verdict").count(), sets)
+        .groupBy("tokens", "verdict")
+        .agg(F.sum("count").alias("hits"))
+        .withColumn("holders", F.sum("hits").over(Window.partitionBy("tokens")))
+    )
+    return hits.where(F.col("hits") >= least).withColumn("confidence", F.expr("hits / holders"))
+
+
+def _against_shorter(counted: DataFrame) -> DataFrame:
+    """Compare rules with themselves less one token, where all of those have been counted.
+
+    Adds their best confidence as ``to_beat``, and whether every token ``narrows`` the holders.
+    """
+    size = F.size("tokens")
+    general = counted.selectExpr("tokens shorter", "verdict", "confidence rival", "holders wider")
     shorter = F.transform("tokens", lambda token: F.array_remove("tokens", token))
-    general = rules.select(
-        F.col("tokens").alias("shorter"), "verdict", F.col("confidence").alias("to_beat")
+    return (
+        counted.withColumn("shorter", F.explode(shorter))
+        .join(general, ["shorter", "verdict"], "left")
+        .groupBy(*counted.columns)
+        .agg(
+            F.count("rival").alias("rivals"),
+            F.coalesce(F.max("rival"), F.lit(0.0)).alias("to_beat"),
+            F.bool_and(~F.col("wider").eqNullSafe(F.col("holders"))).alias("narrows"),
+        )
+        .where((size == 1) | (size == F.col("rivals")))
     )
-    redundant = (
-        rules.withColumn("shorter", F.explode(shorter))
-        .join(general, ["shorter", "verdict"])
-        .where("confidence <= to_beat")
+
+
+def _extensions(counted: DataFrame, baskets: DataFrame, length: int) -> DataFrame:
+    """The sets in ``baskets`` that add a last token to a counted set of ``length`` tokens.
+
+    A rule that is certain already, or has a needless token, is not extended: all longer ones
+    would be pruned.
+    """
+    if length == 0:
+        return baskets.select(F.explode("own")).select(F.array("col").alias("tokens")).distinct()
+    promising = _against_shorter(counted).where("narrows AND hits < holders")
+    stems = promising.where(F.size("tokens") == length).select("tokens").distinct()
+    later = F.filter("own", lambda token: token > F.array_max("tokens"))
+    grown = F.transform(later, lambda token: F.array_append("tokens", token))
+    return _containing(baskets, stems).select(F.explode(grown).alias("tokens")).distinct()
+
+
+def _containing(rows: DataFrame, sets: DataFrame) -> DataFrame:
+    """Join ``rows`` to the ``sets`` whose ``tokens`` are all among their ``own``.
+
+    They meet through an inverted index, which lists each set under one token that it needs.
+    """
+    index = sets.groupBy(F.col("tokens")[0].alias("token")).agg(
+        F.collect_list(F.struct(*sets.columns)).alias("postings")
     )
-    return rules.join(redundant.select("tokens", "verdict"), ["tokens", "verdict"], "anti")
+    probes = rows.withColumn("token", F.explode("own"))
+    fitting = F.filter("postings", lambda rule: F.size(F.array_except(rule["tokens"], "own")) == 0)
+    matched = lookup_small(probes, materialize(index), "token", "inner")
+    return matched.select(*rows.columns, F.inline(fitting))
 
 
 def filter_urls(
@@ -142,16 +206,7 @@ def filter_urls(
 
 
 def _best_rules(urls: DataFrame, mined: DataFrame, default: str) -> DataFrame:
-    """Match through an inverted index, which lists each rule under one token that it needs."""
     is_default = (F.col("verdict") == default).alias("is_default")
     ranked = F.struct("confidence", is_default, "support", "tokens", "verdict")
-    index = mined.groupBy(F.col("tokens")[0].alias("token")).agg(
-        F.collect_list(ranked).alias("postings")
-    )
-    probes = urls.withColumn("own", url_tokens()).withColumn("token", F.explode("own"))
-    fitting = F.filter("postings", lambda rule: F.size(F.array_except(rule["tokens"], "own")) == 0)
-    return (
-        lookup_small(probes, materialize(index), "token", "inner")
-        .groupBy("url")
-        .agg(F.max(F.array_max(fitting)).alias("mined_rule"))
-    )
+    fitting = _containing(urls.withColumn("own", url_tokens()), mined)
+    return fitting.groupBy("url").agg(F.max(ranked).alias("mined_rule"))

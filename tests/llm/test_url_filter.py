@@ -1,7 +1,9 @@
 """All addresses in this file are made up for the test."""
 
 import itertools
+import random
 import re
+from collections import Counter
 
 import pytest
 
@@ -65,6 +67,46 @@ def test_frequent_urls_with_very_many_tokens_give_few_rules(table):
     assert rules.count() == 65
 
 
+def every_rule(rows: list[tuple[list[str], str]], support: float, confidence: float) -> list[tuple]:
+    """The rules of up to four tokens, from a count of every subset of every row."""
+    hits = Counter(
+        (tokens, verdict)
+        for own, verdict in rows
+        for size in range(1, 5)
+        for tokens in itertools.combinations(sorted(own), size)
+    )
+
+    def share(tokens: tuple[str, ...], verdict: str) -> float:
+        return hits[tokens, verdict] / max(1, hits[tokens, "allow"] + hits[tokens, "block"])
+
+    return [
+        (list(tokens), verdict, share(tokens, verdict), count / len(rows))
+        for (tokens, verdict), count in hits.items()
+        if count >= support * len(rows) and share(tokens, verdict) >= confidence
+        if all(
+            share(shorter, verdict) < share(tokens, verdict)
+            for shorter in itertools.combinations(tokens, len(tokens) - 1)
+        )
+    ]
+
+
+@pytest.mark.parametrize("basket_tokens", [4, 10])
+def test_rules_match_brute_force_however_many_urls_overfill_a_basket(table, basket_tokens):
+    rng, urls, rows = random.Random(0), [], []
+    for number in range(300):
+        words = rng.sample("abcdefghi", rng.randint(0, 9))
+        blocked = ({"a", "e", "i"} <= {*words}) != (rng.random() < 0.05)
+        verdict = "block" if blocked else "allow"
+        for _ in range(rng.randint(0, 6)):
+            words.insert(rng.randint(0, len(words)), "".join(rng.choices("klmnopqrstuvwxyz", k=8)))
+        urls.append((f"http://{number}/{'/'.join(words)}", verdict))
+        rows.append(([f"path:{word}" for word in words], verdict))
+    expected = every_rule(rows, 0.05, 0.5)
+    assert {len(tokens) for tokens, *_ in expected} == {1, 2, 3, 4}
+    found = mine_rules(table(LABELLED, *urls), 0.05, 0.5, basket_tokens=basket_tokens)
+    assert_rows(found, expected)
+
+
 def test_without_labels_or_pages_nothing_fails(table):
     none = mine_rules(table(LABELLED))
     assert filter_urls(table("url string", ("http://a/",)), [], none).first().verdict == "allow"
