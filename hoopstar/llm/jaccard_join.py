@@ -73,7 +73,7 @@ def near_duplicate_groups(
                 with staged(join(crossed).drop("similarity")) as missed:
                     if not missed.isEmpty():
                         components = connected_components(components.union(missed))
-    return _with_components(sets.select("doc_id", "n_shingles"), components)
+    return _with_components(sets.where("NOT stand_in").select("doc_id", "n_shingles"), components)
 
 
 def similar_pairs(

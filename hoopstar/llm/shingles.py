@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from hoopstar.llm import arrays
-from hoopstar.llm.frames import readable_text, text_slices
+from hoopstar.llm.frames import readable_text, text_slices, with_text_results
 from hoopstar.llm.words import CASELESS_WORDS, Words
+from hoopstar.operators.joins import lookup_small
+from hoopstar.runtime.scratch import materialize
 
 BATCH_BYTES = 4 << 20
 
@@ -27,6 +29,7 @@ _COUNTS = pa.schema({"batch": _LONG, "range": _LONG, "keys": _INTS, "counts": _I
 _SETS = pa.schema(
     {
         "doc_id": _LONG,
+        "stand_in": pa.bool_(),
         "n_shingles": _LONG,
         "fingerprint": pa.binary(),
         "n_shared": _LONG,
@@ -41,27 +44,48 @@ def ordered_shingle_sets(docs: DataFrame, width: int, percent: int) -> DataFrame
     ``shared`` lists the 64-bit hashes of the ``n_shared`` shingles that other rows have too,
     rarest first. It is empty if they are under ``percent`` of the set, as no other set can then
     be that similar.
+
+    A row may be repeated so often, id and all, that it would overfill a batch. Such rows stay
+    where they are read and get only their size. One further row, a ``stand_in``, has their set.
     """
     if width < 1 or not 0 < percent <= 100:
         raise ValueError("a shingle needs a word, and the similarity must be 1 to 100 percent")
-    texts = docs.select(F.col("doc_id").cast("long"), readable_text().alias("text"))
-    size = texts.agg(F.sum(F.octet_length("text") + 64)).first()[0] or 0
-    cores = docs.sparkSession.sparkContext.defaultParallelism
-    batches = max(math.ceil(size / BATCH_BYTES), 2 * cores)
-    ranges = math.ceil(batches / _BATCHES_PER_RANGE)
+    texts = docs.select(F.col("doc_id").cast("long"), readable_text().alias("text")).withColumns(
+        {"row_key": F.xxhash64("doc_id", "text"), "stand_in": F.lit(False)}
+    )
+    weight = F.sum(F.octet_length("text") + 64)
+    loads = texts.groupBy("row_key").agg(
+        weight.alias("weight"), ((F.count("*") > 1) & (weight > BATCH_BYTES)).alias("crowded")
+    )
+    size, any_crowded = loads.agg(F.sum("weight"), F.bool_or("crowded")).first()
+    if not any_crowded:
+        return _sets_by_batch(texts, size or 0, width, percent)
 
-    def dealt() -> DataFrame:
-        batch = F.pmod(F.xxhash64("doc_id", "text"), F.lit(batches))
-        return texts.select(batch, "doc_id", "text").toDF("batch", "doc_id", "text")
+    crowded = materialize(loads.where("crowded").select("row_key"))
+    ordinary, repeats = (lookup_small(texts, crowded, "row_key", how) for how in ("anti", "semi"))
+    stand_ins = materialize(repeats.distinct().withColumn("stand_in", F.lit(True)))
+    sets = _sets_by_batch(ordinary.unionByName(stand_ins), size, width, percent)
+    sized = with_text_results(repeats, lambda t: [shingle_sets(t, width)[1]], "n_shingles long")
+    return sets.unionByName(sized.drop("row_key", "text"), allowMissingColumns=True)
 
+
+def _dealt(texts: DataFrame, batches: int) -> DataFrame:
+    columns = ["doc_id", "stand_in", "text"]
+    return texts.select(F.pmod("row_key", F.lit(batches)), *columns).toDF("batch", *columns)
+
+
+def _sets_by_batch(texts: DataFrame, size: int, width: int, percent: int) -> DataFrame:
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    batches = max(math.ceil(size / BATCH_BYTES), 2 * cores)
+    ranges = math.ceil(batches / _BATCHES_PER_RANGE)
     totals = (
-        dealt()
+        _dealt(texts, batches)
         .groupBy("batch")
         .applyInArrow(lambda batch: _count_batch(batch, width, ranges), from_arrow_schema(_COUNTS))
         .groupBy("range")
         .applyInArrow(_add_up, from_arrow_schema(_COUNTS))
     )
-    answered = dealt().groupBy("batch").cogroup(totals.groupBy("batch"))
+    answered = _dealt(texts, batches).groupBy("batch").cogroup(totals.groupBy("batch"))
     return answered.applyInArrow(
         lambda batch, counts: _order_sets(batch, counts, width, percent, ranges),
         from_arrow_schema(_SETS),
@@ -137,4 +161,5 @@ def _order_sets(
     np.add.at(sums[1], text_of, arrays.mix(shingles))
     fingerprints = arrays.to_binary(sums.T.copy(), 16 * np.arange(len(sizes) + 1))
     shared = arrays.to_lists(shingles[kept].view(np.int64), n_shared)
-    return pa.table([batch["doc_id"], sizes, fingerprints, n_shared, shared], schema=_SETS)
+    columns = [batch["doc_id"], batch["stand_in"], sizes, fingerprints, n_shared, shared]
+    return pa.table(columns, schema=_SETS)

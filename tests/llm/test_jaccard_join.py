@@ -4,7 +4,7 @@ import random
 import numpy as np
 import pytest
 
-from hoopstar.llm import jaccard_join, queries
+from hoopstar.llm import jaccard_join, queries, shingles
 from hoopstar.llm.components import connected_components
 from hoopstar.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups, similar_pairs
 from hoopstar.llm.signature_tree import SignatureTree
@@ -110,6 +110,25 @@ def test_a_hot_cluster_and_boilerplate_fill_few_bounded_blocks(documents, monkey
     assert max(sizes) < 250 and sum(sizes) < 5 * 1_500
 
 
+def test_a_row_that_is_repeated_very_often_fills_no_batch(table, monkeypatch):
+    text, sizes = " ".join(made_up.words(random.Random(4), 60)), []
+    docs = [(7, text), (None, None), (None, text), (8, "no partner")] * 600
+    docs += [(7, "other words"), (2, f"{text} more"), (9, text), (10, "Other words")] * 2
+    dealt = shingles._dealt
+
+    def counting(texts, batches):
+        rows = dealt(texts, batches)
+        sizes.extend(row["count"] for row in rows.groupBy("batch").count().collect())
+        return rows
+
+    monkeypatch.setattr(shingles, "_dealt", counting)
+    monkeypatch.setattr(shingles, "BATCH_BYTES", 30_000)
+    distinct = list(dict.fromkeys(docs))
+    by_row = dict(zip(distinct, brute_force.near_duplicate_groups(distinct)))
+    assert_rows(near_duplicate_groups(table(SCHEMA, *docs)), [by_row[row] for row in docs])
+    assert max(sizes) <= 12
+
+
 def test_one_whole_row_of_each_group_stays(table):
     rows = [
         (5, "a b c", "copy"),
