@@ -5,6 +5,7 @@ that text's suffix automaton finds. The number of phrases times the cost of nami
 the cross entropy, and the language with the least wins.
 """
 
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,9 +20,9 @@ from hoopstar.llm.frames import readable_text, uniform_draw, with_text_results
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1_000
-# A text is parsed as segments of this many bytes, side by side. No phrase crosses into the next.
-SEGMENT_BYTES = 256
 
+# Texts are parsed as segments side by side, each after a run-up. Neither changes the phrases.
+_SEGMENT_BYTES, _RUN_UP_BYTES = 256, 96
 _LETTER = r"\p{L}"
 _BLANK, _PADDING = ord(" "), 0
 _LETTERS_ONLY = bytes(c if c > 127 or chr(c).isalpha() else _BLANK for c in range(256))
@@ -68,16 +69,32 @@ class CrossParser:
         table[copies + symbol[source == ROOT]] = table[target[source == ROOT]]
         return table.ravel()
 
-    def count_phrases(self, segments: np.ndarray) -> np.ndarray:
-        """The number of phrases in each column of a matrix of padded bytes."""
+    def count_phrases(self, segments: np.ndarray, continues: np.ndarray) -> np.ndarray:
+        """The number of phrases that begin in each column of a matrix of padded bytes.
+
+        A column that ``continues`` a text starts in the state in which the one before it ends.
+        Greedy parses from different starts soon fall into step, so a short run-up guesses that
+        state for all columns at once. The few that were guessed wrong are parsed again, in order.
+        """
         table, idle = self._table(), self.states * self.width
-        columns = segments.tobytes().translate(self.column_of.tobytes())
-        row = np.full(segments.shape[1], idle, np.int32)
-        phrases = np.zeros(segments.shape[1], np.int32)
-        for column in np.frombuffer(columns, np.uint8).reshape(segments.shape):
-            row = table.take(row + column)
-            phrases += row > idle
-        return phrases
+        translated = segments.tobytes().translate(self.column_of.tobytes())
+        symbols = np.frombuffer(translated, np.uint8).reshape(segments.shape)
+
+        def parse(look_up: Callable, row: np.ndarray | int, steps: Iterable) -> tuple:
+            phrases = 0
+            for symbol in steps:
+                row = look_up(row + symbol)
+                phrases += row > idle
+            return row, phrases
+
+        fresh = np.full(len(continues), idle, np.int32)
+        guessed, _ = parse(table.take, fresh, symbols[-_RUN_UP_BYTES:])
+        starts = np.where(continues, np.roll(guessed, 1), fresh)
+        ends, counts = parse(table.take, starts, symbols)
+        for at in np.flatnonzero(continues).tolist():
+            if starts[at] != ends[at - 1]:
+                ends[at], counts[at] = parse(table.item, int(ends[at - 1]), symbols[:, at].tolist())
+        return counts
 
 
 @dataclass(frozen=True)
@@ -94,22 +111,23 @@ class LanguageModel:
         text if no language was learned.
         """
         results = "lang_pred string, lang_score double"
-        return with_text_results(docs, self._predict, results, slice_bytes=4 << 20)
+        return with_text_results(docs, self.predict, results, slice_bytes=4 << 20)
 
     def phrase_counts(self, texts: pa.Array) -> np.ndarray:
         """The number of phrases by language and text."""
         data, offsets = normalise(texts)
         sizes = np.diff(offsets)
-        counts = -(-sizes // SEGMENT_BYTES)
+        counts = -(-sizes // _SEGMENT_BYTES)
         text_of = arrays.row_numbers(counts)
-        filled = sizes[text_of] - SEGMENT_BYTES * arrays.ranges(0, counts)
-        segments = np.full((len(text_of), SEGMENT_BYTES), _PADDING, np.uint8)
-        segments[np.arange(SEGMENT_BYTES) < filled[:, None]] = data
-        segments = np.ascontiguousarray(segments.T)
-        phrases = [parser.count_phrases(segments) for parser in self.parsers.values()]
+        filled = sizes[text_of] - _SEGMENT_BYTES * arrays.ranges(0, counts)
+        segments = np.full((len(text_of), _SEGMENT_BYTES), _PADDING, np.uint8)
+        segments[np.arange(_SEGMENT_BYTES) < filled[:, None]] = data
+        segments, continues = np.ascontiguousarray(segments.T), ~arrays.changes(text_of)
+        phrases = [parser.count_phrases(segments, continues) for parser in self.parsers.values()]
         return np.array([np.bincount(text_of, count, len(texts)) for count in phrases])
 
-    def _predict(self, texts: pa.Array) -> list:
+    def predict(self, texts: pa.Array) -> list:
+        """The language and the score of each text, as two columns."""
         if not self.parsers:
             return [[UNDETERMINED] * len(texts), np.zeros(len(texts))]
         costs = np.array([[parser.phrase_nats] for parser in self.parsers.values()])
@@ -127,27 +145,28 @@ def train_languages(
 
     The sample has at most ``sample_docs`` documents and ``sample_chars`` characters. Documents
     short enough to leave room for many others are taken first. Rows without a language or
-    without a letter take no part, and copies of a text count once.
+    without a letter take no part, and copies of a text count once. Every language that has any
+    text is learned. Lines of the sample that read as another language are left out.
     """
-    rows = labelled.where("lang IS NOT NULL").select(
-        "doc_id", F.col("lang").cast("string").alias("lang"), readable_text().alias("text")
+    rows = (
+        labelled.select(F.col("lang").cast("string").alias("lang"), readable_text().alias("text"))
+        .where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
+        .withColumn("draw", uniform_draw("text"))
     )
     size = F.length("text")
-    counts = dict(rows.groupBy("lang").count().take(MAX_LANGUAGES + 1))
-    if len(counts) > MAX_LANGUAGES:
+    # Each language is thinned to a few times its sample before any text is shuffled.
+    last_draw = F.greatest(4 * sample_docs / F.approx_count_distinct("draw"), F.min("draw"))
+    limits = dict(rows.groupBy("lang").agg(last_draw).take(MAX_LANGUAGES + 1))
+    if len(limits) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values, too many to be languages")
-    if not counts:
+    if not limits:
         return LanguageModel({})
 
-    # Each language is thinned to a few times its sample before any text is shuffled.
-    count = F.map_from_arrays(F.lit(list(counts)), F.lit(list(counts.values())))[F.col("lang")]
+    limit = F.map_from_arrays(F.lit(list(limits)), F.lit(list(limits.values())))[F.col("lang")]
     preference = Window.partitionBy("lang").orderBy(size > sample_chars / 32, "draw", "text")
     sample = (
-        rows.withColumn("draw", uniform_draw("doc_id"))
-        .where(F.col("draw") * count <= 4 * sample_docs)
-        .where(F.col("text").rlike(_LETTER))
-        .groupBy("lang", "text")
-        .agg(F.min("draw").alias("draw"))
+        rows.where(F.col("draw") <= limit)
+        .distinct()
         .withColumn("sample_no", F.row_number().over(preference))
         .where(F.col("sample_no") <= sample_docs)
     )
@@ -159,8 +178,32 @@ def train_languages(
         .toArrow()
         .sort_by("sample_no")
     )
-    parsers = {}
-    for language in sorted(set(fitting["lang"].to_pylist())):
-        texts = fitting.filter(pc.field("lang") == language)["text"].combine_chunks()
-        parsers[language] = CrossParser(normalise(texts)[0])
-    return LanguageModel(parsers)
+    samples = {
+        language: fitting.filter(pc.field("lang") == language)["text"].combine_chunks()
+        for language in sorted(set(fitting["lang"].to_pylist()))
+    }
+    return _model_of(_without_foreign_lines(samples))
+
+
+def _model_of(samples: dict[str, pa.Array]) -> LanguageModel:
+    learnable = {language: texts for language, texts in samples.items() if len(texts)}
+    return LanguageModel({name: CrossParser(normalise(t)[0]) for name, t in learnable.items()})
+
+
+def _without_foreign_lines(samples: dict[str, pa.Array]) -> dict[str, pa.Array]:
+    """The lines of each half of a sample that the other halves take for its own language.
+
+    Quotations and boilerplate would otherwise let one language spell another's text cheaply. A
+    sample that is too small to tell, and so loses most of itself, is kept whole.
+    """
+    halves = [{language: texts[side::2] for language, texts in samples.items()} for side in (0, 1)]
+    judges = [_model_of(half) for half in reversed(halves)]
+    cleaned = {}
+    for language, texts in samples.items():
+        kept = []
+        for half, judge in zip(halves, judges):
+            if len(lines := pc.split_pattern(half[language], "\n").flatten()):
+                kept += lines.filter(pc.equal(judge.predict(lines)[0], language)).to_pylist()
+        is_most = 2 * sum(map(len, kept)) > pc.sum(pc.utf8_length(texts)).as_py()
+        cleaned[language] = pa.array(kept) if is_most else texts
+    return cleaned

@@ -5,13 +5,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from hoopstar.llm import queries
-from hoopstar.llm.language_id import (
-    SEGMENT_BYTES,
-    CrossParser,
-    LanguageModel,
-    normalise,
-    train_languages,
-)
+from hoopstar.llm.language_id import CrossParser, LanguageModel, normalise, train_languages
 from tests.support.compare import assert_rows
 
 LABELLED = "doc_id long, lang string, text string"
@@ -29,16 +23,14 @@ def greedy_phrases(text: bytes, training: bytes) -> int:
 
 def test_phrase_counts_match_brute_force():
     rng = random.Random(0)
-    training, _ = normalise(pa.array(["".join(rng.choices("abé, ", k=3_000))]))
-    texts = pa.array(["".join(rng.choices("aAbéÉz .", k=k)) for k in (0, 1, 255, 300, 3_000)])
+    source = "".join(rng.choices("abé, ", k=3_000)) + "c" * 37
+    training, _ = normalise(pa.array([source]))
+    mixed = ["".join(rng.choices("aAbéÉz .", k=k)) for k in (0, 1, 255, 300, 3_000)]
+    with_long_phrases = [source, source[700:] * 3, *("c" * k for k in (255, 256, 511, 5_000))]
+    texts = pa.array(with_long_phrases + mixed)
     data, offsets = normalise(texts)
-    expected = [
-        sum(
-            greedy_phrases(data[at : min(at + SEGMENT_BYTES, end)].tobytes(), training.tobytes())
-            for at in range(start, end, SEGMENT_BYTES)
-        )
-        for start, end in zip(offsets, offsets[1:])
-    ]
+    parts = np.split(data, offsets[1:-1])
+    expected = [greedy_phrases(part.tobytes(), training.tobytes()) for part in parts]
     assert LanguageModel({"x": CrossParser(training)}).phrase_counts(texts).tolist() == [expected]
 
 
@@ -75,6 +67,30 @@ def test_the_sample_is_bounded(table):
     assert train_languages(table(LABELLED, *rows), sample_chars=100).parsers["en"].states <= 204
 
 
+def test_no_language_is_lost_among_copies_missing_ids_or_rows_without_letters(spark):
+    rows = spark.range(5_000)
+    kinds = [
+        rows.selectExpr("id AS doc_id", "'rare' AS lang", "IF(id = 7, 'word', id || '') AS text"),
+        rows.selectExpr("id", "'copied'", "'the same words'"),
+        rows.selectExpr("NULL", "'unnumbered'", "'words ' || id"),
+    ]
+    model = train_languages(kinds[0].union(kinds[1]).union(kinds[2]), sample_docs=1)
+    assert list(model.parsers) == ["copied", "rare", "unnumbered"]
+
+
+def test_a_foreign_quotation_is_not_learned_as_the_language_around_it(table, documents):
+    rng = random.Random(1)
+
+    def prose(letters: str) -> str:
+        return "".join(rng.choices(f"{letters} ", k=300))
+
+    quotation = prose("xyz")
+    texts = [(letters, prose(letters)) for letters in ("abc", "xyz") * 10]
+    texts.append(("abc", f"{prose('abc')}\n{quotation}"))
+    model = train_languages(table("lang string, text string", *texts))
+    assert model.identify(documents(quotation)).first().lang_pred == "xyz"
+
+
 def test_without_labels_everything_is_undetermined(table, documents):
     found = train_languages(table(LABELLED)).identify(documents("words"))
     assert_rows(found, [(0, "words", "und", 0.0)])
