@@ -5,7 +5,7 @@ teams from outside the league, goes by the recorded win flag, and lets a repeate
 twice in its means.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hoopstar.functions.scores import correlation, weighted_score, win_flag
@@ -67,14 +67,21 @@ def team_totals(games: DataFrame) -> DataFrame:
     nothing but the two ids.
     """
     sides = _all_sides(games, "fg_pct", "tov").where(F.isnotnull("team_id"))
+    totals = sides.groupBy("team_id").agg(*_figures())
+    return totals.join(_games_played(sides), "team_id", "left")
+
+
+def _figures() -> list[Column]:
+    """The aggregates over any group of sides."""
     scored, at_home = F.isnotnull("pts"), F.col("is_home") == 1
     win = F.when(scored, F.col("win").cast("int"))
 
     # From counts, teams with the same or mirrored records get the very same deviation.
     n, wins = F.count("pts").cast("double"), F.sum(win)
     win_std = F.sqrt(F.try_divide(wins * (n - wins), n * (n - 1)))
-    totals = sides.groupBy("team_id").agg(
+    return [
         F.count("pts").alias("sides"),
+        wins.alias("wins"),
         F.avg(win).alias("winrate"),
         F.avg("pts").alias("ppg"),
         *[F.avg(F.when(scored, F.col(name))).alias(name) for name in ("fg_pct", "tov")],
@@ -84,9 +91,12 @@ def team_totals(games: DataFrame) -> DataFrame:
         F.avg("opp_pts").alias("opp_pts"),
         F.avg(F.when(at_home, win)).alias("home_wr"),
         F.avg(F.when(~at_home, win)).alias("away_wr"),
-    )
-    played = sides.where(scored).groupBy("team_id").agg(F.count_distinct("game_id").alias("games"))
-    return totals.join(played, "team_id", "left")
+    ]
+
+
+def _games_played(sides: DataFrame) -> DataFrame:
+    scored = sides.where(F.isnotnull("pts"))
+    return scored.groupBy("team_id").agg(F.count_distinct("game_id").alias("games"))
 
 
 def _teams_with_sides(games: DataFrame) -> DataFrame:
@@ -113,6 +123,10 @@ def team_history(games: DataFrame, lookback: int = LOOKBACK_YEARS) -> DataFrame:
         .groupBy("team_id", "year")
         .agg(F.count("*").alias("sides"), F.count_if("win").alias("wins"))
     )
+    return _history(yearly, lookback)
+
+
+def _history(yearly: DataFrame, lookback: int) -> DataFrame:
     recent = F.col("recent")
     recent_sides = F.sum(F.when(recent, F.col("sides")).otherwise(0))
     recent_wins = F.sum(F.when(recent, F.col("wins")))
@@ -148,11 +162,19 @@ def team_scorecard(games: DataFrame, team: DataFrame) -> DataFrame:
 
     ``consistency`` measures volatility, so lower is better. A team that lacks a part of the
     score, such as recent games, has no score and ranks last.
+
+    One scan of the games gives the yearly and the all-time figures. A narrow second one counts
+    distinct games.
     """
+    sides = _all_sides(games, "fg_pct", "tov")
+    by_period = sides.groupingSets([["team_id"], ["team_id", "year"]], "team_id", "year")
+    periods = materialize(by_period.agg(F.grouping("year").alias("all_time"), *_figures()))
+    totals = periods.where("all_time = 1").join(_games_played(sides), "team_id")
+    history = _history(periods.where("all_time = 0 AND sides > 0"), LOOKBACK_YEARS)
     figures = [*METRICS, "opp_pts", "winrate_recent", "momentum", *VOLATILITY, *AGE]
     eligible = (
-        min_sample_filter(team_totals(games), "games", MIN_GAMES)
-        .join(team_history(games).drop("winrate"), "team_id")
+        min_sample_filter(totals, "games", MIN_GAMES)
+        .join(history.drop("winrate"), "team_id")
         .join(team, "team_id")
         .select("team_id", "full_name", "abbreviation", *figures)
         .dropna(subset=["full_name", "abbreviation", "fg_pct", "tov"])

@@ -70,6 +70,14 @@ def test_a_constant_measure_leaves_every_score_null(spark, medium_dir, partition
     assert_rows(scorecard.select("performance_score").distinct(), [(None,)])
 
 
+def test_the_scorecard_reads_the_measures_once_and_game_ids_apart(spark, small_dir):
+    plans = []
+    with before_every_write(plans.append):
+        plans.append(QUERIES["team_scorecard"](spark, small_dir))
+    scans = [scan for plan in plans for scan in scanned_columns(plan) if "pts_home" in scan]
+    assert [(len(scan), "game_id" in scan) for scan in scans] == [(11, False), (5, True)]
+
+
 def test_top_values_are_cut_before_they_are_shuffled(spark, small_dir):
     assert "10, Partial" in plan_of(QUERIES["top_values"](spark, small_dir))
 
