@@ -40,6 +40,18 @@ def prepare_for_wide_rows(spark: SparkSession) -> None:
         spark.conf.set(_METHOD_LIMIT_SETTING, _LARGEST_COMPILED_METHOD)
 
 
+@contextmanager
+def cleaning_wide_rows(spark: SparkSession) -> Iterator[None]:
+    """:func:`prepare_for_wide_rows` for the actions in a block, leaving the session as it was."""
+    was_unset = spark.conf.get(_METHOD_LIMIT_SETTING, None) is None
+    prepare_for_wide_rows(spark)
+    try:
+        yield
+    finally:
+        if was_unset:
+            spark.conf.unset(_METHOD_LIMIT_SETTING)
+
+
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Within the block, Spark frees an action's shuffle files as soon as the action ends.

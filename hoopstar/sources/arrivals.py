@@ -1,6 +1,7 @@
 """A batch of arrived files as one curated table, each file read by its own header or layout.
 
-Files of any size go through Spark's own readers, in groups that can be read alike. If a group
+Files of any size go through Spark's own readers, in groups that can be read alike. One quick pass
+finds the text files with malformed records, however many they are. If the rest of a group still
 fails, its halves are tried apart until the bad files stand alone.
 """
 
@@ -49,7 +50,7 @@ def read_arrivals(
     """Read files for the actions in a block. ``shape`` gives every group the same columns.
 
     A file that is broken anywhere adds no rows. Either part is ``None`` if it has no files. Text
-    formats are parsed once, into scratch space. Parquet is read where it is, and unless
+    formats are converted once, into scratch space. Parquet is read where it is, and unless
     ``thorough`` only its footers are tried beforehand.
     """
     reasons: dict[str, str] = {}
@@ -78,12 +79,18 @@ def read_arrivals(
             reasons[group[0]] = describe(error)
             return []
 
+    def read_well_formed(kind: _Kind) -> list[DataFrame]:
+        malformed = _malformed(spark, kind, groups[kind])
+        reasons.update(malformed)
+        others = [path for path in groups[kind] if path not in malformed]
+        return read(kind, others) if others else []
+
     groups = defaultdict(list)
     for path, kind in for_each(spark, paths, kind_of).items():
         if kind:
             groups[kind].append(path)
     with ExitStack() as held:
-        tables = sum(for_each(spark, groups, lambda kind: read(kind, groups[kind])).values(), [])
+        tables = sum(for_each(spark, groups, read_well_formed).values(), [])
         bad_files = literal_table(spark, reasons.items(), "file string, reason string")
         yield Arrivals(union_all(tables) if tables else None, bad_files if reasons else None)
 
@@ -97,6 +104,20 @@ def _kind_of(spark: SparkSession, path: str) -> _Kind:
     return _Kind("parquet")
 
 
+def _malformed(spark: SparkSession, kind: _Kind, paths: list[str]) -> dict[str, str]:
+    """None are named if a file cannot even be opened; reading the group then singles it out."""
+    if kind.format == "parquet":
+        return {}
+    try:
+        if kind.format == "csv":
+            return files.malformed_csv(spark, paths, len(kind.header))
+        return files.malformed_json(spark, paths, arrays=kind.format == "json_array")
+    except TABLE_FAILURES as error:
+        if not is_bad_input(error):
+            raise
+        return {}
+
+
 def _scan(spark: SparkSession, kind: _Kind, paths: list[str]) -> DataFrame:
     match kind.format:
         case "csv":

@@ -38,6 +38,12 @@ _FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
 _WHOLE_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _MIN_BYTES_PER_TASK = 256 * 1024
 
+# An array is read as one line, ended by a character that JSON forbids. With ``multiLine`` Spark
+# would go back to the file for the exact spelling of every single number.
+_JSON_ARRAY = {"lineSep": "\x1e"}
+_KEEP_MALFORMED = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "malformed"}
+_SCHEME_AND_HOST = re.compile(r"\A[\w+.-]+:(//[^/]*)?")
+
 Schema = str | StructType | None
 Paths = str | Sequence[str]
 
@@ -93,15 +99,47 @@ def read_csv(
     tasks, so unless ``multi_line`` says, a quick parallel pass looks for them.
     """
     if multi_line is None:
-        lines = spark.read.text(_patterns(paths))
-        with_quotes = lines.where(lines.value.contains('"'))
-        multi_line = not with_quotes.where(~lines.value.rlike(_WHOLE_RECORD)).isEmpty()
+        multi_line = _has_line_breaks(spark, paths)
     options = {**CSV_DIALECT, "multiLine": multi_line, "mode": "FAILFAST"}
     if schema is None and isinstance(paths, str) and folders.is_file(spark, paths):
         schema = text_schema(csv_header(spark, paths))
     return spark.read.csv(_patterns(paths), schema, enforceSchema=schema is not None, **options)
 
 
+def _has_line_breaks(spark: SparkSession, paths: Paths) -> bool:
+    lines = spark.read.text(_patterns(paths))
+    with_quotes = lines.where(lines.value.contains('"'))
+    return not with_quotes.where(~lines.value.rlike(_WHOLE_RECORD)).isEmpty()
+
+
+def malformed_csv(spark: SparkSession, paths: Sequence[str], fields: int) -> dict[str, str]:
+    """Of CSV files with that many ``fields``, those with a malformed record, and what is wrong."""
+    schema = text_schema([*(f"field_{n}" for n in range(fields)), "malformed"])
+    options = {**CSV_DIALECT, **_KEEP_MALFORMED, "multiLine": _has_line_breaks(spark, paths)}
+    return _malformed_files(spark.read.csv(_patterns(paths), schema, **options), paths)
+
+
+def malformed_json(spark: SparkSession, paths: Sequence[str], arrays: bool) -> dict[str, str]:
+    """Of JSON files with one layout, those with a malformed record, and what is wrong."""
+    options = _KEEP_MALFORMED | (_JSON_ARRAY if arrays else {})
+    records = spark.read.json(_patterns(paths), text_schema(["field", "malformed"]), **options)
+    return _malformed_files(records, paths)
+
+
+def _malformed_files(records: DataFrame, paths: Sequence[str]) -> dict[str, str]:
+    # Spark checks only the fields that are asked for, so the count names all of them.
+    faults = (
+        records.where(F.isnotnull("malformed"))
+        .groupBy("_metadata.file_path")
+        .agg(F.count(F.coalesce(*records.columns)), F.min(F.substring("malformed", 1, 80)))
+    )
+    reasons = {
+        unquote(_SCHEME_AND_HOST.sub("", uri)): f"malformed records: {count}; one begins {start!r}"
+        for uri, count, start in faults.collect()
+    }
+    return {path: why for path in paths if (why := reasons.get(_SCHEME_AND_HOST.sub("", path)))}
+
+
 def is_json_array(spark: SparkSession, path: str) -> bool:
     """Whether a file's first character that is not blank opens an array.
 
@@ -117,13 +155,7 @@ def read_json_layout(
     spark: SparkSession, paths: Paths, arrays: bool, schema: Schema = None
 ) -> DataFrame:
     """JSON files that are all ``arrays`` of objects, or else all have one object per line."""
-    if arrays and schema is None and any(re.search(r"[*?\[{,]", p) for p in as_list(paths)):
-        # While it infers the schema of arrays, Spark reads their paths as patterns a second time.
-        documents = spark.read.text(_patterns(paths), wholetext=True)
-        objects = F.from_json("value", "array<map<string, string>>")
-        keys = documents.select(F.explode(F.flatten(F.transform(objects, F.map_keys)))).distinct()
-        schema = text_schema(sorted(key for (key,) in keys.collect()))
-    options = {"primitivesAsString": True, "multiLine": arrays, "mode": "FAILFAST"}
+    options = {"primitivesAsString": True, "mode": "FAILFAST"} | (_JSON_ARRAY if arrays else {})
     return spark.read.json(_patterns(paths), schema, **options)
 
 

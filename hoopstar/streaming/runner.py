@@ -14,6 +14,7 @@ from hoopstar.operators.cleaning import standard_columns
 from hoopstar.plans.curation import curate, declared_types, in_declared_layout
 from hoopstar.runtime import folders
 from hoopstar.runtime.errors import TABLE_FAILURES, is_bad_input
+from hoopstar.runtime.session import cleaning_wide_rows
 from hoopstar.sources import landing
 from hoopstar.sources.arrivals import ARRIVING_FORMATS, Shape, read_arrivals
 from hoopstar.sources.files import READABLE_FORMATS
@@ -55,8 +56,8 @@ def follow_files(
     """
 
     def load(tx: Transaction, listing: DataFrame, thorough: bool = False) -> None:
-        paths = [path for (path,) in listing.collect()]
-        with read_arrivals(tx.spark, paths, shape, thorough) as arrivals:
+        spark, paths = tx.spark, [path for (path,) in listing.collect()]
+        with cleaning_wide_rows(spark), read_arrivals(spark, paths, shape, thorough) as arrivals:
             if arrivals.bad_files is not None:
                 tx.append("bad_files", arrivals.bad_files.coalesce(1))
             if arrivals.rows is not None:

@@ -86,6 +86,19 @@ def test_a_header_or_an_array_may_begin_and_end_anywhere(spark, tmp_path):
     assert_rows(files.read_json(spark, str(tmp_path / "a.json")), [("2",), ("3",)])
 
 
+def test_an_array_keeps_its_numbers_exact_without_reading_each_again(spark, tmp_path):
+    def bytes_read() -> int:
+        statistics = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
+        return sum(each.getBytesRead() for each in statistics)
+
+    numbers = [f"{9_007_199_254_740_993 + n}.0" for n in range(2000)]
+    path = tmp_path / "a.json"
+    path.write_text("[" + ",\n".join(f'{{"id": {n}}}' for n in numbers) + "]", "utf-8-sig")
+    before = bytes_read()
+    assert [row.id for row in files.read_json(spark, str(path)).collect()] == numbers
+    assert bytes_read() - before < 5 * path.stat().st_size
+
+
 def test_each_json_part_has_its_own_layout(spark, tmp_path):
     (tmp_path / "1 [a].json").write_text('[{"id": 1},\n{"id": 2}]')
     (tmp_path / "2.json").write_text('{"id": 3}\n{"id": 4, "x": 5}')

@@ -4,7 +4,7 @@ from types import SimpleNamespace
 import pytest
 
 from hoopstar.runtime.scratch import Relay, scratch_folder, staged
-from hoopstar.runtime.session import prepare_for_wide_rows, releasing_shuffles
+from hoopstar.runtime.session import cleaning_wide_rows, prepare_for_wide_rows, releasing_shuffles
 from hoopstar.runtime.threads import for_each, together
 
 
@@ -43,6 +43,16 @@ def test_a_chosen_method_limit_is_left_alone(spark, settings):
     assert spark.conf.get("spark.sql.codegen.hugeMethodLimit") == "20000"
 
 
+def test_a_method_limit_for_a_block_leaves_the_session_as_it_was(spark):
+    session, setting = spark.newSession(), "spark.sql.codegen.hugeMethodLimit"
+    session.conf.unset(setting)
+    with cleaning_wide_rows(session):
+        with cleaning_wide_rows(session):
+            pass
+        assert session.conf.get(setting) == "8000"
+    assert session.conf.get(setting, None) is None
+
+
 def test_actions_keep_their_order_and_all_end_before_a_failure_is_raised(spark):
     assert for_each(spark, "ab", str.upper) == {"a": "A", "b": "B"}
     ended = []

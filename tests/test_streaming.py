@@ -109,6 +109,33 @@ def test_columns_are_matched_by_name_and_bad_files_add_no_rows(spark, tmp_path):
     assert sorted(row.file.rpartition("player.")[2] for row in reported) == list(bad)
 
 
+@pytest.mark.parametrize(
+    ("ending", "good", "bad"),
+    [
+        ("csv", "id,name\n1,a\n", "id,name\n2,b\n3,too,many\n"),
+        ("csv", 'id,name\n1,"a\nb"\n', "id,name\n2,b\n3\n"),
+        ("json", '{"id": 1}\n\n', '{"id": 2}\n{"id": '),
+        ("json", '[{"id": 1}\n]', '[{"id": 2},\n{"id"'),
+    ],
+)
+def test_malformed_files_do_not_make_the_others_convert_again(spark, tmp_path, ending, good, bad):
+    folder, conversions = tmp_path / "drop [1] 5%", []
+    folder.mkdir()
+    paths = [f"{folder}/player.{n}_raw.{ending}" for n in range(6)]
+    for n, path in enumerate(paths):
+        # Every third of these made-up files is broken on purpose.
+        Path(path).write_text(good if n % 3 else bad)
+
+    def shape(rows, _):
+        conversions.append(rows)
+        return rows
+
+    with arrivals.read_arrivals(spark, paths, shape) as found:
+        assert_rows(found.rows.select("id"), [("1",)] * 4)
+        assert_rows(found.bad_files.where("reason > ''").select("file"), [(paths[0],), (paths[3],)])
+    assert len(conversions) == 1
+
+
 def test_a_good_file_is_not_blamed_for_an_outage(spark, tmp_path, monkeypatch):
     def full_disk(rows):
         raise OSError("made-up outage")
