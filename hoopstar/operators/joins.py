@@ -6,6 +6,7 @@ rows stay where they were read, and meet a broadcast of their few partners. Rows
 match nothing, so they need no join of their own and are just spread over the tasks.
 """
 
+import math
 import operator
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
@@ -39,12 +40,14 @@ class HotKeys:
     """The heaviest keys of a table, by their hashes, and whether as many rows lack a key.
 
     ``nothing_else`` says that the table has been cut down to the rows of these keys.
+    ``other_rows`` counts the rows that have none of them.
     """
 
     types: Mapping[str, str]
     values: Mapping[int, tuple]
     many_nulls: bool
     nothing_else: bool = False
+    other_rows: int = 0
 
     def __bool__(self) -> bool:
         return bool(self.values)
@@ -93,11 +96,17 @@ def find_hot_keys(df: DataFrame, key: Columns, min_rows: int = HOT_KEY_ROWS) ->
     counts = keys.groupBy(*whole).agg(F.count("*").alias("_rows"))
     partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shares = min(2 * partitions, MAX_BROADCAST_ROWS)
-    least = F.greatest(counts.agg(F.sum("_rows") / shares).scalar(), F.lit(min_rows))
-    hot = counts.where(F.col("_rows") >= least).select(F.xxhash64(*keys.columns), *keys.columns)
-    found = {row[0]: row[1:] for row in hot.collect()}
-    values = {hashed: value for hashed, value in found.items() if None not in value}
-    return HotKeys(dict(keys.dtypes), values, many_nulls=len(values) < len(found))
+    all_rows = counts.agg(F.zeroifnull(F.sum("_rows"))).scalar()
+    heavy = counts.where(F.col("_rows") >= F.greatest(all_rows / shares, F.lit(min_rows)))
+    entry = F.struct("_rows", F.xxhash64(*keys.columns).alias("_hash"), *keys.columns)
+    found, total = heavy.agg(F.collect_list(entry)).select("*", all_rows).first()
+    hot = [row for row in found if None not in row[2:]]
+    return HotKeys(
+        dict(keys.dtypes),
+        {row[1]: row[2:] for row in hot},
+        many_nulls=len(hot) < len(found),
+        other_rows=total - sum(row[0] for row in hot),
+    )
 
 
 def hot_keys_apart(
@@ -115,13 +124,21 @@ def hot_keys_apart(
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, key: Columns, how: str = "left", hot: HotKeys | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    key: Columns,
+    how: str = "left",
+    hot: HotKeys | None = None,
+    rows_per_task: int | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` of any size that has at most one row per key.
 
     ``how`` is ``inner``, ``left``, ``semi`` or ``anti``. Pass ``hot`` when the hot keys are
     already known or cheaper to count further upstream. At most a row per hot key is broadcast,
     and without hot keys either side is read once.
+
+    Spark sizes the join's tasks by their compressed input. Where later steps of the same task hold
+    many times that in memory, ``rows_per_task`` sizes them by the counted rows instead.
     """
     key = as_list(key)
     drops_keyless = how in ("inner", "semi")
@@ -133,7 +150,12 @@ def lookup(
         if keys:
             return part.join(F.broadcast(table.where(keys.condition)), key, how)
         salted, shuffle_key = keys.salted(part)
-        return salted.join(keys.salted(table)[0], shuffle_key, how).drop("_salt")
+        partners = keys.salted(table)[0]
+        if rows_per_task and keys.other_rows > rows_per_task:
+            cores = part.sparkSession.sparkContext.defaultParallelism
+            tasks = max(math.ceil(keys.other_rows / rows_per_task), cores)
+            salted, partners = (df.repartition(tasks, *shuffle_key) for df in (salted, partners))
+        return salted.join(partners, shuffle_key, how).drop("_salt")
 
     return hot_keys_apart(rows, hot, join)
 

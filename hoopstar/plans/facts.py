@@ -19,6 +19,10 @@ FACT_COLUMNS = [*GAME_DAY, "team_id", "side", "team_abbr", "team_name", *BOX_SCO
 _SIDE_COLUMNS = ["team_id", "team_abbreviation", "team_name", *BOX_SCORE]
 GAME_COLUMNS = ["game_id", *(name + suffix for suffix in SUFFIXES for name in _SIDE_COLUMNS)]
 
+# One task sorts its games to join them, then their sides by game and again for storage, and holds
+# all of that at once.
+GAMES_PER_TASK = 125_000
+
 # The measures of the second fact, by their names among the other stats.
 POSSESSION_MEASURES = {
     "team_turnovers": "turnovers",
@@ -32,6 +36,12 @@ def hot_games(games: DataFrame) -> HotKeys:
     return find_hot_keys(games.where(F.isnotnull("game_id")), "game_id")
 
 
+def _with_dates(
+    games: DataFrame, dim_game: DataFrame, how: str, hot: HotKeys | None = None
+) -> DataFrame:
+    return lookup(games, dim_game.select(*GAME_DAY), "game_id", how, hot, GAMES_PER_TASK)
+
+
 def _dated_sides(dated: DataFrame, measures: list[str], extra: Sequence[str] = ()) -> DataFrame:
     sides = unpivot_sides(dated, [*GAME_DAY, *extra], measures)
     return sides.withColumn("team_id", F.col("team_id").cast("bigint"))
@@ -52,7 +62,7 @@ def game_sides(
     """
     how = "left" if keep_undated else "inner"
     repaired = repair_game_teams(games.select(*GAME_COLUMNS, *extra))
-    dated = lookup(repaired, dim_game.select(*GAME_DAY), "game_id", how, hot)
+    dated = _with_dates(repaired, dim_game, how, hot)
     return (
         _dated_sides(dated, _SIDE_COLUMNS, extra)
         .join(F.broadcast(league_team_ids(dim_team)), "team_id", "left")
@@ -90,7 +100,7 @@ def fact_with_win(
 
 def fact_other_stats_team(other_stats: DataFrame, dim_game: DataFrame) -> DataFrame:
     """Team turnovers, team rebounds and points off turnovers in every dated game."""
-    dated = lookup(repair_game_teams(other_stats), dim_game.select(*GAME_DAY), "game_id", "inner")
+    dated = _with_dates(repair_game_teams(other_stats), dim_game, "inner")
     return (
         _dated_sides(dated, ["team_id", *POSSESSION_MEASURES])
         .withColumnsRenamed(POSSESSION_MEASURES)

@@ -37,6 +37,14 @@ def test_hot_keys_do_not_gather_in_one_task(skewed, partners):
     assert largest_partition(joins.lookup(skewed, partners, "k")) < ROWS / 10
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+def test_tasks_sized_by_rows_give_the_same_rows(skewed, partners, how):
+    assert joins.find_hot_keys(skewed, "k").other_rows == skewed.where("NOT k <=> 7").count()
+    found = joins.lookup(skewed, partners, "k", how, rows_per_task=200)
+    assert_rows(found, skewed.join(partners, "k", how))
+    assert largest_partition(found) < 300
+
+
 def test_a_key_is_hot_when_it_fills_half_a_shuffle_partition(spark, settings):
     rows = spark.range(100_000).selectExpr("IF(id < 2000, 7, id) AS k")
     assert not joins.find_hot_keys(rows, "k")

@@ -6,7 +6,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from hoopstar.plans import teams
+from hoopstar.plans import facts, teams
 from hoopstar.queries.catalog import QUERIES
 from hoopstar.queries.inputs import cleaned, raw
 from tests.support.compare import assert_rows
@@ -62,6 +62,20 @@ def test_null_game_ids_cost_no_scan_and_a_hot_one_is_pushed_down(
     assert len(pushed) == (2 if hot_game else 0)
 
 
+def test_more_games_make_more_tasks_for_a_fact_and_not_larger_ones(
+    spark, table, settings, as_on_a_cluster
+):
+    settings({"spark.sql.shuffle.partitions": 2})
+    ids = spark.range(400_000).withColumnRenamed("id", "game_id")
+    games = ids.withColumns(dict.fromkeys(facts.GAME_COLUMNS[1:], F.col("game_id") % 100))
+    days = ids.selectExpr("game_id", "DATE '2020-01-01' AS game_date", "20200101 AS date_key")
+    fact = facts.fact_with_win(games, days, table("team_id bigint", (0,)))
+    tasks = fact.groupBy(F.spark_partition_id()).agg(F.count("opp_pts")).collect()
+    assert sum(sides for _, sides in tasks) == 800_000
+    assert max(sides for _, sides in tasks) <= 250_000
+    assert plan_of(fact).count("hashpartitioning(game_id") == 2
+
+
 @pytest.mark.parametrize("partitions", [1, 7])
 def test_a_constant_measure_leaves_every_score_null(spark, medium_dir, partitions):
     constant = dict.fromkeys(["fg_pct_home", "fg_pct_away"], F.lit(0.45))
