@@ -18,6 +18,9 @@ from hoopstar.sources.files import CSV_DIALECT, find_tables, read_csv, read_parq
 FINAL_MARK = "_final"
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
+# Values may hold line breaks, so a part cannot be split among the tasks that load it.
+ROWS_PER_PART = 100_000
+
 _SCHEMA_FILE = "_schema.json"
 # Marks an export as a copy of the Parquet table beside it. Any other export replaces the mark too.
 _COPY_MARK = "_copy_of_parquet"
@@ -36,7 +39,8 @@ def export_csv(
 ) -> str:
     """Write the export of ``table`` in place of any earlier one, and return its path.
 
-    ``single_part`` sends all rows through one task, and is meant for small tables only.
+    A new part begins after ``ROWS_PER_PART`` rows. ``single_part`` sends all rows through one task
+    into one file instead, and is meant for small tables only.
     """
     path = folders.child(folder, f"{table}{FINAL_MARK}.csv")
     # Spark has no encoding with a byte-order mark, so the mark is made part of the header.
@@ -46,7 +50,8 @@ def export_csv(
         for name, data_type in df.dtypes
     ]
     rows = df.selectExpr(*values).toDF(*headers)
-    (rows.repartition(1) if single_part else rows).write.csv(path, "overwrite", **_LOSSLESS)
+    rows, part_rows = (rows.repartition(1), 0) if single_part else (rows, ROWS_PER_PART)
+    rows.write.option("maxRecordsPerFile", part_rows).csv(path, "overwrite", **_LOSSLESS)
     folders.create_file(df.sparkSession, path, _SCHEMA_FILE, df.schema.json())
     return path
 
